@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import rounded
-from tillworks.model import COUNT
 from tillworks.operators.ordering import top_rows
 from tillworks.runtime import in_parallel, materialize_measuring
 from tillworks.sources.parquet import save_table
@@ -22,16 +21,20 @@ _LOGARITHMS = {f"log_{name}": name for name in ("recency_days", "order_count", "
 def learn_segments(activity: DataFrame, model_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Learn segments from rows of `customer_activity`, store them and place these customers.
 
-    Segments are numbered from 1 by falling mean value.
+    Segments are numbered from 1 by falling mean value. Customers who are all alike, which k-means
+    cannot take, form a single segment.
     """
-    customers, measured = materialize_measuring(_with_logarithms(activity), total=F.count("*"))
-    if measured["total"] == 0:
-        return _present(customers.withColumn("segment", F.lit(None).cast(COUNT)))
-    stages = [
-        VectorAssembler(inputCols=list(_LOGARITHMS), outputCol="point"),
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="cluster", maxIter=100, tol=0.005, seed=1),
-    ]
+    point = F.struct(*_LOGARITHMS)
+    customers, measured = materialize_measuring(
+        _with_logarithms(activity), differ=F.min(point) != F.max(point)
+    )
+    stages = [SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")]
+    if measured["differ"]:
+        stages = [
+            VectorAssembler(inputCols=list(_LOGARITHMS), outputCol="point"),
+            StandardScaler(inputCol="point", outputCol="features", withMean=True),
+            KMeans(k=segments, predictionCol="cluster", maxIter=100, tol=0.005, seed=1),
+        ]
     model = Pipeline(stages=stages).fit(customers)
     clustered = model.transform(customers)
     values = clustered.groupBy("cluster").agg(F.avg("revenue").alias("mean_value"))

@@ -16,7 +16,12 @@ from tillworks.functions.dates import (
 )
 from tillworks.functions.money import net_revenue, percent_change, rounded
 from tillworks.model import COUNT, DAY, Shop
-from tillworks.operators.revenue import line_revenue, orders_with_lines, sold_products
+from tillworks.operators.revenue import (
+    line_revenue,
+    orders_with_lines,
+    sold_products,
+    valued_orders,
+)
 
 
 def revenue_by_category(shop: Shop) -> DataFrame:
@@ -101,6 +106,27 @@ def yoy_monthly_revenue(shop: Shop) -> DataFrame:
     )
 
 
+def approx_order_value_percentiles(shop: Shop, relative_error: float = 0.0005) -> DataFrame:
+    """The median, 90th and 99th percentile of order value per region and month.
+
+    They come from mergeable sketches, whose ranks are off by at most `relative_error` of a group's
+    orders, so no group is ever sorted. An order without lines is worth 0.
+    """
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    value = F.col("revenue").cast("double")
+    estimates = F.percentile_approx(value, list(shares.values()), round(1 / relative_error))
+    return (
+        valued_orders(shop.orders, shop.order_items)
+        .groupBy("region_code", month_number("order_date").alias("month"))
+        .agg(
+            month_label(F.col("month")).alias("order_month"),
+            F.count("*").alias("order_count"),
+            *(estimates[index].alias(name) for index, name in enumerate(shares)),
+        )
+        .drop("month")
+    )
+
+
 def revenue_reconciliation(shop: Shop) -> DataFrame:
     """All lines and their revenue, grouped by which of order, product, customer and date they have.
 

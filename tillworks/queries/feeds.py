@@ -72,8 +72,8 @@ def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean order gap and risk flag, from the stored orders and the feed."""
-    job = CustomerRisk(spark, scratch_folder(spark, "customer-risk"))
-    job.start_from(read_shop(spark, data_dir).orders)
+    stored_orders = read_shop(spark, data_dir).orders
+    job = CustomerRisk(spark, scratch_folder(spark, "customer-risk"), stored_orders)
     return _backfilled(job, read_order_feed(spark, data_dir))
 
 

@@ -36,6 +36,11 @@ def yoy_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.yoy_monthly_revenue(read_shop(spark, data_dir))
 
 
+def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of order value per region and month."""
+    return sales.approx_order_value_percentiles(read_shop(spark, data_dir))
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by region, category and month, with all subtotals."""
     return sales.revenue_cube(read_shop(spark, data_dir))
