@@ -10,13 +10,13 @@ import numpy as np
 import pytest
 
 from tests.support import SCHEMAS, assert_same_rows, frame, run_sql, tuples, write_tables
-from tillworks.operators import co_purchases, product_network
+from tillworks.operators import co_purchases, product_network, top_pairs
 from tillworks.queries.definitions import definition_sql
 from tillworks.runtime import map_in_parallel
 from tillworks.sources.parquet import read_shop
 
 EXACT_OPERATORS = [
-    co_purchases.products_bought_together,
+    top_pairs.products_bought_together,
     co_purchases.product_companions,
     co_purchases.frequent_product_sets,
     product_network.product_affinity_groups,
@@ -62,13 +62,23 @@ def test_exact_operators_equal_full_pairing(spark, data_dir):
         assert_same_rows(rows, run_sql(data_dir, definition_sql(operator.__name__))[1])
 
 
+@pytest.mark.parametrize("shortlist_size", [3, 30])
+def test_top_pairs_are_found_beyond_the_shortlist(spark, data_dir, shortlist_size, monkeypatch):
+    monkeypatch.setattr(top_pairs, "SHORTLIST_SIZE", shortlist_size)
+    _, expected = run_sql(data_dir, definition_sql("products_bought_together"))
+    assert_same_rows(top_pairs.products_bought_together(read_shop(spark, data_dir)), expected)
+
+
 @pytest.mark.parametrize("shortlist_size", [12, 512])
-def test_estimated_pairs_miss_none_that_is_much_stronger(spark, orders, data_dir, shortlist_size):
+def test_estimated_pairs_miss_none_that_is_much_stronger(
+    spark, orders, data_dir, shortlist_size, monkeypatch
+):
+    monkeypatch.setattr(top_pairs, "SHORTLIST_SIZE", shortlist_size)
     true_counts = Counter()
     for lines in map(Counter, orders):
         true_counts.update({(a, b): lines[a] * lines[b] for a, b in combinations(sorted(lines), 2)})
     shop = read_shop(spark, data_dir)
-    rows = tuples(co_purchases.approx_frequent_pairs(shop, shortlist_size=shortlist_size))
+    rows = tuples(top_pairs.approx_frequent_pairs(shop))
     found = {(a, b): count for a, b, count in rows}
     assert len(found) == len(rows) == 50
     assert found == {pair: true_counts[pair] for pair in found}

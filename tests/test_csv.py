@@ -9,10 +9,13 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
-from tests.support import assert_same_rows, frame, run_sql, tuples, typed_shop
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, frame, run_sql, session_settings, tuples, typed_shop
 from tillworks.functions.text import MISSING_WORDS
 from tillworks.model import CSV_UPLOADS, CUSTOMERS, ORDERS, TABLES
 from tillworks.queries.loading import read_raw_csv
+from tillworks.sources import csv_files
 from tillworks.sources.csv_files import read_csv_table, write_csv_export, write_csv_table
 from tillworks.sources.csv_uploads import parse_uploads, read_upload_folder
 
@@ -131,3 +134,21 @@ def test_each_file_of_an_export_binds_by_its_own_header(spark, tmp_path):
         read_csv_table(spark, str(tmp_path), ORDERS).select("order_id", "status", "region_code"),
         [("1", "A", None), (None, "B", None), ("2", "C\nD", None), (None, None, None)],
     )
+
+
+def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    folder = tmp_path / "orders.csv"
+    folder.mkdir()
+    statuses = {"plain é.csv": 'a,"b', "broken é.csv": "a\n1,b"}
+    for name, status in statuses.items():
+        with (folder / name).open("w", newline="", encoding="utf-8-sig") as file:
+            records = [("order_id", "status"), *((key, status) for key in range(500))]
+            csv.writer(file, quoting=csv.QUOTE_NONNUMERIC).writerows(records)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_csv_table(spark, str(tmp_path), ORDERS).select("order_id", "status")
+        tasks = rows.withColumn("task", F.spark_partition_id()).select("status", "task").distinct()
+        assert_same_rows(rows, [(str(key), s) for key in range(500) for s in statuses.values()])
+        task_counts = dict(tuples(tasks.groupBy("status").count()))
+    assert task_counts['a,"b'] > 5 and task_counts["a\n1,b"] == 1

@@ -44,15 +44,14 @@ def rounded(amount: Column | str, places: int = 2) -> Column:
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """The exact quotient rounded to at most 5 `places`; null if the denominator is 0 or null.
+    """The exact quotient rounded to at most 6 `places`; null if the denominator is 0 or null.
 
-    Decimal division itself rounds, and rounding twice can cross a half. Cutting the quotient off
-    one digit after `places` cannot, and removing the remainder first makes that division exact.
+    Dividing two amounts rounds at the sixth place, and rounding again could cross a half. So the
+    point is shifted for the division, until its sixth place is the last one wanted.
     """
-    scaled = numerator.cast(REVENUE) * 10 ** (places + 1)
-    divisor = denominator.cast(REVENUE)
-    digits = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return rounded(digits * Decimal(1).scaleb(-places - 1), places)
+    shift = 10 ** (REVENUE.scale - places)
+    shifted = F.try_divide(numerator.cast(REVENUE), denominator.cast(REVENUE) * shift)
+    return rounded(shifted * shift, places)
 
 
 def percent_of(part: Column, whole: Column) -> Column:

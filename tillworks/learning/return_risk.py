@@ -29,8 +29,9 @@ def train_return_risk_model(shop: Shop, cutoff: datetime, model_dir: str) -> Non
     """Learn from the lines of the orders dated before `cutoff`, and store the model."""
     cells, overall = materialize_measuring(
         _lines(shop, F.col("order_date") < time_literal(cutoff))
-        .groupBy("product_id", "category", "discount_level", "price_level")
-        .agg(F.count_if("is_return").alias("hits"), F.count("*").alias("trials")),
+        .groupBy("product_id", "discount_level", "price_level")
+        .agg(F.count_if("is_return").alias("hits"), F.count("*").alias("trials"))
+        .join(shop.products.select("product_id", "category"), "product_id", "left"),
         return_share=or_zero(F.sum("hits") / F.sum("trials")),
     )
     category_excess = _excess_returns(F.lit(overall["return_share"]))
@@ -48,11 +49,12 @@ def train_return_risk_model(shop: Shop, cutoff: datetime, model_dir: str) -> Non
 def score_return_risk(shop: Shop, cutoff: datetime, model_dir: str) -> DataFrame:
     """The stored model's `probability` for each line of an order dated from `cutoff` on."""
     spark = shop.orders.sparkSession
+    categories = spark.read.parquet(f"{model_dir}/categories")
+    products = shop.products.join(spark.read.parquet(f"{model_dir}/products"), "product_id", "left")
     lines = _lines(shop, F.col("order_date") >= time_literal(cutoff))
-    described = (
-        join_null_safe(lines, spark.read.parquet(f"{model_dir}/categories"), ["category"], "left")
-        .join(spark.read.parquet(f"{model_dir}/products"), "product_id", "left")
-        .fillna({"category_effect": 0.0, "odds_factor": 1.0})
+    lines = lines.join(as_lookup(products), "product_id", "left")
+    described = join_null_safe(lines, categories, ["category"], "left").fillna(
+        {"category_effect": 0.0, "odds_factor": 1.0}
     )
     weighted = F.col("probability") * F.col("odds_factor")
     probability = weighted / (weighted + 1 - F.col("probability"))
@@ -63,17 +65,13 @@ def score_return_risk(shop: Shop, cutoff: datetime, model_dir: str) -> DataFrame
 def _lines(shop: Shop, order_condition: Column) -> DataFrame:
     discount = F.col("discount_percent")
     plausible_discount = F.when(discount.between(0, 100), discount).otherwise(0)
-    return (
-        shop.order_items.join(shop.orders.where(order_condition), "order_id", "left_semi")
-        .join(shop.products, "product_id", "left")
-        .select(
-            "item_id",
-            "product_id",
-            "category",
-            (F.col("quantity") < 0).eqNullSafe(True).alias("is_return"),
-            F.rint(plausible_discount.cast("double") / 5).alias("discount_level"),
-            F.rint(2 * F.log1p(F.greatest("unit_price", F.lit(0)))).alias("price_level"),
-        )
+    lines = shop.order_items.join(shop.orders.where(order_condition), "order_id", "left_semi")
+    return lines.select(
+        "item_id",
+        "product_id",
+        (F.col("quantity") < 0).eqNullSafe(True).alias("is_return"),
+        F.rint(plausible_discount.cast("double") / 5).alias("discount_level"),
+        F.rint(2 * F.log1p(F.greatest("unit_price", F.lit(0)))).alias("price_level"),
     )
 
 

@@ -23,7 +23,7 @@ from tillworks.functions.money import or_zero
 from tillworks.model import Shop
 from tillworks.operators.ordering import running_total, with_ordered
 from tillworks.operators.revenue import listed_only
-from tillworks.operators.skew import as_lookup
+from tillworks.operators.skew import as_lookup, join_before_grouping
 from tillworks.runtime import map_in_parallel, materialize
 
 MAX_NARROW_LINES = 32
@@ -79,12 +79,12 @@ class Baskets:
 
         collect = F.collect_list if count_repeats else F.collect_set
         narrow = (
-            lines.join(wide_orders, "order_id", "left_anti")
+            join_before_grouping(lines, wide_orders, "order_id", "left_anti")
             .groupBy("order_id")
             .agg(collect("product_id").alias("products"))
         )
         members = (
-            lines.join(wide_orders, "order_id", "left_semi")
+            join_before_grouping(lines, wide_orders, "order_id", "left_semi")
             .groupBy("order_id", "product_id")
             .agg((F.count("*") if count_repeats else F.lit(1)).alias("weight"))
         )
@@ -103,17 +103,26 @@ class Baskets:
         )
         return narrow.union(self.wide.select(narrow.columns))
 
-    def narrow_pairings(self) -> DataFrame:
-        """`order_id`, `product_id` and a higher `partner_id` for each pair in a narrow basket."""
-        return (
-            self.narrow.withColumn("product_id", F.explode("products"))
-            .select("order_id", "product_id", F.explode("products").alias("partner_id"))
-            .where(is_ascending_pair())
-        )
+    def narrow_pairings(self, among: DataFrame | None = None) -> DataFrame:
+        """`order_id`, `product_id` and a higher `partner_id` for each pair in a narrow basket.
 
-    def narrow_pairs(self) -> DataFrame:
+        With `among`, only the products in that table are paired.
+        """
+        pairs = self.narrow
+        for side in PAIR:
+            pairs = pairs.withColumn(side, F.explode("products"))
+            if among is not None:
+                allowed = among.select(F.col("product_id").alias(side))
+                pairs = join_before_grouping(pairs, allowed, side, "left_semi")
+        return pairs.where(is_ascending_pair()).select("order_id", *PAIR)
+
+    def narrow_pairs(self, among: DataFrame | None = None) -> DataFrame:
         """What the narrow baskets add to each ascending pair, as `shared`."""
-        return self.narrow_pairings().groupBy(PAIR).agg(F.count("*").alias("shared"))
+        return self.narrow_pairings(among).groupBy(PAIR).agg(F.count("*").alias("shared"))
+
+    def with_wide(self, wide: DataFrame) -> Baskets:
+        """These baskets with only some of the rows of `wide`."""
+        return Baskets(self.narrow, wide)
 
     def partners(self) -> DataFrame:
         """The members of wide baskets as `partner_id` with their `partner_weight`."""

@@ -1,4 +1,4 @@
-"""Products that are bought together: the top pairs, each product's companions, and bundles.
+"""Products that are bought together: each product's companions, and frequent bundles.
 
 Quantities play no role, so returns count, and a line's order need not be stored.
 """
@@ -20,48 +20,8 @@ from tillworks.operators.baskets import (
     is_ascending_pair,
 )
 from tillworks.operators.ordering import top_rows
-from tillworks.operators.revenue import listed_only
 from tillworks.operators.skew import as_lookup
-from tillworks.runtime import in_parallel, materialize, materialize_measuring
-
-
-def products_bought_together(shop: Shop, n: int = 50) -> DataFrame:
-    """The `n` product pairs with the most pairs of lines in one order; ties go to lower ids."""
-    pairs = _top_pairs(Baskets.of(shop, count_repeats=True), n).toDF(
-        "product_a_id", "product_b_id", "times_bought_together"
-    )
-    names = shop.products.select("product_id", "product_name")
-    return (
-        pairs.join(names.toDF("product_a_id", "product_a"), "product_a_id")
-        .join(names.toDF("product_b_id", "product_b"), "product_b_id")
-        .select("product_a_id", "product_b_id", "product_a", "product_b", "times_bought_together")
-    )
-
-
-def approx_frequent_pairs(
-    shop: Shop, n: int = 50, tolerance: float = 0.25, shortlist_size: int = 512
-) -> DataFrame:
-    """Nearly the `n` most frequent pairs, found without counting the long tail of products.
-
-    Pairs are counted among the products that could take part in the highest counts. The shortlist
-    is widened only if some other product could beat the weakest pair found by more than the share
-    `tolerance`. The counts returned are exact; only the choice of pairs is approximate.
-    """
-    baskets = Baskets.of(shop, count_repeats=True)
-    ceilings = materialize(_pair_count_ceilings(baskets))
-    leading = ceilings.orderBy(F.desc("ceiling"), "product_id").take(shortlist_size + 1)
-    shortlisted = _only(baskets, [row.product_id for row in leading[:shortlist_size]])
-    wide_pairs = shortlisted.probe(shortlisted.wide).where(is_ascending_pair())
-    pairs, found = materialize_measuring(
-        _strongest(add_up(shortlisted.narrow_pairs(), wide_pairs), n),
-        pair_count=F.count("*"),
-        weakest=F.min("shared"),
-    )
-    limit = (1 + tolerance) * found["weakest"] if found["pair_count"] == n else 0
-    if len(leading) > shortlist_size and leading[-1].ceiling > limit:
-        contenders = listed_only(shop.products, ceilings.where(F.col("ceiling") > limit))
-        pairs = _top_pairs(Baskets.of(shop._replace(products=contenders), count_repeats=True), n)
-    return pairs.toDF("product_a_id", "product_b_id", "estimated_count")
+from tillworks.runtime import in_parallel, materialize
 
 
 def product_companions(shop: Shop, n: int = 5) -> DataFrame:
@@ -146,57 +106,6 @@ def frequent_product_sets(shop: Shop, min_orders: int = 5, max_size: int = 4) ->
     )
 
 
-def _top_pairs(baskets: Baskets, n: int) -> DataFrame:
-    narrow_pairs = materialize(baskets.narrow_pairs())
-    # Partial counts never exceed true ones, so their last place is a bar for the true top pairs.
-    leaders = _strongest(add_up(narrow_pairs, _heaviest_pairs(baskets, n)), n).collect()
-    floor = F.lit(1)
-    if len(leaders) == n:
-        loses_a_tie = F.col("product_id") > leaders[-1].product_id
-        floor = leaders[-1].shared + loses_a_tie.cast(COUNT)
-    contenders = baskets.pairs_reaching(
-        lambda rows: rows.withColumn("floor", floor), narrow_pairs, is_ascending_pair()
-    )
-    return _strongest(contenders, n)
-
-
-def _strongest(pairs: DataFrame, n: int) -> DataFrame:
-    return pairs.orderBy(F.desc("shared"), *PAIR).limit(n)
-
-
-def _heaviest_pairs(baskets: Baskets, n: int) -> DataFrame:
-    """The pairs of each wide basket's heaviest product with its next `n`."""
-    heads = top_rows(baskets.wide, n + 1, by=["order_id"], order=[F.desc("weight"), "product_id"])
-    first = heads.where(F.col("rank") == 1).select("order_id", "product_id", "weight")
-    return (
-        heads.where(F.col("rank") > 1)
-        .join(first.toDF("order_id", "first_id", "first_weight"), "order_id")
-        .select(
-            F.least("product_id", "first_id").alias("product_id"),
-            F.greatest("product_id", "first_id").alias("partner_id"),
-            (F.col("weight") * F.col("first_weight")).alias("shared"),
-        )
-    )
-
-
-def _pair_count_ceilings(baskets: Baskets) -> DataFrame:
-    """For each product, a `ceiling` on the count of any pair that it is part of."""
-    most_repeats = F.array_size("products") - F.array_size(F.array_distinct("products")) + 1
-    narrow = baskets.narrow.withColumn("reach", most_repeats).select(
-        F.explode("products").alias("product_id"), "reach"
-    )
-    reaches = narrow.union(baskets.wide.select(narrow.columns))
-    return reaches.groupBy("product_id").agg(F.sum("reach").alias("ceiling"))
-
-
-def _only(baskets: Baskets, product_ids: list[int]) -> Baskets:
-    kept = F.filter("products", lambda product: product.isin(product_ids))
-    return Baskets(
-        baskets.narrow.withColumn("products", kept),
-        baskets.wide.where(F.col("product_id").isin(product_ids)),
-    )
-
-
 def _pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """`order_id`, `member_1` and `member_2` for each basket that holds one of `pairs`.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import or_zero
 from tillworks.model import COUNT
 from tillworks.operators.skew import join_null_safe, split_hot_groups
-from tillworks.runtime import materialize
+from tillworks.runtime import materialize, shuffle_partitions
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -135,10 +135,9 @@ def _sliced_window(
         {carried[name]: c.over_slices(F.col(carried[name]), slices) for name, c in columns.items()}
     )
     window = Window.partitionBy(*by, "_slice").orderBy(*order)
-    return join_null_safe(sliced, F.broadcast(carry), [*by, "_slice"]).select(
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    windowed = one_per_task.withColumns({name: c.over_rows(window) for name, c in columns.items()})
+    return join_null_safe(windowed, F.broadcast(carry), [*by, "_slice"]).select(
         *rows.columns,
-        *(
-            c.combine(c.over_rows(window), F.col(carried[name])).alias(name)
-            for name, c in columns.items()
-        ),
+        *(c.combine(F.col(name), F.col(carried[name])).alias(name) for name, c in columns.items()),
     )

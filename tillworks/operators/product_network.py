@@ -86,7 +86,7 @@ def product_centrality(shop: Shop, damping: float = 0.85, tolerance: float = 0.0
     of the exact solution, and the scores add up to 1.
     """
     baskets = Baskets.of(shop)
-    baskets = Baskets(baskets.narrow, baskets.wide.where(F.col("size") > 1))
+    baskets = baskets.with_wide(baskets.wide.where(F.col("size") > 1))
     narrow_pairs = both_ways(materialize(baskets.narrow_pairs()))
     neighbours, scores = in_parallel(
         shop.products.sparkSession,

@@ -40,6 +40,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def join_before_grouping(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+    """Join rows that may be skewed and will next be grouped by the same non-null `key`.
+
+    After a plain join Spark would group in place, and so would not split a hot partition. It
+    does not take a null-safe join's partitioning for the key's, and splits that one.
+    """
+    return join_null_safe(rows, other, [key], how)
+
+
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own key with rows that may be skewed.
 

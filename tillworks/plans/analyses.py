@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.model import COUNT, TEXT, Shop, schema_of
-from tillworks.operators import co_purchases, customer_behaviour, customer_value, products, sales
+from tillworks.operators import customer_behaviour, customer_value, products, sales, top_pairs
 from tillworks.operators.revenue import orders_with_lines
 from tillworks.runtime import map_in_parallel, observed, summary_table
 from tillworks.sources.parquet import save_table
@@ -46,7 +46,7 @@ _log = logging.getLogger(__name__)
 def standard_analyses(as_of: datetime) -> dict[str, Analysis]:
     """The sixteen analyses by name. Those with the most steps come first, to start first."""
     return {
-        "products_bought_together": co_purchases.products_bought_together,
+        "products_bought_together": top_pairs.products_bought_together,
         "customer_value_quartiles": customer_value.customer_value_quartiles,
         "cumulative_customer_revenue": customer_value.cumulative_customer_revenue,
         "product_rank_in_category": products.product_rank_in_category,

@@ -16,7 +16,7 @@ from tillworks.operators.constraints import (
     typed_rows,
     violations_of_typed,
 )
-from tillworks.operators.skew import as_lookup
+from tillworks.operators.skew import as_lookup, join_before_grouping
 from tillworks.runtime import (
     in_parallel,
     map_in_parallel,
@@ -134,7 +134,7 @@ def _repeated_key_verdicts(checked: DataFrame, table: Table) -> DataFrame:
     values = F.struct(*table.columns)
     spelling = F.struct(*map(raw_name, table.columns), "row_id")
     return materialize(
-        sound.join(as_lookup(repeated_keys(sound, table)), table.key, "left_semi")
+        join_before_grouping(sound, as_lookup(repeated_keys(sound, table)), table.key, "left_semi")
         .groupBy(table.key)
         .agg(
             (F.min(values) != F.max(values)).alias("conflicting"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import co_purchases, product_network, products
+from tillworks.operators import co_purchases, product_network, products, top_pairs
 from tillworks.sources.parquet import read_shop
 
 
@@ -45,12 +45,12 @@ def returns_matched_to_purchases(spark: SparkSession, data_dir: str) -> DataFram
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty product pairs most often bought in one order."""
-    return co_purchases.products_bought_together(read_shop(spark, data_dir))
+    return top_pairs.products_bought_together(read_shop(spark, data_dir))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the fifty most frequent pairs, without counting rarely sold products."""
-    return co_purchases.approx_frequent_pairs(read_shop(spark, data_dir))
+    return top_pairs.approx_frequent_pairs(read_shop(spark, data_dir))
 
 
 def product_companions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import csv
 import re
 from collections import defaultdict
 from functools import partial, reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import timestamp_text
 from tillworks.model import ORDERS, TABLES, TEXT, TIME, UNKNOWN_CUSTOMER, Shop, Table, schema_of
 from tillworks.runtime import map_in_parallel
-from tillworks.sources.filesystem import first_line
+from tillworks.sources.filesystem import TextFile, peek
 
 DIALECT = {
     "header": True,
@@ -28,10 +28,19 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Files above this size are searched for quoted line breaks, and are split if they have none.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A\uFEFF?+{_FIELD}(?:,{_FIELD})*+\z"
+
+# The least text for which a task of its own is worth a shuffle.
+_MIN_TASK_BYTES = 512 * 1024
+
 
 def read_csv_export(spark: SparkSession, folder: str) -> Shop:
     """The four tables in `folder` as text."""
-    return Shop.build(partial(read_csv_table, spark, folder))
+    return Shop(*map_in_parallel(spark, partial(read_csv_table, spark, folder), TABLES))
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -39,17 +48,26 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
     Columns bind by the names in each file's own header. Unknown columns are ignored and absent
     ones are null. A record with a value beyond its header has shifted, so all its cells are null.
+
+    A large file is split over many tasks unless it has quoted line breaks, which only a reader
+    that starts at the beginning can tell from the ends of records.
     """
     path = f"{folder}/{table.name}.csv"
-    files = spark.read.text(path).inputFiles()
+    files = map_in_parallel(spark, partial(peek, spark), spark.read.text(path).inputFiles())
+    splittable = _splittable_files(spark, files)
     layouts = defaultdict(list)
-    for file, header in zip(files, map_in_parallel(spark, partial(first_line, spark), files)):
-        if header is not None:
-            layouts[tuple(next(csv.reader([header])))].append(_literal_path(file))
+    for file in files:
+        header = tuple(next(csv.reader([file.first_line or ""])))
+        layouts[header, file in splittable].append(_literal_path(file))
     if len(layouts) <= 1:
-        return _read_layout(spark, [path], next(iter(layouts), ()), table)
-    parts = (_read_layout(spark, paths, header, table) for header, paths in layouts.items())
-    return reduce(DataFrame.union, parts)
+        layouts = {next(iter(layouts), ((), False)): [path]}
+    parts = (_read_layout(spark, paths, table, *layout) for layout, paths in layouts.items())
+    rows = reduce(DataFrame.union, parts)
+
+    size = sum(file.size for file in files)
+    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    leaves_cores_idle = not splittable and 2 * len(files) < useful_tasks
+    return rows.repartition(useful_tasks) if leaves_cores_idle else rows
 
 
 def write_csv_export(shop: Shop, folder: str) -> None:
@@ -76,12 +94,26 @@ def as_text(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(cells)
 
 
+def _splittable_files(spark: SparkSession, files: list[TextFile]) -> set[TextFile]:
+    """The large, uncompressed files in which every line is a whole record."""
+    large = [file for file in files if file.size > LARGE_FILE_BYTES and not file.is_compressed]
+    if not large:
+        return set()
+    line = F.col("value")
+    fragments = spark.read.text([_literal_path(file) for file in large]).where(
+        line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+    )
+    found_in = fragments.select("_metadata.file_path").distinct().collect()
+    unsplittable = {urlparse(row.file_path).path for row in found_in}
+    return {file for file in large if urlparse(file.uri).path not in unsplittable}
+
+
 def _read_layout(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], table: Table
+    spark: SparkSession, paths: list[str], table: Table, header: tuple[str, ...], splittable: bool
 ) -> DataFrame:
     positions = [f"_{index}" for index in range(len(header))]
     schema = schema_of(**dict.fromkeys([*positions, "_surplus"], TEXT))
-    records = spark.read.schema(schema).options(**DIALECT, multiLine=True).csv(paths)
+    records = spark.read.schema(schema).options(**DIALECT, multiLine=not splittable).csv(paths)
     fields = dict(zip(header, map(F.col, positions)))
     fits = F.col("_surplus").isNull()
     return records.select(
@@ -89,6 +121,6 @@ def _read_layout(
     )
 
 
-def _literal_path(uri: str) -> str:
-    """The path of a listed file, with nothing in it that would be taken for a wildcard."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+def _literal_path(file: TextFile) -> str:
+    """The file's path, with nothing in it that would be taken for a wildcard."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file.uri))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path", path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,18 +33,33 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def first_line(spark: SparkSession, uri: str) -> str | None:
-    """The first non-empty line of a UTF-8 file, plain or compressed, without a byte-order mark."""
-    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
-    hadoop, java_io = jvm.org.apache.hadoop, jvm.java.io
-    location = hadoop.fs.Path(jvm.java.net.URI(uri))
-    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
-    stream = location.getFileSystem(settings).open(location)
+class TextFile(NamedTuple):
+    """What is known about a UTF-8 file without reading it through."""
+
+    uri: str
+    size: int
+    is_compressed: bool
+    first_line: str | None
+
+
+def peek(spark: SparkSession, uri: str) -> TextFile:
+    """Look at a file's size and its first non-empty line, without a byte-order mark."""
+    settings = spark._jsc.hadoopConfiguration()
+    location = _java(spark, "org.apache.hadoop.fs.Path", _java(spark, "java.net.URI", uri))
+    filesystem = location.getFileSystem(settings)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", settings)
+    codec = codecs.getCodec(location)
+    stream = filesystem.open(location)
     try:
         if codec is not None:
             stream = codec.createInputStream(stream)
-        reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
-        lines = (line.removeprefix("﻿") for line in iter(reader.readLine, None))
-        return next(filter(None, lines), None)
+        text = _java(spark, "java.io.InputStreamReader", stream, "UTF-8")
+        lines = iter(_java(spark, "java.io.BufferedReader", text).readLine, None)
+        first_line = next(filter(None, (line.removeprefix("\ufeff") for line in lines)), None)
     finally:
         stream.close()
+    return TextFile(uri, filesystem.getFileStatus(location).getLen(), codec is not None, first_line)
+
+
+def _java(spark: SparkSession, class_name: str, *arguments: object) -> JavaObject:
+    return getattr(spark._jvm, class_name)(*arguments)

@@ -86,7 +86,9 @@ class OrphanItems(FeedJob):
         stored = keys_found_in(self._stored_orders, items.select("order_id"))
         waiting = self._quarantine.lookup(announced.select("order_id"), before=batch)
         lines = (
-            items.join(stored, "order_id", "left_anti")
+            items.select("item_id", "order_id", "sent_at")
+            .distinct()
+            .join(stored, "order_id", "left_anti")
             .unionByName(waiting.where(~F.col("matched")), allowMissingColumns=True)
             .groupBy("item_id", "order_id", "sent_at")
             .agg((F.count("matched") > 0).alias("was_waiting"))
