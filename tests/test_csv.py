@@ -15,7 +15,6 @@ from tests.support import assert_same_rows, frame, run_sql, session_settings, tu
 from tillworks.functions.text import MISSING_WORDS
 from tillworks.model import CSV_UPLOADS, CUSTOMERS, ORDERS, TABLES
 from tillworks.queries.loading import read_raw_csv
-from tillworks.sources import csv_files
 from tillworks.sources.csv_files import read_csv_table, write_csv_export, write_csv_table
 from tillworks.sources.csv_uploads import parse_uploads, read_upload_folder
 
@@ -136,8 +135,7 @@ def test_each_file_of_an_export_binds_by_its_own_header(spark, tmp_path):
     )
 
 
-def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path):
     folder = tmp_path / "orders.csv"
     folder.mkdir()
     statuses = {"plain é.csv": 'a,"b', "broken é.csv": "a\n1,b"}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from tillworks.runtime import (
 from tillworks.sources.parquet import save_table
 from tillworks.sources.store import Snapshot, Store
 
+_ROW_COUNTS = schema_of(table_name=TEXT, source_rows=COUNT, loaded_rows=COUNT, matches=FLAG)
 _LOAD_SUMMARY = schema_of(
     table_name=TEXT, source_rows=COUNT, loaded_rows=COUNT, rejected_rows=COUNT, matches=FLAG
 )
@@ -47,14 +48,11 @@ def load_curated(cleaned: Shop, store: Store) -> DataFrame:
     """
     snapshot = store.new_snapshot()
     sent = stage_tables(cleaned, snapshot, TABLES)
-    found = _count_rows(
-        {(table, "loaded"): snapshot.read(table) for table in TABLES}
-        | {(table, "rejected"): snapshot.read_rejected(table) for table in TABLES}
-    )
-    summary = []
-    for table in TABLES:
-        loaded, rejected = found[table, "loaded"], found[table, "rejected"]
-        summary.append((table.name, sent[table], loaded, rejected, loaded + rejected == sent[table]))
+    loaded, rejected = _count_rows(Shop.build(snapshot.read), Shop.build(snapshot.read_rejected))
+    summary = [
+        (t.name, sent[t], loaded[t], rejected[t], loaded[t] + rejected[t] == sent[t])
+        for t in TABLES
+    ]
     if not all(matches for *_, matches in summary):
         raise RowCountMismatch(f"{snapshot.folder} was not published: {summary}")
     store.publish(snapshot)
@@ -111,14 +109,21 @@ def load_all_or_nothing(cleaned: Shop, store: Store, report_dir: str) -> DataFra
     replaced = not any(error_rows)
     if replaced:
         store.replace(checked)
-    stored = _count_rows(dict(zip(TABLES, store.read()))) if store.is_loaded() else {}
+    stored = _count_rows(store.read())[0] if store.is_loaded() else dict.fromkeys(TABLES, 0)
     summary = [
-        (table.name, source_rows, bad_rows, replaced, stored.get(table, 0))
+        (table.name, source_rows, bad_rows, replaced, stored[table])
         for table, source_rows, bad_rows in zip(TABLES, sent, error_rows)
     ]
     return summary_table(spark, summary, _STRICT_LOAD_SUMMARY)
 
 
+def reconcile_row_counts(source: Shop, loaded: Shop) -> DataFrame:
+    """Per table, the rows in `source` and in its `loaded` copy, and whether they are as many."""
+    sent, found = _count_rows(source, loaded)
+    summary = [(t.name, sent[t], found[t], sent[t] == found[t]) for t in TABLES]
+    return summary_table(source.orders.sparkSession, summary, _ROW_COUNTS)
+
+
 def _check(cleaned: Shop, table: Table) -> tuple[DataFrame, int]:
     """Parse a table once, giving each row its `errors` and a `row_id`, and count the rows."""
     rows = typed_rows(cleaned.rows(table), table).withColumns(
@@ -151,8 +156,12 @@ def _count_error_rows(checked: DataFrame, table: Table) -> int:
     return per_key.agg(F.sum("error_rows")).first()[0] or 0
 
 
-def _count_rows(tables: Mapping[Hashable, DataFrame]) -> dict[Hashable, int]:
-    """Count several tables in one Spark job."""
-    labelled = (rows.select(F.lit(i).alias("table")) for i, rows in enumerate(tables.values()))
-    counts = dict(reduce(DataFrame.union, labelled).groupBy("table").count().collect())
-    return {label: counts.get(i, 0) for i, label in enumerate(tables)}
+def _count_rows(*shops: Shop) -> list[dict[Table, int]]:
+    """Count all tables of several shops in one Spark job."""
+    labelled = (
+        shop.rows(table).select(F.lit(f"{index}:{table.name}").alias("label"))
+        for index, shop in enumerate(shops)
+        for table in TABLES
+    )
+    counts = dict(reduce(DataFrame.union, labelled).groupBy("label").count().collect())
+    return [{t: counts.get(f"{index}:{t.name}", 0) for t in TABLES} for index in range(len(shops))]

@@ -8,13 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.model import Shop
+from tillworks.model import TEXT, Shop, schema_of
 from tillworks.operators.periods import ReportRequest, date_range_report
 from tillworks.plans.analyses import run_analyses, standard_analyses
 from tillworks.plans.audit import audit_edge_cases
 from tillworks.plans.clean import QualityReport, clean_to_files
 from tillworks.plans.load import load_curated
-from tillworks.runtime import in_parallel
+from tillworks.runtime import empty_table, in_parallel
 from tillworks.sources.csv_files import read_csv_export
 from tillworks.sources.filesystem import exists
 from tillworks.sources.parquet import save_table
@@ -88,7 +88,6 @@ def _store_report(
     """Store the requested report. Without a request, empty an earlier one, which is out of date."""
     if request is not None:
         return save_table(date_range_report(shop, request), workspace.folder, "report")
-    spark, earlier = workspace.spark, f"{workspace.folder}/report"
-    if exists(spark, earlier):
-        save_table(spark.createDataFrame([], "metric string"), workspace.folder, "report")
+    if exists(workspace.spark, f"{workspace.folder}/report"):
+        save_table(empty_table(workspace.spark, schema_of(metric=TEXT)), workspace.folder, "report")
     return None

@@ -49,9 +49,7 @@ def refresh_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored running revenue per region after updating it from both feeds."""
     summary = RunningRevenue(spark, scratch_folder(spark, "running-revenue"))
     summary.start_from(read_shop(spark, data_dir))
-    feeds = read_order_feed(spark, data_dir), read_item_feed(spark, data_dir)
-    for batch, (orders, items) in enumerate(replay_batches(*feeds), 1):
-        summary.apply(orders, items, batch)
+    summary.apply(read_order_feed(spark, data_dir), read_item_feed(spark, data_dir), batch=1)
     return summary.read()
 
 

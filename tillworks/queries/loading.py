@@ -49,6 +49,13 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_all_or_nothing(cleaned, workspace.store, workspace.quality_dir)
 
 
+def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows sent and the rows found after publishing the shop's tables as a store."""
+    shop, store = read_shop(spark, data_dir), _workspace(spark).store
+    store.replace(shop)
+    return load.reconcile_row_counts(shop, store.read())
+
+
 def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the stored lines after a load is abandoned halfway and the job restarted."""
     raw = read_csv_export(spark, _restore_csv_files(spark, data_dir))

@@ -1,12 +1,7 @@
-WITH earlier AS (
-    SELECT 'customers' AS table_name, count(*) AS earlier_rows FROM shop_customers
-    UNION ALL SELECT 'products', count(*) FROM shop_products
-    UNION ALL SELECT 'orders', count(*) FROM shop_orders
-    UNION ALL SELECT 'order_items', count(*) FROM shop_order_items
-), counted AS (
-    SELECT table_name, earlier_rows, count(loads) AS source_rows,
+WITH counted AS (
+    SELECT table_name, row_count AS earlier_rows, count(loads) AS source_rows,
            count(*) FILTER (own_error OR repeated_key) AS error_rows
-    FROM earlier LEFT JOIN {cleaned_rows} USING (table_name)
+    FROM {shop_row_counts} LEFT JOIN {cleaned_rows} USING (table_name)
     GROUP BY ALL
 )
 SELECT table_name, source_rows, error_rows, sum(error_rows) OVER () = 0 AS replaced,

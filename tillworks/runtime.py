@@ -101,6 +101,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread freshly read rows before costly parsing, if their files would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)
+
+
 def summary_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
     """A job's few summary rows as a DataFrame, built without starting Python workers."""
     records = [

@@ -7,9 +7,11 @@ is one quote, backslashes are ordinary characters and white space is kept.
 from __future__ import annotations
 
 import csv
+import operator
 import re
 from collections import defaultdict
 from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import timestamp_text
 from tillworks.model import ORDERS, TABLES, TEXT, TIME, UNKNOWN_CUSTOMER, Shop, Table, schema_of
-from tillworks.runtime import map_in_parallel
-from tillworks.sources.filesystem import TextFile, peek
+from tillworks.runtime import map_in_parallel, on_all_cores
 
 DIALECT = {
     "header": True,
@@ -27,15 +28,18 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
-# Files above this size are searched for quoted line breaks, and are split if they have none.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+_FIELD = rf'(?:{QUOTED_FIELD}|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A\uFEFF?+{_FIELD}(?:,{_FIELD})*+\z"
+# Less text than this is parsed faster where it is read than after a shuffle.
+_WORTH_SPREADING_BYTES = 2 * 1024 * 1024
 
-# The least text for which a task of its own is worth a shuffle.
-_MIN_TASK_BYTES = 512 * 1024
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...] = ()
+    has_quoted_line_breaks: bool = False
 
 
 def read_csv_export(spark: SparkSession, folder: str) -> Shop:
@@ -53,21 +57,12 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     that starts at the beginning can tell from the ends of records.
     """
     path = f"{folder}/{table.name}.csv"
-    files = map_in_parallel(spark, partial(peek, spark), spark.read.text(path).inputFiles())
-    splittable = _splittable_files(spark, files)
-    layouts = defaultdict(list)
-    for file in files:
-        header = tuple(next(csv.reader([file.first_line or ""])))
-        layouts[header, file in splittable].append(_literal_path(file))
+    layouts, size = _find_layouts(spark, path, table)
     if len(layouts) <= 1:
-        layouts = {next(iter(layouts), ((), False)): [path]}
-    parts = (_read_layout(spark, paths, table, *layout) for layout, paths in layouts.items())
+        layouts = {next(iter(layouts), _Layout()): [path]}
+    parts = (_read_layout(spark, paths, layout, table) for layout, paths in layouts.items())
     rows = reduce(DataFrame.union, parts)
-
-    size = sum(file.size for file in files)
-    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    leaves_cores_idle = not splittable and 2 * len(files) < useful_tasks
-    return rows.repartition(useful_tasks) if leaves_cores_idle else rows
+    return on_all_cores(rows) if size > _WORTH_SPREADING_BYTES else rows
 
 
 def write_csv_export(shop: Shop, folder: str) -> None:
@@ -94,33 +89,42 @@ def as_text(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(cells)
 
 
-def _splittable_files(spark: SparkSession, files: list[TextFile]) -> set[TextFile]:
-    """The large, uncompressed files in which every line is a whole record."""
-    large = [file for file in files if file.size > LARGE_FILE_BYTES and not file.is_compressed]
-    if not large:
-        return set()
-    line = F.col("value")
-    fragments = spark.read.text([_literal_path(file) for file in large]).where(
-        line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+def _find_layouts(
+    spark: SparkSession, path: str, table: Table
+) -> tuple[dict[_Layout, list[str]], int]:
+    """The files in `path` by layout, and their total size, from one scan of their plain lines."""
+    lines, line = spark.read.text(path), F.col("value")
+    names_a_column = reduce(operator.or_, map(line.contains, table.columns))
+    is_fragment = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    files = (
+        lines.where(names_a_column | is_fragment)
+        .select("_metadata.file_path", "_metadata.file_size", line, position.alias("position"))
+        .groupBy("file_path", "file_size")
+        .agg(F.min_by(line, "position").alias("header"), F.bool_or(is_fragment).alias("breaks"))
+        .collect()
     )
-    found_in = fragments.select("_metadata.file_path").distinct().collect()
-    unsplittable = {urlparse(row.file_path).path for row in found_in}
-    return {file for file in large if urlparse(file.uri).path not in unsplittable}
-
-
-def _read_layout(
-    spark: SparkSession, paths: list[str], table: Table, header: tuple[str, ...], splittable: bool
-) -> DataFrame:
-    positions = [f"_{index}" for index in range(len(header))]
-    schema = schema_of(**dict.fromkeys([*positions, "_surplus"], TEXT))
-    records = spark.read.schema(schema).options(**DIALECT, multiLine=not splittable).csv(paths)
-    fields = dict(zip(header, map(F.col, positions)))
+    found = {
+        urlparse(file.file_path).path: _Layout(tuple(next(csv.reader([file.header]))), file.breaks)
+        for file in files
+    }
+    layouts = defaultdict(list)
+    for uri in lines.inputFiles():
+        layouts[found.get(urlparse(uri).path, _Layout())].append(_literal_path(uri))
+    return layouts, sum(file.file_size for file in files)
+
+
+def _read_layout(spark: SparkSession, paths: list[str], layout: _Layout, table: Table) -> DataFrame:
+    positions = [f"_{index}" for index in range(len(layout.header))]
+    reader = spark.read.schema(schema_of(**dict.fromkeys([*positions, "_surplus"], TEXT)))
+    records = reader.options(**DIALECT, multiLine=layout.has_quoted_line_breaks).csv(paths)
+    fields = dict(zip(layout.header, map(F.col, positions)))
     fits = F.col("_surplus").isNull()
     return records.select(
         *(F.when(fits, fields.get(name)).cast(TEXT).alias(name) for name in table.columns)
     )
 
 
-def _literal_path(file: TextFile) -> str:
-    """The file's path, with nothing in it that would be taken for a wildcard."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file.uri))
+def _literal_path(uri: str) -> str:
+    """The path of a listed file, with nothing in it that would be taken for a wildcard."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))

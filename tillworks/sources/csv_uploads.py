@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import null_if_missing_word
 from tillworks.model import TABLES
+from tillworks.runtime import on_all_cores
+from tillworks.sources.csv_files import QUOTED_FIELD
 
 FIELD_COUNT = max(len(table.columns) for table in TABLES)
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf"(?:{QUOTED_FIELD})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD_PATTERN = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_FIELD_PATTERN = rf",((?:{_QUOTED})?+[^,]*+)"
+_FIELD_PATTERN = rf",((?:{QUOTED_FIELD})?+[^,]*+)"
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +48,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     numbers = range(1, FIELD_COUNT + 1)
     text = F.regexp_replace("content", r"\A﻿", "")
     files = (
-        uploads.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD_PATTERN), 0))
+        on_all_cores(uploads)
+        .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD_PATTERN), 0))
         .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
         .withColumns({f"position_{n}": _header_position(n) for n in numbers})
     )

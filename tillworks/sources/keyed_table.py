@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tillworks.model import COUNT, schema_of
 from tillworks.operators.skew import as_lookup, join_null_safe
+from tillworks.runtime import empty_table
 from tillworks.sources.filesystem import create_marker, list_names
 
 # The batch number of the rows that a table starts with. Changes are numbered from 1.
@@ -137,8 +138,9 @@ class KeyedTable:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         schema = schema_of(self.schema, _batch=COUNT)
-        rows = self.spark.read.schema(schema).parquet(*(self._path(part.name) for part in parts))
-        return rows if parts else rows.limit(0)
+        if not parts:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(self._path(part.name) for part in parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))

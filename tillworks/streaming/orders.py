@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import SECONDS_PER_DAY, seconds_between
 from tillworks.model import COUNT, ID, TEXT, TIME, schema_of
 from tillworks.operators.customer_behaviour import risk_flag
-from tillworks.runtime import in_parallel
+from tillworks.runtime import in_parallel, materialize_measuring
 from tillworks.sources.keyed_table import INITIAL_BATCH
 from tillworks.streaming.feeds import ORDER_MESSAGES, FeedJob
 
@@ -81,11 +81,32 @@ class CustomerRisk(FeedJob):
         )
 
     def apply(self, messages: DataFrame, *, batch: int) -> None:
-        earliest = F.min("order_date")
-        changed = self._orders.accumulate(batch, _attributable(messages), order_date=earliest)
-        # A corrected date can move a customer's last order back, so their orders are read again.
-        orders = self._orders.lookup(changed.select("customer_id"), before=batch + 1)
-        self._flags.commit(batch, _customer_flags(orders))
+        order_date = F.col("order_date")
+        named = self._orders.accumulate(batch, _attributable(messages), order_date=F.min(order_date))
+        keys = list(self._orders.keys)
+        known = self._orders.lookup(named.select(keys), before=batch)
+        orders = named.join(known.withColumnRenamed("order_date", "old_date"), keys, "left")
+        news = orders.select(
+            "customer_id",
+            F.col("old_date").isNull().cast(COUNT).alias("order_count"),
+            order_date.alias("first_order_date"),
+            order_date.alias("last_order_date"),
+            F.when(order_date < F.col("old_date"), F.col("old_date")).alias("withdrawn_date"),
+        )
+        stored = self._flags.lookup(named.select("customer_id"), before=batch)
+        lost_last_date = F.max("withdrawn_date").eqNullSafe(F.max("last_order_date"))
+        flags, measured = materialize_measuring(
+            news.unionByName(stored, allowMissingColumns=True)
+            .groupBy("customer_id")
+            .agg(*_merged_flags(), lost_last_date.alias("outdated")),
+            outdated=F.count_if("outdated"),
+        )
+        # Only when a customer's last order moved back must all their orders be read again.
+        if measured["outdated"]:
+            customers = flags.where("outdated").select("customer_id")
+            recounted = _customer_flags(self._orders.lookup(customers, before=batch + 1))
+            flags = flags.where(~F.col("outdated")).drop("outdated").unionByName(recounted)
+        self._flags.commit(batch, flags)
 
     def read(self) -> DataFrame:
         gaps = F.col("order_count") - 1
@@ -104,10 +125,18 @@ def _attributable(orders: DataFrame) -> DataFrame:
 
 
 def _customer_flags(orders: DataFrame) -> DataFrame:
-    first, last, count = F.min("order_date"), F.max("order_date"), F.count("*")
-    return orders.groupBy("customer_id").agg(
+    flags = _flag_columns(F.count("*"), F.min("order_date"), F.max("order_date"))
+    return orders.groupBy("customer_id").agg(*flags)
+
+
+def _merged_flags() -> list[Column]:
+    return _flag_columns(F.sum("order_count"), F.min("first_order_date"), F.max("last_order_date"))
+
+
+def _flag_columns(count: Column, first: Column, last: Column) -> list[Column]:
+    return [
         count.alias("order_count"),
         first.alias("first_order_date"),
         last.alias("last_order_date"),
         risk_flag(first, last, count).alias("risk_flag"),
-    )
+    ]
