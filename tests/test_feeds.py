@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import SCHEMAS, assert_same_rows, frame, run_sql, tuples
 from tillworks.model import ORDERS
-from tillworks.plans.merges import LiveOrderItems, LiveOrders, OrderStatusHistory
+from tillworks.operators.sales import regional_running_revenue
+from tillworks.plans.merges import LiveShop, OrderStatusHistory
 from tillworks.plans.running_revenue import RunningRevenue
 from tillworks.queries.definitions import definition_sql
 from tillworks.runtime import map_in_parallel
@@ -51,34 +52,31 @@ def with_repeats(batches: list) -> list[tuple]:
 
 
 def test_merged_orders_and_lines(spark, shop, scattered, expected, tmp_path):
-    orders, items = LiveOrders(spark, f"{tmp_path}/o"), LiveOrderItems(spark, f"{tmp_path}/i")
-    orders.start_from(shop.orders)
-    items.start_from(shop.order_items)
+    live = LiveShop(spark, str(tmp_path), shop)
     batches = list(zip(scattered("order_feed"), scattered("item_feed")))
-    for batch, (order_messages, item_messages) in with_repeats(batches):
-        orders.apply(order_messages, batch)
-        items.apply(item_messages, orders.read(), batch)
+    for batch, messages in with_repeats(batches):
+        live.apply(*messages, batch=batch)
 
-    assert_same_rows(orders.read(), expected("upsert_orders"))
-    assert_same_rows(items.read(), expected("upsert_order_items"))
+    assert_same_rows(live.orders.read(), expected("upsert_orders"))
+    assert_same_rows(live.read(), expected("upsert_order_items"))
+    assert_same_rows(regional_running_revenue(live.shop()), expected("refresh_running_revenue"))
     order_ids = {row[0] for row in expected("upsert_orders")}
     sent = {row[:-1] for _, messages in batches for row in tuples(messages)}
-    assert_same_rows(items.quarantined(), [line for line in sent if line[1] not in order_ids])
+    assert_same_rows(live.items.quarantined(), [line for line in sent if line[1] not in order_ids])
 
 
 def test_status_history(spark, scattered, expected, tmp_path):
     history = OrderStatusHistory(spark, str(tmp_path))
     for batch, messages in with_repeats(scattered("order_feed")):
-        history.apply(messages, batch)
+        history.apply(messages, batch=batch)
     assert_same_rows(history.read(), expected("order_status_history"))
 
 
 def test_running_revenue_equals_a_rebuild(spark, shop, scattered, expected, tmp_path):
-    summary = RunningRevenue(spark, str(tmp_path))
-    summary.start_from(shop)
+    summary = RunningRevenue(spark, str(tmp_path), shop)
     assert_same_rows(summary.read(), expected("regional_running_revenue"))
     for batch, messages in with_repeats(list(zip(scattered("order_feed"), scattered("item_feed")))):
-        summary.apply(*messages, batch)
+        summary.apply(*messages, batch=batch)
     assert_same_rows(summary.read(), expected("refresh_running_revenue"))
 
 
@@ -94,6 +92,8 @@ def test_streams_survive_a_crash_after_every_write(
 
     monkeypatch.setattr(keyed_table, "create_marker", crash_during_the_second_batch)
     jobs = {
+        "refresh_running_revenue": (RunningRevenue, shop),
+        "order_status_history": (OrderStatusHistory,),
         "stream_order_state": (OrderState,),
         "stream_customer_risk": (CustomerRisk, shop.orders),
         "stream_feed_quality": (FeedQuality,),

@@ -9,12 +9,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan, run_sql, session_settings
 from tillworks.operators.cleaning import orphan_items
+from tillworks.operators.periods import date_range_report
 from tillworks.operators.skew import join_before_grouping
 from tillworks.queries import customers, reports, sales
 from tillworks.queries.catalog import QUERIES
-from tillworks.runtime import materialize, scratch_scope
+from tillworks.queries.definitions import definition_sql
+from tillworks.queries.parameters import WEEKLY_REPORT
+from tillworks.runtime import cores, materialize, scratch_scope
+from tillworks.sources.parquet import read_shop, save_table
 
 # No broadcasts, and thresholds for skew that a small table can reach.
 LIKE_A_CLUSTER = {
@@ -44,6 +48,15 @@ def test_date_ranges_and_column_choices_reach_the_scan(spark, sample_dir):
     assert not re.search("status|region_code|item_id", plan)
 
 
+def test_a_short_period_skips_the_lines_of_far_away_orders(spark, sample_dir, tmp_path):
+    shop = read_shop(spark, sample_dir)
+    many_files = shop.order_items.repartitionByRange(cores(shop.orders) + 1, "order_id")
+    shop = shop._replace(order_items=save_table(many_files, str(tmp_path), "lines"))
+    report = date_range_report(shop, WEEKLY_REPORT)
+    assert re.search(r"order_id#\d+L >= Subquery", physical_plan(report))
+    assert_same_rows(report, run_sql(sample_dir, definition_sql("date_range_report"))[1])
+
+
 def test_rankings_drop_losers_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(reports.periodic_top_products(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*, 3, Partial", plan)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from tillworks.plans.analyses import read_result, run_analyses, standard_analyse
 from tillworks.plans.audit import audit_edge_cases
 from tillworks.plans.load import load_all_or_nothing
 from tillworks.plans.mart import publish_order_line_mart
+from tillworks.plans.merges import LiveOrders, LiveShop, OrderStatusHistory
 from tillworks.plans.refresh import Workspace, full_refresh
+from tillworks.plans.running_revenue import RunningRevenue
 from tillworks.queries.catalog import QUERIES
 from tillworks.runtime import scratch_scope
 from tillworks.session import build_session
@@ -36,15 +39,19 @@ _STORE_HELP = "a loaded store, or a folder with the four shop_*.parquet tables"
 _SELF_CONTAINED_STREAMS = {
     "clean_orders": CleanOrders,
     "order_state": OrderState,
+    "status_history": OrderStatusHistory,
     "feed_quality": FeedQuality,
     "region_revenue": RegionRevenue,
 }
-# The streams that also need a table of the store.
+# The streams that start from the store or consult it, each with the part that it needs.
 _STORE_STREAMS = {
-    "category_revenue": (CategoryRevenue, "products"),
-    "top_products": (TopProducts, "products"),
-    "orphan_items": (OrphanItems, "orders"),
-    "customer_risk": (CustomerRisk, "orders"),
+    "live_orders": (LiveOrders, attrgetter("orders")),
+    "live_shop": (LiveShop, lambda shop: shop),
+    "running_revenue": (RunningRevenue, lambda shop: shop),
+    "category_revenue": (CategoryRevenue, attrgetter("products")),
+    "top_products": (TopProducts, attrgetter("products")),
+    "orphan_items": (OrphanItems, attrgetter("orders")),
+    "customer_risk": (CustomerRisk, attrgetter("orders")),
 }
 
 
@@ -129,8 +136,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Keep a table up to date from arriving files."""
     job: FeedJob | CleanOrders
     if arguments.job in _STORE_STREAMS:
-        job_type, table = _STORE_STREAMS[arguments.job]
-        job = job_type(spark, arguments.output, getattr(_open_shop(spark, arguments.store), table))
+        job_type, needed_part = _STORE_STREAMS[arguments.job]
+        job = job_type(spark, arguments.output, needed_part(_open_shop(spark, arguments.store)))
     else:
         job = _SELF_CONTAINED_STREAMS[arguments.job](spark, arguments.output)
     job.start(arguments.input, arguments.every).awaitTermination()

@@ -23,7 +23,10 @@ _DAY_FIRST = rf"{_PART}-{_PART}-{_YEAR}"
 
 def parse_integer(text: Column, kind: T.IntegralType = ID) -> Column:
     """An optional sign and ASCII digits, if the number fits `kind`."""
-    return _whole_text(text, _INTEGER).try_cast(kind)
+    # Most cells are written exactly as Spark would write them, and need no pattern.
+    number = text.try_cast(kind)
+    is_plain = text.between("0", ":") & (number.cast("string") == text)
+    return F.when(is_plain, number).otherwise(_whole_text(text, _INTEGER).try_cast(kind))
 
 
 def parse_decimal(text: Column, kind: T.DecimalType) -> Column:

@@ -1,34 +1,34 @@
 """Products to suggest to each customer, none of which they have bought before.
 
-Customers keep to a few shelves (subcategories). The chance that their next purchase is a given
-product is modelled as a mixture: their taste for its shelf times its share of that shelf, plus its
-share of the whole shop. Only the leaders of a customer's favourite shelves and of the shop can
-score highly, so the work per customer does not grow with the catalogue.
+Customers keep to a few shelves (subcategories). A product's score for a customer is its number of
+buyers times a weight: a general one for any product, plus their taste if it lies on one of their
+favourite shelves. Within a shelf the scores thus follow popularity, and someone who owns k of its
+products finds their best n among its first k + n. The work grows with the purchases, and not with
+customers times products.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import time_literal
 from tillworks.functions.money import or_zero
 from tillworks.model import Shop
-from tillworks.operators.ordering import running_total, top_rows, with_ordered
+from tillworks.operators.ordering import over_group, running_total, top_rows, with_ordered
 from tillworks.operators.revenue import known_orders, listed_only
 from tillworks.runtime import materialize, materialize_measuring
 from tillworks.sources.parquet import save_table
 
 FAVOURITE_SHELVES = 2
-LEADERS_PER_SUGGESTION = 2
 
 # The taste that every customer is assumed to have for the shop as a whole: about one purchase.
 GENERAL_TASTE = 8.0
 
+# Stands for the shelf that holds every product.
 _WHOLE_SHOP = 0
-_FILL_BLOCK = 1024
 
 
 def recommend_products(shop: Shop, cutoff: datetime, output_dir: str, n: int = 10) -> DataFrame:
@@ -42,85 +42,72 @@ def recommend_products(shop: Shop, cutoff: datetime, output_dir: str, n: int = 1
         bought.join(orders, "order_id").select("customer_id", "product_id").distinct(),
         total=F.count("*"),
     )
+    charts = _popularity_charts(shop.products, purchases)
+    candidates = (
+        _charts_to_search(purchases, charts, max(measured["total"], 1))
+        .withColumn("depth", F.col("owned") + n)
+        .withColumn("section", F.explode(F.sequence(F.lit(0), _section(F.col("depth")))))
+        .join(charts.withColumn("section", _section(F.col("place"))), ["chart", "section"])
+        .where(F.col("place") <= F.col("depth"))
+        .where(~F.array_contains("searched_separately", F.col("shelf")))
+        .select("customer_id", "product_id", (F.col("weight") * F.col("buyers")).alias("score"))
+        .join(purchases, ["customer_id", "product_id"], "left_anti")
+    )
+    best = top_rows(candidates, n, by=["customer_id"], order=[F.desc("score"), "product_id"])
+    return save_table(best.select("customer_id", "rank", "product_id"), output_dir, "suggestions")
+
+
+def _popularity_charts(products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each product's `place` by `buyers` in two charts: that of its shelf and of the whole shop."""
     catalogue = materialize(
-        shop.products.join(purchases.groupBy("product_id").count(), "product_id", "left").select(
+        products.join(purchases.groupBy("product_id").count(), "product_id", "left").select(
             "product_id",
             F.xxhash64("category", "subcategory").alias("shelf"),
             or_zero("count").alias("buyers"),
         )
     )
-    scored = (
-        _tastes(purchases, catalogue, measured["total"])
-        .join(_shelf_leaders(catalogue, n * LEADERS_PER_SUGGESTION), "shelf")
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum(F.col("taste") * F.col("share")).alias("score"))
+    return materialize(
+        with_ordered(
+            catalogue.withColumn("chart", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP)))),
+            by=["chart"],
+            order=[-F.col("buyers"), "product_id"],
+            place=running_total(F.lit(1)),
+            chart_buyers=over_group(F.sum, F.col("buyers")),
+        )
     )
-    suggestions = materialize(_best(scored, n))
-    complete = _filled_up(suggestions, purchases, catalogue, n)
-    return save_table(complete.select("customer_id", "rank", "product_id"), output_dir, "suggestions")
 
 
-def _tastes(purchases: DataFrame, catalogue: DataFrame, total_purchases: int) -> DataFrame:
-    """Each customer's `taste` for their favourite shelves and for the whole shop.
+def _charts_to_search(purchases: DataFrame, charts: DataFrame, all_buyers: int) -> DataFrame:
+    """Per customer, their favourite shelves and the whole shop, with a `weight` and the `owned`.
 
-    A purchase says the more about someone, the fewer others bought the same product.
+    A purchase says the more about someone's taste, the fewer others bought the same product.
     """
-    surprise = F.log(total_purchases / F.col("buyers")).cast("decimal(8,4)")
+    general_weight = F.lit(GENERAL_TASTE / all_buyers)
+    surprise = F.log(all_buyers / F.col("buyers")).cast("decimal(8,4)")
     shelves = (
-        purchases.join(catalogue, "product_id")
-        .groupBy("customer_id", "shelf")
-        .agg(F.sum(surprise).cast("double").alias("taste"))
-    )
-    favourites = top_rows(
-        shelves, FAVOURITE_SHELVES, by=["customer_id"], order=[F.desc("taste"), "shelf"]
-    )
-    whole_shop = favourites.where(F.col("rank") == 1).withColumns(
-        {"shelf": F.lit(_WHOLE_SHOP), "taste": F.lit(GENERAL_TASTE)}
+        purchases.join(charts.where(F.col("chart") != _WHOLE_SHOP), "product_id")
+        .groupBy("customer_id", "chart", "chart_buyers")
+        .agg(F.sum(surprise).cast("double").alias("taste"), F.count("*").alias("owned"))
+        .withColumn("weight", general_weight + F.col("taste") / F.col("chart_buyers"))
+        .withColumn("searched_separately", F.array().cast("array<bigint>"))
     )
-    return favourites.union(whole_shop).drop("rank")
-
-
-def _shelf_leaders(catalogue: DataFrame, count: int) -> DataFrame:
-    """The most bought products of each shelf and of the whole shop, with their `share` of it."""
-    shelved = catalogue.where(F.col("buyers") > 0).withColumn(
-        "shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP)))
-    )
-    totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    leaders = top_rows(shelved, count, by=["shelf"], order=[F.desc("buyers"), "product_id"])
-    share = (F.col("buyers") / F.col("shelf_buyers")).alias("share")
-    return materialize(leaders.join(totals, "shelf").select("shelf", "product_id", share))
-
-
-def _filled_up(
-    suggestions: DataFrame, purchases: DataFrame, catalogue: DataFrame, n: int
-) -> DataFrame:
-    """Complete the lists of customers who own nearly all leaders with the most bought products.
-
-    Someone who owns k products finds n others among the first k + n of the whole catalogue.
-    """
-    short = materialize(
-        purchases.join(suggestions.where(F.col("rank") == n), "customer_id", "left_anti")
+    search = F.struct("chart", "weight", "owned", "searched_separately")
+    return (
+        top_rows(shelves, FAVOURITE_SHELVES, by=["customer_id"], order=[F.desc("taste"), "chart"])
         .groupBy("customer_id")
-        .agg((F.count("*") + n).alias("depth"))
-    )
-    if short.isEmpty():
-        return suggestions
-    by_popularity = with_ordered(
-        catalogue, by=[], order=[-F.col("buyers"), "product_id"], place=running_total(F.lit(1))
-    )
-    block_end = F.least(F.col("block") + _FILL_BLOCK - 1, "depth")
-    fillers = (
-        short.withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_FILL_BLOCK))))
-        .repartition("customer_id", "block")
-        .withColumn("place", F.explode(F.sequence("block", block_end)))
-        .join(by_popularity, "place")
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
-        .join(suggestions, ["customer_id", "product_id"], "left_anti")
-        .select("customer_id", "product_id", (-F.col("place")).alias("score"))
+        .agg(F.collect_list(search).alias("favourites"))
+        .join(purchases.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id")
+        .withColumns(
+            {
+                "chart": F.lit(_WHOLE_SHOP),
+                "weight": general_weight,
+                "searched_separately": F.col("favourites.chart"),
+            }
+        )
+        .select("customer_id", F.inline(F.concat("favourites", F.array(search))))
     )
-    return _best(suggestions.drop("rank").unionByName(fillers), n)
 
 
-def _best(scored: DataFrame, n: int) -> DataFrame:
-    return top_rows(scored, n, by=["customer_id"], order=[F.desc("score"), "product_id"])
+def _section(place: Column) -> Column:
+    """Charts are joined in sections: the first 16 places, the next 16, the next 32, and so on."""
+    return F.greatest(F.ceil(F.log2(place)) - 4, F.lit(0))

@@ -24,7 +24,7 @@ from tillworks.model import Shop
 from tillworks.operators.ordering import running_total, with_ordered
 from tillworks.operators.revenue import listed_only
 from tillworks.operators.skew import as_lookup, join_before_grouping
-from tillworks.runtime import map_in_parallel, materialize
+from tillworks.runtime import cores, map_in_parallel, materialize
 
 MAX_NARROW_LINES = 32
 TILE_PRODUCTS = 512
@@ -129,16 +129,21 @@ class Baskets:
         names = {"product_id": "partner_id", "weight": "partner_weight"}
         return self.wide.drop("reach").withColumnsRenamed(names)
 
-    def meet(self, rows: DataFrame) -> DataFrame:
+    def meet(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Join rows that name a wide basket (`order_id`, `size`) to each of its `partners`."""
-        tiles = F.ceil(F.col("size") / TILE_PRODUCTS)
+        tiles, keys = F.ceil(F.col("size") / TILE_PRODUCTS), ["order_id", "tile"]
         partners = self.partners().withColumn("tile", F.pmod(F.hash("partner_id"), tiles))
+        if tasks is not None:
+            partners = partners.repartition(tasks, *keys).hint("shuffle_merge")
         spread = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        return spread.join(partners.drop("size"), ["order_id", "tile"])
+        return spread.join(partners.drop("size"), keys)
 
     def probe(self, members: DataFrame) -> DataFrame:
-        """Pair some rows of `wide` with all products in their baskets, giving what is `shared`."""
-        return self.meet(members).withColumn("shared", shared_weight())
+        """Pair some rows of `wide` with all products in their baskets, giving what is `shared`.
+
+        The result can be far larger than the input, by which Spark would size the tasks.
+        """
+        return self.meet(members, tasks=cores(members)).withColumn("shared", shared_weight())
 
     def pairs_reaching(
         self,

@@ -11,7 +11,7 @@ from tillworks.functions.text import is_valid_email
 from tillworks.model import COUNT, Shop
 from tillworks.operators.customer_value import customer_value_quartiles
 from tillworks.operators.ordering import last_before, over_group, with_ordered
-from tillworks.operators.revenue import customer_months, known_orders
+from tillworks.operators.revenue import customer_months, known_orders, listed_only
 
 RISK_DAYS = 30
 
@@ -63,17 +63,28 @@ def customer_category_shift(shop: Shop) -> DataFrame:
 
     Lines are ordered by order date (undated first), then order id, then item id.
     """
-    line = F.struct("order_date", "order_id", "item_id", "category")
+    order_ends = (
+        listed_only(shop.order_items, shop.products)
+        .groupBy("order_id")
+        .agg(
+            F.min_by("product_id", "item_id").alias("first_product"),
+            F.max_by("product_id", "item_id").alias("last_product"),
+        )
+    )
+    order = F.struct("order_date", "order_id")
+    categories = shop.products.select("product_id", "category")
     unchanged = F.col("first_category").eqNullSafe(F.col("last_category"))
     return (
-        shop.order_items.join(shop.products, "product_id")
-        .join(known_orders(shop.orders), "order_id")
+        order_ends.join(known_orders(shop.orders), "order_id")
         .groupBy("customer_id")
         .agg(
-            F.min(line)["category"].alias("first_category"),
-            F.max(line)["category"].alias("last_category"),
+            F.min_by("first_product", order).alias("first_product"),
+            F.max_by("last_product", order).alias("last_product"),
         )
+        .join(categories.toDF("first_product", "first_category"), "first_product")
+        .join(categories.toDF("last_product", "last_category"), "last_product")
         .withColumn("category_shift", F.when(unchanged, "No").otherwise("Yes"))
+        .drop("first_product", "last_product")
     )
 
 

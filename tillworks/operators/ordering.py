@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import or_zero
 from tillworks.model import COUNT
 from tillworks.operators.skew import join_null_safe, split_hot_groups
-from tillworks.runtime import materialize, shuffle_partitions
+from tillworks.runtime import cores, materialize_measuring
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -122,8 +122,9 @@ def _sliced_window(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: dict[str, Ordered]
 ) -> DataFrame:
     # Range borders are sampled anew on each evaluation, so the slices are fixed in a table.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, measured = materialize_measuring(
+        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()),
+        slices=or_zero(F.max("_slice")) + 1,
     )
     carried = {name: f"_carried_{name}" for name in columns}
     summaries = sliced.groupBy(*by, "_slice").agg(
@@ -135,7 +136,7 @@ def _sliced_window(
         {carried[name]: c.over_slices(F.col(carried[name]), slices) for name, c in columns.items()}
     )
     window = Window.partitionBy(*by, "_slice").orderBy(*order)
-    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    one_per_task = sliced.repartitionById(max(measured["slices"], cores(rows)), "_slice")
     windowed = one_per_task.withColumns({name: c.over_rows(window) for name, c in columns.items()})
     return join_null_safe(windowed, F.broadcast(carry), [*by, "_slice"]).select(
         *rows.columns,

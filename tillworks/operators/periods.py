@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillworks.functions.dates import GRAINS, day_literal, period_start, periods
 from tillworks.functions.money import net_revenue, or_zero, percent_change, rounded
 from tillworks.model import DAY, REVENUE, Shop
 from tillworks.operators.ordering import top_rows
-from tillworks.operators.revenue import listed_only, valued_orders
+from tillworks.operators.revenue import lines_near, listed_only, valued_orders
 
 # The three figures of every report, each with the name of its change in percent.
 METRICS = {
@@ -99,8 +100,10 @@ def period_comparison(shop: Shop, period: DateRange) -> DataFrame:
 
 def period_top_products(shop: Shop, period: DateRange, n: int = 3) -> DataFrame:
     """The `n` listed products with the highest revenue in the range; ties go to the lower id."""
+    orders = _orders_between(shop, *period.bounds())
     sales = (
-        shop.order_items.join(_orders_between(shop, *period.bounds()), "order_id", "left_semi")
+        lines_near(shop.order_items, orders)
+        .join(orders, "order_id", "left_semi")
         .groupBy("product_id")
         .agg(F.sum(net_revenue()).alias("revenue"))
         .join(shop.products, "product_id")
@@ -138,8 +141,9 @@ def periodic_report(shop: Shop, period: DateRange, grains: tuple[str, ...] = GRA
     # Wide enough for the month before the first one, and for the last week and month.
     first = F.add_months(F.trunc(start, "month"), -1)
     last = F.greatest(F.last_day(end), F.date_add(end, 6))
+    orders = _orders_between(shop, first, last)
     totals = (
-        valued_orders(_orders_between(shop, first, last), shop.order_items)
+        valued_orders(orders, lines_near(shop.order_items, orders))
         .select("customer_id", "revenue", periods_holding(F.col("day"), grains))
         .groupBy("grain", "period_start", "customer_id")
         .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
@@ -166,18 +170,21 @@ def periodic_top_products(shop: Shop, n: int = 3, grains: tuple[str, ...] = GRAI
     """The `n` listed products with the highest revenue in every day, week and month with lines."""
     _check_grains(grains)
     product_days = (
-        shop.order_items.join(shop.orders.where(F.col("order_date").isNotNull()), "order_id")
-        .groupBy("product_id", F.col("order_date").cast(DAY).alias("day"))
+        listed_only(shop.order_items, shop.products)
+        .join(shop.orders.where(F.col("order_date").isNotNull()), "order_id")
+        .groupBy("product_id", F.col("order_date").cast(DAY).alias("period_start"))
         .agg(F.sum(net_revenue()).alias("revenue"))
     )
-    sales = (
-        listed_only(product_days, shop.products)
-        .select("product_id", "revenue", periods_holding(F.col("day"), grains))
-        .groupBy("grain", "period_start", "product_id")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-    leaders = best_sellers(sales, n, by=["grain", "period_start"])
-    return present_ranking(leaders.join(shop.products, "product_id"), "grain", "period_start")
+
+    def leaders(grain: str) -> DataFrame:
+        sales = product_days
+        if grain != "daily":
+            start = period_start(grain, F.col("period_start")).alias("period_start")
+            sales = sales.groupBy("product_id", start).agg(F.sum("revenue").alias("revenue"))
+        return best_sellers(sales, n, by=["period_start"]).withColumn("grain", F.lit(grain))
+
+    ranked = reduce(DataFrame.union, map(leaders, grains))
+    return present_ranking(ranked.join(shop.products, "product_id"), "grain", "period_start")
 
 
 def rolling_period_summary(shop: Shop, period: DateRange, window_days: int = 30) -> DataFrame:
@@ -246,7 +253,9 @@ def present_comparison(current: Column, previous: Column) -> list[Column]:
 
 def best_sellers(sales: DataFrame, n: int, by: list[str]) -> DataFrame:
     """The `n` rows of each group with the highest exact `revenue`; ties go to the lower id."""
-    return top_rows(sales, n, by=by, order=[F.desc("revenue"), "product_id"])
+    # Doubles compare much faster, so the exact amounts are left only the near ties.
+    order = [F.col("revenue").cast("double").desc(), F.desc("revenue"), "product_id"]
+    return top_rows(sales, n, by=by, order=order)
 
 
 def present_ranking(leaders: DataFrame, *keys: str) -> DataFrame:
@@ -264,10 +273,10 @@ def _orders_between(shop: Shop, first_day: Column, last_day: Column) -> DataFram
 
 def _per_customer(shop: Shop, orders: DataFrame, *keys: str) -> DataFrame:
     """`orders` and `revenue` per customer. Only lines of the given orders are priced and summed."""
-    lines = shop.order_items.join(orders, "order_id").withColumn("revenue", net_revenue())
+    lines = lines_near(shop.order_items, orders).join(orders, "order_id")
     return (
         orders.withColumn("is_order", F.lit(True))
-        .unionByName(lines, allowMissingColumns=True)
+        .unionByName(lines.withColumn("revenue", net_revenue()), allowMissingColumns=True)
         .groupBy(*keys, "customer_id")
         .agg(F.count("is_order").alias("orders"), F.sum("revenue").alias("revenue"))
     )

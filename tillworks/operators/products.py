@@ -14,7 +14,7 @@ from tillworks.functions.money import (
     units_purchased,
     units_returned,
 )
-from tillworks.model import COUNT, Shop
+from tillworks.model import COUNT, PERCENT, Shop
 from tillworks.operators.ordering import last_before, with_dense_rank, with_ordered
 from tillworks.operators.revenue import known_orders, product_totals, sold_products
 from tillworks.runtime import materialize
@@ -96,15 +96,22 @@ def discount_band_results(shop: Shop) -> DataFrame:
     """
     depth = F.least(F.greatest("discount_percent", F.lit(0)), F.lit(100 + DISCOUNT_BAND_WIDTH))
     band = F.ceil(depth.cast("double") / DISCOUNT_BAND_WIDTH) * DISCOUNT_BAND_WIDTH
+    measures = {
+        "line_count": F.lit(1),
+        "units_purchased": units_purchased(),
+        "units_returned": units_returned(),
+        "net": net_revenue(),
+        "gross": gross_revenue(),
+    }
     return (
-        shop.order_items.join(shop.products, "product_id")
-        .groupBy("category", band.alias("discount_band"))
+        shop.order_items.groupBy("product_id", band.alias("discount_band"))
+        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+        .join(shop.products, "product_id")
+        .groupBy("category", "discount_band")
         .agg(
-            F.count("*").alias("line_count"),
-            F.sum(units_purchased()).alias("units_purchased"),
-            F.sum(units_returned()).alias("units_returned"),
-            rounded(F.sum(net_revenue())).alias("total_revenue"),
-            rounded(F.sum(gross_revenue()) - F.sum(net_revenue())).alias("discount_given"),
+            *(F.sum(n).alias(n) for n in ("line_count", "units_purchased", "units_returned")),
+            rounded(F.sum("net")).alias("total_revenue"),
+            rounded(F.sum("gross") - F.sum("net")).alias("discount_given"),
         )
     )
 
@@ -112,23 +119,33 @@ def discount_band_results(shop: Shop) -> DataFrame:
 def discount_response(shop: Shop) -> DataFrame:
     """The least-squares line of quantity on discount for each subcategory.
 
-    Only purchases with a discount from 0 to 100 count. A figure is null where the values that it
-    depends on do not vary.
+    Only purchases with a discount from 0 to 100 count. The sums of squares are exact, so a figure
+    is null precisely when the values that it depends on do not vary.
     """
-    discount, quantity = F.col("discount"), F.col("quantity")
-    discounts_vary = F.min(discount) < F.max(discount)
-    both_vary = discounts_vary & (F.min(quantity) < F.max(quantity))
-    return (
-        shop.order_items.withColumn("discount", or_zero("discount_percent").cast("double"))
-        .where((quantity > 0) & discount.between(0, 100))
+    x, y, lines = F.col("discount"), F.col("quantity").cast("decimal(10,0)"), F.col("count")
+    discount = or_zero("discount_percent").cast(PERCENT)
+    points = (
+        shop.order_items.where((F.col("quantity") > 0) & discount.between(0, 100))
+        .groupBy("product_id", "quantity", discount.alias("discount"))
+        .count()
         .join(shop.products, "product_id")
-        .groupBy("category", "subcategory")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.when(discounts_vary, F.regr_intercept(quantity, discount)).alias("intercept"),
-            F.when(discounts_vary, F.regr_slope(quantity, discount)).alias("slope"),
-            F.when(both_vary, F.regr_r2(quantity, discount)).alias("r_squared"),
-        )
+        .groupBy("category", "subcategory", "quantity", "discount")
+        .agg(F.sum(lines).alias("count"))
+    )
+
+    def mean(value: Column) -> Column:
+        return F.sum(lines * value).cast("double") / F.sum(lines)
+
+    def spread(a: Column, b: Column) -> Column:
+        products = F.sum(lines) * F.sum(lines * a * b)
+        return (products - F.sum(lines * a) * F.sum(lines * b)).cast("double")
+
+    slope = F.try_divide(spread(x, y), spread(x, x))
+    return points.groupBy("category", "subcategory").agg(
+        F.sum(lines).alias("line_count"),
+        (mean(y) - slope * mean(x)).alias("intercept"),
+        slope.alias("slope"),
+        (slope * F.try_divide(spread(x, y), spread(y, y))).alias("r_squared"),
     )
 
 

@@ -14,7 +14,7 @@ from tillworks.functions.dates import (
     month_of_year,
     year_of_month,
 )
-from tillworks.functions.money import net_revenue, percent_change, rounded
+from tillworks.functions.money import net_revenue, or_zero, percent_change, rounded
 from tillworks.model import COUNT, DAY, Shop
 from tillworks.operators.revenue import (
     line_revenue,
@@ -155,7 +155,8 @@ def revenue_cube(shop: Shop) -> DataFrame:
 
     `rolled_up` adds 4 if regions are totalled over, 2 for categories and 1 for months. A plain
     cube with two distinct counts would copy each line 24 times. An order has only one region and
-    month, so lines are copied for the category alone and orders are added up from there.
+    month, so lines are copied for the category alone and orders are added up from there. Customers
+    are counted as bits, 64 neighbouring ids to a row.
     """
     order_parts = (
         shop.order_items.join(shop.products, "product_id")
@@ -163,25 +164,33 @@ def revenue_cube(shop: Shop) -> DataFrame:
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(F.grouping("category").alias("all_categories"), F.sum("revenue").alias("revenue"))
     )
-    always = ["customer_id", "all_categories", "category"]
+    orders = shop.orders.withColumns(
+        {
+            "month": month_number("order_date"),
+            "id_block": F.shiftright("customer_id", 6),
+            "id_bit": F.expr("shiftleft(1L, int(customer_id & 63))"),
+        }
+    )
+    always = ["id_block", "all_categories", "category"]
     subsets = [["region_code", "month"], ["region_code"], ["month"], []]
     rolled_up = 4 * F.grouping("region_code") + 2 * F.col("all_categories") + F.grouping("month")
-    customer_cells = (
-        order_parts.join(shop.orders.withColumn("month", month_number("order_date")), "order_id")
+    blocks = (
+        order_parts.join(orders, "order_id")
         .groupingSets([always + subset for subset in subsets], *always, "region_code", "month")
         .agg(
             rolled_up.cast(COUNT).alias("rolled_up"),
             F.sum("revenue").alias("revenue"),
             F.count("*").alias("orders"),
+            F.bit_count(F.bit_or("id_bit")).alias("customers"),
         )
     )
     return (
-        customer_cells.groupBy("rolled_up", "region_code", "category", "month")
+        blocks.groupBy("rolled_up", "region_code", "category", "month")
         .agg(
             month_label(F.col("month")).alias("order_month"),
             rounded(F.sum("revenue")).alias("total_revenue"),
             F.sum("orders").alias("order_count"),
-            F.count("customer_id").alias("known_customers"),
+            or_zero(F.sum("customers")).alias("known_customers"),
         )
         .drop("month")
     )

@@ -19,12 +19,14 @@ def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Dat
     A group is hot if it exceeds one task's even share of the rows. There are therefore fewer hot
     groups than shuffle partitions, which makes their keys safe to broadcast.
     """
-    sizes = rows.groupBy(*by).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    limit = max(MIN_HOT_GROUP_ROWS, (total or 0) // shuffle_partitions(rows.sparkSession))
+    tasks = shuffle_partitions(rows)
+    # Counting hash buckets shuffles next to nothing, and no group is larger than its bucket.
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*by), 4 * tasks)).count()
+    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
+    limit = max(MIN_HOT_GROUP_ROWS, (total or 0) // tasks)
     if (largest or 0) <= limit:
         return rows, None
-    hot_keys = F.broadcast(materialize(sizes.where(F.col("count") > limit)))
+    hot_keys = F.broadcast(materialize(rows.groupBy(*by).count().where(F.col("count") > limit)))
     return (
         join_null_safe(rows, hot_keys, by, "left_anti"),
         join_null_safe(rows, hot_keys, by, "left_semi"),

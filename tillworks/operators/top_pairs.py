@@ -17,7 +17,7 @@ from tillworks.operators.ordering import top_rows
 from tillworks.operators.revenue import listed_only
 from tillworks.runtime import materialize, materialize_measuring
 
-SHORTLIST_SIZE = 512
+SHORTLIST_SIZE = 1024
 
 
 def products_bought_together(shop: Shop, n: int = 50) -> DataFrame:

@@ -1,7 +1,8 @@
 """Tables that follow the order and line feeds batch by batch instead of being rebuilt.
 
-Batches are numbered from 1. Applying messages again, under the same number or a new one, changes
-nothing, and neither do the batch borders or the order in which messages arrive.
+Call `apply` with batches numbered from 1, or `start` a job to have a stream number them. Applying
+messages again, under the same number or a new one, changes nothing, and neither do the batch
+borders or the order in which messages arrive.
 """
 
 from __future__ import annotations
@@ -9,59 +10,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.model import COUNT, FLAG, ID, ORDER_ITEMS, ORDERS, TEXT, TIME, schema_of
+from tillworks.model import COUNT, FLAG, ID, ORDER_ITEMS, ORDERS, TEXT, TIME, Shop, schema_of
 from tillworks.operators.ordering import last_before, next_value, running_total, with_ordered
 from tillworks.operators.skew import keys_found_in
 from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.keyed_table import INITIAL_BATCH, KeyedTable
+from tillworks.streaming.feeds import ITEM_MESSAGES, ORDER_MESSAGES, FeedJob
 
+_ORDERS = schema_of(ORDERS.schema, changed_at=TIME, last_event_id=ID)
+_LINES = schema_of(ORDER_ITEMS.schema, outcome=TEXT)
+_QUARANTINE = schema_of(ORDER_ITEMS.schema, held=FLAG)
+_STATUS_MESSAGES = schema_of(order_id=ID, event_id=ID, changed_at=TIME, status=TEXT)
+_PERIODS = schema_of(order_id=ID, period_no=COUNT, status=TEXT, valid_from=TIME, valid_to=TIME)
 
-class LiveOrders:
-    """The stored orders, each replaced by its latest message once it has one."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = schema_of(ORDERS.schema, changed_at=TIME, last_event_id=ID)
-        self.table = KeyedTable(spark, folder, schema, ("order_id",))
+class LiveOrders(FeedJob):
+    """A copy of `stored_orders` in which each order is replaced by its latest message."""
 
-    def start_from(self, orders: DataFrame) -> None:
-        unchanged = orders.withColumns({"changed_at": F.lit(None), "last_event_id": F.lit(None)})
-        self.table.commit(INITIAL_BATCH, unchanged)
+    feeds = (ORDER_MESSAGES,)
 
-    def apply(self, messages: DataFrame, batch: int) -> DataFrame:
-        """Merge order messages and return the rows of the orders that they name.
+    def __init__(self, spark: SparkSession, folder: str, stored_orders: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.rows = self.table("orders", _ORDERS, "order_id")
+        no_message = {"changed_at": F.lit(None), "last_event_id": F.lit(None)}
+        self.rows.commit(INITIAL_BATCH, stored_orders.withColumns(no_message))
 
-        The greatest `changed_at` wins, then the greatest event id, so a late message never
-        overwrites a newer change.
-        """
-        stored = self.table.lookup(messages.select("order_id"), before=batch)
+    def apply(self, messages: DataFrame, *, batch: int) -> None:
+        """The latest change wins, then the greatest event id, whichever message came last."""
+        stored = self.rows.lookup(messages.select("order_id"), before=batch)
         offered = messages.withColumnRenamed("event_id", "last_event_id").select(*stored.columns)
         version = F.struct("changed_at", "last_event_id", *ORDERS.columns[1:])
         latest = stored.union(offered).groupBy("order_id").agg(F.max(version).alias("latest"))
-        return self.table.commit(batch, latest.select("order_id", "latest.*"))
+        self.rows.commit(batch, latest.select("order_id", "latest.*"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("changed_at")
+        return self.rows.read().drop("changed_at")
 
 
 class LiveOrderItems:
-    """The stored lines with all new and corrected ones whose order exists.
+    """A copy of `stored_items` with all new and corrected lines whose order exists.
 
     `outcome` says whether a line was inserted, updated or left unchanged since the table started.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(
-            spark, f"{folder}/lines", schema_of(ORDER_ITEMS.schema, outcome=TEXT), ("item_id",)
-        )
-        self._quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", schema_of(ORDER_ITEMS.schema, held=FLAG), ("item_id",)
-        )
-
-    def start_from(self, items: DataFrame) -> None:
-        self.table.commit(INITIAL_BATCH, items.withColumn("outcome", F.lit("unchanged")))
+    def __init__(self, spark: SparkSession, folder: str, stored_items: DataFrame) -> None:
+        self.rows = KeyedTable(spark, f"{folder}/lines", _LINES, ("item_id",))
+        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE, ("item_id",))
+        self.rows.commit(INITIAL_BATCH, stored_items.withColumn("outcome", F.lit("unchanged")))
 
-    def apply(self, messages: DataFrame, orders: DataFrame, batch: int) -> DataFrame:
-        """Merge the line messages whose `order_id` is in `orders`, and return the merged lines.
+    def apply(self, messages: DataFrame, orders: DataFrame, *, batch: int) -> None:
+        """Merge the line messages whose `order_id` is in `orders`.
 
         The others are held in quarantine and are tried again with every later batch.
         """
@@ -77,55 +75,80 @@ class LiveOrderItems:
             offered.join(found, "order_id", "left").withColumn("held", F.col("found").isNull())
         )
         moved = checked.where(F.col("held") != F.col("was_held"))
-        merged, _ = in_parallel(
-            self.table.spark,
+        in_parallel(
+            self.rows.spark,
             lambda: self._merge(checked.where(~F.col("held")), batch),
             lambda: self._quarantine.commit(batch, moved),
         )
-        return merged
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.rows.read()
 
     def quarantined(self) -> DataFrame:
         """The lines that still wait for their order."""
         return self._quarantine.read().where("held").drop("held")
 
-    def _merge(self, accepted: DataFrame, batch: int) -> DataFrame:
+    def _merge(self, accepted: DataFrame, batch: int) -> None:
         values = F.struct(*ORDER_ITEMS.columns)
-        stored = self.table.lookup(accepted.select("item_id"), before=batch).select(
+        stored = self.rows.lookup(accepted.select("item_id"), before=batch).select(
             "item_id", values.alias("stored"), F.col("outcome").alias("so_far")
         )
         is_first_update = (F.col("so_far") == "unchanged") & (values != F.col("stored"))
         outcome = F.coalesce(F.when(is_first_update, "updated"), "so_far", F.lit("inserted"))
         merged = accepted.join(stored, "item_id", "left").withColumn("outcome", outcome)
-        return self.table.commit(batch, merged)
+        self.rows.commit(batch, merged)
 
 
-class OrderStatusHistory:
-    """The periods that each order spent in each status."""
+class LiveShop(FeedJob):
+    """A shop whose orders and lines follow both feeds. `read` gives its lines."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._messages = KeyedTable(
+    feeds = (ORDER_MESSAGES, ITEM_MESSAGES)
+
+    def __init__(self, spark: SparkSession, folder: str, stored: Shop) -> None:
+        super().__init__(spark, folder)
+        self._stored = stored
+        self.orders, self.items = in_parallel(
             spark,
-            f"{folder}/messages",
-            schema_of(order_id=ID, event_id=ID, changed_at=TIME, status=TEXT),
-            ("order_id", "event_id"),
+            lambda: LiveOrders(spark, folder, stored.orders),
+            lambda: LiveOrderItems(spark, folder, stored.order_items),
         )
-        self._periods = KeyedTable(
-            spark,
-            f"{folder}/periods",
-            schema_of(order_id=ID, period_no=COUNT, status=TEXT, valid_from=TIME, valid_to=TIME),
-            ("order_id", "period_no"),
+
+    def apply(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
+        known_orders = self.orders.rows.read(before=batch).select("order_id")
+        known_orders = known_orders.union(orders.select("order_id"))
+        in_parallel(
+            self.spark,
+            lambda: self.orders.apply(orders, batch=batch),
+            lambda: self.items.apply(items, known_orders, batch=batch),
         )
 
-    def apply(self, messages: DataFrame, batch: int) -> None:
+    def read(self) -> DataFrame:
+        return self.items.read()
+
+    def shop(self) -> Shop:
+        """The current tables, on which every analysis and report can run."""
+        return self._stored._replace(
+            orders=self.orders.read().select(ORDERS.columns),
+            order_items=self.items.read().select(ORDER_ITEMS.columns),
+        )
+
+
+class OrderStatusHistory(FeedJob):
+    """The periods that each order spent in each status."""
+
+    feeds = (ORDER_MESSAGES,)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._messages = self.table("messages", _STATUS_MESSAGES, "order_id", "event_id")
+        self._periods = self.table("periods", _PERIODS, "order_id", "period_no")
+
+    def apply(self, messages: DataFrame, *, batch: int) -> None:
         """Work out again the periods of the orders that `messages` name.
 
         A late message can split a period but never join two, so no stored row is left over.
         """
-        columns = self._messages.schema.fieldNames()
-        added = self._messages.commit(batch, messages.select(columns).distinct())
+        added = self._messages.commit(batch, messages.select(_STATUS_MESSAGES.names).distinct())
         known = materialize(self._messages.lookup(added.select("order_id"), before=batch + 1))
         self._periods.commit(batch, status_periods(known))
 

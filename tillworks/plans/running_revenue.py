@@ -7,40 +7,38 @@ from pyspark.sql import functions as F
 
 from tillworks.model import COUNT, DAY, REVENUE, TEXT, Shop, schema_of
 from tillworks.operators.sales import present_running_revenue, regional_days, with_running_total
-from tillworks.plans.merges import LiveOrderItems, LiveOrders
+from tillworks.plans.merges import LiveShop
 from tillworks.runtime import in_parallel, materialize
-from tillworks.sources.keyed_table import INITIAL_BATCH, KeyedTable
+from tillworks.sources.keyed_table import INITIAL_BATCH
+from tillworks.streaming.feeds import FeedJob
 
 _DAYS = schema_of(
     region_code=TEXT, order_date=DAY, revenue=REVENUE, line_count=COUNT, running_total=REVENUE
 )
 
 
-class RunningRevenue:
-    """The summary, and the live orders and lines that say what a change replaces."""
+class RunningRevenue(FeedJob):
+    """The summary of a `stored` shop, and the live tables that say what a change replaces."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._orders = LiveOrders(spark, f"{folder}/orders")
-        self._items = LiveOrderItems(spark, f"{folder}/order_items")
-        self._days = KeyedTable(spark, f"{folder}/days", _DAYS, ("region_code", "order_date"))
+    feeds = LiveShop.feeds
 
-    def start_from(self, shop: Shop) -> None:
-        days = with_running_total(regional_days(shop.orders, shop.order_items))
-        in_parallel(
-            self._spark,
+    def __init__(self, spark: SparkSession, folder: str, stored: Shop) -> None:
+        super().__init__(spark, folder)
+        self._days = self.table("days", _DAYS, "region_code", "order_date")
+        days = with_running_total(regional_days(stored.orders, stored.order_items))
+        self._live, _ = in_parallel(
+            spark,
+            lambda: LiveShop(spark, folder, stored),
             lambda: self._days.commit(INITIAL_BATCH, days),
-            lambda: self._orders.start_from(shop.orders),
-            lambda: self._items.start_from(shop.order_items),
         )
 
-    def apply(self, order_messages: DataFrame, item_messages: DataFrame, batch: int) -> None:
+    def apply(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
         """Take out what the affected orders contributed before, and add what they do now."""
-        new_orders = self._orders.apply(order_messages, batch)
-        all_orders = self._orders.table.read(before=batch + 1)
-        new_lines = self._items.apply(item_messages, all_orders, batch)
+        self._live.apply(orders, items, batch=batch)
+        order_table, line_table = self._live.orders.rows, self._live.items.rows
+        new_orders, new_lines = order_table.changes(batch), line_table.changes(batch)
 
-        stored_lines = self._items.table.read(before=batch)
+        stored_lines = line_table.read(before=batch)
         replaced_lines = stored_lines.join(new_lines, "item_id", "left_semi")
         affected = materialize(
             new_orders.select("order_id")
@@ -49,8 +47,8 @@ class RunningRevenue:
             .distinct()
         )
         old_orders, old_lines = in_parallel(
-            self._spark,
-            lambda: materialize(self._orders.table.lookup(affected, before=batch)),
+            self.spark,
+            lambda: materialize(order_table.lookup(affected, before=batch)),
             lambda: materialize(stored_lines.join(affected, "order_id", "left_semi")),
         )
         withdrawn = regional_days(old_orders, old_lines).withColumns(

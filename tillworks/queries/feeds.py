@@ -20,10 +20,9 @@ from tillworks.streaming.revenue import CategoryRevenue, RegionRevenue, TopProdu
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after merging the order feed into them batch by batch."""
-    target = LiveOrders(spark, scratch_folder(spark, "orders"))
-    target.start_from(read_shop(spark, data_dir).orders)
+    target = LiveOrders(spark, scratch_folder(spark, "orders"), read_shop(spark, data_dir).orders)
     for batch, (messages,) in enumerate(replay_batches(read_order_feed(spark, data_dir)), 1):
-        target.apply(messages, batch)
+        target.apply(messages, batch=batch)
     return target.read()
 
 
@@ -31,8 +30,7 @@ def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines after merging all new and corrected ones whose order exists."""
     shop = read_shop(spark, data_dir)
     announced = read_order_feed(spark, data_dir).select(*ORDERS.columns)
-    target = LiveOrderItems(spark, scratch_folder(spark, "order-items"))
-    target.start_from(shop.order_items)
+    target = LiveOrderItems(spark, scratch_folder(spark, "order-items"), shop.order_items)
     target.apply(read_item_feed(spark, data_dir), shop.orders.union(announced), batch=1)
     return target.read()
 
@@ -41,14 +39,14 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each order in the feed spent in each status."""
     history = OrderStatusHistory(spark, scratch_folder(spark, "status-history"))
     for batch, (messages,) in enumerate(replay_batches(read_order_feed(spark, data_dir)), 1):
-        history.apply(messages, batch)
+        history.apply(messages, batch=batch)
     return history.read()
 
 
 def refresh_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored running revenue per region after updating it from both feeds."""
-    summary = RunningRevenue(spark, scratch_folder(spark, "running-revenue"))
-    summary.start_from(read_shop(spark, data_dir))
+    shop = read_shop(spark, data_dir)
+    summary = RunningRevenue(spark, scratch_folder(spark, "running-revenue"), shop)
     summary.apply(read_order_feed(spark, data_dir), read_item_feed(spark, data_dir), batch=1)
     return summary.read()
 

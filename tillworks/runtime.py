@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,29 +22,31 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
 
-_folders_made: list[str] = []
+_scope_folders: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder name in the cluster's shared checkpoint storage."""
     folder = f"{_shared_root(spark).rstrip('/')}/tillworks/{label}-{uuid.uuid4().hex}"
-    _folders_made.append(folder)
+    _scope_folders.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders that this process made meanwhile, and only those.
+    """On leaving, remove the scratch folders that the enclosed code made, and only those.
 
     Results often read such folders, so write or collect them inside the scope.
     """
-    made_before = len(_folders_made)
+    folders: list[str] = []
+    outer_scope = _scope_folders.set(folders)
     try:
         yield
     finally:
-        while len(_folders_made) > made_before:
-            filesystem, folder = resolve(spark, _folders_made.pop())
-            filesystem.delete(folder, True)
+        _scope_folders.reset(outer_scope)
+        for folder in folders:
+            filesystem, location = resolve(spark, folder)
+            filesystem.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -92,19 +95,26 @@ def map_in_parallel(
 ) -> list[Result]:
     """Run `action` for all `items` side by side and return the results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a shuffle spreads its rows over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks a shuffle of `rows` spreads them over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cores(rows: DataFrame) -> int:
+    """How many tasks can work on `rows` at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread freshly read rows before costly parsing, if their files would leave most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    """Spread freshly read rows before costly parsing if their files would leave most cores idle."""
+    return rows.repartition(cores(rows)) if 2 * rows.rdd.getNumPartitions() < cores(rows) else rows
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.model import ITEM_FEED, ORDER_FEED
-from tillworks.runtime import in_parallel
+from tillworks.runtime import in_parallel, scratch_scope
 from tillworks.sources.keyed_table import KeyedTable
 
 # A backlog is worked off in micro-batches of at most this many files per feed.
@@ -78,7 +78,8 @@ class FeedJob(ABC):
 
         def apply_batch(rows: DataFrame, batch_id: int) -> None:
             parts = (rows.where(F.col("feed") == f.name).select(f.schema.names) for f in self.feeds)
-            self.apply(*parts, batch=batch_id + 1)
+            with scratch_scope(self.spark):
+                self.apply(*parts, batch=batch_id + 1)
 
         tagged = (s.withColumn("feed", F.lit(feed.name)) for feed, s in zip(self.feeds, streams))
         merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
