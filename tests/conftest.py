@@ -10,6 +10,9 @@ from tests.support import SCHEMAS, write_tables
 from tillworks.runtime import scratch_scope
 from tillworks.session import build_session
 
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,8 +21,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

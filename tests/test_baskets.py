@@ -106,7 +106,8 @@ def test_long_chains_are_connected(spark):
     ids = random.Random(1).sample(range(-500, 500), 600)
     chains = [ids[:400], ids[400:598], ids[598:]]
     links = [link for chain in chains for link in pairwise(chain)]
-    groups = product_network.connected_groups(frame(spark, links, "product_id long, partner_id long"))
+    network = frame(spark, links, "product_id long, partner_id long")
+    groups = product_network.connected_groups(network)
     assert_same_rows(groups, [(product, min(chain)) for chain in chains for product in chain])
 
 

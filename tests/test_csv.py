@@ -18,6 +18,7 @@ from tillworks.queries.loading import read_raw_csv
 from tillworks.sources.csv_files import read_csv_table, write_csv_export, write_csv_table
 from tillworks.sources.csv_uploads import parse_uploads, read_upload_folder
 
+BOM = "\ufeff"
 COLUMNS = {table.name: table.columns for table in TABLES}
 PIECES = ["a", "é岚", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\r", "NA", "#", "'", " "]
 
@@ -29,7 +30,7 @@ def odd_cell(rng: random.Random) -> str:
 def parse_with_python(uploads: list[tuple]) -> list[tuple]:
     rows = []
     for file_id, _, table, content in uploads:
-        text = io.StringIO((content or "").removeprefix("﻿"), newline="")
+        text = io.StringIO((content or "").removeprefix(BOM), newline="")
         header, *records = list(filter(None, csv.reader(text))) or [[]]
         for record in records:
             malformed = len(record) > len(header)
@@ -58,7 +59,7 @@ def random_upload(rng: random.Random, file_id: int) -> tuple:
     widths = (len(header) + rng.choice([0, 0, 0, -1, 1]) for _ in range(rng.randrange(6)))
     records = [header, *([odd_cell(rng) for _ in range(width)] for width in widths)]
     body = rng.choice([ending, ending * 2]).join(map(record, records))
-    content = rng.choice(["", "﻿"]) + rng.choice(["", ending]) + body + rng.choice(["", ending])
+    content = rng.choice(["", BOM]) + rng.choice(["", ending]) + body + rng.choice(["", ending])
     return file_id, f"{table}.csv", table, content
 
 
@@ -70,7 +71,7 @@ def test_sample_uploads_are_parsed_like_python_does(spark, sample_dir):
 def test_random_uploads_are_parsed_like_python_does(spark):
     rng = random.Random(2)
     uploads = [random_upload(rng, file_id) for file_id in range(1500)]
-    uploads += [(-1, "orders.csv", "orders", content) for content in (None, "", "﻿", "\r\n\n")]
+    uploads += [(-1, "orders.csv", "orders", content) for content in (None, "", BOM, "\r\n\n")]
     assert_same_rows(parse_uploads(frame(spark, uploads, CSV_UPLOADS)), parse_with_python(uploads))
 
 
@@ -84,7 +85,7 @@ def test_huge_fields_and_lone_carriage_returns_stay_whole(spark):
 
 def test_uploads_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "branch 1").mkdir()
-    (tmp_path / "branch 1" / "orders.csv").write_bytes("﻿status,order_id\r\nÉ,1\r\n".encode())
+    (tmp_path / "branch 1" / "orders.csv").write_text("status,order_id\r\nÉ,1\r\n", "utf-8-sig")
     (tmp_path / "order_items-2.csv").write_text("item_id\n5\n")
     (tmp_path / "notes.csv").write_text("order_id\n9\n")
     parsed = parse_uploads(read_upload_folder(spark, str(tmp_path)))
@@ -126,7 +127,7 @@ def test_typed_values_are_written_plainly(spark, tmp_path):
 def test_each_file_of_an_export_binds_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "orders.csv"
     folder.mkdir()
-    (folder / "a [1].csv").write_bytes('﻿"status",till,order_id\r\nA,9,1\r\n\r\nB\r\n'.encode())
+    (folder / "a [1].csv").write_text('"status",till,order_id\r\nA,9,1\r\n\r\nB\r\n', "utf-8-sig")
     (folder / "b%20.csv.gz").write_bytes(gzip.compress(b'\norder_id,status\n2,"C\nD"\n3,1,5\n'))
     (folder / "c.csv").write_bytes(b"")
     assert_same_rows(

@@ -30,7 +30,7 @@ def shop(spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def scattered(spark, awkward_dir):
-    """Deals a table into three batches at random, so that messages are late and copies far apart."""
+    """Deals a table into three random batches, so that messages are late and copies far apart."""
 
     def deal(name: str):
         _, rows = run_sql(awkward_dir, f"FROM {name}")
@@ -87,7 +87,7 @@ def test_streams_survive_a_crash_after_every_write(
 
     def crash_during_the_second_batch(session, path):
         create_marker(session, path)
-        if f"-{2:010d}-" in path:
+        if f"/{2:010d}-" in path:
             raise ConnectionError("lost the cluster")
 
     monkeypatch.setattr(keyed_table, "create_marker", crash_during_the_second_batch)

@@ -31,12 +31,12 @@ def random_texts(alphabet: str, count: int = 3000) -> list[str]:
 
 
 def test_title_case_agrees_with_python(apply):
-    texts = random_texts("abZ Q-'2éÉßǆǅİıжЖ岚ミﬁŉ\t\xa0ª́") + ["ΟΔΟΣ ΣΟΣ", "kid's 4k tv"]
+    texts = random_texts("abZ Q-'2éÉßǆǅİıжЖ岚ミﬁŉ\t\xa0ª\u0301") + ["ΟΔΟΣ ΣΟΣ", "kid's 4k tv"]
     assert apply(text.title_case, texts) == {value: value.title() for value in texts}
 
 
 def test_strip_agrees_with_python(apply):
-    texts = random_texts("ab \t\n\r\x0b\x85\xa0 　​﻿")
+    texts = random_texts("ab \t\n\r\x0b\x85\xa0 \u3000\u200b\ufeff")
     assert apply(text.strip, texts) == {value: value.strip() for value in texts}
 
 
@@ -53,7 +53,7 @@ def test_email_check_looks_only_at_the_first_at_sign_and_a_later_dot(apply):
 
 def test_missing_cells(apply):
     expected = dict.fromkeys([None, "", " \t\xa0", "NA", "n/a", "None"], True)
-    expected |= dict.fromkeys([" NA", "na", "UNKNOWN", "0", "​"], False)
+    expected |= dict.fromkeys([" NA", "na", "UNKNOWN", "0", "\u200b"], False)
     assert apply(text.is_missing, expected) == expected
 
 

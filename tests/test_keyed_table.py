@@ -22,11 +22,13 @@ def table(spark, tmp_path):
 
 def test_every_past_state_stays_readable_while_batches_are_merged(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 3)
+    monkeypatch.setattr(keyed_table, "MARKERS_PER_PAGE", 4)
     rng = random.Random(0)
     states = [{}]
     for batch in range(12):
         changes = dict.fromkeys(rng.sample([None, *range(12)], rng.randrange(6)), batch)
-        assert_same_rows(table.commit(batch, frame(spark, changes.items(), SCHEMA)), changes.items())
+        stored = table.commit(batch, frame(spark, changes.items(), SCHEMA))
+        assert_same_rows(stored, changes.items())
         states.append(states[-1] | changes)
 
     wanted = frame(spark, [(None,), (3,), (3,), (8,), (99,)], "key long")

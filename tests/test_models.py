@@ -37,7 +37,8 @@ def purchases(data_dir: str) -> tuple[dict[int, set], dict[int, set]]:
     _, rows = run_sql(
         data_dir,
         """SELECT customer_id, product_id, order_date >= '2025-03-01'
-           FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
+           FROM shop_order_items JOIN shop_orders USING (order_id)
+           JOIN shop_products USING (product_id)
            WHERE quantity > 0 AND customer_id IS NOT NULL AND order_date IS NOT NULL""",
     )
     earlier, later = defaultdict(set), defaultdict(set)
@@ -80,7 +81,8 @@ def test_returns_are_ranked_better_than_by_category(spark, large_dir):
     _, facts = run_sql(
         large_dir,
         """SELECT item_id, coalesce(quantity < 0, false) AS is_return,
-                  avg(is_return::INTEGER) FILTER (order_date < '2025-01-01') OVER (PARTITION BY category)
+                  avg(is_return::INTEGER) FILTER (order_date < '2025-01-01')
+                      OVER (PARTITION BY category)
            FROM shop_order_items JOIN shop_orders USING (order_id)
            LEFT JOIN shop_products USING (product_id)
            QUALIFY order_date >= '2025-01-01' ORDER BY 1""",
@@ -174,7 +176,7 @@ def test_forecast_is_closer_than_the_recent_mean(spark, large_dir):
         ),
     ],
 )
-def test_later_orders_do_not_change_predictions(spark, awkward_dir, tmp_path, query, cutoff, outcome):
+def test_later_orders_change_no_prediction(spark, awkward_dir, tmp_path, query, cutoff, outcome):
     tables = awkward_tables(seed=1)
     later = {row[0] for row in tables["shop_orders"] if row[2] and row[2] >= cutoff}
     tables["shop_orders"] = [

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import or_zero
 from tillworks.model import Shop
 from tillworks.operators.baskets import (
     PAIR,

@@ -57,7 +57,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the stored lines after a load is abandoned halfway and the job restarted."""
+    """A recovery drill: the stored lines after abandoning a load halfway and starting again."""
     raw = read_csv_export(spark, _restore_csv_files(spark, data_dir))
     workspace = _workspace(spark)
     workspace.clean(raw)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import csv
 import operator
-import re
 from collections import defaultdict
 from functools import partial, reduce
 from typing import NamedTuple
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import timestamp_text
 from tillworks.model import ORDERS, TABLES, TEXT, TIME, UNKNOWN_CUSTOMER, Shop, Table, schema_of
 from tillworks.runtime import map_in_parallel, on_all_cores
+from tillworks.sources.filesystem import without_wildcards
 
 DIALECT = {
     "header": True,
@@ -110,7 +110,7 @@ def _find_layouts(
     }
     layouts = defaultdict(list)
     for uri in lines.inputFiles():
-        layouts[found.get(urlparse(uri).path, _Layout())].append(_literal_path(uri))
+        layouts[found.get(urlparse(uri).path, _Layout())].append(without_wildcards(unquote(uri)))
     return layouts, sum(file.file_size for file in files)
 
 
@@ -123,8 +123,3 @@ def _read_layout(spark: SparkSession, paths: list[str], layout: _Layout, table:
     return records.select(
         *(F.when(fits, fields.get(name)).cast(TEXT).alias(name) for name in table.columns)
     )
-
-
-def _literal_path(uri: str) -> str:
-    """The path of a listed file, with nothing in it that would be taken for a wildcard."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))

@@ -46,7 +46,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     NA. A record with more fields than its header is `malformed`, and all its fields are null.
     """
     numbers = range(1, FIELD_COUNT + 1)
-    text = F.regexp_replace("content", r"\A﻿", "")
+    text = F.regexp_replace("content", r"\A\ufeff", "")
     files = (
         on_all_cores(uploads)
         .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD_PATTERN), 0))
@@ -63,15 +63,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
             {f"cell_{n}": _unquoted(F.get("fields", F.col(f"position_{n}"))) for n in numbers}
         )
     )
-    return records.select(
-        "file_id",
-        "table_name",
-        "malformed",
-        *(
-            F.when(~F.col("malformed"), null_if_missing_word(F.col(f"cell_{n}"))).alias(f"field_{n}")
-            for n in numbers
-        ),
+    fields = (
+        F.when(~F.col("malformed"), null_if_missing_word(F.col(f"cell_{n}"))).alias(f"field_{n}")
+        for n in numbers
     )
+    return records.select("file_id", "table_name", "malformed", *fields)
 
 
 def _header_position(number: int) -> Column:

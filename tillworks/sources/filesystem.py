@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,12 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in `folder`; none if it does not exist."""
-    filesystem, location = resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in `folder`, the greatest first; none if it does not exist."""
+    filesystem, pattern = resolve(spark, f"{without_wildcards(folder)}/*")
+    sorted_entries = filesystem.globStatus(pattern) or []
+    for entry in reversed(sorted_entries):
+        yield entry.getPath().getName()
+
+
+def without_wildcards(path: str) -> str:
+    """`path` as a pattern that matches only itself."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

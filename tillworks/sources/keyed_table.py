@@ -12,7 +12,9 @@ they need to be exact across failures:
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 from tillworks.model import COUNT, schema_of
 from tillworks.operators.skew import as_lookup, join_null_safe
 from tillworks.runtime import empty_table
-from tillworks.sources.filesystem import create_marker, list_names
+from tillworks.sources.filesystem import create_marker, names_descending
 
 # The batch number of the rows that a table starts with. Changes are numbered from 1.
 INITIAL_BATCH = 0
@@ -32,12 +34,22 @@ INITIAL_BATCH = 0
 # then opens a logarithmic number of folders, and the initial rows are never written again.
 MERGE_FACTOR = 16
 
+# Markers are filed in pages, so that finding the current ones never lists the whole history.
+MARKERS_PER_PAGE = 256
+
 
 class _Part(NamedTuple):
+    """A folder with the newest rows of a span of batches."""
+
     last_batch: int
     first_batch: int
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> _Part:
+        last_batch, first_batch, _ = name.split("-")
+        return cls(int(last_batch), int(first_batch), name)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -97,16 +109,18 @@ class KeyedTable:
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that `batch` inserted or replaced."""
-        parts = [part for part in self._parts() if part.last_batch == batch]
-        if not parts:
+        parts = self._live_parts(before=batch + 1)[-1:]
+        if not parts or parts[0].last_batch != batch:
             raise ValueError(f"{self.folder} has no batch {batch}; batches must come in order")
         return self._scan(parts).where(F.col("_batch") == batch).drop("_batch")
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a reader nor a retry of the last batch needs any more."""
         live = self._live_parts()
-        needed = {*live, *self._live_parts(live[-1].last_batch)} if live else set()
-        return [self._path(part.name) for part in self._parts() if part not in needed]
+        last_batch = live[-1].last_batch if live else INITIAL_BATCH
+        needed = {*live, *self._live_parts(before=last_batch)}
+        older = (part for part in self._parts_in("parts") if part.last_batch < last_batch)
+        return [self._path(part.name) for part in older if part not in needed]
 
     def _write(self, batch: int, rows: DataFrame, live: list[_Part]) -> None:
         span = 1
@@ -119,23 +133,27 @@ class KeyedTable:
         )
         if absorbed := [part for part in live if part.first_batch >= first_batch]:
             rows = self._newest(rows.unionByName(self._scan(absorbed)))
-        name = f"{first_batch:010d}-{batch:010d}-{uuid.uuid4().hex}"
+        name = f"{batch:010d}-{first_batch:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(self._path(name))
-        create_marker(self.spark, f"{self.folder}/committed/{name}")
-
-    def _parts(self) -> list[_Part]:
-        names = list_names(self.spark, f"{self.folder}/committed")
-        spans = (name.split("-")[:2] for name in names)
-        return sorted(_Part(int(last), int(first), n) for (first, last), n in zip(spans, names))
+        page = math.ceil(batch / MARKERS_PER_PAGE)
+        create_marker(self.spark, f"{self.folder}/committed/{page:08d}/{name}")
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The parts that no later one has absorbed, oldest first."""
+        """The committed parts that no later one has absorbed, oldest first."""
         live: list[_Part] = []
-        for part in self._parts():
-            if before is None or part.last_batch < before:
-                live = [older for older in live if older.last_batch < part.first_batch] + [part]
+        covered_from = math.inf if before is None else before
+        for page in names_descending(self.spark, f"{self.folder}/committed"):
+            page_start = (int(page) - 1) * MARKERS_PER_PAGE + 1
+            parts = self._parts_in(f"committed/{page}")
+            while page_start < covered_from and (part := next(parts, None)):
+                if part.last_batch < covered_from:
+                    live.insert(0, part)
+                    covered_from = part.first_batch
         return live
 
+    def _parts_in(self, subfolder: str) -> Iterator[_Part]:
+        return map(_Part.named, names_descending(self.spark, f"{self.folder}/{subfolder}"))
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
         schema = schema_of(self.schema, _batch=COUNT)
         if not parts:

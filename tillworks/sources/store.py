@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, TEXT, Shop, Table
 from tillworks.runtime import map_in_parallel
-from tillworks.sources.filesystem import create_marker, list_names
+from tillworks.sources.filesystem import create_marker, names_descending
 
 # Sorted files let date filters skip row groups, and let an order's lines combine before a shuffle.
 _FILE_ORDER = {
@@ -63,21 +63,20 @@ class Store:
         return Shop.build(self.current().read)
 
     def is_loaded(self) -> bool:
-        return bool(self._markers())
+        return bool(self._published())
 
     def current(self) -> Snapshot:
-        markers = self._markers()
-        if not markers:
+        published = self._published()
+        if not published:
             raise FileNotFoundError(f"no load into {self.folder} has been completed")
-        return self._snapshot(markers[-1].partition("-")[2])
+        return published[max(published)]
 
     def new_snapshot(self) -> Snapshot:
         """An empty snapshot that no reader sees before it is published."""
         return self._snapshot(uuid.uuid4().hex)
 
     def publish(self, snapshot: Snapshot) -> None:
-        markers = self._markers()
-        number = int(markers[-1].partition("-")[0]) + 1 if markers else 1
+        number = max(self._published(), default=0) + 1
         name = snapshot.folder.rpartition("/")[2]
         create_marker(self.spark, f"{self.folder}/published/{number:010d}-{name}")
 
@@ -89,10 +88,13 @@ class Store:
 
     def superseded_folders(self) -> list[str]:
         """The earlier snapshots, which may be removed once no query reads them any more."""
-        return [self._snapshot(marker.partition("-")[2]).folder for marker in self._markers()[:-1]]
+        return [snapshot.folder for snapshot in self._published().values()][1:]
 
-    def _markers(self) -> list[str]:
-        return list_names(self.spark, f"{self.folder}/published")
+    def _published(self) -> dict[int, Snapshot]:
+        """The published snapshots by load number, the newest first."""
+        markers = names_descending(self.spark, f"{self.folder}/published")
+        fields = (marker.split("-") for marker in markers)
+        return {int(number): self._snapshot(name) for number, name in fields}
 
     def _snapshot(self, name: str) -> Snapshot:
         return Snapshot(self.spark, f"{self.folder}/snapshots/{name}")

@@ -87,7 +87,7 @@ class FeedJob(ABC):
         return triggered(writer.foreachBatch(apply_batch), every).start()
 
     def backfill(self, batches: Iterable[Sequence[DataFrame]], landing_dir: str) -> None:
-        """Deliver archived `batches` one by one, letting the stream catch up and stop after each."""
+        """Deliver archived `batches` one by one; after each, the stream catches up and stops."""
         for parts in batches:
             deliveries = zip(self.feeds, parts, strict=True)
             in_parallel(self.spark, *(partial(f.deliver, p, landing_dir) for f, p in deliveries))

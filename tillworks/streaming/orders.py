@@ -81,19 +81,10 @@ class CustomerRisk(FeedJob):
         )
 
     def apply(self, messages: DataFrame, *, batch: int) -> None:
-        order_date = F.col("order_date")
-        named = self._orders.accumulate(batch, _attributable(messages), order_date=F.min(order_date))
-        keys = list(self._orders.keys)
-        known = self._orders.lookup(named.select(keys), before=batch)
-        orders = named.join(known.withColumnRenamed("order_date", "old_date"), keys, "left")
-        news = orders.select(
-            "customer_id",
-            F.col("old_date").isNull().cast(COUNT).alias("order_count"),
-            order_date.alias("first_order_date"),
-            order_date.alias("last_order_date"),
-            F.when(order_date < F.col("old_date"), F.col("old_date")).alias("withdrawn_date"),
-        )
-        stored = self._flags.lookup(named.select("customer_id"), before=batch)
+        earliest = F.min("order_date")
+        orders = self._orders.accumulate(batch, _attributable(messages), order_date=earliest)
+        news = _customer_news(orders, self._orders.lookup(orders.select("order_id"), before=batch))
+        stored = self._flags.lookup(orders.select("customer_id"), before=batch)
         lost_last_date = F.max("withdrawn_date").eqNullSafe(F.max("last_order_date"))
         flags, measured = materialize_measuring(
             news.unionByName(stored, allowMissingColumns=True)
@@ -124,6 +115,19 @@ def _attributable(orders: DataFrame) -> DataFrame:
     return orders.select(_CUSTOMER_ORDERS.names).dropna()
 
 
+def _customer_news(orders: DataFrame, known_before: DataFrame) -> DataFrame:
+    """What each order adds to its customer's figures, and the date it gave up if it moved back."""
+    order_date, old_date = F.col("order_date"), F.col("old_date")
+    old = known_before.withColumnRenamed("order_date", "old_date")
+    return orders.join(old, ["order_id", "customer_id"], "left").select(
+        "customer_id",
+        old_date.isNull().cast(COUNT).alias("order_count"),
+        order_date.alias("first_order_date"),
+        order_date.alias("last_order_date"),
+        F.when(order_date < old_date, old_date).alias("withdrawn_date"),
+    )
+
+
 def _customer_flags(orders: DataFrame) -> DataFrame:
     flags = _flag_columns(F.count("*"), F.min("order_date"), F.max("order_date"))
     return orders.groupBy("customer_id").agg(*flags)
