@@ -7,8 +7,10 @@ from decimal import Decimal
 
 import pytest
 
+from tests import corner_shop
 from tests.support import assert_same_rows, text_shop, tuples
 from tillworks.model import CUSTOMERS, ORDERS, PRODUCTS
+from tillworks.plans import refresh
 from tillworks.plans.load import RowCountMismatch, load_all_or_nothing, load_curated, stage_tables
 from tillworks.sources.store import Snapshot, Store
 
@@ -89,3 +91,24 @@ def test_strict_load_takes_warnings_but_refuses_any_error(spark, store, tmp_path
         spark.read.parquet(f"{tmp_path}/load_errors"),
         [("orders", "primary_key", "order_id", "2", "error")] * 2,
     )
+
+
+def test_only_a_finished_cleaning_is_loaded_or_resumed(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    export = corner_shop.write_export(tmp_path / "export")
+    workspace = refresh.Workspace(spark, str(tmp_path / "out"))
+    workspace.clean(text_shop(spark, orders=[order("77")]))
+    monkeypatch.setattr(refresh, "clean_to_files", stop)
+    workspace.clean_and_load(export, resume=True)
+    assert stored_order_ids(workspace.store) == [77]
+
+    with pytest.raises(InterruptedError):
+        workspace.clean_and_load(export, resume=True)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        workspace.load()
+
+    monkeypatch.undo()
+    workspace.clean_and_load(export, resume=True)
+    assert stored_order_ids(workspace.store) == list(range(1, 10))

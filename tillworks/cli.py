@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tillworks.model import Shop
 from tillworks.operators.periods import ReportRequest, date_range_report, periodic_report
-from tillworks.plans.analyses import read_result, run_analyses, standard_analyses
+from tillworks.plans.analyses import in_reading_order, read_result, run_analyses, standard_analyses
 from tillworks.plans.audit import audit_edge_cases
-from tillworks.plans.load import load_all_or_nothing
 from tillworks.plans.mart import publish_order_line_mart
 from tillworks.plans.merges import LiveOrders, LiveShop, OrderStatusHistory
 from tillworks.plans.refresh import Workspace, full_refresh
@@ -69,7 +68,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Clean and load four raw CSV inputs, then store the analyses and an optional report."""
     workspace = Workspace(spark, arguments.output)
-    done = full_refresh(workspace, arguments.input, arguments.as_of, arguments.report)
+    done = full_refresh(
+        workspace, arguments.input, arguments.as_of, arguments.report, arguments.resume
+    )
     _show("Data quality", done.quality.counts)
     _show("Load", done.load)
     _show("Edge cases", done.audit)
@@ -91,7 +92,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if not arguments.all_or_nothing:
         _show("Load", workspace.load())
         return 0
-    summary = load_all_or_nothing(workspace.cleaned(), workspace.store, workspace.quality_dir)
+    summary = workspace.load_all_or_nothing()
     _show("Load", summary)
     return 0 if summary.first().replaced else 1
 
@@ -150,7 +151,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     result = QUERIES[arguments.name](spark, arguments.input)
     if arguments.output:
         result = save_table(result, arguments.output, arguments.name)
-    _show(arguments.name, result)
+    _show(arguments.name, in_reading_order(arguments.name, result))
     return 0
 
 
@@ -211,6 +212,7 @@ def _build_parser() -> argparse.ArgumentParser:
             "help": "daily, weekly or monthly, and the first and last day, like 2024-03-05",
         },
         "--preview": {"action": "store_true", "help": "show the first rows of each analysis"},
+        "--resume": {"action": "store_true", "help": "reuse what a stopped run had cleaned"},
         "--by-period": {"action": "store_true", "help": "also show each day, week or month"},
         "--all-or-nothing": {"action": "store_true", "help": "refuse the load on any error"},
         "--every": {"metavar": "INTERVAL", "help": "like '1 minute'; by default catch up and stop"},
@@ -225,7 +227,7 @@ def _build_parser() -> argparse.ArgumentParser:
             argument.required = required.get(argument.dest, argument.required)
         return command
 
-    add(_refresh, "--input", "--output", "--as-of", "--report", "--preview")
+    add(_refresh, "--input", "--output", "--as-of", "--report", "--preview", "--resume")
     add(_clean, "--input", "--output")
     add(_load, "--output", "--all-or-nothing")
     add(_analyses, "--store", "--output", "--as-of", "--preview")

@@ -69,7 +69,7 @@ class ReportRequest:
 
 def period_summary(shop: Shop, period: DateRange) -> DataFrame:
     """One row with the range's orders, revenue and distinct customers; zeros if it is empty."""
-    orders = _orders_between(shop, *period.bounds())
+    orders = orders_between(shop, *period.bounds())
     totals = _per_customer(shop, orders).agg(*_metrics_where(F.lit(True)))
     return totals.withColumn("total_revenue", rounded("total_revenue"))
 
@@ -77,7 +77,7 @@ def period_summary(shop: Shop, period: DateRange) -> DataFrame:
 def period_comparison(shop: Shop, period: DateRange) -> DataFrame:
     """One row per metric, against the directly preceding range with as many days."""
     start, end = period.bounds()
-    orders = _orders_between(shop, F.date_sub(start, period.days), end)
+    orders = orders_between(shop, F.date_sub(start, period.days), end)
     orders = orders.withColumn("is_current", F.col("day") >= start)
     totals = _per_customer(shop, orders, "is_current").agg(
         F.struct(*_metrics_where(F.col("is_current"))).alias("current"),
@@ -100,7 +100,7 @@ def period_comparison(shop: Shop, period: DateRange) -> DataFrame:
 
 def period_top_products(shop: Shop, period: DateRange, n: int = 3) -> DataFrame:
     """The `n` listed products with the highest revenue in the range; ties go to the lower id."""
-    orders = _orders_between(shop, *period.bounds())
+    orders = orders_between(shop, *period.bounds())
     sales = (
         lines_near(shop.order_items, orders)
         .join(orders, "order_id", "left_semi")
@@ -141,7 +141,7 @@ def periodic_report(shop: Shop, period: DateRange, grains: tuple[str, ...] = GRA
     # Wide enough for the month before the first one, and for the last week and month.
     first = F.add_months(F.trunc(start, "month"), -1)
     last = F.greatest(F.last_day(end), F.date_add(end, 6))
-    orders = _orders_between(shop, first, last)
+    orders = orders_between(shop, first, last)
     totals = (
         valued_orders(orders, lines_near(shop.order_items, orders))
         .select("customer_id", "revenue", periods_holding(F.col("day"), grains))
@@ -190,7 +190,7 @@ def periodic_top_products(shop: Shop, n: int = 3, grains: tuple[str, ...] = GRAI
 def rolling_period_summary(shop: Shop, period: DateRange, window_days: int = 30) -> DataFrame:
     """The metrics of the trailing `window_days` days, for every day of the range."""
     start, end = period.bounds()
-    orders = _orders_between(shop, F.date_sub(start, window_days - 1), end)
+    orders = orders_between(shop, F.date_sub(start, window_days - 1), end)
     # A customer counts in a window on their first day in it: when the day before that on which
     # they ordered lies further back than the window reaches.
     days_back = window_days - 1 - F.datediff("window_end", "day")
@@ -209,6 +209,13 @@ def rolling_period_summary(shop: Shop, period: DateRange, window_days: int = 30)
     )
 
 
+def orders_between(shop: Shop, first_day: Column, last_day: Column) -> DataFrame:
+    """The orders of these whole days, with their `day`. Constant days reach the file scan."""
+    time = F.col("order_date")
+    orders = shop.orders.where((time >= first_day) & (time < F.date_add(last_day, 1)))
+    return orders.withColumn("day", time.cast(DAY))
+
+
 def visit_cells(orders: DataFrame, items: DataFrame, longest_absence: int) -> DataFrame:
     """`orders`, `revenue` and `customers` per `day` and the customers' `absence` before it.
 
@@ -219,8 +226,8 @@ def visit_cells(orders: DataFrame, items: DataFrame, longest_absence: int) -> Da
     # A customer has one row per calendar day here, however many orders they placed.
     last_visit = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
     return (
-        valued_orders(orders, items)
-        .groupBy("customer_id", F.col("order_date").cast(DAY).alias("day"))
+        valued_orders(orders, lines_near(items, orders))
+        .groupBy("customer_id", "day")
         .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
         .withColumn("absence", F.least(F.datediff("day", last_visit), F.lit(longest_absence)))
         .groupBy("day", "absence")
@@ -264,13 +271,6 @@ def present_ranking(leaders: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _orders_between(shop: Shop, first_day: Column, last_day: Column) -> DataFrame:
-    """The filter compares the stored column with constants, so it reaches the file scan."""
-    time = F.col("order_date")
-    orders = shop.orders.where((time >= first_day) & (time < F.date_add(last_day, 1)))
-    return orders.withColumn("day", time.cast(DAY))
-
-
 def _per_customer(shop: Shop, orders: DataFrame, *keys: str) -> DataFrame:
     """`orders` and `revenue` per customer. Only lines of the given orders are priced and summed."""
     lines = lines_near(shop.order_items, orders).join(orders, "order_id")

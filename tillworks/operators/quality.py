@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import is_valid_email
+from tillworks.functions.text import is_valid_email, null_if_missing_word
 from tillworks.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop, Table
 from tillworks.operators.cleaning import (
     clean_orders,
@@ -33,15 +33,16 @@ _DEFECTS = {
 }
 
 
-def flag_export(raw: Shop) -> Shop:
-    """All rows of an export, repaired where possible and with a flag for each defect."""
-    cells = _without_missing_words(raw)
-    return Shop(
-        customers=cells.customers.withColumn("email_invalid", ~is_valid_email(F.col("email"))),
-        products=normalize_product_names(cells.products),
-        orders=clean_orders(cells.orders),
-        order_items=flag_orphan_items(cells.order_items, cells.orders),
-    )
+def flagged_table(raw: Shop, table: Table) -> DataFrame:
+    """All rows of an export's `table`, repaired where possible and with a flag for each defect."""
+    rows = null_missing_words(raw.rows(table))
+    if table is CUSTOMERS:
+        return rows.withColumn("email_invalid", ~is_valid_email(F.col("email")))
+    if table is PRODUCTS:
+        return normalize_product_names(rows)
+    if table is ORDERS:
+        return clean_orders(rows)
+    return flag_orphan_items(rows, raw.orders)
 
 
 def survives_cleaning(table: Table) -> Column:
@@ -57,12 +58,11 @@ def quality_metrics(table: Table) -> dict[str, Column]:
 
 def quality_report(raw: Shop) -> DataFrame:
     """`row_count` per `table_name` and `metric`: rows with each defect, and rows that remain."""
-    flagged = flag_export(raw)
 
     def counts(table: Table) -> DataFrame:
         metrics = quality_metrics(table)
         return (
-            flagged.rows(table)
+            flagged_table(raw, table)
             .agg(*(count.alias(metric) for metric, count in metrics.items()))
             .withColumn("table_name", F.lit(table.name))
             .unpivot("table_name", list(metrics), "metric", "row_count")
@@ -73,21 +73,15 @@ def quality_report(raw: Shop) -> DataFrame:
 
 def offending_ids(raw: Shop) -> DataFrame:
     """Every customer row with an invalid email and every line without an order."""
-    cells = _without_missing_words(raw)
 
     def listed(table: Table, finding: str, rows: DataFrame, column: str) -> DataFrame:
         return rows.select(
             F.lit(table.name).alias("table_name"),
             F.lit(finding).alias("finding"),
-            F.col(table.key).alias("row_key"),
-            F.col(column).alias("bad_value"),
+            null_if_missing_word(F.col(table.key)).alias("row_key"),
+            null_if_missing_word(F.col(column)).alias("bad_value"),
         )
 
-    orphans = orphan_items(cells.order_items, cells.orders)
-    return listed(CUSTOMERS, "invalid_email", invalid_emails(cells.customers), "email").union(
-        listed(ORDER_ITEMS, ORPHAN_FINDING, orphans, "order_id")
-    )
-
-
-def _without_missing_words(raw: Shop) -> Shop:
-    return Shop(*map(null_missing_words, raw))
+    emails = listed(CUSTOMERS, "invalid_email", invalid_emails(raw.customers), "email")
+    orphans = orphan_items(raw.order_items, raw.orders)
+    return emails.union(listed(ORDER_ITEMS, ORPHAN_FINDING, orphans, "order_id"))

@@ -13,6 +13,7 @@ from tillworks.model import COUNT, DAY, Shop
 from tillworks.operators.periods import (
     METRICS,
     metrics_from_cells,
+    orders_between,
     present_comparison,
     visit_cells,
 )
@@ -46,8 +47,11 @@ def requested_reports(shop: Shop, requests: DataFrame) -> DataFrame:
     is_valid = F.col("outcome") == "ok"
     length = F.datediff("end_date", "start_date") + 1
     ranges = checked.where(is_valid).select(*_RANGE).distinct()
-    longest = checked.agg(F.max(F.when(is_valid, length))).first()[0] or 1
-    cells = visit_cells(_dated(shop.orders), shop.order_items, longest_absence=longest)
+    longest, *span = ranges.agg(
+        F.max(length), F.min(F.unix_date("start_date") - length), F.max(F.unix_date("end_date"))
+    ).first()
+    orders = orders_between(shop, *(F.date_from_unix_date(F.lit(day)) for day in span))
+    cells = visit_cells(orders, shop.order_items, longest_absence=longest or 1)
 
     sides = F.array(_side("current", shift=F.lit(0)), _side("previous", shift=length))
     is_first_visit = F.col("absence") > F.datediff("day", "first_day")

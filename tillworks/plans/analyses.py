@@ -97,6 +97,10 @@ def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     outcome = manifest.where(F.col("analysis") == name).first()
     if outcome is None or outcome.error is not None:
         raise LookupError(f"the last run into {output_dir} did not produce {name}")
-    result = spark.read.parquet(f"{output_dir}/{name}")
-    order = _READING_ORDER.get(name, result.columns)
-    return result.orderBy(*(F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in order))
+    return in_reading_order(name, spark.read.parquet(f"{output_dir}/{name}"))
+
+
+def in_reading_order(name: str, result: DataFrame) -> DataFrame:
+    """Sort the result of a standard analysis; any other stays as it is. Tables are not sorted."""
+    order = [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in _READING_ORDER.get(name, [])]
+    return result.orderBy(order) if order else result

@@ -5,14 +5,14 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.model import COUNT, ORDER_ITEMS, TABLES, TEXT, Shop, Table, schema_of
 from tillworks.operators.cleaning import null_missing_words
 from tillworks.operators.quality import (
     ORPHAN_FINDING,
-    flag_export,
+    flagged_table,
     offending_ids,
     quality_metrics,
     quality_report,
@@ -24,6 +24,7 @@ from tillworks.sources.csv_files import as_text, write_csv_table
 from tillworks.sources.parquet import save_table
 
 _COUNTS = schema_of(table_name=TEXT, metric=TEXT, row_count=COUNT)
+_OFFENDING_IDS = schema_of(table_name=TEXT, finding=TEXT, row_key=TEXT, bad_value=TEXT)
 
 
 class QualityReport(NamedTuple):
@@ -32,11 +33,17 @@ class QualityReport(NamedTuple):
     counts: DataFrame
     offending_ids: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, report_dir: str) -> QualityReport:
+        return cls(
+            spark.read.schema(_COUNTS).parquet(f"{report_dir}/counts"),
+            spark.read.schema(_OFFENDING_IDS).parquet(f"{report_dir}/offending_ids"),
+        )
+
 
 def cleaned_export(raw: Shop) -> Shop:
     """The text rows that `clean_to_files` writes, for callers that need no files."""
-    flagged = flag_export(raw)
-    return Shop.build(lambda t: as_text(flagged.rows(t).where(survives_cleaning(t)), t))
+    return Shop.build(lambda t: as_text(flagged_table(raw, t).where(survives_cleaning(t)), t))
 
 
 def write_quality_report(raw: Shop, report_dir: str) -> QualityReport:
@@ -57,13 +64,15 @@ def clean_to_files(raw: Shop, cleaned_dir: str, report_dir: str) -> QualityRepor
     ids alone, and are then dropped by the stored list of orphans, which is short as a rule.
     """
     spark = raw.orders.sparkSession
-    flagged = flag_export(raw)
 
     def write(table: Table, rows: DataFrame) -> list[tuple]:
         rows, observation = observed(rows, **quality_metrics(table))
         write_csv_table(rows.where(survives_cleaning(table)), cleaned_dir, table)
         return [(table.name, metric, count) for metric, count in observation.get.items()]
 
+    def repair_and_write(table: Table) -> list[tuple]:
+        return write(table, flagged_table(raw, table))
+
     def list_offenders_and_write_lines() -> tuple[DataFrame, list[tuple]]:
         offenders = save_table(offending_ids(raw), report_dir, "offending_ids")
         return offenders, write(ORDER_ITEMS, _flag_listed_orphans(raw.order_items, offenders))
@@ -71,7 +80,7 @@ def clean_to_files(raw: Shop, cleaned_dir: str, report_dir: str) -> QualityRepor
     (offenders, line_counts), *other_counts = in_parallel(
         spark,
         list_offenders_and_write_lines,
-        *(partial(write, t, flagged.rows(t)) for t in TABLES if t is not ORDER_ITEMS),
+        *(partial(repair_and_write, table) for table in TABLES if table is not ORDER_ITEMS),
     )
     counts = summary_table(spark, sum(other_counts, line_counts), _COUNTS)
     return QualityReport(save_table(counts, report_dir, "counts"), offenders)

@@ -13,13 +13,16 @@ from tillworks.operators.periods import ReportRequest, date_range_report
 from tillworks.plans.analyses import run_analyses, standard_analyses
 from tillworks.plans.audit import audit_edge_cases
 from tillworks.plans.clean import QualityReport, clean_to_files
-from tillworks.plans.load import load_curated
+from tillworks.plans.load import load_all_or_nothing, load_curated
 from tillworks.runtime import empty_table, in_parallel
 from tillworks.sources.csv_files import read_csv_export
-from tillworks.sources.filesystem import exists
+from tillworks.sources.filesystem import create_marker, exists, names_descending
 from tillworks.sources.parquet import save_table
 from tillworks.sources.store import Store
 
+# The steps of a run, each recorded by an empty, numbered file.
+_CLEANING, _CLEANED, _LOADED = "cleaning", "cleaned", "loaded"
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -40,16 +43,47 @@ class Workspace:
     def analyses_dir(self) -> str:
         return f"{self.folder}/analyses"
 
+    @property
+    def cleaned_dir(self) -> str:
+        return f"{self.folder}/cleaned"
+
     def clean(self, raw: Shop) -> QualityReport:
         """Write the cleaned CSV files of a raw export, and its quality report."""
-        return clean_to_files(raw, f"{self.folder}/cleaned", self.quality_dir)
+        self._record(_CLEANING)
+        report = clean_to_files(raw, self.cleaned_dir, self.quality_dir)
+        self._record(_CLEANED)
+        return report
 
     def cleaned(self) -> Shop:
-        return read_csv_export(self.spark, f"{self.folder}/cleaned")
+        """The cleaned files, unless a stopped run may have left them incomplete."""
+        if self._last_step()[1] == _CLEANING:
+            raise RuntimeError(f"the last cleaning into {self.folder} did not finish")
+        return read_csv_export(self.spark, self.cleaned_dir)
 
     def load(self) -> DataFrame:
         """Load the cleaned CSV files into the store."""
-        return load_curated(self.cleaned(), self.store)
+        summary = load_curated(self.cleaned(), self.store)
+        self._record(_LOADED)
+        return summary
+
+    def load_all_or_nothing(self) -> DataFrame:
+        """Load the cleaned CSV files only if they are free of errors."""
+        summary = load_all_or_nothing(self.cleaned(), self.store, self.quality_dir)
+        self._record(_LOADED)
+        return summary
+
+    def clean_and_load(self, input_dir: str, resume: bool = False) -> DataFrame:
+        """With `resume`, files that a stopped run had cleaned but not loaded are used again."""
+        if not (resume and self._last_step()[1] == _CLEANED):
+            self.clean(read_csv_export(self.spark, input_dir))
+        return self.load()
+
+    def _last_step(self) -> tuple[int, str]:
+        number, step = next(names_descending(self.spark, f"{self.folder}/steps"), "0-").split("-")
+        return int(number), step
+
+    def _record(self, step: str) -> None:
+        create_marker(self.spark, f"{self.folder}/steps/{self._last_step()[0] + 1:010d}-{step}")
 
 
 class Refresh(NamedTuple):
@@ -63,15 +97,19 @@ class Refresh(NamedTuple):
 
 
 def full_refresh(
-    workspace: Workspace, input_dir: str, as_of: datetime, request: ReportRequest | None = None
+    workspace: Workspace,
+    input_dir: str,
+    as_of: datetime,
+    request: ReportRequest | None = None,
+    resume: bool = False,
 ) -> Refresh:
     """Rebuild everything in `workspace` from the four CSV inputs in `input_dir`.
 
-    Every output is replaced, so a run that was stopped at any point is simply started again.
+    Every output is replaced, so a run that was stopped at any point is simply started again. If
+    the inputs have not changed since, `resume` spares it a cleaning that had already finished.
     """
     spark = workspace.spark
-    quality = workspace.clean(read_csv_export(spark, input_dir))
-    load = workspace.load()
+    load = workspace.clean_and_load(input_dir, resume)
     shop = workspace.store.read()
     results = in_parallel(
         spark,
@@ -79,7 +117,7 @@ def full_refresh(
         lambda: audit_edge_cases(shop, workspace.quality_dir, as_of),
         lambda: _store_report(workspace, shop, request),
     )
-    return Refresh(quality, load, *results)
+    return Refresh(QualityReport.read(spark, workspace.quality_dir), load, *results)
 
 
 def _store_report(

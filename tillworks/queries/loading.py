@@ -58,13 +58,11 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the stored lines after abandoning a load halfway and starting again."""
-    raw = read_csv_export(spark, _restore_csv_files(spark, data_dir))
-    workspace = _workspace(spark)
-    workspace.clean(raw)
+    input_dir, workspace = _restore_csv_files(spark, data_dir), _workspace(spark)
+    workspace.clean(read_csv_export(spark, input_dir))
     load.stage_tables(workspace.cleaned(), workspace.store.new_snapshot(), (CUSTOMERS, PRODUCTS))
 
-    workspace.clean(raw)
-    workspace.load()
+    workspace.clean_and_load(input_dir, resume=True)
     context = ("customer_id", "order_date", "status", "product_name", "registration_date")
     return lines_in_context(workspace.store.read()).select(*ORDER_ITEMS.columns, *context)
 
