@@ -9,6 +9,7 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, run_sql, session_settings, tuples, typed_shop
@@ -151,3 +152,10 @@ def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path)
         assert_same_rows(rows, [(str(key), s) for key in range(500) for s in statuses.values()])
         task_counts = dict(tuples(tasks.groupBy("status").count()))
     assert task_counts['a,"b'] > 5 and task_counts["a\n1,b"] == 1
+
+
+@pytest.mark.parametrize("content", ["order_id;status\n1;PLACED\n", "1,2,3\n"])
+def test_a_file_of_another_kind_is_refused(spark, tmp_path, content):
+    (tmp_path / "orders.csv").write_text(content)
+    with pytest.raises(ValueError, match="no header with order_id"):
+        read_csv_table(spark, str(tmp_path), ORDERS)

@@ -134,6 +134,14 @@ def test_a_line_is_overdue_only_once_its_wait_has_run_out(spark, shop, scattered
     assert_same_rows(job.overdue(now=middle + ORDER_WAIT), overdue)
 
 
+def test_a_stream_will_not_renumber_batches_that_were_applied(spark, scattered, tmp_path):
+    job, messages = FeedQuality(spark, f"{tmp_path}/job"), scattered("order_feed")[0]
+    job.apply(messages, batch=1)
+    job.feeds[0].deliver(messages, str(tmp_path))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.start(str(tmp_path))
+
+
 def test_raw_orders_are_cleaned_once_across_restarts(spark, scattered, expected, tmp_path):
     job = CleanOrders(spark, f"{tmp_path}/job")
     for files in scattered("raw_orders"):

@@ -87,7 +87,8 @@ def with_ordered(
     rows are read more than once, so materialize them first if they are costly.
     """
     if not by:
-        return _sliced_window(rows, by, order, columns)
+        one_group = rows.withColumn("_group", F.lit(0))
+        return _sliced_window(one_group, ["_group"], order, columns).drop("_group")
     ordinary, hot = split_hot_groups(rows, by)
     window = Window.partitionBy(*by).orderBy(*order)
     result = ordinary.withColumns({name: c.over_rows(window) for name, c in columns.items()})

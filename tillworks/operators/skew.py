@@ -45,8 +45,9 @@ def join_null_safe(
 def join_before_grouping(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
     """Join rows that may be skewed and will next be grouped by the same non-null `key`.
 
-    After a plain join Spark would group in place, and so would not split a hot partition. It
-    does not take a null-safe join's partitioning for the key's, and splits that one.
+    Spark splits a hot partition only if that adds no shuffle. After a plain join it would group
+    in place, so the partition would stay whole. A null-safe join partitions by other expressions,
+    which makes the grouping shuffle anyway and lets the split happen.
     """
     return join_null_safe(rows, other, [key], how)
 

@@ -33,6 +33,9 @@ QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{QUOTED_FIELD}|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# Keeps written files small enough for one task each, should they hold quoted line breaks.
+MAX_FILE_RECORDS = 2_000_000
+
 # Less text than this is parsed faster where it is read than after a shuffle.
 _WORTH_SPREADING_BYTES = 2 * 1024 * 1024
 
@@ -51,13 +54,17 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One table as text, with empty fields as null.
 
     Columns bind by the names in each file's own header. Unknown columns are ignored and absent
-    ones are null. A record with a value beyond its header has shifted, so all its cells are null.
+    ones are null, but a file without the table's key column is refused as the wrong kind of file.
+    A record with a value beyond its header has shifted, so all its cells are null.
 
     A large file is split over many tasks unless it has quoted line breaks, which only a reader
     that starts at the beginning can tell from the ends of records.
     """
     path = f"{folder}/{table.name}.csv"
     layouts, size = _find_layouts(spark, path, table)
+    keyless = [file for kind in layouts if table.key not in kind.header for file in layouts[kind]]
+    if keyless and not spark.read.text(keyless).where(F.trim("value") != "").isEmpty():
+        raise ValueError(f"no header with {table.key} was found in {', '.join(keyless[:5])}")
     if len(layouts) <= 1:
         layouts = {next(iter(layouts), _Layout()): [path]}
     parts = (_read_layout(spark, paths, layout, table) for layout, paths in layouts.items())
@@ -74,7 +81,7 @@ def write_csv_export(shop: Shop, folder: str) -> None:
 def write_csv_table(rows: DataFrame, folder: str, table: Table) -> None:
     """Write typed or text rows in the table's column order, replacing earlier ones."""
     writer = as_text(rows, table).write.mode("overwrite").options(**DIALECT)
-    writer.csv(f"{folder}/{table.name}.csv")
+    writer.option("maxRecordsPerFile", MAX_FILE_RECORDS).csv(f"{folder}/{table.name}.csv")
 
 
 def as_text(rows: DataFrame, table: Table) -> DataFrame:

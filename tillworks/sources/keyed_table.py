@@ -114,11 +114,13 @@ class KeyedTable:
             raise ValueError(f"{self.folder} has no batch {batch}; batches must come in order")
         return self._scan(parts).where(F.col("_batch") == batch).drop("_batch")
 
+    def last_batch(self) -> int:
+        return max((part.last_batch for part in self._live_parts()), default=INITIAL_BATCH)
+
     def superseded_folders(self) -> list[str]:
         """The folders that neither a reader nor a retry of the last batch needs any more."""
-        live = self._live_parts()
-        last_batch = live[-1].last_batch if live else INITIAL_BATCH
-        needed = {*live, *self._live_parts(before=last_batch)}
+        last_batch = self.last_batch()
+        needed = {*self._live_parts(), *self._live_parts(before=last_batch)}
         older = (part for part in self._parts_in("parts") if part.last_batch < last_batch)
         return [self._path(part.name) for part in older if part not in needed]
 

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.model import ITEM_FEED, ORDER_FEED
 from tillworks.runtime import in_parallel, scratch_scope
-from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.filesystem import exists
+from tillworks.sources.keyed_table import INITIAL_BATCH, KeyedTable
 
 # A backlog is worked off in micro-batches of at most this many files per feed.
 MAX_FILES_PER_BATCH = 10_000
@@ -59,6 +60,7 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, KeyedTable] = {}
 
     @abstractmethod
     def apply(self, *messages: DataFrame, batch: int) -> None:
@@ -75,6 +77,11 @@ class FeedJob(ABC):
 
     def follow(self, streams: Sequence[DataFrame], every: str | None = None) -> StreamingQuery:
         """Follow one streaming DataFrame per feed, from any source that can be replayed."""
+        checkpoint = f"{self.folder}/checkpoint"
+        has_run = any(table.last_batch() > INITIAL_BATCH for table in self._tables.values())
+        if has_run and not exists(self.spark, checkpoint):
+            # A new checkpoint counts from 1 again, and its batches would be taken for repeats.
+            raise RuntimeError(f"{self.folder} holds batches but no checkpoint; use a new folder")
 
         def apply_batch(rows: DataFrame, batch_id: int) -> None:
             parts = (rows.where(F.col("feed") == f.name).select(f.schema.names) for f in self.feeds)
@@ -83,7 +90,7 @@ class FeedJob(ABC):
 
         tagged = (s.withColumn("feed", F.lit(feed.name)) for feed, s in zip(self.feeds, streams))
         merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        writer = merged.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = merged.writeStream.option("checkpointLocation", checkpoint)
         return triggered(writer.foreachBatch(apply_batch), every).start()
 
     def backfill(self, batches: Iterable[Sequence[DataFrame]], landing_dir: str) -> None:
@@ -94,7 +101,9 @@ class FeedJob(ABC):
             self.start(landing_dir).awaitTermination()
 
     def table(self, name: str, schema: T.StructType, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        """The job's table of that name."""
+        self._tables[name] = KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return self._tables[name]
 
     def first_deliveries(self, feed: Feed, messages: DataFrame, batch: int) -> DataFrame:
         """One copy of each message that no earlier batch has seen.
