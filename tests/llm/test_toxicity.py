@@ -54,11 +54,11 @@ def test_document_labels_suffice_to_locate_the_sentences_in_unseen_texts(spark,
 
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
-    unsure = ToxicityModel(model.features, model.weights / 10, -2.0)
-    text = "Ba ce! You grumpkin?\nDi fo. " + "gu " * 100
+    unsure = ToxicityModel(model.features, model.weights / 3, leak=0.1)
+    text = "Ba ce! You grumpkin?\nDi snarfblat. " + "gu " * 100
     sentences = unsure.offending_sentences(documents(spark, [(1, text)]), threshold=0).collect()
     assert len(sentences) == 5
-    expected = 1 - math.prod(1 - sentence.score for sentence in sentences)
+    expected = 1 - math.exp(-0.1) * math.prod(1 - sentence.score for sentence in sentences)
     assert scores(spark, unsure, [text]) == [pytest.approx(expected)]
 
 
@@ -76,7 +76,7 @@ def test_fitting_is_repeatable_and_a_saved_model_is_the_same(spark, labelled, mo
     fit_toxicity(labelled.repartition(3)).save(spark, str(tmp_path / "model"))
     again = ToxicityModel.load(spark, str(tmp_path / "model"))
     assert np.array_equal(again.features, model.features)
-    assert np.array_equal(again.weights, model.weights) and again.bias == model.bias
+    assert np.array_equal(again.weights, model.weights) and again.leak == model.leak
 
 
 def test_a_bounded_sample_still_teaches(spark, labelled):
@@ -91,8 +91,9 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     assert drop_toxic(documents(spark, []), model).count() == 0
 
 
-@pytest.mark.parametrize("size, least_f1", [("sf0.01", 0.8), ("sf0.1", 0.97)])
+@pytest.mark.parametrize("size, least_f1", [("sf0.01", 0.8), ("sf0.1", 0.93)])
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root, size, least_f1):
+    """One in twenty toxic labels is on a text without any insult, so 0.95 is about the ceiling."""
     labels = dict(sample_rows(data_root / size, "labels", "doc_id", "toxic"))
     found = queries.toxicity_scores(spark, str(data_root / size)).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)

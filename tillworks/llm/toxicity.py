@@ -5,7 +5,9 @@ and a document is toxic unless all its sentences are clean: the noisy-or. Traine
 the model learns to blame the sentences that explain the labels, and can point them out afterwards.
 
 A sentence's features are its words and their first few bytes, which stand in for stems. Weights
-are never negative, so that no amount of harmless text excuses an insult.
+are never negative, so no amount of harmless text excuses an insult. A sentence without any weight
+scores exactly 0, so no amount of it adds up to one either. Toxic labels that no sentence explains
+are put down to a leak, which is the same for every document.
 """
 
 from __future__ import annotations
@@ -23,13 +25,17 @@ from tillworks.llm import text
 from tillworks.llm.steps import stored, utf8
 from tillworks.operators.ordering import top_rows
 
-STEM_BYTES = (4, 5, 6)
+# A word has a stem of each of these lengths that leaves it an ending.
+STEM_BYTES = (4, 6)
+ENDING_BYTES = 2
 MAX_SENTENCE_WORDS = 64
 
 _ENDS_SENTENCE = bytes(character in b".!?\n" for character in range(256))
 _SIEVE_BITS = 20
-# The G-test's critical value for one false discovery in a thousand.
-_SIGNIFICANT = 10.83
+# The log-odds that the weights in a sentence are added to.
+_BIAS = -3.0
+# The G-test's critical value for the 5% level.
+_SIGNIFICANT = 3.84
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,7 @@ class Training:
     max_documents: int = 20_000
     max_bytes: int = 24 << 20
     max_features: int = 20_000
-    sparsity: float = 0.1
+    sparsity: float = 0.5
     steps: int = 400
 
 
@@ -77,14 +83,17 @@ class _Vocabulary:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are `bias` plus the `weights` of the sorted `features` in it."""
+    """The `weights` of the sorted `features`, and the `leak`.
+
+    Chances are held as hazards, minus the log of the chance of being clean, which add up.
+    """
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     def score(self, texts: Column | str) -> Column:
-        """The chance that at least one sentence of the whole text offends; 0 without any words."""
+        """The chance that the whole text is toxic; 0 if it is null or has no words."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -92,8 +101,9 @@ class ToxicityModel:
             for batch in batches:
                 scores = np.zeros(len(batch))
                 for block, sentences in _read(batch):
-                    hazards = np.logaddexp(0, self._log_odds(vocabulary, block, sentences))
-                    scores[block.rows] -= np.expm1(-np.bincount(sentences.owners, hazards, len(block)))
+                    hazards = self._hazards(vocabulary, block, sentences)
+                    hazards += self.leak * text.opens_run(sentences.owners)
+                    scores[block.rows] = _chance(np.bincount(sentences.owners, hazards, len(block)))
                 yield pa.array(scores)
 
         return toxicity(utf8(texts))
@@ -108,7 +118,7 @@ class ToxicityModel:
             vocabulary = _Vocabulary(self.features)
             for batch in batches:
                 for block, sentences in _read(batch["text"]):
-                    scores = _sigmoid(self._log_odds(vocabulary, block, sentences))
+                    scores = _chance(self._hazards(vocabulary, block, sentences))
                     chosen = np.flatnonzero(scores >= threshold)
                     owners, (starts, lengths, _) = sentences.owners[chosen], sentences.words
                     ends = (starts + lengths)[sentences.lasts[chosen]]
@@ -126,9 +136,9 @@ class ToxicityModel:
         return texts.mapInArrow(of_batches, "doc_id long, number long, sentence string, score double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model as a table in the new `folder`. The row without a feature is the bias."""
+        """Write the model as a table in the new `folder`. The row without a feature is the leak."""
         features = pa.array([*self.features.tolist(), None], pa.int64())
-        table = pa.table({"feature": features, "weight": np.append(self.weights, self.bias)})
+        table = pa.table({"feature": features, "weight": np.append(self.weights, self.leak)})
         spark.createDataFrame(table).coalesce(1).write.parquet(folder)
 
     @classmethod
@@ -137,24 +147,24 @@ class ToxicityModel:
         weights = table["weight"].to_numpy()
         return cls(table["feature"].drop_null().to_numpy(), weights[:-1], float(weights[-1]))
 
-    def _log_odds(
+    def _hazards(
         self, vocabulary: _Vocabulary, block: text.Block, sentences: _Sentences
     ) -> np.ndarray:
         in_sentence, feature = vocabulary.find(block, sentences)
-        return self.bias + np.bincount(in_sentence, self.weights[feature], len(sentences.owners))
+        return _hazard(np.bincount(in_sentence, self.weights[feature], len(sentences.owners)))
 
 
 def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn sentence scores from `labelled` documents (text, toxic), which are read twice.
 
     Rows whose label is not 0 or 1, and texts without words, teach nothing. A text that is repeated
-    with one label counts once. Without any toxic text, as in an empty table, all scores are next to
-    0. Other columns are ignored.
+    with one label counts once. Without any toxic text, as in an empty table, all scores are 0.
+    Other columns are ignored.
     """
     sample, class_weights, class_sizes = _sample(labelled, training)
     features = _telling_features(sample, class_sizes, training.max_features)
-    weights, bias = _maximise_likelihood(_bags(sample, features), class_weights, features, training)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    weights, leak = _maximise_likelihood(_bags(sample, features), class_weights, features, training)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -176,11 +186,11 @@ def _read(texts: pa.Array) -> Iterator[tuple[text.Block, _Sentences]]:
 
 
 def _features(block: text.Block, words: text.Words) -> np.ndarray:
-    """Hashes with a column for each word: the whole word, then its stems; 0 where it is shorter."""
+    """Hashes with a column for each word: the whole word, then its stems; 0 where it has none."""
     whole = block.hashes(words.starts, words.lengths)
-    leading = block.octets[words.starts]
+    leading, room = block.octets[words.starts], words.lengths - ENDING_BYTES
     stems = (
-        (leading & np.uint64((1 << 8 * size) - 1)) * (words.lengths >= size) * text.ODD_MULTIPLIER
+        (leading & np.uint64((1 << 8 * size) - 1)) * (room >= size) * text.ODD_MULTIPLIER
         for size in STEM_BYTES
     )
     return np.stack([whole, *stems]).view(np.int64)
@@ -266,33 +276,32 @@ def _bags(sample: DataFrame, features: np.ndarray) -> pa.Table:
 def _maximise_likelihood(
     bags: pa.Table, class_weights: np.ndarray, features: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Projected Adam on the labels' noisy-or likelihood. Sentences without features are counted."""
-    toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
+    """The weights and the leak, by projected Adam on the noisy-or likelihood of the labels."""
+    toxic = bags["toxic"].to_numpy()
     occurrences = bags["features"].combine_chunks()
     feature = occurrences.flatten().to_numpy().astype(np.int64)
     opens = bags["opens_sentence"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     sentence, bag = np.cumsum(opens) - 1, occurrences.value_parent_indices().to_numpy()[opens]
-    n_plain = n_sentences - np.bincount(bag, minlength=len(toxic))
 
-    # A weak prior holds the bias where even a text of 100,000 plain sentences is clean.
-    usual_bias, pull = -13.0, 0.1
-    point = np.append(np.zeros(len(features)), usual_bias)
+    # The last coordinate is the log of the leak.
+    point = np.append(np.zeros(len(features)), -5.0)
     mean, square = np.zeros_like(point), np.zeros_like(point)
-    for step in range(1, training.steps + 1):
-        bias = point[-1]
-        log_odds = bias + np.bincount(sentence, point[feature], len(bag))
-        hazard = np.bincount(bag, np.logaddexp(0, log_odds), len(toxic))
-        hazard = np.minimum(hazard + n_plain * np.logaddexp(0, bias), 50)
+    for step in range(training.steps):
+        evidence, leak = np.bincount(sentence, point[feature], len(bag)), np.exp(point[-1])
+        hazard = np.minimum(leak + np.bincount(bag, _hazard(evidence), len(toxic)), 50)
         per_bag = class_weights[toxic] * np.where(toxic, -1 / np.expm1(hazard), 1)
-        per_sentence = per_bag[bag] * _sigmoid(log_odds)
+        per_sentence = per_bag[bag] / (1 + np.exp(-_BIAS - evidence))
         of_weights = np.bincount(feature, per_sentence[sentence], len(features)) + training.sparsity
-        of_bias = per_sentence.sum() + per_bag @ n_plain * _sigmoid(bias) + pull * (bias - usual_bias)
-        gradient = np.append(of_weights, of_bias)
+        gradient = np.append(of_weights, per_bag.sum() * leak)
         mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
-        point -= 0.5 * (1 - step / training.steps) * mean / (np.sqrt(square) + training.sparsity + 1e-9)
+        point -= 0.3 * (1 - step / training.steps) * mean / (np.sqrt(square) + 1)
         point[:-1] = np.maximum(point[:-1], 0)
-    return point[:-1], float(point[-1])
+    return point[:-1], float(np.exp(point[-1])) * bool(toxic.any())
+
+
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+def _chance(hazard: np.ndarray) -> np.ndarray:
+    return 1 - np.exp(-hazard)
