@@ -5,10 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, lowest_reachable, prose, sample_rows, with_clashing
 from tests.support import assert_same_rows, frame
-from tillworks.llm import queries
+from tillworks.llm import near_duplicates, queries
 from tillworks.llm.near_duplicates import (
     HammingIndex,
     drop_near_duplicates,
@@ -21,7 +22,8 @@ def groups_by_brute_force(rows: list[tuple], n: int) -> list[tuple]:
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words)))}
+        starts = range(max(len(words) - n + 1, bool(words)))
+        sets[doc_id] = {tuple(words[start : start + n]) for start in starts}
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(sets.items(), 2)
@@ -34,7 +36,8 @@ def groups_by_brute_force(rows: list[tuple], n: int) -> list[tuple]:
 
 def signatures(spark, symbols: np.ndarray, index: HammingIndex):
     chunks = symbols.reshape(len(symbols), index.chunks, -1) << 8 * np.arange(index.chunk_size)
-    return frame(spark, enumerate(chunks.sum(axis=2).tolist()), "doc_id long, signature array<long>")
+    rows = [(*row, None) for row in enumerate(chunks.sum(axis=2).tolist())]
+    return frame(spark, rows, "doc_id long, signature array<long>, sketch int")
 
 
 @pytest.mark.parametrize("shingle_words, most_changes", [(2, 10), (5, 4)])
@@ -57,11 +60,13 @@ def test_every_pair_within_the_radius_is_offered(spark, chunks, chunk_size, erro
     symbols = np.random.default_rng(9).integers(0, 2, (120, chunks * chunk_size))
     distances = (symbols[:, None] != symbols).sum(axis=2)
     rarity = max(1, int((distances <= index.radius).sum() // 150))
-    links = [(a, b) for a, b in np.argwhere(distances <= index.radius).tolist() if (a + b) % rarity == 0]
+    near = np.argwhere(distances <= index.radius).tolist()
+    links = [(a, b) for a, b in near if (a + b) % rarity == 0]
     found = similar_components(
         signatures(spark, symbols, index),
         index,
-        lambda pairs: pairs.where(f"(doc_id + other_id) % {rarity} = 0"),
+        screen=F.lit(True),
+        confirm=lambda pairs: pairs.where(f"(doc_id + other_id) % {rarity} = 0"),
     )
     roots = lowest_reachable(range(120), links)
     assert 5 < len(set(roots.values())) < 115
@@ -77,15 +82,29 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark):
         asked.append(pairs.count())
         return pairs
 
-    found = similar_components(signatures(spark, symbols, index), index, confirm)
+    found = similar_components(signatures(spark, symbols, index), index, F.lit(True), confirm)
     assert_same_rows(found, [(node, 0) for node in range(1, 2000)])
     assert sum(asked) < 3 * 2000
 
 
+def test_texts_that_only_share_a_passage_are_not_fetched_in_pairs(spark, monkeypatch):
+    chance, confirmed, asked = random.Random(24), near_duplicates._confirmed, []
+
+    def counting(pairs, *arguments):
+        asked.append(pairs.count())
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    passage = prose(chance, 100)
+    docs = documents(spark, [(doc_id, f"{passage} {prose(chance, 20)}") for doc_id in range(300)])
+    assert near_duplicate_groups(docs).where("kept").count() == 300
+    assert sum(asked) < 30
+
+
 def test_odd_rows_and_clashing_columns(spark):
     chance = random.Random(11)
     long_text, start = prose(chance, 200_000), prose(chance, 3000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Hi"), (5, "hI\t"), (6, "É"), (7, "é"), (8, "hi hi")]
+    rows = [*enumerate([None, "", " \n", "Hi", "hI\t", "É", "é", "hi hi"], 1)]
     rows += [(9, long_text), (10, edited(chance, long_text, 50))]
     rows += [(11, f"{start} {prose(chance, 3000)}"), (12, f"{start} {prose(chance, 3000)}")]
     exactly_four_fifths = [(13, "a b c d e f g h"), (14, "a b c d e f g h i")]

@@ -6,7 +6,8 @@ every way of blanking out that many symbols, so all such pairs share a bucket. C
 confirmed on their full shingle sets.
 
 A bucket of near copies is not expanded into pairs. Its members are first compared with its lowest
-id. Of the other pairs, only those that are still in different components need a look.
+id. Of the other pairs, only those that are still in different components need a look. Texts that
+merely share a long passage are told apart inside that join, by a bound that never errs.
 """
 
 from __future__ import annotations
@@ -32,8 +33,20 @@ from tillworks.llm.steps import (
     unused_name,
     utf8,
 )
+from tillworks.operators.skew import as_lookup
 from tillworks.runtime import shuffle_partitions
 
+# A set's sketch has a bit for each of 1,024 classes of shingles: whether it holds an odd number.
+_SKETCH_CLASS_BITS = 10
+_SKETCH_WORDS = (1 << _SKETCH_CLASS_BITS) // 64
+
+_AS_OTHER = {
+    "doc_id": "other_id",
+    "signature": "other_signature",
+    "sketch": "other_sketch",
+    "component": "other_component",
+}
+
 
 @dataclass(frozen=True)
 class HammingIndex:
@@ -103,7 +116,7 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     index: HammingIndex = HammingIndex(),
 ) -> DataFrame:
-    """Group `docs` (doc_id, text) whose shingle sets have a Jaccard similarity of `threshold` or more.
+    """Group `docs` (doc_id, text) whose shingle sets reach a Jaccard similarity of `threshold`.
 
     Returns doc_id, n_shingles, component_id (the lowest id that links lead to) and kept. Words lie
     between ASCII white space, with A-Z read as a-z. A text with fewer words than a shingle is one
@@ -117,19 +130,23 @@ def near_duplicate_groups(
     texts = one_row_per_id(texts, "doc_id", "text")
     signed = stored(_signatures(texts, shingle_words, index))
 
-    same_set = ["set_digest", "signature"]
+    signed = signed.withColumn("set_key", F.struct("set_digest", F.xxhash64("signature")))
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     distinct_sets = stored(
-        signed.where(comparable).groupBy(same_set).agg(F.min("doc_id").alias("doc_id"))
+        signed.where(comparable)
+        .groupBy("set_key", "signature", F.struct("n_shingles", "parities").alias("sketch"))
+        .agg(F.min("doc_id").alias("doc_id"))
     )
+    least = Fraction(str(threshold))
     components = similar_components(
-        distinct_sets.select("doc_id", "signature"),
+        distinct_sets.select("doc_id", "signature", "sketch"),
         index,
-        lambda pairs: _confirmed(pairs, texts, shingle_words, threshold),
+        screen=_could_reach(F.col("sketch"), F.col("other_sketch"), least),
+        confirm=lambda pairs: _confirmed(pairs, texts, shingle_words, least),
     )
-    classes = with_component(distinct_sets, components, "doc_id", "component_id").drop("doc_id")
+    classes = with_component(distinct_sets, components, "doc_id", "component_id")
     component_id = F.when(comparable, F.col("component_id")).otherwise(F.col("doc_id"))
-    return signed.join(classes, same_set, "left").select(
+    return signed.join(classes.select("set_key", "component_id"), "set_key", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -147,13 +164,19 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def similar_components(
-    signatures: DataFrame, index: HammingIndex, confirm: Callable[[DataFrame], DataFrame]
+    signatures: DataFrame,
+    index: HammingIndex,
+    screen: Column,
+    confirm: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The components, as (node, root), of all pairs within the radius that `confirm` lets through.
+    """The components, as (node, root), of all pairs within the radius that pass two further tests.
 
-    `confirm` filters a table of (doc_id, other_id). It is not asked about pairs that are already
-    known to be connected.
+    `signatures` has doc_id, signature and sketch. `screen` is a cheap condition on `sketch` and
+    `other_sketch`. `confirm` filters a table of (doc_id, other_id); it is not asked about pairs
+    that are already known to be connected.
     """
+    distance = index.distance(F.col("signature"), F.col("other_signature"))
+    is_candidate = screen & (distance <= index.radius)
     filed = index.buckets(signatures.repartition(shuffle_partitions(signatures)))
     buckets = filed.groupBy("bucket").agg(
         F.min("doc_id").alias("lowest"),
@@ -166,55 +189,86 @@ def similar_components(
 
     spokes = members.select("doc_id", "lowest").union(shared.select("highest", "lowest"))
     spokes = spokes.toDF("doc_id", "other_id").distinct()
-    others = signatures.toDF("other_id", "other_signature")
-    near = spokes.join(signatures, "doc_id").join(others, "other_id").where(_within_radius(index))
+    others = signatures.withColumnsRenamed(_AS_OTHER)
+    near = spokes.join(signatures, "doc_id").join(others, "other_id").where(is_candidate)
     components = connected_components(confirm(near.select("doc_id", "other_id")))
 
-    members = with_component(members.drop("lowest"), components, "doc_id", "component")
-    bridges, n_bridges = stored_counting(confirm(_pairs_across(members, signatures, index)))
+    seats = stored(_seats(members.drop("lowest"), components))
+    across = _pairs_across(seats, signatures, index, is_candidate)
+    bridges, n_bridges = stored_counting(confirm(across))
     return connected_components(components.union(bridges)) if n_bridges else components
 
 
-def _pairs_across(members: DataFrame, signatures: DataFrame, index: HammingIndex) -> DataFrame:
-    """The pairs within the radius that share a bucket but not yet a component, each once.
+def _seats(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Who still `asks` for partners in which group, and who `answers`.
 
-    Only members outside a bucket's largest component look for partners, so a crowd of near copies
-    with a few strangers costs in proportion to its size.
+    Only a bucket's strangers ask: its members outside its largest component. Where a bucket holds
+    most of that component, it is a crowd of near copies, which fills many other buckets too. Its
+    strangers then meet it once, in a group of its own, and not again in each bucket.
     """
-    members = stored(members)
+    members = stored(with_component(members, components, "doc_id", "component"))
     parts = members.groupBy("bucket", "component").count()
     mixed = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        (F.sum("count") - F.max("count")).alias("n_queries"),
-        F.sum("count").alias("n_members"),
+        F.max(F.struct("count", "component"))["component"].alias("root"),
+        F.max("count").alias("present"),
+        F.count("*").alias("parts"),
+    )
+    sizes = as_lookup(components.groupBy("root").count())
+    is_crowd = F.coalesce(2 * F.col("present") > F.col("count"), F.lit(False)).alias("is_crowd")
+    mixed = mixed.where(F.col("parts") > 1).join(sizes, "root", "left")
+    mixed = lookup(mixed.select("bucket", "root", is_crowd))
+    members = members.join(mixed, "bucket")
+
+    def seated(rows: DataFrame, group: str, asks: Column | bool, answers: bool) -> DataFrame:
+        roles = {"is_bucket": group == "bucket", "asks": asks, "answers": answers}
+        columns = (F.lit(role).alias(name) for name, role in roles.items())
+        return rows.select(F.col(group).alias("group"), "doc_id", "component", *columns)
+
+    is_stranger, is_crowd = F.col("component") != F.col("root"), F.col("is_crowd")
+    crowds = components.join(mixed.where(is_crowd), "root", "left_semi").select(
+        "root", F.col("root").alias("component"), F.explode(F.array("node", "root")).alias("doc_id")
     )
-    mixed = lookup(mixed.where(F.col("n_queries") > 0))
-    members = members.join(mixed.select("bucket", "largest"), "bucket").join(signatures, "doc_id")
-    outside = F.col("component") != F.col("largest")
+    visitors = seated(members.where(is_stranger & is_crowd), "root", asks=True, answers=False)
+    at_crowds = visitors.union(seated(crowds, "root", asks=False, answers=True)).distinct()
+    in_buckets = members.where(is_stranger | ~is_crowd)
+    return at_crowds.union(seated(in_buckets, "bucket", asks=is_stranger, answers=True))
+
+
+def _pairs_across(
+    seats: DataFrame, signatures: DataFrame, index: HammingIndex, is_candidate: Column
+) -> DataFrame:
+    """The candidate pairs that share a group but not yet a component."""
+    group = ["is_bucket", "group"]
+    sizes = seats.groupBy(group).agg(
+        F.count_if("asks").alias("n_queries"), F.count_if("answers").alias("n_members")
+    )
+    seats = seats.join(signatures, "doc_id")
     queries, partners = tiled(
-        members.where(outside).select("bucket", "doc_id", "component", "signature"),
-        members.select("bucket", "doc_id", "component", "signature", outside.alias("also_asks")),
-        mixed.drop("largest"),
+        seats.where("asks").drop("asks", "answers"),
+        seats.where("answers"),
+        lookup(sizes),
         "doc_id",
         index.tile_side,
     )
-    partners = partners.withColumnsRenamed(
-        {"doc_id": "other_id", "component": "other_component", "signature": "other_signature"}
-    )
-    tile = ["bucket", "query_block", "member_block"]
+    tile, tasks = [*group, "query_block", "member_block"], shuffle_partitions(seats)
     first_bucket = index.first_shared_bucket(F.col("signature"), F.col("other_signature"))
-    tasks = shuffle_partitions(members)
     return (
         queries.repartition(tasks, *tile)
-        .join(partners.repartition(tasks, *tile), tile)
-        .where(~F.col("also_asks") | (F.col("component") < F.col("other_component")))
-        .where(_within_radius(index) & (F.col("bucket") == first_bucket))
+        .join(partners.withColumnsRenamed(_AS_OTHER).repartition(tasks, *tile), tile)
+        .where(~F.col("asks") | (F.col("component") < F.col("other_component")))
+        .where(is_candidate & (~F.col("is_bucket") | (F.col("group") == first_bucket)))
         .select("doc_id", "other_id")
     )
 
 
-def _within_radius(index: HammingIndex) -> Column:
-    return index.distance(F.col("signature"), F.col("other_signature")) <= index.radius
+def _could_reach(one: Column, other: Column, least: Fraction) -> Column:
+    """False only for sets less similar than `least`: a differing parity is an unshared shingle."""
+    mine, theirs = one["parities"], other["parities"]
+    changes = (F.get(mine, at).bitwiseXOR(F.get(theirs, at)) for at in range(_SKETCH_WORDS))
+    unshared = sum(map(F.bit_count, changes), F.lit(0))
+    sizes = one["n_shingles"], other["n_shingles"]
+    most_unshared = F.ceil((sizes[0] + sizes[1]) * float((1 - least) / (1 + least)))
+    return (F.abs(sizes[0] - sizes[1]) <= most_unshared) & (unshared <= most_unshared)
 
 
 def _bucket(at: Column, chunk: Column, mask: Column) -> Column:
@@ -222,7 +276,7 @@ def _bucket(at: Column, chunk: Column, mask: Column) -> Column:
 
 
 def _signatures(texts: DataFrame, shingle_words: int, index: HammingIndex) -> DataFrame:
-    """doc_id, the size and a digest of its shingle set, and its signature as one number per chunk."""
+    """Each shingle set's size, digest and parities, and its signature as one number per chunk."""
     count = index.chunks * index.chunk_size
     multipliers = (text.scramble(np.arange(1, count + 1, dtype=np.uint64)) | 1).astype(np.uint32)
     byte_shifts = 8 * np.arange(index.chunk_size, dtype=np.uint64)
@@ -235,16 +289,22 @@ def _signatures(texts: DataFrame, shingle_words: int, index: HammingIndex) -> Da
         digests[sizes > 0] = np.add.reduceat(shingles, firsts)
         short = shingles.astype(np.uint32) | 1
         minima = np.zeros((len(block), count), np.uint64)
-        minima[sizes > 0] = np.transpose([np.minimum.reduceat(short * m, firsts) for m in multipliers])
+        least = [np.minimum.reduceat(short * multiplier, firsts) for multiplier in multipliers]
+        minima[sizes > 0] = np.transpose(least)
         symbols = text.scramble(minima) >> (64 - index.bits)
         chunks = (symbols.reshape(-1, index.chunk_size) << byte_shifts).sum(axis=1)
-        offsets = np.arange(len(block) + 1) * index.chunks
+        classes = (shingles >> (64 - _SKETCH_CLASS_BITS)).view(np.int64)
+        classes += np.repeat(np.arange(len(block)) << _SKETCH_CLASS_BITS, sizes)
+        odd = np.bincount(classes, minlength=len(block) << _SKETCH_CLASS_BITS) & 1
+        parities = np.packbits(odd.astype(bool)).view(np.int64)
+        rows = np.arange(len(block) + 1)
         return pa.record_batch(
             {
                 "doc_id": ids,
                 "n_shingles": sizes,
                 "set_digest": digests.view(np.int64),
-                "signature": pa.ListArray.from_arrays(offsets, chunks.view(np.int64)),
+                "signature": pa.ListArray.from_arrays(rows * index.chunks, chunks.view(np.int64)),
+                "parities": pa.ListArray.from_arrays(rows * _SKETCH_WORDS, parities),
             }
         )
 
@@ -253,16 +313,18 @@ def _signatures(texts: DataFrame, shingle_words: int, index: HammingIndex) -> Da
             for block in text.blocks(text.values(batch["text"]), text.BETWEEN_SPACES):
                 yield of_block(batch["doc_id"][block.rows], block)
 
-    schema = "doc_id long, n_shingles long, set_digest long, signature array<long>"
-    return texts.mapInArrow(of_batches, schema)
+    sketches = "set_digest long, signature array<long>, parities array<long>"
+    return texts.mapInArrow(of_batches, f"doc_id long, n_shingles long, {sketches}")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The `pairs` whose full shingle sets reach the threshold, in exact arithmetic."""
+def _confirmed(
+    pairs: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction
+) -> DataFrame:
+    """The `pairs` whose full shingle sets have the similarity `least`, in exact arithmetic."""
     pairs, count = stored_counting(pairs)
     if not count:
         return pairs
-    needed, out_of = Fraction(str(threshold)).as_integer_ratio()
+    needed, out_of = least.as_integer_ratio()
 
     def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
         for block in text.blocks(text.values(column), text.BETWEEN_SPACES):
