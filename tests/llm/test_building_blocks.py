@@ -20,7 +20,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     links = list(zip(chain, chain[1:])) + [(1500, leaf) for leaf in range(1000, 2000)]
     links += [(chance.randrange(-300, 0), chance.randrange(-300, 0)) for _ in range(150)]
     roots = lowest_reachable({node for link in links for node in link}, links)
-    found = connected_components(frame(spark, links * 2 + [(5, None), (None, None)], "a long, b long"))
+    odd_links = [(5, None), (None, None)]
+    found = connected_components(frame(spark, links * 2 + odd_links, "a long, b long"))
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 

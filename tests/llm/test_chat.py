@@ -57,7 +57,7 @@ def test_trained_spans_cover_the_replies_and_content_cannot_forge_a_turn(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, 0, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None)]
+    rows = [(1, 0, "assistant", "b"), *[(1, 0, "user", "a")] * 2, (1, None, None, None)]
     rows += [(None, 0, "user", "lost"), (2, 0, "user", "x" * 1_000_000)]
     rows += [(3, 0, "user", "same"), (3, 1, "user", "same"), (4, 5, "user", "same")]
     docs = with_clashing(turns(spark, rows), "position", "content", "part", "turns")
@@ -73,7 +73,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_a_huge_conversation_is_split_and_still_absorbs_its_snapshots(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_GROUP_ROWS", 100)
-    rows = [(conv_id, n, "user", str(n)) for conv_id, end in ((1, 50), (2, 2500)) for n in range(end)]
+    lengths = {1: 50, 2: 2500}
+    rows = [(conv_id, n, "user", str(n)) for conv_id in lengths for n in range(lengths[conv_id])]
     parts = sorted(format_conversations(turns(spark, rows), BRACKETS).collect())
     assert [part[:3] for part in parts] == [(2, 0, 1024), (2, 1, 1024), (2, 2, 452)]
     assert "".join(part.text for part in parts) == "".join(f"[[user:{n}]]" for n in range(2500))

@@ -27,8 +27,9 @@ def test_each_stage_removes_its_own_cases_and_passes_odd_rows_on(spark, data_roo
     texts = {1: "What a stupid, worthless idiot.", 2: original, 3: edited(chance, original, 2)}
     texts |= {4: f"{prose(chance, 50)} {question}", 5: None, 6: "", 7: "and so on. " * 50_000}
     texts |= {None: prose(chance, 20)}
-    rows = [(doc_id, text, None, None if doc_id == 7 else "web", None) for doc_id, text in texts.items()]
-    docs = with_clashing(frame(spark, rows + rows[1:2], DOCUMENTS), "score", "size", "kept", "shard")
+    rows = [(key, text, None, None if key == 7 else "web", None) for key, text in texts.items()]
+    docs = frame(spark, rows + rows[1:2], DOCUMENTS)
+    docs = with_clashing(docs, "score", "size", "kept", "shard")
 
     polite, distinct, clean, mixed, sharded = ids_after_each_stage(spark, docs, data_dir)
     assert polite == Counter([2, 2, 3, 4, 5, 6, 7, None])
@@ -45,7 +46,7 @@ def test_whole_run_on_the_sample_corpus(spark, sample_dir):
     rows = corpus_pipeline.run(spark, sample_dir).collect()
     texts = {row.doc_id: row.text for row in rows}
     items = [text for (text,) in sample_rows(sample_dir, "benchmark", "text")]
-    toxic = {doc_id for doc_id, label in sample_rows(sample_dir, "labels", "doc_id", "toxic") if label}
+    toxic = {key for key, label in sample_rows(sample_dir, "labels", "doc_id", "toxic") if label}
     assert len(texts) == len(set(texts.values())) > 500
     assert not any(item in text for item in items for text in texts.values())
     assert len(toxic & set(texts)) <= 0.2 * len(toxic)

@@ -11,7 +11,7 @@ from tillworks.llm import decontamination, queries
 from tillworks.llm.decontamination import OverlapRule, drop_contaminated, flag_contaminated
 
 # Made up for the test.
-QUESTION = "Which river flows through the old capital, and how many bridges cross it near the Élysée?"
+QUESTION = "Which river flows through the old capital, and how many bridges cross it near Évry?"
 
 
 def benchmark(spark, rows):
@@ -33,15 +33,15 @@ def overlaps_by_brute_force(text: str, items: list[tuple[int, str]]) -> tuple:
 
 
 @pytest.mark.parametrize("filter_bits", [1 << 29, 64])
-def test_matches_a_comparison_of_all_windows_however_full_the_filter(spark, monkeypatch, filter_bits):
+def test_matches_comparing_all_windows_however_full_the_filter(spark, monkeypatch, filter_bits):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
     chance = random.Random(5)
     items = [(i, prose(chance, n)) for i, n in enumerate((5, 8, 11, 13, 14, 20, 30))]
     rows = []
     for doc_id in range(200):
         passage = edited(chance, chance.choice(items)[1], chance.randrange(6))
-        parts = (prose(chance, chance.choice((0, 1, 15))), passage, prose(chance, chance.choice((0, 9))))
-        rows.append((doc_id, " ".join(parts)))
+        before, after = (prose(chance, chance.choice(sizes)) for sizes in ((0, 1, 15), (0, 9)))
+        rows.append((doc_id, f"{before} {passage} {after}"))
     expected = [(doc_id, *overlaps_by_brute_force(text, items)) for doc_id, text in rows]
     assert 50 < sum(row[1] for row in expected) < 150
     assert_same_rows(flag_contaminated(documents(spark, rows), benchmark(spark, items)), expected)
@@ -55,7 +55,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 def test_odd_rows_and_clashing_columns(spark):
     half = len(QUESTION) // 2
     shouted = QUESTION.upper().replace(" ", "\n").replace(",", " —")
-    clean = [(1, None), (2, ""), (None, "fine"), (3, "fine"), (4, QUESTION[:half]), (5, QUESTION[half:])]
+    clean = [(1, None), (2, ""), (None, "fine"), (3, "fine")]
+    clean += [(4, QUESTION[:half]), (5, QUESTION[half:])]
     leaked = [(None, QUESTION), (3, shouted), (3, shouted), (6, "word " * 400_000 + QUESTION)]
     items = benchmark(spark, [(None, QUESTION), (None, QUESTION), (1, None), (2, "")])
     docs = with_clashing(documents(spark, clean + leaked).coalesce(1), "found", "item_id", "seed")

@@ -40,7 +40,8 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     matrix = np.vstack((originals, 3 * turned(chance, originals, chance.uniform(0.92, 0.94, 2500))))
     rows = [(i, vector, i % 2) for i, vector in enumerate(matrix.tolist())]
     found = sorted(tuples(embedding_duplicate_groups(vectors(spark, rows))))
-    n_found, n_true = (np.array([row[1] for row in side]) for side in (found, groups_by_brute_force(rows)))
+    expected = groups_by_brute_force(rows)
+    n_found, n_true = (np.array([row[1] for row in side]) for side in (found, expected))
     assert (n_found <= n_true).all() and n_found.sum() >= 0.99 * n_true.sum() > 2000
 
 

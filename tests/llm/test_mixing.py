@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import sample_rows, with_clashing
 from tests.support import assert_same_rows, frame, physical_plan, tuples
@@ -20,7 +19,8 @@ BUDGETS = (0.1, 0.6, 1.5)
 def sizes(spark):
     chance = random.Random(4)
     sources = ["hot"] * 6 + ["b", "c", None]
-    return frame(spark, [(i, chance.choice(sources), chance.randrange(900)) for i in range(9000)], SIZES)
+    rows = [(i, chance.choice(sources), chance.randrange(900)) for i in range(9000)]
+    return frame(spark, rows, SIZES)
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,8 @@ def test_excess_is_shared_again_until_no_source_is_above_its_ceiling(spark):
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
     names = ["", "Z", "a", "é", "ｚ", "😀", None]
-    found = repeating_weights(frame(spark, [(name,) for name in names * 2], "source string"), (5, 2, 1))
+    docs = frame(spark, [(name,) for name in names * 2], "source string")
+    found = repeating_weights(docs, (5, 2, 1))
     assert dict(tuples(found)) == dict(zip(names, [5, 2, 1, 5, 2, 1, 5]))
 
 
@@ -72,7 +73,8 @@ def test_word_counts_of_odd_texts(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(None, "a", 5), (1, "a", 5), (1, "a", 5), (2, "a", None), (3, "empty", 0), (4, "stray", 99)]
+    rows = [(None, "a", 5), (1, "a", 5), (1, "a", 5), (2, "a", None)]
+    rows += [(3, "empty", 0), (4, "stray", 99)]
     docs = with_clashing(frame(spark, rows, SIZES), "quota", "copy", "source_key", "draw", "weight")
     mix = plan_mix(docs, frame(spark, [("a", 1.0), ("empty", 1.0), ("absent", 1.0)], WEIGHTS), [1])
     assert_same_rows(mix.take(docs, 1), [(*row, *["mine"] * 5) for row in rows[:4] * 2])
@@ -84,7 +86,8 @@ def test_empty_table(spark):
 
 
 def test_sample_corpus_meets_its_targets(spark, sample_dir):
-    docs = {i: rest for i, *rest in sample_rows(sample_dir, "documents", "doc_id", "source", "text")}
+    stored = sample_rows(sample_dir, "documents", "doc_id", "source", "text")
+    docs = {doc_id: rest for doc_id, *rest in stored}
     by_source = defaultdict(list)
     for row in queries.source_mix(spark, sample_dir).collect():
         source, text = docs.pop(row.doc_id)

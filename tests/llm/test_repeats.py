@@ -24,7 +24,8 @@ def removal_by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
                 covered[start : start + window] = b"x" * window
             seen.add(data[start : start + window])
         runs = [run.span() for run in re.finditer(b"x+", covered)]
-        results.append((doc_id, len(data), runs, bytes(b for b, cut in zip(data, covered) if not cut)))
+        kept = bytes(byte for byte, is_cut in zip(data, covered) if not is_cut)
+        results.append((doc_id, len(data), runs, kept))
     return results
 
 
@@ -49,7 +50,8 @@ def test_merged_transforms_order_suffixes_like_one_sort(depth):
     shards, suffixes = [bwt.transform(bwt.symbols_of(strings)) for strings in collections], []
     for strings, shard in zip(collections, shards):
         by_position = [string[at:] for string in strings for at in range(len(string) + 1)]
-        assert shard.suffixes.tolist() == sorted(range(len(by_position)), key=by_position.__getitem__)
+        sorted_starts = sorted(range(len(by_position)), key=by_position.__getitem__)
+        assert shard.suffixes.tolist() == sorted_starts
         suffixes += [by_position[at][:depth] for at in shard.suffixes]
 
     merged = bwt.merge([shard.transform for shard in shards], depth)
@@ -73,7 +75,8 @@ def test_matches_a_scan_of_all_windows(spark, window, layout):
 def test_hot_and_crowded_anchors_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_GROUP_ROWS", 10)
     chance = random.Random(20)
-    rows = entangled_rows(21) + [(300 + i, f"{prose(chance, 9)}{'-' * 200}{i % 7}") for i in range(20)]
+    rows = entangled_rows(21)
+    rows += [(300 + i, f"{prose(chance, 9)}{'-' * 200}{i % 7}") for i in range(20)]
     found = remove_repeats(documents(spark, rows), 100, MergeLayout(max_variants=3))
     assert_same_rows(found, removal_by_brute_force(rows, 100))
 

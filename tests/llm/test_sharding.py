@@ -84,7 +84,8 @@ def test_odd_rows_all_get_a_place_and_survive_writing(spark, tmp_path):
     docs = with_clashing(documents(spark, rows), "shard", "Position", "rows_before")
     write_shards(assigned(spark, docs, tmp_path / "maps"), str(tmp_path / "shards"))
     found = spark.read.parquet(str(tmp_path / "shards"))
-    assert_same_rows(found.select("doc_id", "text", "rows_before"), [(*row, "mine") for row in rows])
+    expected = [(*row, "mine") for row in rows]
+    assert_same_rows(found.select("doc_id", "text", "rows_before"), expected)
     assert_gapless(found.select("shard", "position").collect())
 
 
@@ -96,7 +97,8 @@ def test_empty_table(spark, tmp_path):
 def test_sample_corpus_falls_into_forty_even_shards(spark, sample_dir):
     found = queries.slot_sharding(spark, sample_dir).collect()
     texts = {i: text.encode() for i, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
-    assert_same_rows([row[:3] for row in found], [(i, len(t) + 16, zlib.crc32(t)) for i, t in texts.items()])
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert_same_rows([row[:3] for row in found], expected)
     sizes = np.bincount([row.shard for row in found], [row.size for row in found])
     assert len(sizes) == 40 and sizes.max() < 1.01 * sizes.min()
     assert_gapless((row.shard, row.slot) for row in found)

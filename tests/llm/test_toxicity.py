@@ -40,17 +40,22 @@ def model(labelled):
 
 
 def scores(spark, model: ToxicityModel, texts: list) -> list[float]:
-    return [score for (score,) in tuples(documents(spark, enumerate(texts)).select(model.score("text")))]
+    docs = documents(spark, enumerate(texts))
+    return [score for (score,) in tuples(docs.select(model.score("text")))]
 
 
 def test_document_labels_suffice_to_locate_the_sentences_in_unseen_texts(spark, model):
     chance = random.Random(17)
     texts, culprits = zip(*(bag(chance, i % 2 == 0) for i in range(200)))
-    assert [score >= 0.5 for score in scores(spark, model, texts)] == [c is not None for c in culprits]
+    is_toxic = [culprit is not None for culprit in culprits]
+    assert [score >= 0.5 for score in scores(spark, model, texts)] == is_toxic
     found = model.offending_sentences(documents(spark, enumerate(texts))).drop("score")
-    assert_same_rows(
-        found, [(i, c, texts[i].split(". ")[c].lower()) for i, c in enumerate(culprits) if c is not None]
-    )
+    expected = [
+        (doc_id, number, texts[doc_id].split(". ")[number].lower())
+        for doc_id, number in enumerate(culprits)
+        if number is not None
+    ]
+    assert_same_rows(found, expected)
 
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
@@ -97,5 +102,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root, size, least_f1
     labels = dict(sample_rows(data_root / size, "labels", "doc_id", "toxic"))
     found = queries.toxicity_scores(spark, str(data_root / size)).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
-    tested = [(row.predicted, labels[row.doc_id]) for row in found if row.held_out and row.doc_id in labels]
+    held_out = (row for row in found if row.held_out and row.doc_id in labels)
+    tested = [(row.predicted, labels[row.doc_id]) for row in held_out]
     assert 2 * tested.count((1, 1)) / sum(map(sum, tested)) >= least_f1

@@ -1,4 +1,4 @@
-"""Operators that turn a raw text corpus into training data. Nothing else in the library needs them."""
+"""Operators that turn a raw text corpus into training data. No other package imports them."""
 
 import sys
 

@@ -52,9 +52,9 @@ def format_conversations(
     """Render those conversations of `turns` (conv_id, turn, role, text) that begin no longer one.
 
     Of equal conversations the lowest conv_id stays. Roles and texts are compared in order, not turn
-    numbers. Returns conv_id, `part`, `n_turns`, `text`, and the `trained_spans` (start, end) in code
-    points of what the trained role says. A conversation is one row, or, beyond `turns_per_part`,
-    several parts numbered from 0 whose texts follow each other.
+    numbers. Returns conv_id, `part`, `n_turns`, `text`, and the `trained_spans` (start, end) in
+    code points of what the trained role says. A conversation is one row, or, beyond
+    `turns_per_part`, several parts numbered from 0 whose texts follow each other.
 
     Turns are ordered by number, null first, then by `ROLE_ORDER`, then by a hash of their content.
     Rows that are repeated whole count once. A null role is "unknown" and a null text is empty. Rows

@@ -129,7 +129,10 @@ def _with_findings(
         .agg(F.count_distinct("first_word").alias("n_overlaps"), F.min("item_id").alias("item_id"))
     )
     found = F.col(name)
-    same_row = [F.col("doc_id").eqNullSafe(found["doc_id"]), F.xxhash64("text") == found["text_key"]]
+    same_row = [
+        F.col("doc_id").eqNullSafe(found["doc_id"]),
+        F.xxhash64("text") == found["text_key"],
+    ]
     return docs.join(lookup(findings.select(F.struct("*").alias(name))), same_row, how)
 
 

@@ -2,8 +2,8 @@
 
 Every vector is filed in the list of its nearest centroid, with short codes for its residual, and
 searches its few nearest lists. Table lookups estimate its distance to their members, and those that
-could be close enough are reranked by exact cosine. Lists are cut into tiles, and a tile reports link
-counts and a spanning forest, so a crowd of near copies yields rows in proportion to its size.
+could be close enough are reranked by exact cosine. Lists are cut into tiles, which report link
+counts and a spanning forest, so a crowd of near copies is never written out as pairs.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.components import connected_components, with_component
 from tillworks.llm.quantiser import Quantiser
-from tillworks.llm.steps import lookup, one_row_per_id, stored, tiled
-from tillworks.runtime import shuffle_partitions
+from tillworks.llm.steps import one_row_per_id, stored, tiled
+from tillworks.model import COUNT, ID, schema_of
+from tillworks.runtime import empty_table, shuffle_partitions
 
-_FINDINGS = "vec_id long, n_links long, lowest long"
+_FINDINGS = schema_of(vec_id=ID, n_links=COUNT, lowest=ID)
 # Allowance for single-precision rounding in squared distances.
 _ROUNDING = 1e-4
 
@@ -54,8 +55,8 @@ def embedding_duplicate_groups(
     """Group `vectors` (vec_id, embedding, label) of one label whose cosine reaches `threshold`.
 
     Returns vec_id, n_links (the vectors linked to it directly), component_id (the lowest id that
-    links lead to) and kept. Cosines are in double precision and no link is below the threshold. Only
-    probing can miss a link: estimates are widened by each vector's own quantisation error.
+    links lead to) and kept. Cosines are in double precision and no link is below the threshold.
+    Only probing can miss a link: estimates are widened by each vector's own quantisation error.
 
     A vector links with nothing if it has no label or id, or is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths do not link. Rows that share an id are one
@@ -95,10 +96,10 @@ def embedding_duplicate_groups(
 
 
 def _search(distinct: DataFrame, threshold: float, shape: IndexShape) -> DataFrame:
-    """For each tile and vector linked in it: its links there, and the lowest id that they lead to."""
+    """For each tile and vector linked in it: its links there, and the lowest id they lead to."""
     count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
-        return distinct.select("vec_id", F.col("copies").alias("n_links"), F.col("vec_id").alias("lowest"))
+        return empty_table(distinct.sparkSession, _FINDINGS)
     sample = _sample(distinct, count, longest, shape)
     lists = max(1, min(math.isqrt(count), shape.max_lists, len(sample) // 8))
     quantiser = Quantiser.fit(sample[: 64 * lists], lists, shape.subspace_width, shape.codewords)
@@ -107,11 +108,12 @@ def _search(distinct: DataFrame, threshold: float, shape: IndexShape) -> DataFra
 
     indexed = indexed.withColumn("length", F.size("embedding"))
     members = indexed.withColumn("list", F.col("probes")[0])
-    queries = indexed.drop("codes", "error").select("*", F.posexplode("probes").alias("rank", "list"))
+    queries = indexed.select("*", F.posexplode("probes").alias("rank", "list"))
     sizes = queries.groupBy("label", "length", "list").agg(
         F.count("*").alias("n_queries"), F.count_if(F.col("rank") == 0).alias("n_members")
     )
-    queries = queries.withColumn("home", F.col("probes")[0]).drop("probes", "rank")
+    queries = queries.withColumn("home", F.col("probes")[0])
+    queries = queries.drop("probes", "rank", "codes", "error")
     sizes = stored(sizes.where(F.col("n_members") > 0))
     tile = ["label", "length", "list", "query_block", "member_block"]
     queries, members = (
@@ -186,7 +188,8 @@ def _links(
     if not len(queries) or not len(members):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     asking, probes = _units(_matrix(queries["embedding"])), _matrix(members["probes"])
-    codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(members), -1)
+    packed = b"".join(members["codes"].to_pylist())
+    codes = np.frombuffer(packed, np.uint8).reshape(len(members), -1)
     estimates = quantiser.squared_distances(codes, probes[0, 0], quantiser.padded(asking))
     reach = math.sqrt(2 - 2 * threshold) + members["error"].to_numpy()
     member, asker = np.nonzero(estimates <= reach[:, None] ** 2 + _ROUNDING)

@@ -96,7 +96,8 @@ def plan_mix(
         _draw(seed).alias("draw"),
         F.coalesce("size", F.lit(0)).alias("size"),
     )
-    weights = weights.groupBy(_source_key().alias("source_key")).agg(F.max("weight").alias("weight"))
+    by_source = weights.groupBy(_source_key().alias("source_key"))
+    weights = by_source.agg(F.max("weight").alias("weight"))
     totals = draws.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = stored(totals.join(weights, "source_key", "left").fillna(0, "weight"))
     targets = _union([_targets(sources, budget, max_repeats) for budget in set(budgets)])

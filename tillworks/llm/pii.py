@@ -24,7 +24,7 @@ CONTEXT_CHARACTERS = 40
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A logistic model of a candidate's kind, votes and shape, and what the labelers proved worth."""
+    """A logistic model of a candidate's kind, votes and shape, and each labeler's reliability."""
 
     reliabilities: dict[str, float]
     biases: dict[str, float]
@@ -60,7 +60,7 @@ def find_personal_data(
 
     A span has its kind, start and exclusive end in code points, whether a `strict` rule found it,
     and the classifier's `chance`. Spans are in the order of `kinds`, then of their starts; those of
-    different kinds may overlap. Well-formed matches of strict kinds always stay, and the classifier,
+    different kinds may overlap. Well-formed matches of strict kinds always stay. The classifier,
     fitted on the candidates of all `docs`, adds those of other kinds that reach `threshold`.
 
     Null and empty texts have no spans. Each row stands alone, whether its id is null or repeated.
@@ -110,7 +110,7 @@ def fit_span_classifier(
 
 
 def _candidates_of_kind(text: Column, kind: Kind) -> Column:
-    """Spark reports no match positions, so they are summed from the matches and the gaps between."""
+    """Spark reports no match positions, so they are summed from the matches and their gaps."""
 
     def located(matches: Column, gaps: Column) -> Column:
         strides = F.transform(matches, lambda value, i: F.length(gaps[i]) + F.length(value))
@@ -123,7 +123,8 @@ def _candidates_of_kind(text: Column, kind: Kind) -> Column:
 
     def described(value: Column, end: Column, before: Column, after: Column) -> Column:
         context = F.lit(CONTEXT_CHARACTERS)
-        votes = let(F.right(before, context), lambda near: kind.votes(value, near, F.left(after, context)))
+        after = F.left(after, context)
+        votes = let(F.right(before, context), lambda near: kind.votes(value, near, after))
         ruling = kind.well_formed(value) if kind.strict else F.lit(None).cast("boolean")
         return F.struct(
             F.lit(kind.name).alias("kind"),

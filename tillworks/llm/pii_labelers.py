@@ -17,12 +17,12 @@ SHAPES = (r"^.{20}", r"\p{Ll}\p{Lu}", r"\d[ .-]\d", r"^\p{Lu}")
 
 # Common given names in English, German, French and Spanish.
 GIVEN_NAMES = """
-    Alice Ana Andrea Andreas Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles Claire Daniel
-    David Elena Elizabeth Emily Emma Francisco François George Hans Isabel Isabelle James Jane Javier
-    Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Louis Lucía Luis
-    Lukas Manuel Maria María Marie Mark Martin Mary Michael Michel Miguel Monika Nathalie Nicolas
-    Olivia Patricia Paul Peter Petra Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan
-    Thomas Ursula William Wolfgang
+    Alice Ana Andrea Andreas Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles Claire
+    Daniel David Elena Elizabeth Emily Emma Francisco François George Hans Isabel Isabelle James
+    Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda
+    Louis Lucía Luis Lukas Manuel Maria María Marie Mark Martin Mary Michael Michel Miguel Monika
+    Nathalie Nicolas Olivia Patricia Paul Peter Petra Philippe Pierre Richard Robert Sabine Sarah
+    Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 
 # Words that mark a street in the same languages.
@@ -35,7 +35,9 @@ STREET_WORDS = """
 TITLES = "Mr Mrs Ms Miss Dr Prof Dear Herr Frau Monsieur Madame Señor Señora Sr Sra".split()
 
 # What usually stands before a number or a code that is about a thing, not a person.
-IMPERSONAL_CUES = "version|build|release|isbn|sku|order|invoice|section|chapter|page|commit|checksum"
+IMPERSONAL_CUES = (
+    "version|build|release|isbn|sku|order|invoice|section|chapter|page|commit|checksum"
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ class Kind:
             .when(_ends_with(before, IMPERSONAL_CUES), -1)
             .otherwise(0)
         )
-        part_of_more = before.rlike(r"[\p{L}\p{N}_/#$€£]\z") | after.rlike(r"^([\p{L}\p{N}_/]| ?[%€])")
+        is_continued = after.rlike(r"^([\p{L}\p{N}_/]| ?[%€])")
+        part_of_more = before.rlike(r"[\p{L}\p{N}_/#$€£]\z") | is_continued
         return F.array(
             F.coalesce(2 * self.well_formed(value).cast("int") - 1, F.lit(0)),
             listed,
@@ -106,10 +109,10 @@ def _is_card(value: Column) -> Column:
         terms = F.transform(F.split(F.reverse(digits), ""), term)
         return F.aggregate(terms, F.lit(0), lambda total, n: total + n) % 10 == 0
 
-    return let(
-        _digits(value),
-        lambda digits: F.when(F.length(digits).between(16, 19), passes_luhn(digits)).otherwise(False),
-    )
+    def is_valid(digits: Column) -> Column:
+        return F.when(F.length(digits).between(16, 19), passes_luhn(digits)).otherwise(False)
+
+    return let(_digits(value), is_valid)
 
 
 def _true_if(pattern: str) -> Callable[[Column], Column]:
@@ -164,7 +167,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,24}}+ (?<!{_any_word(TITLES)} )\p{{Lu}}\p{{Ll}}{{1,24}}+",
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}{1,24}+ (?<!" + _any_word(TITLES) + r" )\p{Lu}\p{Ll}{1,24}+",
         well_formed=lambda value: F.lit(None),
         cues="|".join([*TITLES, "name|signed|regards|nom|nombre"]),
         gazetteer=f"^{_any_word(GIVEN_NAMES)}",

@@ -41,12 +41,13 @@ class Quantiser:
     def encode(self, units: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's codewords, and its distance from the point that they stand for."""
         parts = _by_subspace(units - self.centroids[homes], self.codebooks.shape[2])
-        codes = np.stack([_nearest(part, book, 1)[:, 0] for part, book in zip(parts, self.codebooks)])
+        subspaces = zip(parts, self.codebooks)
+        codes = np.stack([_nearest(part, book, 1)[:, 0] for part, book in subspaces])
         lost = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return codes.T.astype(np.uint8), np.sqrt((lost**2).sum(axis=(0, 2)))
 
     def squared_distances(self, codes: np.ndarray, home: int, queries: np.ndarray) -> np.ndarray:
-        """From the coded members of one list (rows) to exact `queries` (columns), by table lookups."""
+        """From one list's coded members (rows) to exact `queries` (columns), by table lookups."""
         residuals = queries - self.centroids[home]
         distances = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
         parts = _by_subspace(residuals, self.codebooks.shape[2])

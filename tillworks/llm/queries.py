@@ -29,7 +29,9 @@ CAPTURED_AT = datetime(2025, 6, 15)
 def slot_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of forty with nearly equal bytes, and as `slot` its place in there."""
     sizes = read_table(spark, data_dir, "documents").select(
-        "doc_id", sharding.text_size("text").alias("size"), F.crc32(utf8("text")).alias("text_crc32")
+        "doc_id",
+        sharding.text_size("text").alias("size"),
+        F.crc32(utf8("text")).alias("text_crc32"),
     )
     return recipe.sharded(stored(sizes), F.col("size")).select(
         "doc_id",
@@ -106,7 +108,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what remains."""
-    n_removed = F.aggregate("removed", F.lit(0), lambda total, run: total + run["end"] - run["start"])
+    n_removed = F.aggregate("removed", F.lit(0), lambda n, run: n + (run["end"] - run["start"]))
     return remove_repeats(read_table(spark, data_dir, "documents"), window=100).select(
         "doc_id",
         "n_bytes",

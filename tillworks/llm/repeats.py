@@ -5,7 +5,8 @@ first cut into overlapping fragments such that equal windows always share an anc
 string inside them with the least hash. That splits the work, without loss, into independent parts:
 
 - A fragment with an anchor of its own holds no repeat.
-- Identical fragments are folded into their first occurrence; the others repeat it whole.
+- Identical fragments, known by 128 bits of hashes, are folded into their first occurrence. The
+  others repeat it whole.
 - Different fragments with one anchor are dealt to different shards, where they sort quickly. The
   shards' transforms are then merged by interleave refinement, and the runs of suffixes with a
   common prefix of a whole window are the repeated intervals.
@@ -117,7 +118,8 @@ def _fragments(texts: DataFrame, window: int, layout: MergeLayout) -> DataFrame:
             for block in text.blocks(text.values(batch["text"])):
                 yield of_block(ids[block.rows], block)
 
-    return texts.mapInArrow(of_batches, "doc_id long, start int, length int, anchor long, content long")
+    schema = "doc_id long, start int, length int, anchor long, content long"
+    return texts.mapInArrow(of_batches, schema)
 
 
 def _anchor_positions(block: text.Block, anchor_bytes: int, window: int) -> np.ndarray:
@@ -141,7 +143,9 @@ def _roles(fragments: DataFrame, max_variants: int) -> DataFrame:
     )
     is_copy = F.col("before").eqNullSafe(F.col("content"))
     variants = F.count_if(~is_copy).over(whole)
-    role = F.when(is_copy, _COPY).when(variants > max_variants, _CROWDED).when(variants > 1, _VARIANT)
+    role = (
+        F.when(is_copy, _COPY).when(variants > max_variants, _CROWDED).when(variants > 1, _VARIANT)
+    )
     return _with_role(accompanied, role).dropna(subset="role")
 
 
@@ -285,6 +289,5 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _ranges_in(block: text.Block, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For per-text lists of (start, end): each one's text, and its range within the block."""
     owners = np.repeat(np.arange(len(block)), lists.value_lengths().fill_null(0).to_numpy())
-    ranges = lists.flatten()
-    starts, ends = (ranges.field(name).to_numpy() + block.starts[owners] for name in ("start", "end"))
-    return owners, starts, ends
+    ranges, origins = lists.flatten(), block.starts[owners]
+    return owners, *(ranges.field(name).to_numpy() + origins for name in ("start", "end"))

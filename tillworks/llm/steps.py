@@ -40,7 +40,7 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, *greatest: str) -> DataFrame:
-    """Of rows that share an id, keep one with the `greatest` values. Rows without an id all stay."""
+    """Of rows that share an id, keep one with the `greatest` values. Rows without an id stay."""
     ids = rows.where(F.col(id_column).isNotNull()).groupBy(id_column).count()
     repeated, count = stored_counting(ids.where(F.col("count") > 1).select(id_column))
     if not count:

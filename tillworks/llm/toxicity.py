@@ -43,8 +43,8 @@ class Training:
     """How the model is fitted.
 
     It learns from a sample of distinct labelled texts, each one whole: per label at most
-    `max_documents` and `max_bytes`. Of the features that are significantly, and at least twice, more
-    common in toxic texts, the best `max_features` get a weight, which `sparsity` pulls towards 0.
+    `max_documents` and `max_bytes`. Of the features that are significantly, and at least twice,
+    more common in toxic texts, the best `max_features` get a weight, which `sparsity` pulls to 0.
     """
 
     max_documents: int = 20_000
@@ -111,7 +111,7 @@ class ToxicityModel:
     def offending_sentences(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The sentences of `docs` (doc_id, text) that score `threshold` or more on their own.
 
-        Returns doc_id, the sentence's `number` from 0, the `sentence` in lower case and its `score`.
+        Returns doc_id, the sentence's `number` from 0, the `sentence` in lower case, and `score`.
         """
 
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,8 @@ class ToxicityModel:
                     chosen = np.flatnonzero(scores >= threshold)
                     owners, (starts, lengths, _) = sentences.owners[chosen], sentences.words
                     ends = (starts + lengths)[sentences.lasts[chosen]]
-                    quoted = [block.raw[a:b] for a, b in zip(starts[sentences.firsts[chosen]], ends)]
+                    starts = starts[sentences.firsts[chosen]]
+                    quoted = [block.raw[start:end] for start, end in zip(starts, ends)]
                     yield pa.record_batch(
                         {
                             "doc_id": batch["doc_id"][block.rows].take(owners),
@@ -133,7 +134,8 @@ class ToxicityModel:
                     )
 
         texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-        return texts.mapInArrow(of_batches, "doc_id long, number long, sentence string, score double")
+        schema = "doc_id long, number long, sentence string, score double"
+        return texts.mapInArrow(of_batches, schema)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as a table in the new `folder`. The row without a feature is the leak."""
@@ -177,7 +179,8 @@ def _read(texts: pa.Array) -> Iterator[tuple[text.Block, _Sentences]]:
         words = block.words()
         stops = np.flatnonzero(np.frombuffer(block.raw.translate(_ENDS_SENTENCE), bool))
         opens = np.zeros(len(words.starts) + 1, bool)
-        opens[np.searchsorted(words.starts, np.concatenate((block.starts, stops)))] = opens[-1] = True
+        opens[np.searchsorted(words.starts, np.concatenate((block.starts, stops)))] = True
+        opens[-1] = True
         borders = np.flatnonzero(opens)
         parts = -(-np.diff(borders) // MAX_SENTENCE_WORDS)
         firsts = np.repeat(borders[:-1], parts) + text.counting(parts) * MAX_SENTENCE_WORDS
@@ -204,7 +207,8 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[DataFrame, np.ndar
     fitting = sizes.where(F.col("size") <= training.max_bytes)
     bytes_so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
     drawn = top_rows(fitting, training.max_documents, by=["toxic"], order=["draw"])
-    drawn = stored(drawn.withColumn("size", bytes_so_far).where(F.col("size") <= training.max_bytes))
+    drawn = drawn.withColumn("size", bytes_so_far)
+    drawn = stored(drawn.where(F.col("size") <= training.max_bytes))
     per_label = [F.count_if(F.col("toxic") == label) for label in (0, 1)]
     totals, taken = (np.array(table.agg(*per_label).first()) for table in (sizes, drawn))
     weights = np.maximum(totals, 1) / np.maximum(taken, 1)
@@ -260,7 +264,7 @@ def _bags(sample: DataFrame, features: np.ndarray) -> pa.Table:
                         "toxic": batch["toxic"][block.rows],
                         "draw": batch["draw"][block.rows],
                         "n_sentences": np.bincount(sentences.owners, minlength=len(block)),
-                        "features": pa.ListArray.from_arrays(offsets, feature[order].astype(np.int32)),
+                        "features": pa.ListArray.from_arrays(offsets, np.int32(feature[order])),
                         "opens_sentence": pa.ListArray.from_arrays(offsets, opens),
                     }
                 )

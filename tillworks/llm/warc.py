@@ -42,7 +42,7 @@ _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000
 ) -> None:
-    """Write a record for each of `pages` (page_id, url, html) into the new `folder`, a file per task.
+    """Write a record for each of `pages` (page_id, url, html) into files in the new `folder`.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the largest page_id is a response
     and the others are revisits of it without a payload. The field Page-ID carries the id, and
@@ -53,7 +53,8 @@ def write_archives(
     an id is always a response. An empty table gives an empty archive. Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
-    pages = one_row_per_id(pages, "page_id", "payload", "url").withColumn("digest", F.sha1("payload"))
+    pages = one_row_per_id(pages, "page_id", "payload", "url")
+    pages = pages.withColumn("digest", F.sha1("payload"))
     shared = (
         pages.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -159,8 +160,11 @@ def _candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, start in _places(batches):
             with _opened(file, start, start + split_bytes) as split:
-                seeming = ((at, split.record_at(at, with_block=False)) for at in split.magic_offsets())
-                links = [(at, record.successor) for at, record in seeming if record]
+                links = [
+                    (offset, record.successor)
+                    for offset in split.magic_offsets()
+                    if (record := split.record_at(offset, with_block=False))
+                ]
             offsets, exits = np.array(links, np.int64).reshape(-1, 2).T.copy()
             while (inside := np.isin(exits, offsets)).any():
                 exits[inside] = exits[np.searchsorted(offsets, exits[inside])]
@@ -218,6 +222,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int]]:
 @contextmanager
 def _opened(location: str, start: int, end: int) -> Iterator[Split]:
     scheme, _, rest = location.partition(":")
-    filesystem, path = fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+    uri = f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}"
+    filesystem, path = fs.FileSystem.from_uri(uri)
     with filesystem.open_input_file(path) as file:
         yield Split(file, start, end)

@@ -1,4 +1,4 @@
-"""Reading single WARC records (ISO 28500) at given offsets of a plain or per-record gzipped file."""
+"""Reading single WARC records (ISO 28500) at given offsets of a plain or gzipped file."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ _READ_AHEAD = 4096
 
 
 class Record(NamedTuple):
-    """A record's header fields by lower-case name, its block if it was read, and the next offset."""
+    """A record's fields by lower-case name, its block if it was read, and the next offset."""
 
     fields: dict[str, str]
     block: bytes | None
@@ -34,7 +34,7 @@ class Record(NamedTuple):
 
 
 class Split:
-    """The bytes from `start` to `end` of an open file. Records that start here may run past `end`."""
+    """The bytes from `start` to `end` of an open file. Records that start here may run on."""
 
     def __init__(self, file: pa.NativeFile, start: int, end: int):
         self.size = file.size()
@@ -99,7 +99,7 @@ _CUT_OFF = "cut off"
 
 
 def _header(data: bytes) -> _Header | str | None:
-    """The header that `data` starts with, None if it is malformed, or `_CUT_OFF` if more may help."""
+    """The header that `data` starts with; None if malformed, `_CUT_OFF` if more bytes may help."""
     match = _FIELDS.match(data)
     if not match:
         return None

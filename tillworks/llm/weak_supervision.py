@@ -14,7 +14,7 @@ def estimate_reliabilities(
 ) -> np.ndarray:
     """Each labeler's chance of being right when it votes, by expectation-maximisation.
 
-    `votes` has a row per pattern and a column per labeler, with 1, -1 or 0 to abstain. Every labeler
+    `votes` has a row per pattern and a column per labeler, with 1, -1 or 0 to abstain. A labeler
     starts with nine right votes out of ten, which is all there is to go by if it never votes.
     """
     reliabilities = np.full(votes.shape[1], 0.9)
