@@ -1,9 +1,9 @@
 """From raw documents to training shards.
 
-Each stage is a function of (spark, docs, sf_dir). It works on all that the stage before it kept, and
-all but the last return the columns that they were given. `sf_dir` is the folder of Parquet tables
-that holds documents, labels and benchmark. Every stage turns an empty table into an empty table,
-reads texts whole, and passes on columns that it does not know.
+Each stage is a function of (spark, docs, sf_dir). It works on all that the stage before it kept,
+and all but the last return the columns that they were given. `sf_dir` is the folder of Parquet
+tables that holds documents, labels and benchmark. Every stage turns an empty table into an empty
+table, reads texts whole, and passes on columns that it does not know.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace `virtual_slot`, `shard` and `position`. Every row, repeats too, gets a place."""
+    """Add or replace `virtual_slot`, `shard` and `position`. Every row, repeats too, is placed."""
     return recipe.sharded(docs, text_size("text"))
 
 
