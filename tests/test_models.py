@@ -149,6 +149,20 @@ def test_customers_who_own_the_best_sellers_get_whatever_is_left(spark, tmp_path
     checked_suggestions(rows, owned, set(range(3000)))
 
 
+def test_every_shelf_that_a_customer_bought_from_can_supply_a_suggestion(spark, tmp_path):
+    shelves = {1: "a", 2: "b", 3: "c", 4: "c", 5: "best sellers"}
+    owned = {1: {1, 2, 3}, 2: {3, 4}, 3: {4}, 4: {4}} | dict.fromkeys(range(5, 9), {5})
+    lines = [(customer, product) for customer, products in owned.items() for product in products]
+    shop = typed_shop(
+        spark,
+        products=[(key, None, None, shelf, None) for key, shelf in shelves.items()],
+        orders=[(key, key, datetime(2024, 1, 1), "PLACED", None) for key in owned],
+        order_items=[(key, *line, 1, None, None) for key, line in enumerate(lines)],
+    )
+    rows = tuples(recommend_products(shop, datetime(2025, 1, 1), str(tmp_path), n=1))
+    assert (1, 1, 4) in rows
+
+
 def test_forecast_is_closer_than_the_recent_mean(spark, large_dir):
     _, days = run_sql(large_dir, definition_sql("regional_running_revenue"))
     revenue = {(region, day): amount for region, day, amount, _ in days if region and day}

@@ -13,15 +13,14 @@ from tillworks.model import DAY, Shop
 from tillworks.operators.revenue import valued_orders
 from tillworks.runtime import materialize_measuring
 
-LEVEL_WEEKS = 7
-RHYTHM_WEEKS = 52
 
-
-def regional_revenue_forecast(shop: Shop, first_day: date, days: int = 28) -> DataFrame:
+def regional_revenue_forecast(
+    shop: Shop, first_day: date, days: int = 28, level_weeks: int = 7, rhythm_weeks: int = 52
+) -> DataFrame:
     """Forecast and actual revenue for `days` days from `first_day`, per region with earlier orders.
 
-    A region's usual week is the median of its last weeks, which a sale or one huge order does not
-    move. The share of each weekday is pooled over all regions and a whole year.
+    A region's usual week is the median of its last `level_weeks`, which a sale or one huge order
+    does not move. The share of each weekday is pooled over all regions and the last `rhythm_weeks`.
     """
     start = day_literal(first_day)
     day, revenue, weeks_ago = F.col("day"), F.col("revenue"), F.col("weeks_ago")
@@ -32,7 +31,7 @@ def regional_revenue_forecast(shop: Shop, first_day: date, days: int = 28) -> Da
     def revenue_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, revenue))).cast("double")
 
-    in_rhythm = weeks_ago.between(1, RHYTHM_WEEKS) & (revenue > 0)
+    in_rhythm = weeks_ago.between(1, rhythm_weeks) & (revenue > 0)
     daily, pooled = materialize_measuring(
         valued_orders(orders, shop.order_items)
         .groupBy("region_code", F.col("order_date").cast(DAY).alias("day"))
@@ -43,11 +42,11 @@ def regional_revenue_forecast(shop: Shop, first_day: date, days: int = 28) -> Da
     total = sum(pooled.values())
     shares = F.lit([pooled[f"weekday_{i}"] / total if total else 1 / 7 for i in range(7)])
 
-    recent_weeks = F.array(*(revenue_where(weeks_ago == k + 1) for k in range(LEVEL_WEEKS)))
+    recent_weeks = F.array(*(revenue_where(weeks_ago == k + 1) for k in range(level_weeks)))
     return (
         daily.where(weeks_ago >= 1)
         .groupBy("region_code")
-        .agg(F.sort_array(recent_weeks)[LEVEL_WEEKS // 2].alias("usual_week"))
+        .agg(F.sort_array(recent_weeks)[level_weeks // 2].alias("usual_week"))
         .withColumn("day", F.explode(F.sequence(start, F.date_add(start, days - 1))))
         .join(daily, ["region_code", "day"], "left")
         .select(

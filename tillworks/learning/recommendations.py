@@ -1,8 +1,8 @@
 """Products to suggest to each customer, none of which they have bought before.
 
 Customers keep to a few shelves (subcategories). A product's score for a customer is its number of
-buyers times a weight: a general one for any product, plus their taste if it lies on one of their
-favourite shelves. Within a shelf the scores thus follow popularity, and someone who owns k of its
+buyers times a weight: a general one for any product, plus their taste for its shelf if they have
+bought from that. Within a shelf the scores thus follow popularity, and someone who owns k of its
 products finds their best n among its first k + n. The work grows with the purchases, and not with
 customers times products.
 """
@@ -22,14 +22,17 @@ from tillworks.operators.revenue import known_orders, listed_only
 from tillworks.runtime import materialize, materialize_measuring
 from tillworks.sources.parquet import save_table
 
-FAVOURITE_SHELVES = 2
-
 # The taste that every customer is assumed to have for the shop as a whole: about one purchase.
 GENERAL_TASTE = 8.0
 
 # Stands for the shelf that holds every product.
 _WHOLE_SHOP = 0
 
+# Nearly every customer searches the first sections of a chart, 64 places, so these are broadcast:
+# always those of the whole shop, and those of all shelves if there are at most this many.
+_HEAD_SECTIONS = 3
+_MAX_BROADCAST_CHARTS = 4096
+
 
 def recommend_products(shop: Shop, cutoff: datetime, output_dir: str, n: int = 10) -> DataFrame:
     """Store `n` ranked suggestions for each customer with a purchase before `cutoff`.
@@ -42,23 +45,31 @@ def recommend_products(shop: Shop, cutoff: datetime, output_dir: str, n: int = 1
         bought.join(orders, "order_id").select("customer_id", "product_id").distinct(),
         total=F.count("*"),
     )
-    charts = _popularity_charts(shop.products, purchases)
-    candidates = (
-        _charts_to_search(purchases, charts, max(measured["total"], 1))
+    charts, chart_count = _popularity_charts(shop.products, purchases)
+    searches = (
+        materialize(_charts_to_search(purchases, charts, max(measured["total"], 1)))
         .withColumn("depth", F.col("owned") + n)
         .withColumn("section", F.explode(F.sequence(F.lit(0), _section(F.col("depth")))))
-        .join(charts.withColumn("section", _section(F.col("place"))), ["chart", "section"])
+    )
+    sections, key = charts.withColumn("section", _section(F.col("place"))), ["chart", "section"]
+    is_head = F.col("section") < _HEAD_SECTIONS
+    if chart_count > _MAX_BROADCAST_CHARTS:
+        is_head &= F.col("chart") == _WHOLE_SHOP
+    candidates = (
+        searches.where(is_head)
+        .join(F.broadcast(sections.where(is_head)), key)
+        .union(searches.where(~is_head).join(sections, key))
         .where(F.col("place") <= F.col("depth"))
-        .where(~F.array_contains("searched_separately", F.col("shelf")))
-        .select("customer_id", "product_id", (F.col("weight") * F.col("buyers")).alias("score"))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
     best = top_rows(candidates, n, by=["customer_id"], order=[F.desc("score"), "product_id"])
     return save_table(best.select("customer_id", "rank", "product_id"), output_dir, "suggestions")
 
 
-def _popularity_charts(products: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each product's `place` by `buyers` in two charts: that of its shelf and of the whole shop."""
+def _popularity_charts(products: DataFrame, purchases: DataFrame) -> tuple[DataFrame, int]:
+    """Each product's `place` by `buyers` on its shelf and in the whole shop; the charts' number."""
     catalogue = materialize(
         products.join(purchases.groupBy("product_id").count(), "product_id", "left").select(
             "product_id",
@@ -66,19 +77,21 @@ def _popularity_charts(products: DataFrame, purchases: DataFrame) -> DataFrame:
             or_zero("count").alias("buyers"),
         )
     )
-    return materialize(
+    charts, measured = materialize_measuring(
         with_ordered(
             catalogue.withColumn("chart", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP)))),
             by=["chart"],
             order=[-F.col("buyers"), "product_id"],
             place=running_total(F.lit(1)),
             chart_buyers=over_group(F.sum, F.col("buyers")),
-        )
+        ),
+        count=F.count_if(F.col("place") == 1),
     )
+    return charts, measured["count"]
 
 
 def _charts_to_search(purchases: DataFrame, charts: DataFrame, all_buyers: int) -> DataFrame:
-    """Per customer, their favourite shelves and the whole shop, with a `weight` and the `owned`.
+    """Per customer, each shelf that they bought from and the whole shop, with `weight` and `owned`.
 
     A purchase says the more about someone's taste, the fewer others bought the same product.
     """
@@ -89,23 +102,12 @@ def _charts_to_search(purchases: DataFrame, charts: DataFrame, all_buyers: int)
         .groupBy("customer_id", "chart", "chart_buyers")
         .agg(F.sum(surprise).cast("double").alias("taste"), F.count("*").alias("owned"))
         .withColumn("weight", general_weight + F.col("taste") / F.col("chart_buyers"))
-        .withColumn("searched_separately", F.array().cast("array<bigint>"))
+        .select("customer_id", "chart", "weight", "owned")
     )
-    search = F.struct("chart", "weight", "owned", "searched_separately")
-    return (
-        top_rows(shelves, FAVOURITE_SHELVES, by=["customer_id"], order=[F.desc("taste"), "chart"])
-        .groupBy("customer_id")
-        .agg(F.collect_list(search).alias("favourites"))
-        .join(purchases.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id")
-        .withColumns(
-            {
-                "chart": F.lit(_WHOLE_SHOP),
-                "weight": general_weight,
-                "searched_separately": F.col("favourites.chart"),
-            }
-        )
-        .select("customer_id", F.inline(F.concat("favourites", F.array(search))))
+    whole_shop = purchases.groupBy("customer_id").agg(
+        F.lit(_WHOLE_SHOP), general_weight, F.count("*")
     )
+    return shelves.union(whole_shop)
 
 
 def _section(place: Column) -> Column:
