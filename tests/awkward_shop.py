@@ -126,4 +126,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "report_requests": [(key, pick(kinds), pick(days), pick(days)) for key in range(120)],
         "csv_uploads": [(1, "orders.csv", "orders", "status,order_id\nPLACED,1\n")],
+        **{f"next_{name}": as_raw(rows) for name, rows in shop.items()},
     }

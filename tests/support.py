@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,7 @@ from tillworks.model import CSV_UPLOADS, ITEM_FEED, ORDER_FEED, REPORT_REQUESTS,
 SCHEMAS = {
     **{f"shop_{table.name}": table.schema for table in TABLES},
     **{f"raw_{table.name}": table.text_schema for table in TABLES},
+    **{f"next_{table.name}": table.text_schema for table in TABLES},
     "order_feed": ORDER_FEED,
     "item_feed": ITEM_FEED,
     "csv_uploads": CSV_UPLOADS,
@@ -89,6 +92,53 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass
+class Work:
+    """What some Spark jobs did: the rows that they read from and wrote to files, and the plans."""
+
+    rows_read: int = 0
+    rows_written: int = 0
+    plans: dict[int, dict] = field(default_factory=dict)
+
+    def nodes(self) -> list[dict]:
+        nodes = list(self.plans.values())
+        for node in nodes:
+            nodes.extend(node["children"])
+        return nodes
+
+    def steps(self) -> list[str]:
+        """One line for each node of each plan."""
+        return [node["simpleString"] for node in self.nodes()]
+
+
+@contextmanager
+def logged_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """Write Spark's event log of the enclosed jobs into the new `folder`, and then sum it up."""
+    jvm, context, work = spark._jvm, spark._jsc.sc(), Work()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if "sparkPlanInfo" in event:
+            work.plans[event["executionId"]] = event["sparkPlanInfo"]
+        if task := event.get("Task Metrics"):
+            work.rows_read += task["Input Metrics"]["Records Read"]
+            work.rows_written += task["Output Metrics"]["Records Written"]
+
+
 def _sorted(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> list:
         cells = (float(f"{cell:.11g}") + 0 if isinstance(cell, float) else cell for cell in row)

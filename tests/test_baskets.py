@@ -9,7 +9,15 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support import SCHEMAS, assert_same_rows, frame, run_sql, tuples, write_tables
+from tests.support import (
+    SCHEMAS,
+    assert_same_rows,
+    frame,
+    logged_work,
+    run_sql,
+    tuples,
+    write_tables,
+)
 from tillworks.operators import co_purchases, product_network, top_pairs
 from tillworks.queries.definitions import definition_sql
 from tillworks.runtime import map_in_parallel
@@ -36,6 +44,13 @@ def tied_orders(rng: random.Random) -> list[list[int]]:
     return wide + [rng.sample(range(220), 2) for _ in range(40)] + [[300, 301], [301, 302], [400]]
 
 
+def overlapping_orders(rng: random.Random) -> list[list[int]]:
+    """Several vast orders that share much of the catalogue, among wide and small ones."""
+    vast = [[*range(150)], [*range(90, 260)], rng.sample(range(300), 140), [*range(200, 330)]]
+    wide = [rng.sample(range(360), 35) for _ in range(3)]
+    return vast + wide + [[100, rng.randrange(360)] for _ in range(500)] + [[210]] * 50
+
+
 def shop_dir(folder, orders: list[list[int]]) -> str:
     lines = [(order, product) for order, products in enumerate(orders) for product in products]
     tables = dict.fromkeys(SCHEMAS, []) | {
@@ -45,7 +60,7 @@ def shop_dir(folder, orders: list[list[int]]) -> str:
     return write_tables(folder, tables)
 
 
-@pytest.fixture(scope="module", params=[mixed_orders, tied_orders])
+@pytest.fixture(scope="module", params=[mixed_orders, tied_orders, overlapping_orders])
 def orders(request) -> list[list[int]]:
     return request.param(random.Random(5))
 
@@ -126,3 +141,25 @@ def test_an_order_of_the_whole_catalogue_is_not_paired(spark, tmp_path):
     assert [row[0] for row in bundles] == ["70,80", "70,80,90", "70,90", "80,90"]
     assert [row for row in groups if row[2] > 1] == [(70, 70, 3), (80, 70, 3), (90, 70, 3)]
     assert {row[1] for row in centrality} == {size - 1}
+
+
+@pytest.mark.parametrize("copies", [2, 3])
+def test_equal_orders_of_the_whole_catalogue_are_not_paired(spark, tmp_path, copies):
+    size = 60_000
+    shop = read_shop(spark, shop_dir(tmp_path, [list(range(size))] * copies + [[70, 80]] * 80))
+    operators = [co_purchases.product_companions, product_network.product_affinity_groups]
+    with logged_work(spark, tmp_path / "log") as work:
+        companions, groups, centrality = map_in_parallel(
+            spark,
+            lambda operator: sorted(tuples(operator(shop))),
+            [*operators, product_network.product_centrality],
+        )
+    assert work.rows_written < 25 * copies * size
+    assert len(companions) == 5 * size
+    assert [row[2:4] for row in companions if row[0] in (2, 80)] == [
+        *((other, copies) for other in (0, 1, 3, 4, 5)),
+        (70, 80 + copies),
+        *((other, copies) for other in range(4)),
+    ]
+    assert Counter(row[1:] for row in groups) == {(0, size - 2): size - 2, (70, 2): 2}
+    assert {row[1] for row in centrality} == {size - 1}

@@ -13,8 +13,7 @@ No basket is capped or left out, so all counts are exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,13 @@ from tillworks.model import Shop
 from tillworks.operators.ordering import running_total, with_ordered
 from tillworks.operators.revenue import listed_only
 from tillworks.operators.skew import as_lookup, join_before_grouping
-from tillworks.runtime import cores, map_in_parallel, materialize
+from tillworks.runtime import (
+    cores,
+    in_parallel,
+    materialize,
+    materialize_measuring,
+    shuffle_partitions,
+)
 
 MAX_NARROW_LINES = 32
 TILE_PRODUCTS = 512
@@ -64,11 +69,12 @@ class Baskets:
 
     `narrow` has `order_id` and the array `products`. `wide` has `order_id`, `product_id`, the
     product's `weight` in the basket, the basket's `size` in products, and `reach`: the most that
-    this basket adds to any pair with this product.
+    this basket adds to any pair with this product. `wide` fills about `tiles` tiles.
     """
 
     narrow: DataFrame
     wide: DataFrame
+    tiles: int
 
     @classmethod
     def of(cls, shop: Shop, count_repeats: bool = False) -> Baskets:
@@ -94,7 +100,12 @@ class Baskets:
         wide = members.join(as_lookup(shapes), "order_id").select(
             *members.columns, "size", (F.col("weight") * F.col("top_weight")).alias("reach")
         )
-        return cls(*map_in_parallel(lines.sparkSession, materialize, [narrow, wide]))
+        narrow, (wide, measured) = in_parallel(
+            lines.sparkSession,
+            lambda: materialize(narrow),
+            lambda: materialize_measuring(wide, members=F.count("*")),
+        )
+        return cls(narrow, wide, tiles=measured["members"] // TILE_PRODUCTS)
 
     def memberships(self) -> DataFrame:
         """`product_id` once for each basket that holds it, with that basket's `size`."""
@@ -122,7 +133,7 @@ class Baskets:
 
     def with_wide(self, wide: DataFrame) -> Baskets:
         """These baskets with only some of the rows of `wide`."""
-        return Baskets(self.narrow, wide)
+        return replace(self, wide=wide)
 
     def partners(self) -> DataFrame:
         """The members of wide baskets as `partner_id` with their `partner_weight`."""
@@ -143,18 +154,22 @@ class Baskets:
 
         The result can be far larger than the input, by which Spark would size the tasks.
         """
-        return self.meet(members, tasks=cores(members)).withColumn("shared", shared_weight())
+        tasks = max(cores(members), min(self.tiles, shuffle_partitions(members)))
+        return self.meet(members, tasks).withColumn("shared", shared_weight())
 
     def pairs_reaching(
         self,
-        with_floor: Callable[[DataFrame], DataFrame],
         narrow_pairs: DataFrame,
         is_pair: Column,
+        least: Column,
+        floors: DataFrame | None = None,
+        vast_size: int | None = None,
     ) -> DataFrame:
         """The exact `shared` count of every pair that reaches the floor of its `product_id`.
 
-        `with_floor` adds that positive `floor` to rows with a `product_id`. `narrow_pairs` holds
-        the counts from the narrow baskets for all pairs that satisfy `is_pair`.
+        That is the positive `least`, or the product's `floor` in `floors` if it is higher.
+        `narrow_pairs` holds the narrow baskets' counts for all pairs that satisfy `is_pair`.
+        Pairs that share only baskets of `vast_size` or more are left to the caller.
 
         Each product passes over its widest baskets as long as they could not, even together, lift
         a pair to the floor. Every pair that gets there is thus seen elsewhere, and is then looked
@@ -170,14 +185,26 @@ class Baskets:
             spent=running_total(F.col("reach")),
         )
         is_skipped = (spent < floor) & ((F.col("place") <= _FREE_SKIPS) | (2 * spent <= floor))
-        members = materialize(with_floor(members))
-        skipped = members.where(is_skipped).select("order_id", "product_id", "weight", "reach")
-        margins = skipped.groupBy("product_id").agg(F.sum("reach").alias("margin"))
+        if vast_size is not None:
+            is_skipped |= F.col("size") >= vast_size
+        if floors is None:
+            floors = self.wide.select("product_id", least.alias("floor")).limit(0)
+
+        def with_floor(rows: DataFrame, per_product: DataFrame) -> DataFrame:
+            joined = rows.join(per_product, "product_id", "left")
+            return joined.withColumn("floor", F.greatest(floor, least))
 
+        members = materialize(with_floor(members, floors))
+        skipped = members.where(is_skipped).select("order_id", "product_id", "weight", "reach")
+        # Spark can split a best seller's pairs in one join on the product, but not in two in a row.
+        bounds = (
+            floors.unionByName(skipped, allowMissingColumns=True)
+            .groupBy("product_id")
+            .agg(F.max(floor).alias("floor"), F.sum("reach").alias("margin"))
+        )
         seen = add_up(narrow_pairs, self.probe(members.where(~is_skipped)).where(is_pair))
         candidates = materialize(
-            with_floor(seen)
-            .join(as_lookup(margins), "product_id", "left")
+            with_floor(seen, as_lookup(bounds))
             .where(F.col("shared") + or_zero("margin") >= floor)
             .select(*PAIR, "floor", "shared")
         )

@@ -21,14 +21,16 @@ from tillworks.operators.baskets import (
 )
 from tillworks.operators.ordering import top_rows
 from tillworks.operators.skew import as_lookup
+from tillworks.operators.vast_orders import VastOrders
 from tillworks.runtime import in_parallel, materialize
 
 
 def product_companions(shop: Shop, n: int = 5) -> DataFrame:
     """Each product's `n` most frequent companions in an order, with confidence and lift."""
     baskets = Baskets.of(shop)
-    narrow_pairs, frequencies, basket_count = in_parallel(
+    vast, narrow_pairs, frequencies, basket_count = in_parallel(
         shop.products.sparkSession,
+        lambda: VastOrders.of(baskets),
         lambda: both_ways(materialize(baskets.narrow_pairs())),
         lambda: materialize(baskets.memberships().groupBy("product_id").count()),
         baskets.narrow.select("order_id").union(baskets.wide.select("order_id").distinct()).count,
@@ -47,17 +49,12 @@ def product_companions(shop: Shop, n: int = 5) -> DataFrame:
     weakest = first_ranking.where(F.col("rank") == n).select(
         "product_id", F.col("shared").alias("floor")
     )
-
-    def with_floor(rows: DataFrame) -> DataFrame:
-        joined = rows.join(weakest, "product_id", "left")
-        return joined.withColumn("floor", F.greatest("floor", F.lit(2)))
-
-    contenders = (
-        baskets.pairs_reaching(with_floor, narrow_pairs, is_any_pair())
-        .unionByName(first_ranking.drop("rank"))
-        .groupBy(PAIR)
-        .agg(F.max("shared").alias("shared"))
-    )
+    counts = baskets.pairs_reaching(
+        narrow_pairs, is_any_pair(), F.lit(2), weakest, vast and vast.min_size
+    ).unionByName(first_ranking.drop("rank"))
+    if vast:
+        counts = counts.unionByName(vast.best_partners(n))
+    contenders = counts.groupBy(PAIR).agg(F.max("shared").alias("shared"))
     confidence = F.col("shared") / F.col("product_baskets")
     return (
         best(contenders)
@@ -82,11 +79,7 @@ def frequent_product_sets(shop: Shop, min_orders: int = 5, max_size: int = 4) ->
     """
     baskets = Baskets.of(shop)
     pairs = materialize(
-        baskets.pairs_reaching(
-            lambda rows: rows.withColumn("floor", F.lit(min_orders)),
-            baskets.narrow_pairs(),
-            is_ascending_pair(),
-        )
+        baskets.pairs_reaching(baskets.narrow_pairs(), is_ascending_pair(), F.lit(min_orders))
     )
     levels = [pairs.select(F.array(*PAIR).alias("products"), "shared")]
     occurrences, members = _pair_occurrences(baskets, pairs), ["member_1", "member_2"]

@@ -17,6 +17,7 @@ from tillworks.operators.baskets import (
     is_ascending_pair,
 )
 from tillworks.operators.skew import as_lookup
+from tillworks.operators.vast_orders import VastOrders
 from tillworks.runtime import in_parallel, materialize, materialize_measuring
 
 
@@ -28,17 +29,19 @@ def product_affinity_groups(shop: Shop, min_shared: int = 2, one_in: int = 20) -
     """
     baskets = Baskets.of(shop)
     floor = F.greatest(F.ceil(F.count("*") / one_in), F.lit(min_shared))
-    floors = materialize(baskets.memberships().groupBy("product_id").agg(floor.alias("floor")))
+    floors = baskets.memberships().groupBy("product_id").agg(floor.alias("floor"))
+    floors, vast = in_parallel(
+        floors.sparkSession, lambda: materialize(floors), lambda: VastOrders.of(baskets)
+    )
     links = (
         baskets.pairs_reaching(
-            lambda rows: rows.join(floors, "product_id"),
-            baskets.narrow_pairs(),
-            is_ascending_pair(),
+            baskets.narrow_pairs(), is_ascending_pair(), F.lit(1), floors, vast and vast.min_size
         )
         .join(floors.withColumnRenamed("product_id", "partner_id"), "partner_id")
         .where(F.col("shared") >= F.col("floor"))
+        .select(PAIR)
     )
-    groups = connected_groups(links.select(PAIR))
+    groups = connected_groups(links.union(vast.spanning_links(floors)) if vast else links)
     sizes = as_lookup(groups.groupBy("group_id").count())
     return shop.products.join(groups.join(sizes, "group_id"), "product_id", "left").select(
         "product_id",
@@ -96,21 +99,27 @@ def product_centrality(shop: Shop, damping: float = 0.85, tolerance: float = 0.0
 
 
 def _neighbour_counts(baskets: Baskets, narrow_pairs: DataFrame) -> DataFrame:
-    """All others in a product's widest basket, plus its partners elsewhere that are not in it."""
+    """All others in a product's vast baskets, or else its widest, plus its partners elsewhere."""
+    vast, wide, anchors = VastOrders.of(baskets), baskets.wide, baskets.wide
+    if vast:
+        wide = wide.where(F.col("size") < vast.min_size)
+        anchors = wide.join(vast.members, "product_id", "left_anti")
     widest = as_lookup(
-        baskets.wide.groupBy("product_id")
+        anchors.groupBy("product_id")
         .agg(F.max(F.struct("size", "order_id")).alias("widest"))
         .select("product_id", "widest.*")
     )
-    other_wide = baskets.wide.join(widest, ["product_id", "order_id"], "left_anti")
+    other_wide = wide.join(widest, ["product_id", "order_id"], "left_anti")
     elsewhere = (
         add_up(narrow_pairs, baskets.probe(other_wide).where(is_any_pair()))
         .join(widest, "product_id", "left")
         .join(baskets.partners(), ["order_id", "partner_id"], "left_anti")
     )
+    counts = widest.select("product_id", (F.col("size") - 1).alias("neighbours"))
+    if vast:
+        counts, elsewhere = counts.union(vast.neighbours()), vast.apart(elsewhere.select(PAIR))
     return (
-        widest.select("product_id", (F.col("size") - 1).alias("neighbours"))
-        .union(elsewhere.select("product_id", F.lit(1)))
+        counts.union(elsewhere.select("product_id", F.lit(1)))
         .groupBy("product_id")
         .agg(F.sum("neighbours").alias("neighbour_count"))
     )

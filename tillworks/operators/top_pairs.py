@@ -81,10 +81,7 @@ def _top_pairs_among(contenders: DataFrame, baskets: Baskets, n: int) -> DataFra
     if len(leaders) == n:
         loses_a_tie = F.col("product_id") > leaders[-1].product_id
         floor = leaders[-1].shared + loses_a_tie.cast(COUNT)
-    reaching = baskets.pairs_reaching(
-        lambda rows: rows.withColumn("floor", floor), narrow_pairs, is_ascending_pair()
-    )
-    return _strongest(reaching, n)
+    return _strongest(baskets.pairs_reaching(narrow_pairs, is_ascending_pair(), floor), n)
 
 
 def _heaviest_pairs(baskets: Baskets, n: int) -> DataFrame:
