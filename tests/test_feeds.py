@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import SCHEMAS, assert_same_rows, frame, run_sql, tuples
 from tillworks.model import ORDERS
 from tillworks.operators.sales import regional_running_revenue
-from tillworks.plans.merges import LiveShop, OrderStatusHistory
+from tillworks.plans.merges import LiveOrders, LiveShop, OrderStatusHistory
 from tillworks.plans.running_revenue import RunningRevenue
 from tillworks.queries.definitions import definition_sql
 from tillworks.runtime import map_in_parallel
@@ -134,12 +135,41 @@ def test_a_line_is_overdue_only_once_its_wait_has_run_out(spark, shop, scattered
     assert_same_rows(job.overdue(now=middle + ORDER_WAIT), overdue)
 
 
-def test_a_stream_will_not_renumber_batches_that_were_applied(spark, scattered, tmp_path):
-    job, messages = FeedQuality(spark, f"{tmp_path}/job"), scattered("order_feed")[0]
-    job.apply(messages, batch=1)
-    job.feeds[0].deliver(messages, str(tmp_path))
-    with pytest.raises(RuntimeError, match="no checkpoint"):
-        job.start(str(tmp_path))
+def test_no_job_lets_both_a_stream_and_a_caller_number_batches(spark, shop, scattered, tmp_path):
+    jobs = [(LiveOrders, shop.orders), (LiveShop, shop), (RunningRevenue, shop)]
+    jobs += [(job, shop.orders) for job in (CustomerRisk, OrphanItems)]
+    jobs += [(job, shop.products) for job in (CategoryRevenue, TopProducts)]
+    jobs += [(job,) for job in (OrderStatusHistory, OrderState, FeedQuality, RegionRevenue)]
+
+    def check(definition: tuple) -> None:
+        job_type, *tables = definition
+        folder = tmp_path / job_type.__name__
+        job = job_type(spark, f"{folder}/job", *tables)
+        messages = [scattered(feed.name)[0] for feed in job.feeds]
+        for feed, part in zip(job.feeds, messages):
+            feed.deliver(part, str(folder))
+        job.apply(*messages, batch=1)
+        with pytest.raises(RuntimeError, match="no checkpoint"):
+            job.start(str(folder))
+        (folder / "job" / "checkpoint").mkdir()
+        with pytest.raises(RuntimeError, match="fed by a stream"):
+            job.apply(*messages, batch=2)
+
+    map_in_parallel(spark, check, jobs)
+
+
+def test_a_stream_takes_no_batch_by_hand_and_no_older_checkpoint(spark, scattered, tmp_path):
+    first, second, third = ([messages] for messages in scattered("order_feed"))
+    job = FeedQuality(spark, f"{tmp_path}/job")
+    job.backfill([first], str(tmp_path))
+    shutil.copytree(tmp_path / "job" / "checkpoint", tmp_path / "restored" / "checkpoint")
+    with pytest.raises(RuntimeError, match="fed by a stream"):
+        job.apply(*third, batch=2)
+
+    job.backfill([second], str(tmp_path))
+    shutil.copytree(tmp_path / "job" / "hours", tmp_path / "restored" / "hours")
+    with pytest.raises(RuntimeError, match="holds batch 2"):
+        FeedQuality(spark, f"{tmp_path}/restored").start(str(tmp_path))
 
 
 def test_raw_orders_are_cleaned_once_across_restarts(spark, scattered, expected, tmp_path):

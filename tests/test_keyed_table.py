@@ -65,3 +65,11 @@ def test_a_skipped_batch_cannot_be_slipped_in_later(spark, table):
     table.commit(2, frame(spark, [(1, 1)], SCHEMA))
     with pytest.raises(ValueError, match="in order"):
         table.commit(1, frame(spark, [(2, 2)], SCHEMA))
+
+
+def test_lookups_of_more_scattered_ids_than_ranges_miss_none(spark, table):
+    keys = [-(2**63), *range(-3 * 10**9, 3 * 10**9, 10**6), 2**63 - 1]
+    table.commit(0, frame(spark, [(key, 1) for key in keys], SCHEMA))
+    for wanted in (keys[::100], keys[:2000] + keys[3000:], []):
+        found = table.lookup(frame(spark, [(key,) for key in wanted], "key long"))
+        assert_same_rows(found, [(key, 1) for key in wanted])

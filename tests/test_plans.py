@@ -9,16 +9,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, run_sql, session_settings
+from tests.support import logged_work, physical_plan, session_settings, typed_shop
+from tillworks.model import ITEM_FEED, ORDER_FEED, TIME
 from tillworks.operators.cleaning import orphan_items
-from tillworks.operators.periods import date_range_report
+from tillworks.operators.co_purchases import product_companions
+from tillworks.operators.product_network import product_affinity_groups
 from tillworks.operators.skew import join_before_grouping
-from tillworks.queries import customers, reports, sales
+from tillworks.queries import reports
 from tillworks.queries.catalog import QUERIES
-from tillworks.queries.definitions import definition_sql
-from tillworks.queries.parameters import WEEKLY_REPORT
-from tillworks.runtime import cores, materialize, scratch_scope
-from tillworks.sources.parquet import read_shop, save_table
+from tillworks.runtime import empty_table, map_in_parallel, materialize, scratch_scope
+from tillworks.streaming.quality import OrphanItems
 
 # No broadcasts, and thresholds for skew that a small table can reach.
 LIKE_A_CLUSTER = {
@@ -27,17 +27,16 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
-ANALYSES = [
-    name
-    for name, query in QUERIES.items()
-    if query.__module__ in (sales.__name__, customers.__name__, reports.__name__)
-]
 
 
-@pytest.mark.parametrize("name", [*ANALYSES, "constraint_violations", "read_raw_csv"])
-def test_no_python_workers_and_only_equi_joins(spark, awkward_dir, name):
-    plan = physical_plan(QUERIES[name](spark, awkward_dir))
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+def test_no_step_of_any_query_uses_python_workers_or_a_join_without_a_key(
+    spark, awkward_dir, tmp_path
+):
+    with logged_work(spark, tmp_path / "log") as work:
+        map_in_parallel(spark, lambda query: query(spark, awkward_dir).collect(), QUERIES.values())
+    slow = re.compile(r"\w*(EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin)")
+    assert len(work.plans) > len(QUERIES)
+    assert not list(filter(slow.match, work.steps()))
 
 
 def test_date_ranges_and_column_choices_reach_the_scan(spark, sample_dir):
@@ -48,15 +47,6 @@ def test_date_ranges_and_column_choices_reach_the_scan(spark, sample_dir):
     assert not re.search("status|region_code|item_id", plan)
 
 
-def test_a_short_period_skips_the_lines_of_far_away_orders(spark, sample_dir, tmp_path):
-    shop = read_shop(spark, sample_dir)
-    many_files = shop.order_items.repartitionByRange(cores(shop.orders) + 1, "order_id")
-    shop = shop._replace(order_items=save_table(many_files, str(tmp_path), "lines"))
-    report = date_range_report(shop, WEEKLY_REPORT)
-    assert re.search(r"order_id#\d+L >= Subquery", physical_plan(report))
-    assert_same_rows(report, run_sql(sample_dir, definition_sql("date_range_report"))[1])
-
-
 def test_rankings_drop_losers_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(reports.periodic_top_products(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*, 3, Partial", plan)
@@ -85,6 +75,34 @@ def test_a_hot_key_is_split_although_a_grouping_follows(spark, skewed_lines):
         assert "skew=true" in physical_plan(newest)
 
 
+@pytest.mark.parametrize("operator", [product_companions, product_affinity_groups])
+def test_a_best_sellers_pairs_are_split(spark, tmp_path, operator):
+    orders = spark.range(1, 60_001, numPartitions=8).select(F.col("id").alias("order_id"))
+    partner = F.shiftrightunsigned(F.xxhash64("order_id"), 1)
+    lines = orders.withColumn("product_id", F.explode(F.array(F.lit(0), partner)))
+    products = lines.select("product_id").distinct()
+    shop = typed_shop(spark)._replace(order_items=lines, products=products)
+    with session_settings(spark, LIKE_A_CLUSTER), logged_work(spark, tmp_path / "log") as work:
+        operator(shop)
+    parents = [node for node in work.nodes() if re.match(r"Filter .*margin", node["simpleString"])]
+    assert parents and all("skew=true" in node["children"][0]["simpleString"] for node in parents)
+
+
+def test_a_huge_order_is_split_in_later_batches_of_the_orphan_stream(spark, tmp_path):
+    sent_at = F.lit("2025-01-01").cast(TIME)
+    ids = spark.range(60_000, numPartitions=8).withColumn("sent_at", sent_at)
+    ids = ids.withColumn("order_id", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")))
+    orders, items = (
+        empty_table(spark, feed).unionByName(ids.withColumnRenamed("id", feed.names[0]), True)
+        for feed in (ORDER_FEED, ITEM_FEED)
+    )
+    job = OrphanItems(spark, str(tmp_path / "job"), typed_shop(spark).orders)
+    job.apply(orders, items.limit(0), batch=1)
+    with session_settings(spark, LIKE_A_CLUSTER), logged_work(spark, tmp_path / "log") as work:
+        job.apply(orders.limit(5), items, batch=2)
+    assert any(re.match(r"\w+\(skew=true\) \[order_id.*LeftOuter", step) for step in work.steps())
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
     def folder_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path).parent

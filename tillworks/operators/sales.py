@@ -50,10 +50,13 @@ def monthly_order_counts(shop: Shop, as_of: datetime, months: int = 12) -> DataF
 
 def regional_days(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Exact `revenue` and `line_count` per `region_code` and calendar day `order_date`."""
-    return (
-        orders_with_lines(orders, items)
-        .groupBy("region_code", F.col("order_date").cast(DAY).alias("order_date"))
-        .agg(F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count"))
+    return sum_by_region_and_day(orders_with_lines(orders, items))
+
+
+def sum_by_region_and_day(orders: DataFrame) -> DataFrame:
+    """`regional_days` from orders that already have their `revenue` and `line_count`."""
+    return orders.groupBy("region_code", F.col("order_date").cast(DAY).alias("order_date")).agg(
+        F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count")
     )
 
 

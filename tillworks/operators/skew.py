@@ -59,14 +59,3 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     see the aggregate's size nor split a hot partition. A stage boundary restores both.
     """
     return aggregate.hint("rebalance")
-
-
-def keys_found_in(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct rows of `wanted` that occur in a much larger `table`.
-
-    Filtering the table by the wanted keys, not the other way around, spares it a shuffle whenever
-    Spark finds them few enough to broadcast.
-    """
-    keys = wanted.columns
-    found = table.select(keys).join(as_lookup(wanted.distinct()), keys, "left_semi")
-    return as_lookup(found.distinct())

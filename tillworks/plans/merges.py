@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.model import COUNT, FLAG, ID, ORDER_ITEMS, ORDERS, TEXT, TIME, Shop, schema_of
 from tillworks.operators.ordering import last_before, next_value, running_total, with_ordered
-from tillworks.operators.skew import keys_found_in
+from tillworks.operators.skew import as_lookup
 from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.keyed_table import INITIAL_BATCH, KeyedTable
 from tillworks.streaming.feeds import ITEM_MESSAGES, ORDER_MESSAGES, FeedJob
@@ -20,6 +20,7 @@ from tillworks.streaming.feeds import ITEM_MESSAGES, ORDER_MESSAGES, FeedJob
 _ORDERS = schema_of(ORDERS.schema, changed_at=TIME, last_event_id=ID)
 _LINES = schema_of(ORDER_ITEMS.schema, outcome=TEXT)
 _QUARANTINE = schema_of(ORDER_ITEMS.schema, held=FLAG)
+_BY_ORDER = ("order_id", "item_id")
 _STATUS_MESSAGES = schema_of(order_id=ID, event_id=ID, changed_at=TIME, status=TEXT)
 _PERIODS = schema_of(order_id=ID, period_no=COUNT, status=TEXT, valid_from=TIME, valid_to=TIME)
 
@@ -35,7 +36,7 @@ class LiveOrders(FeedJob):
         no_message = {"changed_at": F.lit(None), "last_event_id": F.lit(None)}
         self.rows.commit(INITIAL_BATCH, stored_orders.withColumns(no_message))
 
-    def apply(self, messages: DataFrame, *, batch: int) -> None:
+    def fold(self, messages: DataFrame, *, batch: int) -> None:
         """The latest change wins, then the greatest event id, whichever message came last."""
         stored = self.rows.lookup(messages.select("order_id"), before=batch)
         offered = messages.withColumnRenamed("event_id", "last_event_id").select(*stored.columns)
@@ -55,31 +56,37 @@ class LiveOrderItems:
 
     def __init__(self, spark: SparkSession, folder: str, stored_items: DataFrame) -> None:
         self.rows = KeyedTable(spark, f"{folder}/lines", _LINES, ("item_id",))
-        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE, ("item_id",))
+        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE, _BY_ORDER)
         self.rows.commit(INITIAL_BATCH, stored_items.withColumn("outcome", F.lit("unchanged")))
 
-    def apply(self, messages: DataFrame, orders: DataFrame, *, batch: int) -> None:
-        """Merge the line messages whose `order_id` is in `orders`.
+    def merge(
+        self, messages: DataFrame, orders: KeyedTable, announced: DataFrame, *, batch: int
+    ) -> DataFrame:
+        """Merge the line messages whose order was in `orders` before, or is `announced` now.
 
-        The others are held in quarantine and are tried again with every later batch.
+        The others are held in quarantine until their order is announced. Returns the stored lines
+        that were replaced, as they were.
         """
-        waiting = self._quarantine.read(before=batch).where("held")
+        announced = announced.select("order_id")
+        waiting = self._quarantine.lookup(announced, before=batch).where("held")
         offered = (
             messages.select(*ORDER_ITEMS.columns, F.lit(False).alias("held"))
             .union(waiting)
             .groupBy(*ORDER_ITEMS.columns)
             .agg(F.bool_or("held").alias("was_held"))
         )
-        found = keys_found_in(orders, offered.select("order_id")).withColumn("found", F.lit(True))
+        known = orders.lookup(messages.select("order_id"), before=batch).select("order_id")
+        found = as_lookup(known.union(announced).distinct()).withColumn("found", F.lit(True))
         checked = materialize(
             offered.join(found, "order_id", "left").withColumn("held", F.col("found").isNull())
         )
         moved = checked.where(F.col("held") != F.col("was_held"))
-        in_parallel(
+        replaced, _ = in_parallel(
             self.rows.spark,
-            lambda: self._merge(checked.where(~F.col("held")), batch),
+            lambda: self._replace(checked.where(~F.col("held")), batch),
             lambda: self._quarantine.commit(batch, moved),
         )
+        return replaced
 
     def read(self) -> DataFrame:
         return self.rows.read()
@@ -88,15 +95,15 @@ class LiveOrderItems:
         """The lines that still wait for their order."""
         return self._quarantine.read().where("held").drop("held")
 
-    def _merge(self, accepted: DataFrame, batch: int) -> None:
+    def _replace(self, accepted: DataFrame, batch: int) -> DataFrame:
         values = F.struct(*ORDER_ITEMS.columns)
-        stored = self.rows.lookup(accepted.select("item_id"), before=batch).select(
-            "item_id", values.alias("stored"), F.col("outcome").alias("so_far")
-        )
+        earlier = materialize(self.rows.lookup(accepted.select("item_id"), before=batch))
+        stored = earlier.select("item_id", values.alias("stored"), F.col("outcome").alias("so_far"))
         is_first_update = (F.col("so_far") == "unchanged") & (values != F.col("stored"))
         outcome = F.coalesce(F.when(is_first_update, "updated"), "so_far", F.lit("inserted"))
         merged = accepted.join(stored, "item_id", "left").withColumn("outcome", outcome)
         self.rows.commit(batch, merged)
+        return earlier
 
 
 class LiveShop(FeedJob):
@@ -113,14 +120,17 @@ class LiveShop(FeedJob):
             lambda: LiveOrderItems(spark, folder, stored.order_items),
         )
 
-    def apply(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
-        known_orders = self.orders.rows.read(before=batch).select("order_id")
-        known_orders = known_orders.union(orders.select("order_id"))
-        in_parallel(
+    def fold(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
+        self.merge(orders, items, batch=batch)
+
+    def merge(self, orders: DataFrame, items: DataFrame, *, batch: int) -> DataFrame:
+        """`fold`, which returns the stored lines that were replaced, as they were."""
+        _, replaced = in_parallel(
             self.spark,
-            lambda: self.orders.apply(orders, batch=batch),
-            lambda: self.items.apply(items, known_orders, batch=batch),
+            lambda: self.orders.fold(orders, batch=batch),
+            lambda: self.items.merge(items, self.orders.rows, orders, batch=batch),
         )
+        return replaced
 
     def read(self) -> DataFrame:
         return self.items.read()
@@ -143,7 +153,7 @@ class OrderStatusHistory(FeedJob):
         self._messages = self.table("messages", _STATUS_MESSAGES, "order_id", "event_id")
         self._periods = self.table("periods", _PERIODS, "order_id", "period_no")
 
-    def apply(self, messages: DataFrame, *, batch: int) -> None:
+    def fold(self, messages: DataFrame, *, batch: int) -> None:
         """Work out again the periods of the orders that `messages` name.
 
         A late message can split a period but never join two, so no stored row is left over.

@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.model import COUNT, DAY, REVENUE, TEXT, Shop, schema_of
-from tillworks.operators.sales import present_running_revenue, regional_days, with_running_total
+from tillworks.model import COUNT, DAY, ID, REVENUE, TEXT, Shop, schema_of
+from tillworks.operators.revenue import order_totals
+from tillworks.operators.sales import (
+    present_running_revenue,
+    regional_days,
+    sum_by_region_and_day,
+    with_running_total,
+)
 from tillworks.plans.merges import LiveShop
 from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.keyed_table import INITIAL_BATCH
 from tillworks.streaming.feeds import FeedJob
 
+_ORDER_TOTALS = schema_of(order_id=ID, revenue=REVENUE, line_count=COUNT)
 _DAYS = schema_of(
     region_code=TEXT, order_date=DAY, revenue=REVENUE, line_count=COUNT, running_total=REVENUE
 )
@@ -25,39 +32,39 @@ class RunningRevenue(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, stored: Shop) -> None:
         super().__init__(spark, folder)
         self._days = self.table("days", _DAYS, "region_code", "order_date")
+        self._totals = self.table("order_totals", _ORDER_TOTALS, "order_id")
         days = with_running_total(regional_days(stored.orders, stored.order_items))
-        self._live, _ = in_parallel(
+        self._live, *_ = in_parallel(
             spark,
             lambda: LiveShop(spark, folder, stored),
             lambda: self._days.commit(INITIAL_BATCH, days),
+            lambda: self._totals.commit(INITIAL_BATCH, order_totals(stored.order_items)),
         )
 
-    def apply(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
-        """Take out what the affected orders contributed before, and add what they do now."""
-        self._live.apply(orders, items, batch=batch)
-        order_table, line_table = self._live.orders.rows, self._live.items.rows
-        new_orders, new_lines = order_table.changes(batch), line_table.changes(batch)
+    def fold(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
+        """Take out what the affected orders contributed before, and add what they do now.
 
-        stored_lines = line_table.read(before=batch)
-        replaced_lines = stored_lines.join(new_lines, "item_id", "left_semi")
-        affected = materialize(
-            new_orders.select("order_id")
-            .union(new_lines.select("order_id"))
-            .union(replaced_lines.select("order_id"))
-            .distinct()
+        Each order's total is stored, so an order that moves does so without its lines being read.
+        """
+        replaced_lines = self._live.merge(orders, items, batch=batch)
+        order_table, line_table = self._live.orders.rows, self._live.items.rows
+        new_orders = order_table.changes(batch)
+        increments = materialize(
+            order_totals(line_table.changes(batch))
+            .union(_negated(order_totals(replaced_lines)))
+            .union(new_orders.select("order_id", F.lit(0), F.lit(0)))
         )
-        old_orders, old_lines = in_parallel(
+        affected = increments.select("order_id")
+        new_totals, old_totals, old_orders = in_parallel(
             self.spark,
+            lambda: self._totals.accumulate(batch, increments),
+            lambda: self._totals.lookup(affected, before=batch),
             lambda: materialize(order_table.lookup(affected, before=batch)),
-            lambda: materialize(stored_lines.join(affected, "order_id", "left_semi")),
-        )
-        withdrawn = regional_days(old_orders, old_lines).withColumns(
-            {"revenue": -F.col("revenue"), "line_count": -F.col("line_count")}
-        )
-        added = regional_days(
-            _overlay(old_orders, new_orders, "order_id"), _overlay(old_lines, new_lines, "item_id")
         )
-        self._days.commit(batch, self._updated_days(withdrawn.union(added), batch))
+        current = old_orders.join(new_orders, "order_id", "left_anti").unionByName(new_orders)
+        withdrawn = old_orders.join(_negated(old_totals), "order_id")
+        differences = withdrawn.unionByName(current.join(new_totals, "order_id"))
+        self._days.commit(batch, self._updated_days(sum_by_region_and_day(differences), batch))
 
     def read(self) -> DataFrame:
         return present_running_revenue(self._days.read().where(F.col("line_count") > 0))
@@ -79,5 +86,5 @@ class RunningRevenue(FeedJob):
         return with_running_total(days).withColumn("outdated", outdated).where("outdated")
 
 
-def _overlay(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    return old.join(new, key, "left_anti").unionByName(new)
+def _negated(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: -F.col(name) for name in ("revenue", "line_count")})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.model import ORDERS
-from tillworks.plans.merges import LiveOrderItems, LiveOrders, OrderStatusHistory
+from tillworks.plans.merges import LiveOrders, LiveShop, OrderStatusHistory
 from tillworks.plans.running_revenue import RunningRevenue
 from tillworks.runtime import scratch_folder
 from tillworks.sources.csv_files import write_csv_table
@@ -28,10 +28,8 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines after merging all new and corrected ones whose order exists."""
-    shop = read_shop(spark, data_dir)
-    announced = read_order_feed(spark, data_dir).select(*ORDERS.columns)
-    target = LiveOrderItems(spark, scratch_folder(spark, "order-items"), shop.order_items)
-    target.apply(read_item_feed(spark, data_dir), shop.orders.union(announced), batch=1)
+    target = LiveShop(spark, scratch_folder(spark, "shop"), read_shop(spark, data_dir))
+    target.apply(read_order_feed(spark, data_dir), read_item_feed(spark, data_dir), batch=1)
     return target.read()
 
 

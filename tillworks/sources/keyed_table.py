@@ -26,6 +26,7 @@ from tillworks.model import COUNT, schema_of
 from tillworks.operators.skew import as_lookup, join_null_safe
 from tillworks.runtime import empty_table
 from tillworks.sources.filesystem import create_marker, names_descending
+from tillworks.sources.key_ranges import PAGE_ROWS, near_keys
 
 # The batch number of the rows that a table starts with. Changes are numbered from 1.
 INITIAL_BATCH = 0
@@ -53,7 +54,10 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows with unique `keys`, in which null is a value like any other. It has one writer."""
+    """Rows with unique `keys`, in which null is a value like any other. It has one writer.
+
+    Files are clustered by the keys, so put the one that is looked up first.
+    """
 
     spark: SparkSession
     folder: str
@@ -73,16 +77,12 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, but only the rows that match `wanted`, whose columns are some of the keys.
 
-        The range of the first column is pushed to the scan, which skips older files.
+        If they begin with the first key, the scan skips the files and pages far from their values.
         """
         parts = self._live_parts(before)
         rows = self._scan(parts)
         if parts:
-            leading = F.col(wanted.columns[0])
-            lowest, highest = wanted.agg(F.min(leading), F.max(leading)).first()
-            kind = wanted.schema[0].dataType
-            in_range = leading.between(_literal(lowest, kind), _literal(highest, kind))
-            rows = rows.where(in_range | leading.isNull())
+            rows = rows.where(near_keys(wanted))
             rows = join_null_safe(rows, as_lookup(wanted.distinct()), wanted.columns, "left_semi")
         return (self._newest(rows) if len(parts) > 1 else rows).drop("_batch")
 
@@ -136,7 +136,10 @@ class KeyedTable:
         if absorbed := [part for part in live if part.first_batch >= first_batch]:
             rows = self._newest(rows.unionByName(self._scan(absorbed)))
         name = f"{batch:010d}-{first_batch:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(name))
+        if absorbed or batch == INITIAL_BATCH:
+            rows = rows.repartitionByRange(*self.keys)
+        writer = rows.sortWithinPartitions(*self.keys).write
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(self._path(name))
         page = math.ceil(batch / MARKERS_PER_PAGE)
         create_marker(self.spark, f"{self.folder}/committed/{page:08d}/{name}")
 
@@ -168,8 +171,3 @@ class KeyedTable:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/parts/{name}"
-
-
-def _literal(value: object, kind: T.DataType) -> Column:
-    """Going through text keeps a time without a zone out of the machine's time zone."""
-    return F.lit(None if value is None else str(value)).cast(kind)

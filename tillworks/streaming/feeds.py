@@ -3,7 +3,7 @@
 Messages come at least once and can be any number of days late, and none may be lost. A watermark
 would have to drop late rows, and without one Spark's state store would grow in the executors for
 ever. The jobs therefore keep their state in keyed tables on shared storage, and each micro-batch
-reads and writes only the keys that it touches.
+writes only the keys that it touches and reads only the stretches of stored keys around them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.model import ITEM_FEED, ORDER_FEED
 from tillworks.runtime import in_parallel, scratch_scope
-from tillworks.sources.filesystem import exists
+from tillworks.sources.filesystem import exists, names_descending
 from tillworks.sources.keyed_table import INITIAL_BATCH, KeyedTable
 
 # A backlog is worked off in micro-batches of at most this many files per feed.
@@ -60,11 +60,20 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._tables: dict[str, KeyedTable] = {}
+        self._checkpoint = f"{folder}/checkpoint"
 
-    @abstractmethod
     def apply(self, *messages: DataFrame, batch: int) -> None:
-        """Fold in one DataFrame per feed. Repeating a `batch` after a failure must be harmless."""
+        """Take in one DataFrame per feed by hand, with batches numbered from 1.
+
+        A folder is fed either this way or by its stream, which numbers the batches itself.
+        """
+        if exists(self.spark, self._checkpoint):
+            raise RuntimeError(f"{self.folder} is fed by a stream; deliver the messages to that")
+        self.fold(*messages, batch=batch)
+
+    @abstractmethod
+    def fold(self, *messages: DataFrame, batch: int) -> None:
+        """Update the tables from one batch. Repeating it after a failure must be harmless."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -77,20 +86,16 @@ class FeedJob(ABC):
 
     def follow(self, streams: Sequence[DataFrame], every: str | None = None) -> StreamingQuery:
         """Follow one streaming DataFrame per feed, from any source that can be replayed."""
-        checkpoint = f"{self.folder}/checkpoint"
-        has_run = any(table.last_batch() > INITIAL_BATCH for table in self._tables.values())
-        if has_run and not exists(self.spark, checkpoint):
-            # A new checkpoint counts from 1 again, and its batches would be taken for repeats.
-            raise RuntimeError(f"{self.folder} holds batches but no checkpoint; use a new folder")
+        self._refuse_to_skip_batches()
 
         def apply_batch(rows: DataFrame, batch_id: int) -> None:
             parts = (rows.where(F.col("feed") == f.name).select(f.schema.names) for f in self.feeds)
             with scratch_scope(self.spark):
-                self.apply(*parts, batch=batch_id + 1)
+                self.fold(*parts, batch=batch_id + 1)
 
         tagged = (s.withColumn("feed", F.lit(feed.name)) for feed, s in zip(self.feeds, streams))
         merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        writer = merged.writeStream.option("checkpointLocation", checkpoint)
+        writer = merged.writeStream.option("checkpointLocation", self._checkpoint)
         return triggered(writer.foreachBatch(apply_batch), every).start()
 
     def backfill(self, batches: Iterable[Sequence[DataFrame]], landing_dir: str) -> None:
@@ -102,8 +107,7 @@ class FeedJob(ABC):
 
     def table(self, name: str, schema: T.StructType, *keys: str) -> KeyedTable:
         """The job's table of that name."""
-        self._tables[name] = KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
-        return self._tables[name]
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
     def first_deliveries(self, feed: Feed, messages: DataFrame, batch: int) -> DataFrame:
         """One copy of each message that no earlier batch has seen.
@@ -114,3 +118,14 @@ class FeedJob(ABC):
         log = self.table(f"seen_{feed.name}", feed.schema, *keys)
         seen = log.lookup(messages.select(keys), before=batch)
         return log.commit(batch, messages.distinct().join(seen, keys, "left_anti"))
+
+    def _refuse_to_skip_batches(self) -> None:
+        """A table that is ahead of the checkpoint would take the next batches for repeats."""
+        offsets = names_descending(self.spark, f"{self._checkpoint}/offsets")
+        planned = max((int(name) + 1 for name in offsets if name.isdigit()), default=INITIAL_BATCH)
+        for name in names_descending(self.spark, self.folder):
+            if (reached := self.table(name, T.StructType()).last_batch()) > planned:
+                raise RuntimeError(
+                    f"{self.folder}/{name} holds batch {reached} but there is no checkpoint of it;"
+                    " use a new folder"
+                )

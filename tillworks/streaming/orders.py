@@ -31,7 +31,7 @@ class OrderState(FeedJob):
         super().__init__(spark, folder)
         self._states = self.table("states", _ORDER_STATES, "order_id")
 
-    def apply(self, messages: DataFrame, *, batch: int) -> None:
+    def fold(self, messages: DataFrame, *, batch: int) -> None:
         status, changed_at = F.col("status"), F.col("changed_at")
         news = self.first_deliveries(ORDER_MESSAGES, messages, batch).select(
             "order_id",
@@ -72,19 +72,26 @@ class CustomerRisk(FeedJob):
         """Take in `stored_orders` as the history, unless an earlier run in `folder` already has."""
         super().__init__(spark, folder)
         self._orders = self.table("orders", _CUSTOMER_ORDERS, "order_id", "customer_id")
+        self._by_customer = self.table("by_customer", _CUSTOMER_ORDERS, "customer_id", "order_id")
         self._flags = self.table("flags", _CUSTOMER_FLAGS, "customer_id")
         history = _attributable(stored_orders)
         in_parallel(
             spark,
             lambda: self._orders.commit(INITIAL_BATCH, history),
+            lambda: self._by_customer.commit(INITIAL_BATCH, history),
             lambda: self._flags.commit(INITIAL_BATCH, _customer_flags(history)),
         )
 
-    def apply(self, messages: DataFrame, *, batch: int) -> None:
+    def fold(self, messages: DataFrame, *, batch: int) -> None:
         earliest = F.min("order_date")
         orders = self._orders.accumulate(batch, _attributable(messages), order_date=earliest)
-        news = _customer_news(orders, self._orders.lookup(orders.select("order_id"), before=batch))
-        stored = self._flags.lookup(orders.select("customer_id"), before=batch)
+        known_before, stored, _ = in_parallel(
+            self.spark,
+            lambda: self._orders.lookup(orders.select("order_id"), before=batch),
+            lambda: self._flags.lookup(orders.select("customer_id"), before=batch),
+            lambda: self._by_customer.commit(batch, orders),
+        )
+        news = _customer_news(orders, known_before)
         lost_last_date = F.max("withdrawn_date").eqNullSafe(F.max("last_order_date"))
         flags, measured = materialize_measuring(
             news.unionByName(stored, allowMissingColumns=True)
@@ -95,7 +102,7 @@ class CustomerRisk(FeedJob):
         # Only when a customer's last order moved back must all their orders be read again.
         if measured["outdated"]:
             customers = flags.where("outdated").select("customer_id")
-            recounted = _customer_flags(self._orders.lookup(customers, before=batch + 1))
+            recounted = _customer_flags(self._by_customer.lookup(customers, before=batch + 1))
             flags = flags.where(~F.col("outdated")).drop("outdated").unionByName(recounted)
         self._flags.commit(batch, flags)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import hour_start, seconds_between, time_literal
 from tillworks.model import COUNT, FLAG, ID, TIME, schema_of
-from tillworks.operators.skew import keys_found_in
+from tillworks.operators.skew import as_lookup
+from tillworks.sources.keyed_table import INITIAL_BATCH
 from tillworks.streaming.feeds import ITEM_MESSAGES, ORDER_MESSAGES, FeedJob
 
 LATE_AFTER = timedelta(hours=1)
@@ -37,7 +38,7 @@ class FeedQuality(FeedJob):
         super().__init__(spark, folder)
         self._hours = self.table("hours", _HOURS, "hour_start")
 
-    def apply(self, messages: DataFrame, *, batch: int) -> None:
+    def fold(self, messages: DataFrame, *, batch: int) -> None:
         sent_at, is_new = F.col("sent_at"), F.col("is_new")
         delay = seconds_between(F.col("changed_at"), sent_at)
         counted = {
@@ -74,27 +75,26 @@ class OrphanItems(FeedJob):
     feeds = (ORDER_MESSAGES, ITEM_MESSAGES)
 
     def __init__(self, spark: SparkSession, folder: str, stored_orders: DataFrame) -> None:
+        """Take in `stored_orders` as having always been there, unless an earlier run has."""
         super().__init__(spark, folder)
-        self._stored_orders = stored_orders
         self._arrivals = self.table("arrivals", _ARRIVALS, "order_id")
         self._quarantine = self.table("quarantine", _QUARANTINE, "order_id", "item_id")
+        always_there = stored_orders.withColumn("arrived_at", time_literal(datetime.min))
+        self._arrivals.commit(INITIAL_BATCH, always_there)
 
-    def apply(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
+    def fold(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
         sightings = orders.select("order_id", F.col("sent_at").alias("arrived_at"))
         announced = self._arrivals.accumulate(batch, sightings, arrived_at=F.min("arrived_at"))
 
-        stored = keys_found_in(self._stored_orders, items.select("order_id"))
         waiting = self._quarantine.lookup(announced.select("order_id"), before=batch)
         lines = (
             items.select("item_id", "order_id", "sent_at")
-            .distinct()
-            .join(stored, "order_id", "left_anti")
             .unionByName(waiting.where(~F.col("matched")), allowMissingColumns=True)
             .groupBy("item_id", "order_id", "sent_at")
             .agg((F.count("matched") > 0).alias("was_waiting"))
         )
         named_orders = items.select("order_id").union(announced.select("order_id"))
-        arrivals = self._arrivals.lookup(named_orders, before=batch + 1)
+        arrivals = as_lookup(self._arrivals.lookup(named_orders, before=batch + 1))
         wait = seconds_between(F.col("sent_at"), F.col("arrived_at"))
         judged = lines.join(arrivals, "order_id", "left").withColumn(
             "matched", (wait <= ORDER_WAIT.total_seconds()).eqNullSafe(True)

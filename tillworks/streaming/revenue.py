@@ -35,7 +35,7 @@ class CategoryRevenue(FeedJob):
         self._products = products
         self._days = self.table("days", _CATEGORY_DAYS, "sent_day", "category")
 
-    def apply(self, messages: DataFrame, *, batch: int) -> None:
+    def fold(self, messages: DataFrame, *, batch: int) -> None:
         lines = self.first_deliveries(ITEM_MESSAGES, messages, batch)
         increments = lines.join(self._products, "product_id").select(
             F.col("sent_at").cast(DAY).alias("sent_day"),
@@ -62,7 +62,7 @@ class RegionRevenue(FeedJob):
         self._orders = self.table("orders", _ORDER_TOTALS, "order_id")
         self._days = self.table("days", _REGION_DAYS, "order_date", "region_code")
 
-    def apply(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
+    def fold(self, orders: DataFrame, items: DataFrame, *, batch: int) -> None:
         lines = self.first_deliveries(ITEM_MESSAGES, items, batch)
         news = lines.select("order_id", net_revenue().alias("revenue")).unionByName(
             orders.select("order_id", F.struct(*_PLACEMENT.names).alias("latest")),
@@ -88,7 +88,7 @@ class TopProducts(FeedJob):
         self._days = self.table("days", _PRODUCT_DAYS, "day", "product_id")
         self._ranking = self.table("ranking", _RANKING, "window_end", "rank")
 
-    def apply(self, messages: DataFrame, *, batch: int) -> None:
+    def fold(self, messages: DataFrame, *, batch: int) -> None:
         lines = listed_only(self.first_deliveries(ITEM_MESSAGES, messages, batch), self._products)
         sales = lines.withColumns({"day": F.col("sent_at").cast(DAY), "revenue": net_revenue()})
         changed_days = self._days.accumulate(batch, sales).select("day").distinct()
