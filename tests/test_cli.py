@@ -59,6 +59,18 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "-21700.0" in shown and "2024-01-29" in shown
 
+    assert main(["sql", *on_store, "SELECT sum(unit_price) FROM order_items"]) == 0
+    assert "13149.99" in capsys.readouterr().out
+    assert main(["profile", "--input", export]) == 0
+    assert "Mini Novel" in capsys.readouterr().out
+    assert main(["compare", "--input", export, *on_store, "--output", output]) == 0
+    assert spark.read.parquet(f"{output}/row_changes").isEmpty()
+    assert main(["publish", "--input", export, "--output", output]) == 0
+
+    (tmp_path / "export" / "orders.csv").write_text("id,status\n")
+    assert main(["clean", "--input", export, "--output", output]) == 1
+    assert "orders.csv: missing_column" in capsys.readouterr().err
+
 
 def test_a_query_is_stored_under_its_name(spark, awkward_dir, tmp_path):
     assert main(["query", "top_customers", "--input", awkward_dir, "--output", str(tmp_path)]) == 0

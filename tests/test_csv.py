@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, run_sql, session_settings, tuples, typed_shop
 from tillworks.functions.text import MISSING_WORDS
 from tillworks.model import CSV_UPLOADS, CUSTOMERS, ORDERS, TABLES
-from tillworks.queries.loading import read_raw_csv
-from tillworks.sources.csv_files import read_csv_table, write_csv_export, write_csv_table
-from tillworks.sources.csv_uploads import parse_uploads, read_upload_folder
+from tillworks.operators import skew
+from tillworks.queries.loading import read_raw_csv, refuse_broken_export
+from tillworks.sources.csv_files import read_written_export, write_csv_export, write_csv_table
+from tillworks.sources.csv_reader import BrokenExport, read_csv_table
+from tillworks.sources.csv_uploads import judge_uploads, parse_uploads, read_upload_folder
 
 BOM = "\ufeff"
 COLUMNS = {table.name: table.columns for table in TABLES}
@@ -42,6 +45,36 @@ def parse_with_python(uploads: list[tuple]) -> list[tuple]:
     return rows
 
 
+def judge_with_python(table: str, content: str | None) -> tuple:
+    # A last line of its own is a record only if the content ended outside quotes.
+    text = re.sub("\r(?!\n)", "?", (content or "").removeprefix(BOM)) + "\nEND"
+    *records, last = filter(None, csv.reader(io.StringIO(text, newline="")))
+    if last != ["END"] or not records:
+        return "empty" if last == ["END"] else "unclosed_quote", None, None
+    header, *records = records
+    overlong = sum(len(record) > len(header) for record in records)
+    faults = {
+        "missing_column": set(COLUMNS[table]) - set(header),
+        "unexpected_column": sorted(header) != sorted(COLUMNS[table]),
+        "too_many_fields": overlong,
+    }
+    return next(filter(faults.get, faults), "ok"), len(records), overlong
+
+
+def scrambled_order_files(count: int) -> list[str]:
+    """Files with a mostly right header and any characters below it."""
+    rng, names = random.Random(3), ORDERS.columns
+    headers = [names] * 6 + [names[::-1], names[1:], [*names, "status"], ['"order_"id', *names[1:]]]
+    pieces = [*PIECES, "1,2,3,4,5\n", ",,", ',"', '\n"']
+    return [
+        rng.choice(["", BOM, "\r\n"])
+        + ",".join(rng.choice(headers))
+        + rng.choice(["\n", "\r\n"])
+        + "".join(rng.choices(pieces, k=rng.randrange(14))).rstrip("\r")
+        for _ in range(count)
+    ] + ["", "\n", '"order_id']
+
+
 def read_with_python(folder) -> list[list[list[str]]]:
     texts = (file.read_bytes().decode("utf-8") for file in sorted(folder.glob("*.csv")))
     return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
@@ -76,6 +109,40 @@ def test_random_uploads_are_parsed_like_python_does(spark):
     assert_same_rows(parse_uploads(frame(spark, uploads, CSV_UPLOADS)), parse_with_python(uploads))
 
 
+def test_sample_uploads_are_judged_like_python_does(spark, sample_dir):
+    _, uploads = run_sql(sample_dir, "FROM csv_uploads")
+    expected = [(key, table, *judge_with_python(table, text)) for key, _, table, text in uploads]
+    assert_same_rows(refuse_broken_export(spark, sample_dir), expected)
+
+
+def test_scrambled_uploads_are_judged_like_python_does(spark):
+    contents = [*scrambled_order_files(3000), None]
+    uploads = [(key, "a.csv", "orders", content) for key, content in enumerate(contents)]
+    expected = [(*upload[:3], *judge_with_python(*upload[2:])) for upload in uploads]
+    assert len({row[3] for row in expected}) == 6
+    assert_same_rows(judge_uploads(frame(spark, uploads, CSV_UPLOADS)), expected)
+
+
+def test_the_jobs_reader_refuses_the_same_files_and_reads_the_rest_whole(spark, tmp_path):
+    contents = {f"{key}.csv": content for key, content in enumerate(scrambled_order_files(150))}
+    verdicts = {name: judge_with_python("orders", content)[0] for name, content in contents.items()}
+    refused = {}
+    while True:
+        folder = tmp_path / str(len(refused)) / "orders.csv"
+        folder.mkdir(parents=True)
+        for name in contents.keys() - refused.keys():
+            (folder / name).write_bytes(contents[name].encode())
+        try:
+            rows = read_csv_table(spark, str(folder.parent), ORDERS)
+            break
+        except BrokenExport as refusal:
+            refused |= {path.split("/")[-1]: fault for path, fault in refusal.faults.items()}
+    assert refused == {name: verdict for name, verdict in verdicts.items() if verdict != "ok"}
+    sound = [(0, name, "orders", contents[name]) for name in contents.keys() - refused.keys()]
+    expected = [row[3:8] for row in tuples(parse_uploads(frame(spark, sound, CSV_UPLOADS)))]
+    assert_same_rows(rows.replace("NA", None), expected)
+
+
 def test_huge_fields_and_lone_carriage_returns_stay_whole(spark):
     name = 'a"\n,' * 200_000
     quoted = name.replace('"', '""')
@@ -89,9 +156,14 @@ def test_uploads_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "branch 1" / "orders.csv").write_text("status,order_id\r\nÉ,1\r\n", "utf-8-sig")
     (tmp_path / "order_items-2.csv").write_text("item_id\n5\n")
     (tmp_path / "notes.csv").write_text("order_id\n9\n")
-    parsed = parse_uploads(read_upload_folder(spark, str(tmp_path)))
+    (tmp_path / "products.csv").touch()
+    uploads = read_upload_folder(spark, str(tmp_path))
     assert_same_rows(
-        parsed.select("table_name", "field_1", "field_4"),
+        judge_uploads(uploads).select("table_name", "verdict"),
+        [("orders", "missing_column"), ("order_items", "missing_column"), ("products", "empty")],
+    )
+    assert_same_rows(
+        parse_uploads(uploads).select("table_name", "field_1", "field_4"),
         [("orders", "1", "É"), ("order_items", "5", None)],
     )
 
@@ -100,10 +172,11 @@ def test_text_survives_a_round_trip_and_other_tools_read_it(spark, tmp_path):
     rng = random.Random(4)
     rows = [tuple(odd_cell(rng) or None for _ in CUSTOMERS.columns) for _ in range(3000)]
     customers = frame(spark, rows, CUSTOMERS.text_schema).repartition(3)
-    write_csv_table(customers.limit(5), str(tmp_path), CUSTOMERS)
+    write_csv_export(typed_shop(spark)._replace(customers=customers.limit(5)), str(tmp_path))
     write_csv_table(customers, str(tmp_path), CUSTOMERS)
 
     assert_same_rows(read_csv_table(spark, str(tmp_path), CUSTOMERS), rows)
+    assert_same_rows(read_written_export(spark, str(tmp_path)).customers, rows)
     files = read_with_python(tmp_path / "customers.csv")
     assert [header for header, *_ in files] == [CUSTOMERS.columns] * len(files)
     assert_same_rows([[cell or None for cell in row] for file in files for row in file[1:]], rows)
@@ -128,34 +201,36 @@ def test_typed_values_are_written_plainly(spark, tmp_path):
 def test_each_file_of_an_export_binds_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "orders.csv"
     folder.mkdir()
-    (folder / "a [1].csv").write_text('"status",till,order_id\r\nA,9,1\r\n\r\nB\r\n', "utf-8-sig")
-    (folder / "b%20.csv.gz").write_bytes(gzip.compress(b'\norder_id,status\n2,"C\nD"\n3,1,5\n'))
-    (folder / "c.csv").write_bytes(b"")
+    others = "customer_id,order_date,region_code"
+    plain = f'"status",order_id,{others}\r\nA,1,,,N\r\n\r\nB,\r\n'
+    (folder / "a [1].csv").write_text(plain, "utf-8-sig")
+    with_break = f'\norder_id,status,{others}\n2,"C\nD"\n3\n'
+    (folder / "b%20.csv.gz").write_bytes(gzip.compress(with_break.encode()))
     assert_same_rows(
         read_csv_table(spark, str(tmp_path), ORDERS).select("order_id", "status", "region_code"),
-        [("1", "A", None), (None, "B", None), ("2", "C\nD", None), (None, None, None)],
+        [("1", "A", "N"), (None, "B", None), ("2", "C\nD", None), ("3", None, None)],
     )
 
 
-def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path):
-    folder = tmp_path / "orders.csv"
-    folder.mkdir()
-    statuses = {"plain é.csv": 'a,"b', "broken é.csv": "a\n1,b"}
-    for name, status in statuses.items():
-        with (folder / name).open("w", newline="", encoding="utf-8-sig") as file:
-            records = [("order_id", "status"), *((key, status) for key in range(500))]
-            csv.writer(file, quoting=csv.QUOTE_NONNUMERIC).writerows(records)
+@pytest.mark.parametrize("status", ['a,"b', 'a\n\n1,2,3,4,5,6\n""\n,"\n'])
+def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, monkeypatch, status):
+    monkeypatch.setattr(skew, "MIN_HOT_GROUP_ROWS", 100)
+    records = [(str(key), "1", "2", status, "3") for key in range(500)]
+    with (tmp_path / "orders.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([ORDERS.columns, *records])
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv_table(spark, str(tmp_path), ORDERS).select("order_id", "status")
-        tasks = rows.withColumn("task", F.spark_partition_id()).select("status", "task").distinct()
-        assert_same_rows(rows, [(str(key), s) for key in range(500) for s in statuses.values()])
-        task_counts = dict(tuples(tasks.groupBy("status").count()))
-    assert task_counts['a,"b'] > 5 and task_counts["a\n1,b"] == 1
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_tasks):
+        rows = read_csv_table(spark, str(tmp_path), ORDERS)
+        assert_same_rows(rows, records)
+        assert max(count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())) < 150
 
 
 @pytest.mark.parametrize("content", ["order_id;status\n1;PLACED\n", "1,2,3\n"])
 def test_a_file_of_another_kind_is_refused(spark, tmp_path, content):
     (tmp_path / "orders.csv").write_text(content)
-    with pytest.raises(ValueError, match="no header with order_id"):
+    with pytest.raises(BrokenExport, match="orders.csv: missing_column"):
         read_csv_table(spark, str(tmp_path), ORDERS)

@@ -6,12 +6,22 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import ParseException
 
 from tests import corner_shop
 from tests.support import assert_same_rows, text_shop, tuples
 from tillworks.model import CUSTOMERS, ORDERS, PRODUCTS
 from tillworks.plans import refresh
-from tillworks.plans.load import RowCountMismatch, load_all_or_nothing, load_curated, stage_tables
+from tillworks.plans.changes import compare_export, publish_with_restatement
+from tillworks.plans.load import (
+    RowCountMismatch,
+    load_all_or_nothing,
+    load_curated,
+    quarantine_summary,
+    reconcile_row_counts,
+    stage_tables,
+)
+from tillworks.sources.csv_reader import BrokenExport
 from tillworks.sources.store import Snapshot, Store
 
 
@@ -46,6 +56,15 @@ def test_bad_rows_are_quarantined_with_their_reason(spark, store):
     )
     expected = [(*row, reason) for row, reason in rejected.items()]
     assert_same_rows(store.current().read_rejected(ORDERS), expected)
+    assert_same_rows(
+        quarantine_summary(store.current()),
+        [
+            ("orders", "conflicting_key", "order_id", 2, 1),
+            ("orders", "duplicate_row", "order_id", 1, 2),
+            ("orders", "cast", "customer_id", 1, 2),
+            ("orders", "missing_key", "order_id", 1, 2),
+        ],
+    )
 
 
 def test_a_stopped_load_is_never_seen_and_needs_no_clean_up(spark, store):
@@ -75,6 +94,85 @@ def test_a_load_that_loses_rows_is_not_published(spark, store, monkeypatch):
     assert not store.is_loaded()
 
 
+def test_lost_and_doubled_rows_do_not_reconcile(spark):
+    pen = ("9", "Pen", "Desk", "Pens", "1")
+    sent = text_shop(spark, orders=[order("1"), order("2")], products=[pen])
+    found = text_shop(spark, orders=[order("1")], products=[pen, pen])
+    assert tuples(reconcile_row_counts(sent, found)) == [
+        ("customers", 0, 0, True),
+        ("products", 1, 2, False),
+        ("orders", 2, 1, False),
+        ("order_items", 0, 0, True),
+    ]
+
+
+def test_sql_sees_the_last_completed_load_and_cannot_write(spark, store, tmp_path):
+    load_curated(text_shop(spark, orders=[order("1"), order("2", status="lost")]), store)
+    stage_tables(text_shop(spark, orders=[order("3")]), store.new_snapshot(), (ORDERS,))
+    later = Store(spark.newSession(), store.folder)
+    assert tuples(later.sql("WITH o AS (FROM orders) SELECT order_id FROM o; ")) == [(1,)]
+    for statement in ("INSERT INTO orders FROM orders", "DROP VIEW orders"):
+        with pytest.raises(ParseException):
+            later.sql(statement)
+
+
+def test_a_new_export_is_compared_and_then_restates_revenue(spark, store, tmp_path):
+    def export(orders: list, lines: list):
+        items = [(key, order_id, "1", "1", price, "0") for key, order_id, price in lines]
+        return text_shop(spark, orders=[order(*row) for row in orders], order_items=items)
+
+    march, april = "5-3-2024", "5-4-2024"
+    first = export(
+        [("1", "1", march), ("2", "1", march)],
+        [("1", "1", "5"), ("2", "2", "20"), ("3", "1", "300")],
+    )
+    months = publish_with_restatement(first, store, str(tmp_path))
+    assert tuples(months) == [("2024-03", True, 0, 325, 0, 0, 0, 325)]
+
+    second = export(
+        [("1", "1", march), ("2", "NA", april), ("3", "1", None)],
+        [("1", "1", "5.00"), ("2", "2", "21"), ("3", "404", "300"), ("4", "3", "4000")],
+    )
+    assert_same_rows(
+        compare_export(second, store.read()),
+        [
+            ("orders", 2, "changed", "customer_id,order_date"),
+            ("orders", 3, "added", None),
+            ("order_items", 2, "changed", "unit_price"),
+            ("order_items", 3, "dropped", None),
+            ("order_items", 4, "added", None),
+        ],
+    )
+    assert_same_rows(
+        publish_with_restatement(second, store, str(tmp_path)),
+        [
+            ("2024-03", True, 325, 0, -300, -20, 0, 5),
+            ("2024-04", True, 0, 0, 0, 20, 1, 21),
+            (None, True, 0, 4000, 0, 0, 0, 4000),
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "old", "new", "fault"),
+    [
+        ("customers.csv", "2,Ben Two", '2,"Ben Two', "unclosed_quote"),
+        ("order_items.csv", "unit_price", "price", "missing_column"),
+        ("order_items.csv", "discount_percent", "discount_percent,note", "unexpected_column"),
+        ("orders.csv", "CANCELLED,SOUTH", "CANCELLED,SOUTH,x", "too_many_fields"),
+        ("products.csv", "Fiction,5.00", "Fiction,1,,50", "too_many_fields"),
+        ("products.csv", corner_shop.FILES["products.csv"], "", "empty"),
+    ],
+)
+def test_a_broken_file_stops_the_job_before_it_writes(spark, tmp_path, name, old, new, fault):
+    """The damage is made up for the test."""
+    export = corner_shop.write_export(tmp_path / "export")
+    (tmp_path / "export" / name).write_text(corner_shop.FILES[name].replace(old, new))
+    with pytest.raises(BrokenExport, match=f"{name}: {fault}"):
+        refresh.Workspace(spark, str(tmp_path / "out")).clean_and_load(export)
+    assert not (tmp_path / "out").exists()
+
+
 def test_strict_load_takes_warnings_but_refuses_any_error(spark, store, tmp_path):
     with_warnings = text_shop(
         spark, orders=[order("1", day=None)], order_items=[("1", "1", "404", "2", "2.005", "NA")]
@@ -99,10 +197,10 @@ def test_only_a_finished_cleaning_is_loaded_or_resumed(spark, tmp_path, monkeypa
 
     export = corner_shop.write_export(tmp_path / "export")
     workspace = refresh.Workspace(spark, str(tmp_path / "out"))
-    workspace.clean(text_shop(spark, orders=[order("77")]))
+    workspace.clean(export)
     monkeypatch.setattr(refresh, "clean_to_files", stop)
     workspace.clean_and_load(export, resume=True)
-    assert stored_order_ids(workspace.store) == [77]
+    assert stored_order_ids(workspace.store) == list(range(1, 10))
 
     with pytest.raises(InterruptedError):
         workspace.clean_and_load(export, resume=True)
@@ -112,3 +210,21 @@ def test_only_a_finished_cleaning_is_loaded_or_resumed(spark, tmp_path, monkeypa
     monkeypatch.undo()
     workspace.clean_and_load(export, resume=True)
     assert stored_order_ids(workspace.store) == list(range(1, 10))
+
+
+def test_resuming_cleans_a_changed_export_again(spark, tmp_path):
+    export = corner_shop.write_export(tmp_path / "export")
+    workspace = refresh.Workspace(spark, str(tmp_path / "out"))
+    workspace.clean(export)
+    with (tmp_path / "export" / "orders.csv").open("a") as file:
+        file.write("10,1,05-03-2024,PLACED,EAST\n")
+    workspace.clean_and_load(export, resume=True)
+    assert stored_order_ids(workspace.store) == list(range(1, 11))
+
+
+def test_cleaned_files_that_were_edited_are_checked_again(spark, tmp_path):
+    workspace = refresh.Workspace(spark, str(tmp_path))
+    workspace.clean(text_shop(spark, orders=[order("1")]))
+    (tmp_path / "cleaned" / "orders.csv" / "added.csv").write_text("order_id,status\n2,PLACED\n")
+    with pytest.raises(BrokenExport, match="added.csv: missing_column"):
+        workspace.load()

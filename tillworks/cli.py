@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from operator import attrgetter
@@ -10,10 +11,13 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.model import Shop
+from tillworks.model import TABLES, Shop
 from tillworks.operators.periods import ReportRequest, date_range_report, periodic_report
+from tillworks.operators.profiling import profile_export
 from tillworks.plans.analyses import in_reading_order, read_result, run_analyses, standard_analyses
 from tillworks.plans.audit import audit_edge_cases
+from tillworks.plans.changes import compare_export, publish_with_restatement
+from tillworks.plans.load import quarantine_summary
 from tillworks.plans.mart import publish_order_line_mart
 from tillworks.plans.merges import LiveOrders, LiveShop, OrderStatusHistory
 from tillworks.plans.refresh import Workspace, full_refresh
@@ -21,7 +25,8 @@ from tillworks.plans.running_revenue import RunningRevenue
 from tillworks.queries.catalog import QUERIES
 from tillworks.runtime import scratch_scope
 from tillworks.session import build_session
-from tillworks.sources.csv_files import read_csv_export, write_csv_export
+from tillworks.sources.csv_files import write_csv_export
+from tillworks.sources.csv_reader import BrokenExport, read_csv_export
 from tillworks.sources.parquet import read_shop, save_table
 from tillworks.sources.store import Store
 from tillworks.streaming.feeds import FeedJob
@@ -55,14 +60,18 @@ _STORE_STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if an analysis failed or a strict load was refused, else 0."""
+    """Run one command. Returns 1 if an analysis failed or an export was refused, else 0."""
     parser = _build_parser()
     arguments = parser.parse_args(argv)
     if arguments.run is _stream and arguments.job in _STORE_STREAMS and not arguments.store:
         parser.error(f"the stream {arguments.job} needs --store")
     spark = build_session()
     with scratch_scope(spark):
-        return arguments.run(spark, arguments)
+        try:
+            return arguments.run(spark, arguments)
+        except BrokenExport as refusal:
+            print(refusal, file=sys.stderr)
+            return 1
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -81,7 +90,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _clean(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Write the cleaned CSV files and the quality report."""
-    report = Workspace(spark, arguments.output).clean(read_csv_export(spark, arguments.input))
+    report = Workspace(spark, arguments.output).clean(arguments.input)
     _show("Data quality", report.counts)
     return 0
 
@@ -91,12 +100,45 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     workspace = Workspace(spark, arguments.output)
     if not arguments.all_or_nothing:
         _show("Load", workspace.load())
+        _show("Rejected rows", quarantine_summary(workspace.store.current()).orderBy("rank"))
         return 0
     summary = workspace.load_all_or_nothing()
     _show("Load", summary)
     return 0 if summary.first().replaced else 1
 
 
+def _profile(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Show the gaps, distinct values and most frequent value of each column of a raw export."""
+    profile = profile_export(read_csv_export(spark, arguments.input))
+    columns = sum(len(table.columns) for table in TABLES)
+    _show("Profile", profile.orderBy("table_name", "column_name"), rows=columns)
+    return 0
+
+
+def _compare(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Store the rows that a raw export would add, change and drop, without loading it."""
+    raw, shop = read_csv_export(spark, arguments.input), _open_shop(spark, arguments.store)
+    changes = save_table(compare_export(raw, shop), arguments.output, "row_changes")
+    _show("Changes", changes.groupBy("table_name", "change").count().orderBy("table_name"))
+    return 0
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Load a raw export if it has no error, and store how it restates each month's revenue."""
+    raw, workspace = read_csv_export(spark, arguments.input), Workspace(spark, arguments.output)
+    months = publish_with_restatement(raw, workspace.store, workspace.quality_dir)
+    months = save_table(months, arguments.output, "restatement")
+    _show("Restatement", months.orderBy(F.desc("order_month")))
+    return 0 if spark.read.parquet(f"{workspace.quality_dir}/load_errors").isEmpty() else 1
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Answer an SQL query on the tables customers, products, orders and order_items of a store."""
+    answer = Store(spark, arguments.store).sql(arguments.text)
+    _show("Answer", save_table(answer, arguments.output, "answer") if arguments.output else answer)
+    return 0
+
+
 def _analyses(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Store the sixteen standard analyses."""
     shop = _open_shop(spark, arguments.store)
@@ -230,6 +272,12 @@ def _build_parser() -> argparse.ArgumentParser:
     add(_refresh, "--input", "--output", "--as-of", "--report", "--preview", "--resume")
     add(_clean, "--input", "--output")
     add(_load, "--output", "--all-or-nothing")
+    add(_profile, "--input")
+    add(_compare, "--input", "--store", "--output")
+    add(_publish, "--input", "--output")
+    sql = add(_sql, "--output", output=False)
+    sql.add_argument("--store", required=True, metavar="FOLDER", help="a loaded store")
+    sql.add_argument("text", metavar="QUERY", help="a query in Spark's SQL")
     add(_analyses, "--store", "--output", "--as-of", "--preview")
     add(_report, "--store", "--report", "--by-period", report=True)
     add(_audit, "--store", "--output", "--as-of")

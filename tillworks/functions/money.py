@@ -43,7 +43,7 @@ def rounded(amount: Column | str, places: int = 2) -> Column:
     return F.round(amount, places).cast("double")
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
+def exact_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """The exact quotient rounded to at most 6 `places`; null if the denominator is 0 or null.
 
     Dividing two amounts rounds at the sixth place, and rounding again could cross a half. So the
@@ -51,7 +51,12 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Co
     """
     shift = 10 ** (REVENUE.scale - places)
     shifted = F.try_divide(numerator.cast(REVENUE), denominator.cast(REVENUE) * shift)
-    return rounded(shifted * shift, places)
+    return shifted * shift
+
+
+def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """An `exact_ratio` as it is shown in results."""
+    return rounded(exact_ratio(numerator, denominator, places), places)
 
 
 def percent_of(part: Column, whole: Column) -> Column:

@@ -27,6 +27,9 @@ CUSTOMER_TYPES = ("REGULAR", "PREMIUM", "VIP")
 # What text files say for an order without a customer. Typed tables hold null instead.
 UNKNOWN_CUSTOMER = "UNKNOWN"
 
+# Spark cannot skip Parquet files by a time without a zone, so stored orders also carry its day.
+STORED_DAY = "stored_day"
+
 
 def schema_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     """The columns of `bases`, followed by the nullable `columns` in the order given."""
@@ -115,4 +118,4 @@ class Shop(NamedTuple):
     def create_views(self, prefix: str = "") -> None:
         """Make the tables available to `spark.sql` as `<prefix><table name>`."""
         for table in TABLES:
-            self.rows(table).createOrReplaceTempView(prefix + table.name)
+            self.rows(table).select(table.columns).createOrReplaceTempView(prefix + table.name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import month_label, time_literal
 from tillworks.functions.money import percent_of, rounded
 from tillworks.model import COUNT, REVENUE, Shop
-from tillworks.operators.ordering import Ordered, over_group, running_total, with_ordered
+from tillworks.operators.ordering import over_group, running_total, with_ordered
 from tillworks.operators.revenue import (
     customer_months,
     customer_totals,
@@ -42,11 +42,27 @@ def top_customers(shop: Shop, n: int = 10) -> DataFrame:
     )
 
 
+def ranked_customers(shop: Shop) -> DataFrame:
+    """Each customer's `position` among all `customers` by falling value, and revenue `so_far`."""
+    revenue = F.col("revenue")
+    return with_ordered(
+        customer_totals(shop),
+        by=[],
+        order=[-revenue, "customer_id"],
+        position=running_total(F.lit(1)),
+        customers=over_group(F.sum, F.lit(1)),
+        so_far=running_total(revenue),
+        total=over_group(F.sum, revenue),
+    )
+
+
 def customer_value_quartiles(shop: Shop) -> DataFrame:
     """Four equally large groups by lifetime value, highest first; the first get the remainder."""
-    ranked = _by_falling_value(
-        shop, position=running_total(F.lit(1)), customers=over_group(F.sum, F.lit(1))
-    )
+    return quartiles_of(ranked_customers(shop))
+
+
+def quartiles_of(ranked: DataFrame) -> DataFrame:
+    """`customer_value_quartiles` from `ranked_customers`."""
     position, customers = F.col("position"), F.col("customers")
     group_ends = [k * F.floor(customers / 4) + F.least(customers % 4, F.lit(k)) for k in (1, 2, 3)]
     return _labelled_quartiles(ranked, [position > end for end in group_ends])
@@ -68,11 +84,14 @@ def cumulative_customer_revenue(shop: Shop) -> DataFrame:
 
     Customers with negative revenue push the curve above 100 percent before it ends there.
     """
-    revenue = F.col("revenue")
-    curve = _by_falling_value(shop, so_far=running_total(revenue), total=over_group(F.sum, revenue))
-    return curve.select(
+    return revenue_curve_of(ranked_customers(shop))
+
+
+def revenue_curve_of(ranked: DataFrame) -> DataFrame:
+    """`cumulative_customer_revenue` from `ranked_customers`."""
+    return ranked.select(
         "customer_id",
-        rounded(revenue).alias("revenue"),
+        rounded("revenue").alias("revenue"),
         rounded("so_far").alias("cumulative_revenue"),
         percent_of(F.col("so_far"), F.col("total")).alias("cumulative_percent"),
     )
@@ -181,11 +200,6 @@ def _score_starts(customers: DataFrame, measures: dict[str, Column]) -> DataFram
     return ranked.groupBy("measure", score).agg(F.min("value"))
 
 
-def _by_falling_value(shop: Shop, **columns: Ordered) -> DataFrame:
-    order = [-F.col("revenue"), "customer_id"]
-    return with_ordered(customer_totals(shop), by=[], order=order, **columns)
-
-
 def _labelled_quartiles(customers: DataFrame, past_borders: list[Column]) -> DataFrame:
     quartile = sum((past.cast("int") for past in past_borders), F.lit(1))
     return customers.select(

@@ -7,7 +7,7 @@ slice supplies what the other slices contribute.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -89,10 +89,20 @@ def with_ordered(
     if not by:
         one_group = rows.withColumn("_group", F.lit(0))
         return _sliced_window(one_group, ["_group"], order, columns).drop("_group")
+    return in_steps(rows, columns, by=by, order=order)
+
+
+def in_steps(
+    rows: DataFrame, *steps: Mapping[str, Ordered], by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """`with_ordered` within groups for each of `steps`, which may use earlier steps' columns."""
     ordinary, hot = split_hot_groups(rows, by)
     window = Window.partitionBy(*by).orderBy(*order)
-    result = ordinary.withColumns({name: c.over_rows(window) for name, c in columns.items()})
-    return result if hot is None else result.unionByName(_sliced_window(hot, by, order, columns))
+    for columns in steps:
+        ordinary = ordinary.withColumns({name: c.over_rows(window) for name, c in columns.items()})
+        if hot is not None:
+            hot = _sliced_window(hot, by, order, dict(columns))
+    return ordinary if hot is None else ordinary.unionByName(hot)
 
 
 def with_dense_rank(rows: DataFrame, name: str, *, by: Sequence[str], highest: str) -> DataFrame:

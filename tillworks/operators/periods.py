@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import GRAINS, day_literal, period_start, periods_holding
 from tillworks.functions.money import net_revenue, or_zero, percent_change, rounded
-from tillworks.model import DAY, REVENUE, Shop
+from tillworks.model import DAY, REVENUE, STORED_DAY, Shop
 from tillworks.operators.ordering import top_rows
 from tillworks.operators.revenue import lines_near, listed_only, valued_orders
 
@@ -210,9 +210,11 @@ def rolling_period_summary(shop: Shop, period: DateRange, window_days: int = 30)
 
 
 def orders_between(shop: Shop, first_day: Column, last_day: Column) -> DataFrame:
-    """The orders of these whole days, with their `day`. Constant days reach the file scan."""
+    """The orders of these whole days, with their `day`. In a store, other days are not read."""
     time = F.col("order_date")
     orders = shop.orders.where((time >= first_day) & (time < F.date_add(last_day, 1)))
+    if STORED_DAY in orders.columns:
+        orders = orders.where(F.col(STORED_DAY).between(first_day, last_day)).drop(STORED_DAY)
     return orders.withColumn("day", time.cast(DAY))
 
 

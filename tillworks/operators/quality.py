@@ -18,8 +18,6 @@ from tillworks.operators.cleaning import (
     orphan_items,
 )
 
-ORPHAN_FINDING = "orphan_item"
-
 # For each table, the metrics of the quality report and the flags that they count.
 _DEFECTS = {
     CUSTOMERS: {"emails_invalid": "email_invalid"},
@@ -71,8 +69,11 @@ def quality_report(raw: Shop) -> DataFrame:
     return reduce(DataFrame.union, map(counts, TABLES))
 
 
-def offending_ids(raw: Shop) -> DataFrame:
-    """Every customer row with an invalid email and every line without an order."""
+def offending_ids(raw: Shop, orphans: DataFrame | None = None) -> DataFrame:
+    """Every customer row with an invalid email and every line without an order.
+
+    A caller that has already found those lines passes them as `orphans`.
+    """
 
     def listed(table: Table, finding: str, rows: DataFrame, column: str) -> DataFrame:
         return rows.select(
@@ -83,5 +84,6 @@ def offending_ids(raw: Shop) -> DataFrame:
         )
 
     emails = listed(CUSTOMERS, "invalid_email", invalid_emails(raw.customers), "email")
-    orphans = orphan_items(raw.order_items, raw.orders)
-    return emails.union(listed(ORDER_ITEMS, ORPHAN_FINDING, orphans, "order_id"))
+    if orphans is None:
+        orphans = orphan_items(raw.order_items, raw.orders)
+    return emails.union(listed(ORDER_ITEMS, "orphan_item", orphans, "order_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import month_number
 from tillworks.functions.money import net_revenue, or_zero, units_purchased, units_returned
 from tillworks.model import Shop
-from tillworks.runtime import cores
+from tillworks.sources.key_ranges import near_keys
 
 
 def line_revenue(items: DataFrame) -> DataFrame:
@@ -41,13 +41,10 @@ def valued_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 def lines_near(items: DataFrame, orders: DataFrame) -> DataFrame:
     """All lines of `orders` and possibly others: a cheap filter ahead of the join.
 
-    Lines carry no date, but order ids tend to grow with time, so the id range of a short period
-    lets the scan skip many files. Finding that range does not pay for a table of few files.
+    Lines carry no date, but order ids tend to grow with time, so the id ranges of a short period
+    let the scan skip many files.
     """
-    if len(items.inputFiles()) <= cores(items):
-        return items
-    lowest, highest = (orders.agg(end("order_id")).scalar() for end in (F.min, F.max))
-    return items.where(F.col("order_id").between(lowest, highest))
+    return items.where(near_keys(orders.select("order_id")))
 
 
 def known_orders(orders: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillworks.model import COUNT, TEXT, Shop, schema_of
 from tillworks.operators import customer_behaviour, customer_value, products, sales, top_pairs
-from tillworks.operators.revenue import orders_with_lines
-from tillworks.runtime import map_in_parallel, observed, summary_table
+from tillworks.operators.revenue import orders_with_lines, sold_products
+from tillworks.runtime import map_in_parallel, observed, shared_step, summary_table
 from tillworks.sources.parquet import save_table
 
 Analysis = Callable[[Shop], DataFrame]
@@ -45,10 +45,11 @@ _log = logging.getLogger(__name__)
 
 def standard_analyses(as_of: datetime) -> dict[str, Analysis]:
     """The sixteen analyses by name. Those with the most steps come first, to start first."""
+    ranked = shared_step(customer_value.ranked_customers)
     return {
         "products_bought_together": top_pairs.products_bought_together,
-        "customer_value_quartiles": customer_value.customer_value_quartiles,
-        "cumulative_customer_revenue": customer_value.cumulative_customer_revenue,
+        "customer_value_quartiles": lambda shop: customer_value.quartiles_of(ranked(shop)),
+        "cumulative_customer_revenue": lambda shop: customer_value.revenue_curve_of(ranked(shop)),
         "product_rank_in_category": products.product_rank_in_category,
         "customer_order_gaps": customer_behaviour.customer_order_gaps,
         "customer_category_shift": customer_behaviour.customer_category_shift,
@@ -82,12 +83,14 @@ def run_analyses(shop: Shop, output_dir: str, analyses: Mapping[str, Analysis])
             return name, None, f"{type(failure).__name__}: {failure}"
         return name, observation.get["row_count"], None
 
-    # Six analyses begin with this join. Spark finds it in their plans and computes it once.
-    shared = orders_with_lines(shop.orders, shop.order_items).persist()
+    # Ten analyses begin with one of these joins. Spark finds them in the plans and runs each once.
+    joins = orders_with_lines(shop.orders, shop.order_items), sold_products(shop)
+    shared = [rows.persist() for rows in joins]
     try:
         outcomes = map_in_parallel(spark, run, analyses)
     finally:
-        shared.unpersist()
+        for rows in shared:
+            rows.unpersist()
     return save_table(summary_table(spark, outcomes, _MANIFEST), output_dir, "manifest")
 
 

@@ -6,20 +6,16 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.model import COUNT, ORDER_ITEMS, TABLES, TEXT, Shop, Table, schema_of
-from tillworks.operators.cleaning import null_missing_words
 from tillworks.operators.quality import (
-    ORPHAN_FINDING,
     flagged_table,
     offending_ids,
     quality_metrics,
     quality_report,
     survives_cleaning,
 )
-from tillworks.operators.skew import as_lookup, join_null_safe
-from tillworks.runtime import in_parallel, observed, summary_table
+from tillworks.runtime import in_parallel, materialize, observed, summary_table
 from tillworks.sources.csv_files import as_text, write_csv_table
 from tillworks.sources.parquet import save_table
 
@@ -60,8 +56,8 @@ def write_quality_report(raw: Shop, report_dir: str) -> QualityReport:
 def clean_to_files(raw: Shop, cleaned_dir: str, report_dir: str) -> QualityReport:
     """Write the cleaned CSV files and the quality report, replacing earlier ones.
 
-    Defects are counted while the files are written. Lines are checked against the orders by their
-    ids alone, and are then dropped by the stored list of orphans, which is short as a rule.
+    Defects are counted while the files are written. The lines are read and checked against the
+    orders once, and both the cleaned lines and the list of orphans come from that.
     """
     spark = raw.orders.sparkSession
 
@@ -73,9 +69,14 @@ def clean_to_files(raw: Shop, cleaned_dir: str, report_dir: str) -> QualityRepor
     def repair_and_write(table: Table) -> list[tuple]:
         return write(table, flagged_table(raw, table))
 
-    def list_offenders_and_write_lines() -> tuple[DataFrame, list[tuple]]:
-        offenders = save_table(offending_ids(raw), report_dir, "offending_ids")
-        return offenders, write(ORDER_ITEMS, _flag_listed_orphans(raw.order_items, offenders))
+    def list_offenders_and_write_lines() -> list:
+        lines = materialize(flagged_table(raw, ORDER_ITEMS))
+        offenders = offending_ids(raw, orphans=lines.where(~survives_cleaning(ORDER_ITEMS)))
+        return in_parallel(
+            spark,
+            lambda: save_table(offenders, report_dir, "offending_ids"),
+            lambda: write(ORDER_ITEMS, lines),
+        )
 
     (offenders, line_counts), *other_counts = in_parallel(
         spark,
@@ -84,14 +85,3 @@ def clean_to_files(raw: Shop, cleaned_dir: str, report_dir: str) -> QualityRepor
     )
     counts = summary_table(spark, sum(other_counts, line_counts), _COUNTS)
     return QualityReport(save_table(counts, report_dir, "counts"), offenders)
-
-
-def _flag_listed_orphans(raw_items: DataFrame, offenders: DataFrame) -> DataFrame:
-    absent_orders = (
-        offenders.where(F.col("finding") == ORPHAN_FINDING)
-        .select(F.col("bad_value").alias("order_id"), "finding")
-        .distinct()
-    )
-    items = null_missing_words(raw_items)
-    joined = join_null_safe(items, as_lookup(absent_orders), ["order_id"], "left")
-    return joined.withColumn("is_orphan", F.col("finding").isNotNull())

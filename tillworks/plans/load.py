@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.model import COUNT, FLAG, TABLES, TEXT, Shop, Table, schema_of
@@ -17,13 +18,7 @@ from tillworks.operators.constraints import (
     violations_of_typed,
 )
 from tillworks.operators.skew import as_lookup, join_before_grouping
-from tillworks.runtime import (
-    in_parallel,
-    map_in_parallel,
-    materialize,
-    materialize_measuring,
-    summary_table,
-)
+from tillworks.runtime import in_parallel, map_in_parallel, materialize, summary_table
 from tillworks.sources.parquet import save_table
 from tillworks.sources.store import Snapshot, Store
 
@@ -35,6 +30,23 @@ _STRICT_LOAD_SUMMARY = schema_of(
     table_name=TEXT, source_rows=COUNT, error_rows=COUNT, replaced=FLAG, stored_rows=COUNT
 )
 
+_CONFLICTING, _REPEATED = "primary_key:conflicting_rows", "primary_key:repeated_row"
+
+
+class _Reconciled(NamedTuple):
+    """A table's rows as sent, and as found in each of the places that they may have gone to."""
+
+    table_name: str
+    sent: int
+    found: tuple[int, ...]
+
+    @property
+    def matches(self) -> bool:
+        return self.sent == sum(self.found)
+
+    def as_row(self) -> tuple:
+        return self.table_name, self.sent, *self.found, self.matches
+
 
 class RowCountMismatch(RuntimeError):
     """The rows found in a new snapshot do not add up to the rows that were sent."""
@@ -47,37 +59,21 @@ def load_curated(cleaned: Shop, store: Store) -> DataFrame:
     available to `spark.sql` under their names. Returns the counts per table.
     """
     snapshot = store.new_snapshot()
-    sent = stage_tables(cleaned, snapshot, TABLES)
-    loaded, rejected = _count_rows(Shop.build(snapshot.read), Shop.build(snapshot.read_rejected))
-    summary = [
-        (t.name, sent[t], loaded[t], rejected[t], loaded[t] + rejected[t] == sent[t])
-        for t in TABLES
-    ]
-    if not all(matches for *_, matches in summary):
-        raise RowCountMismatch(f"{snapshot.folder} was not published: {summary}")
+    sent = Shop(*stage_tables(cleaned, snapshot, TABLES))
+    counts = _reconcile(sent, Shop.build(snapshot.read), Shop.build(snapshot.read_rejected))
+    if not all(table.matches for table in counts):
+        raise RowCountMismatch(f"{snapshot.folder} was not published: {counts}")
     store.publish(snapshot)
     store.read().create_views()
-    return summary_table(store.spark, summary, _LOAD_SUMMARY)
+    return summary_table(store.spark, [table.as_row() for table in counts], _LOAD_SUMMARY)
 
 
-def stage_tables(cleaned: Shop, snapshot: Snapshot, tables: Iterable[Table]) -> dict[Table, int]:
-    """Write `tables` and their quarantine into an unpublished snapshot; returns the rows sent.
+def stage_tables(cleaned: Shop, snapshot: Snapshot, tables: Iterable[Table]) -> list[DataFrame]:
+    """Write `tables` and their quarantine into an unpublished snapshot; returns the rows sent."""
 
-    Rows with an error of their own are rejected first. Of the remaining rows that share a key, one
-    loads if all are equal once typed, and none otherwise, since nothing says which is right.
-    """
-
-    def stage(table: Table) -> tuple[Table, int]:
-        checked, sent = _check(cleaned, table)
-        is_spare_copy = F.col("row_id") != F.col("chosen_row")
-        judged = checked.join(_repeated_key_verdicts(checked, table), table.key, "left").withColumn(
-            "reason",
-            F.coalesce(
-                "errors",
-                F.when(F.col("conflicting"), "primary_key:conflicting_rows"),
-                F.when(is_spare_copy, "primary_key:repeated_row"),
-            ),
-        )
+    def stage(table: Table) -> DataFrame:
+        checked = _check(cleaned, table)
+        judged = _with_reason(checked, table)
         rejected = judged.where(F.col("reason").isNotNull()).select(
             *(F.col(raw_name(name)).alias(name) for name in table.columns), "reason"
         )
@@ -86,9 +82,47 @@ def stage_tables(cleaned: Shop, snapshot: Snapshot, tables: Iterable[Table]) ->
             lambda: snapshot.write(table, judged.where(F.col("reason").isNull())),
             lambda: snapshot.write_rejected(table, rejected),
         )
-        return table, sent
+        return checked
+
+    return map_in_parallel(snapshot.spark, stage, tables)
+
+
+def loadable_rows(cleaned: Shop) -> Shop:
+    """The typed rows that `load_curated` would put into the store."""
+
+    def of_table(table: Table) -> DataFrame:
+        judged = _with_reason(_check(cleaned, table), table)
+        return judged.where(F.col("reason").isNull()).select(table.columns)
+
+    return Shop(*map_in_parallel(cleaned.orders.sparkSession, of_table, TABLES))
+
+
+def quarantine_summary(snapshot: Snapshot) -> DataFrame:
+    """A load's rejected rows per table, reason and column, with `rank` 1 for the most frequent.
+
+    A row with several faults counts once, under its leftmost one.
+    """
+
+    def reasons(table: Table) -> DataFrame:
+        fault = F.substring_index("reason", ",", 1)
+        rule, column = (F.substring_index(fault, ":", side) for side in (1, -1))
+        reason = (
+            F.when(fault == _CONFLICTING, "conflicting_key")
+            .when(fault == _REPEATED, "duplicate_row")
+            .when(rule == "primary_key", "missing_key")
+            .otherwise(rule)
+        )
+        return snapshot.read_rejected(table).select(
+            F.lit(table.name).alias("table_name"),
+            reason.alias("reason"),
+            F.when(rule == "primary_key", table.key).otherwise(column).alias("column_name"),
+        )
 
-    return dict(map_in_parallel(snapshot.spark, stage, tables))
+    rejected = reduce(DataFrame.union, map(reasons, TABLES))
+    counts = rejected.groupBy(rejected.columns).agg(F.count("*").alias("rejected_rows"))
+    # The window holds at most a few rows for each column of the four tables.
+    rank = F.dense_rank().over(Window.orderBy(F.desc("rejected_rows")))
+    return counts.withColumn("rank", rank.cast(COUNT))
 
 
 def load_all_or_nothing(cleaned: Shop, store: Store, report_dir: str) -> DataFrame:
@@ -98,8 +132,7 @@ def load_all_or_nothing(cleaned: Shop, store: Store, report_dir: str) -> DataFra
     Returns the counts per table, whether or not the store was replaced.
     """
     spark = store.spark
-    tables, sent = zip(*map_in_parallel(spark, partial(_check, cleaned), TABLES))
-    checked = Shop(*tables)
+    checked = Shop(*map_in_parallel(spark, partial(_check, cleaned), TABLES))
     errors = violations_of_typed(checked).where(F.col("severity") == "error")
     _, *error_rows = in_parallel(
         spark,
@@ -109,28 +142,39 @@ def load_all_or_nothing(cleaned: Shop, store: Store, report_dir: str) -> DataFra
     replaced = not any(error_rows)
     if replaced:
         store.replace(checked)
-    stored = _count_rows(store.read())[0] if store.is_loaded() else dict.fromkeys(TABLES, 0)
+    counts = _reconcile(checked, *([store.read()] if store.is_loaded() else []))
     summary = [
-        (table.name, source_rows, bad_rows, replaced, stored[table])
-        for table, source_rows, bad_rows in zip(TABLES, sent, error_rows)
+        (table.table_name, table.sent, bad_rows, replaced, sum(table.found))
+        for table, bad_rows in zip(counts, error_rows)
     ]
     return summary_table(spark, summary, _STRICT_LOAD_SUMMARY)
 
 
 def reconcile_row_counts(source: Shop, loaded: Shop) -> DataFrame:
     """Per table, the rows in `source` and in its `loaded` copy, and whether they are as many."""
-    sent, found = _count_rows(source, loaded)
-    summary = [(t.name, sent[t], found[t], sent[t] == found[t]) for t in TABLES]
+    summary = [table.as_row() for table in _reconcile(source, loaded)]
     return summary_table(source.orders.sparkSession, summary, _ROW_COUNTS)
 
 
-def _check(cleaned: Shop, table: Table) -> tuple[DataFrame, int]:
-    """Parse a table once, giving each row its `errors` and a `row_id`, and count the rows."""
-    rows = typed_rows(cleaned.rows(table), table).withColumns(
-        {"errors": row_errors(table), "row_id": F.monotonically_increasing_id()}
+def _check(cleaned: Shop, table: Table) -> DataFrame:
+    """Parse a table once, giving each row its `errors` and a `row_id`."""
+    added = {"errors": row_errors(table), "row_id": F.monotonically_increasing_id()}
+    return materialize(typed_rows(cleaned.rows(table), table).withColumns(added))
+
+
+def _with_reason(checked: DataFrame, table: Table) -> DataFrame:
+    """Add the `reason` why a row stays out of the store, or null.
+
+    Rows with an error of their own are rejected first. Of the remaining rows that share a key, one
+    loads if all are equal once typed, and none otherwise, since nothing says which is right.
+    """
+    reason = F.coalesce(
+        "errors",
+        F.when(F.col("conflicting"), _CONFLICTING),
+        F.when(F.col("row_id") != F.col("chosen_row"), _REPEATED),
     )
-    checked, measured = materialize_measuring(rows, row_count=F.count("*"))
-    return checked, measured["row_count"]
+    verdicts = _repeated_key_verdicts(checked, table)
+    return checked.join(verdicts, table.key, "left").withColumn("reason", reason)
 
 
 def _repeated_key_verdicts(checked: DataFrame, table: Table) -> DataFrame:
@@ -156,12 +200,18 @@ def _count_error_rows(checked: DataFrame, table: Table) -> int:
     return per_key.agg(F.sum("error_rows")).first()[0] or 0
 
 
-def _count_rows(*shops: Shop) -> list[dict[Table, int]]:
-    """Count all tables of several shops in one Spark job."""
+def _reconcile(source: Shop, *places: Shop) -> list[_Reconciled]:
+    """Count all tables of `source` and of the `places` in one Spark job."""
+    shops = (source, *places)
     labelled = (
         shop.rows(table).select(F.lit(f"{index}:{table.name}").alias("label"))
         for index, shop in enumerate(shops)
         for table in TABLES
     )
     counts = dict(reduce(DataFrame.union, labelled).groupBy("label").count().collect())
-    return [{t: counts.get(f"{index}:{t.name}", 0) for t in TABLES} for index in range(len(shops))]
+
+    def of_table(name: str) -> _Reconciled:
+        sent, *found = (counts.get(f"{index}:{name}", 0) for index in range(len(shops)))
+        return _Reconciled(name, sent, tuple(found))
+
+    return [of_table(table.name) for table in TABLES]

@@ -15,7 +15,8 @@ from tillworks.plans.audit import audit_edge_cases
 from tillworks.plans.clean import QualityReport, clean_to_files
 from tillworks.plans.load import load_all_or_nothing, load_curated
 from tillworks.runtime import empty_table, in_parallel
-from tillworks.sources.csv_files import read_csv_export
+from tillworks.sources.csv_files import export_fingerprint, read_written_export
+from tillworks.sources.csv_reader import read_csv_export
 from tillworks.sources.filesystem import create_marker, exists, names_descending
 from tillworks.sources.parquet import save_table
 from tillworks.sources.store import Store
@@ -24,6 +25,15 @@ from tillworks.sources.store import Store
 _CLEANING, _CLEANED, _LOADED = "cleaning", "cleaned", "loaded"
 
 
+class _Step(NamedTuple):
+    """A finished cleaning also records the fingerprints of the files that it read and wrote."""
+
+    number: str = "0"
+    name: str = ""
+    read: str = ""
+    written: str = ""
+
+
 @dataclass(frozen=True)
 class Workspace:
     """An output folder with the subfolders `cleaned`, `quality`, `store` and `analyses`."""
@@ -47,18 +57,30 @@ class Workspace:
     def cleaned_dir(self) -> str:
         return f"{self.folder}/cleaned"
 
-    def clean(self, raw: Shop) -> QualityReport:
-        """Write the cleaned CSV files of a raw export, and its quality report."""
+    def clean(self, raw: Shop | str) -> QualityReport:
+        """Write the cleaned CSV files and the quality report of a raw export or its folder.
+
+        A broken file raises `BrokenExport` before anything is written.
+        """
+        read = ""
+        if isinstance(raw, str):
+            read, raw = export_fingerprint(self.spark, raw), read_csv_export(self.spark, raw)
         self._record(_CLEANING)
         report = clean_to_files(raw, self.cleaned_dir, self.quality_dir)
-        self._record(_CLEANED)
+        self._record(_CLEANED, read, export_fingerprint(self.spark, self.cleaned_dir))
         return report
 
     def cleaned(self) -> Shop:
-        """The cleaned files, unless a stopped run may have left them incomplete."""
-        if self._last_step()[1] == _CLEANING:
+        """The cleaned files, unless a stopped run may have left them incomplete.
+
+        They are checked like any export, except when they are still as the cleaning wrote them.
+        """
+        step = self._last_step()
+        if step.name == _CLEANING:
             raise RuntimeError(f"the last cleaning into {self.folder} did not finish")
-        return read_csv_export(self.spark, self.cleaned_dir)
+        is_untouched = step.written == export_fingerprint(self.spark, self.cleaned_dir)
+        read = read_written_export if is_untouched else read_csv_export
+        return read(self.spark, self.cleaned_dir)
 
     def load(self) -> DataFrame:
         """Load the cleaned CSV files into the store."""
@@ -73,17 +95,18 @@ class Workspace:
         return summary
 
     def clean_and_load(self, input_dir: str, resume: bool = False) -> DataFrame:
-        """With `resume`, files that a stopped run had cleaned but not loaded are used again."""
-        if not (resume and self._last_step()[1] == _CLEANED):
-            self.clean(read_csv_export(self.spark, input_dir))
+        """With `resume`, a stopped run's cleaning is reused if it was of these very files."""
+        step = self._last_step()
+        if not (resume and step.read == export_fingerprint(self.spark, input_dir)):
+            self.clean(input_dir)
         return self.load()
 
-    def _last_step(self) -> tuple[int, str]:
-        number, step = next(names_descending(self.spark, f"{self.folder}/steps"), "0-").split("-")
-        return int(number), step
+    def _last_step(self) -> _Step:
+        return _Step(*next(names_descending(self.spark, f"{self.folder}/steps"), "0").split("-"))
 
-    def _record(self, step: str) -> None:
-        create_marker(self.spark, f"{self.folder}/steps/{self._last_step()[0] + 1:010d}-{step}")
+    def _record(self, *fields: str) -> None:
+        name = "-".join((f"{int(self._last_step().number) + 1:010d}", *fields))
+        create_marker(self.spark, f"{self.folder}/steps/{name}")
 
 
 class Refresh(NamedTuple):

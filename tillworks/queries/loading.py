@@ -4,16 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.model import CUSTOMERS, ORDER_ITEMS, PRODUCTS
+from tillworks.model import CUSTOMERS, ORDER_ITEMS, PRODUCTS, Shop
 from tillworks.operators.periods import ReportRequest
 from tillworks.operators.sales import lines_in_context
-from tillworks.plans import analyses, load, refresh
+from tillworks.plans import analyses, changes, load, refresh
 from tillworks.plans.clean import cleaned_export
 from tillworks.queries.parameters import AS_OF, MONTHLY_REPORT
 from tillworks.runtime import scratch_folder
-from tillworks.sources.csv_files import read_csv_export, read_csv_table, write_csv_export
-from tillworks.sources.csv_uploads import parse_uploads
-from tillworks.sources.parquet import read_csv_uploads, read_raw_export, read_shop
+from tillworks.sources.csv_files import write_csv_export
+from tillworks.sources.csv_reader import read_csv_export, read_csv_table
+from tillworks.sources.csv_uploads import judge_uploads, parse_uploads
+from tillworks.sources.parquet import read_csv_uploads, read_next_export, read_raw_export, read_shop
+from tillworks.sources.store import Store
+
+SALES_BY_CUSTOMER_TYPE = """
+    SELECT customer_type, status, category,
+           count(*) AS line_count,
+           count(DISTINCT order_id) AS order_count,
+           double(round(sum(
+               coalesce(quantity * unit_price, 0) * (100 - coalesce(discount_percent, 0)) * 0.01
+           ), 2)) AS total_revenue
+    FROM order_items
+    JOIN products USING (product_id)
+    JOIN (orders LEFT JOIN customers USING (customer_id)) USING (order_id)
+    GROUP BY customer_type, status, category
+"""
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +36,19 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_uploads(read_csv_uploads(spark, data_dir))
 
 
+def refuse_broken_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each uploaded CSV file could be loaded, or the fault that would stop the job."""
+    return judge_uploads(read_csv_uploads(spark, data_dir)).drop("file_name")
+
+
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, as read back from a CSV export of all four tables."""
-    folder = scratch_folder(spark, "export")
-    write_csv_export(read_shop(spark, data_dir), folder)
-    return read_csv_table(spark, folder, CUSTOMERS)
+    return read_csv_table(spark, _as_csv_files(read_shop(spark, data_dir)), CUSTOMERS)
 
 
 def clean_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defect counts from cleaning the raw export's CSV files."""
-    raw = read_csv_export(spark, _restore_csv_files(spark, data_dir))
-    return _workspace(spark).clean(raw).counts
+    return _workspace(spark).clean(_restore_csv_files(spark, data_dir)).counts
 
 
 def load_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +58,31 @@ def load_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.load()
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the cleaned export the load rejects, per table, reason and column."""
+    return load.quarantine_summary(_loaded_workspace(spark, data_dir).store.current())
+
+
+def sql_on_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by customer type, status and category, asked in SQL of a store that was loaded."""
+    folder = _loaded_workspace(spark, data_dir).store.folder
+    return Store(spark, folder).sql(SALES_BY_CUSTOMER_TYPE)
+
+
+def compare_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the shop's next export would add, change and drop."""
+    raw = read_csv_export(spark, _as_csv_files(read_next_export(spark, data_dir)))
+    return changes.compare_export(raw, read_shop(spark, data_dir))
+
+
+def publish_with_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How and why each month's revenue changes when the next export replaces a copy of the shop."""
+    workspace = _workspace(spark)
+    workspace.store.replace(read_shop(spark, data_dir))
+    raw = read_csv_export(spark, _as_csv_files(read_next_export(spark, data_dir)))
+    return changes.publish_with_restatement(raw, workspace.store, workspace.quality_dir)
+
+
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the cleaned export is free of errors and so replaces a copy of the shop."""
     workspace = _workspace(spark)
@@ -50,16 +92,15 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows sent and the rows found after publishing the shop's tables as a store."""
-    shop, store = read_shop(spark, data_dir), _workspace(spark).store
-    store.replace(shop)
-    return load.reconcile_row_counts(shop, store.read())
+    """The rows in the cleaned files and in the store; they differ where the load rejected any."""
+    workspace = _loaded_workspace(spark, data_dir)
+    return load.reconcile_row_counts(workspace.cleaned(), workspace.store.read())
 
 
 def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the stored lines after abandoning a load halfway and starting again."""
     input_dir, workspace = _restore_csv_files(spark, data_dir), _workspace(spark)
-    workspace.clean(read_csv_export(spark, input_dir))
+    workspace.clean(input_dir)
     load.stage_tables(workspace.cleaned(), workspace.store.new_snapshot(), (CUSTOMERS, PRODUCTS))
 
     workspace.clean_and_load(input_dir, resume=True)
@@ -90,10 +131,21 @@ def _refresh(spark: SparkSession, data_dir: str, request: ReportRequest | None)
 
 def _restore_csv_files(spark: SparkSession, data_dir: str) -> str:
     """Write the archived export, unchanged, as the CSV files that it came in."""
-    folder = scratch_folder(spark, "raw")
-    write_csv_export(read_raw_export(spark, data_dir), folder)
+    return _as_csv_files(read_raw_export(spark, data_dir))
+
+
+def _as_csv_files(tables: Shop) -> str:
+    folder = scratch_folder(tables.orders.sparkSession, "export")
+    write_csv_export(tables, folder)
     return folder
 
 
+def _loaded_workspace(spark: SparkSession, data_dir: str) -> refresh.Workspace:
+    workspace = _workspace(spark)
+    workspace.clean(read_raw_export(spark, data_dir))
+    workspace.load()
+    return workspace
+
+
 def _workspace(spark: SparkSession) -> refresh.Workspace:
     return refresh.Workspace(spark, scratch_folder(spark, "workspace"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import revenue, sales
+from tillworks.operators import revenue, sales, variances
 from tillworks.plans.mart import publish_order_line_mart
 from tillworks.queries.parameters import AS_OF
 from tillworks.runtime import scratch_folder
@@ -36,6 +36,16 @@ def yoy_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.yoy_monthly_revenue(read_shop(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change since the year before, by volume, price, range, discounts, returns."""
+    return variances.revenue_change_drivers(read_shop(spark, data_dir))
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a region's revenue was far from what is usual for that weekday."""
+    return variances.unusual_sales_days(read_shop(spark, data_dir), AS_OF.date())
+
+
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of order value per region and month."""
     return sales.approx_order_value_percentiles(read_shop(spark, data_dir))

@@ -1,2 +1 @@
-SELECT table_name, row_count AS source_rows, row_count AS loaded_rows, true AS matches
-FROM {shop_row_counts}
+SELECT table_name, source_rows, loaded_rows, source_rows = loaded_rows AS matches FROM {load_curated}

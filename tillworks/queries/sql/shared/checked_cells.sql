@@ -28,7 +28,8 @@ WITH numbered AS MATERIALIZED (
            regexp_replace(cell, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS bare
     FROM (
         SELECT table_name, row_no, names[1] AS key_name, cells[1] AS row_key,
-               unnest(names) AS column_name, unnest(cells) AS cell
+               unnest(names) AS column_name, unnest(cells) AS cell,
+               generate_subscripts(names, 1) AS column_no
         FROM numbered
     )
 ), typed AS (

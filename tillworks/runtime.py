@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -102,6 +104,17 @@ def map_in_parallel(
         return [future.result() for future in futures]
 
 
+def shared_step(step: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """`step`, run once for each argument however many parallel actions ask for it."""
+    remembered, lock = cache(step), Lock()
+
+    def run(item: Item) -> Result:
+        with lock:
+            return remembered(item)
+
+    return run
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks a shuffle of `rows` spreads them over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

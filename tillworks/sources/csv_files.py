@@ -6,20 +6,15 @@ is one quote, backslashes are ordinary characters and white space is kept.
 
 from __future__ import annotations
 
-import csv
-import operator
-from collections import defaultdict
-from functools import partial, reduce
-from typing import NamedTuple
-from urllib.parse import unquote, urlparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import timestamp_text
-from tillworks.model import ORDERS, TABLES, TEXT, TIME, UNKNOWN_CUSTOMER, Shop, Table, schema_of
+from tillworks.model import ORDERS, TABLES, TEXT, TIME, UNKNOWN_CUSTOMER, Shop, Table
 from tillworks.runtime import map_in_parallel, on_all_cores
-from tillworks.sources.filesystem import without_wildcards
+from tillworks.sources.filesystem import files_in
 
 DIALECT = {
     "header": True,
@@ -28,10 +23,6 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-
-_FIELD = rf'(?:{QUOTED_FIELD}|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # Keeps written files small enough for one task each, should they hold quoted line breaks.
 MAX_FILE_RECORDS = 2_000_000
@@ -40,38 +31,6 @@ MAX_FILE_RECORDS = 2_000_000
 _WORTH_SPREADING_BYTES = 2 * 1024 * 1024
 
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...] = ()
-    has_quoted_line_breaks: bool = False
-
-
-def read_csv_export(spark: SparkSession, folder: str) -> Shop:
-    """The four tables in `folder` as text."""
-    return Shop(*map_in_parallel(spark, partial(read_csv_table, spark, folder), TABLES))
-
-
-def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """One table as text, with empty fields as null.
-
-    Columns bind by the names in each file's own header. Unknown columns are ignored and absent
-    ones are null, but a file without the table's key column is refused as the wrong kind of file.
-    A record with a value beyond its header has shifted, so all its cells are null.
-
-    A large file is split over many tasks unless it has quoted line breaks, which only a reader
-    that starts at the beginning can tell from the ends of records.
-    """
-    path = f"{folder}/{table.name}.csv"
-    layouts, size = _find_layouts(spark, path, table)
-    keyless = [file for kind in layouts if table.key not in kind.header for file in layouts[kind]]
-    if keyless and not spark.read.text(keyless).where(F.trim("value") != "").isEmpty():
-        raise ValueError(f"no header with {table.key} was found in {', '.join(keyless[:5])}")
-    if len(layouts) <= 1:
-        layouts = {next(iter(layouts), _Layout()): [path]}
-    parts = (_read_layout(spark, paths, layout, table) for layout, paths in layouts.items())
-    rows = reduce(DataFrame.union, parts)
-    return on_all_cores(rows) if size > _WORTH_SPREADING_BYTES else rows
-
-
 def write_csv_export(shop: Shop, folder: str) -> None:
     """Write all four tables to `folder`, replacing earlier ones."""
     spark = shop.orders.sparkSession
@@ -96,37 +55,23 @@ def as_text(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(cells)
 
 
-def _find_layouts(
-    spark: SparkSession, path: str, table: Table
-) -> tuple[dict[_Layout, list[str]], int]:
-    """The files in `path` by layout, and their total size, from one scan of their plain lines."""
-    lines, line = spark.read.text(path), F.col("value")
-    names_a_column = reduce(operator.or_, map(line.contains, table.columns))
-    is_fragment = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    files = (
-        lines.where(names_a_column | is_fragment)
-        .select("_metadata.file_path", "_metadata.file_size", line, position.alias("position"))
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by(line, "position").alias("header"), F.bool_or(is_fragment).alias("breaks"))
-        .collect()
-    )
-    found = {
-        urlparse(file.file_path).path: _Layout(tuple(next(csv.reader([file.header]))), file.breaks)
-        for file in files
-    }
-    layouts = defaultdict(list)
-    for uri in lines.inputFiles():
-        layouts[found.get(urlparse(uri).path, _Layout())].append(without_wildcards(unquote(uri)))
-    return layouts, sum(file.file_size for file in files)
-
-
-def _read_layout(spark: SparkSession, paths: list[str], layout: _Layout, table: Table) -> DataFrame:
-    positions = [f"_{index}" for index in range(len(layout.header))]
-    reader = spark.read.schema(schema_of(**dict.fromkeys([*positions, "_surplus"], TEXT)))
-    records = reader.options(**DIALECT, multiLine=layout.has_quoted_line_breaks).csv(paths)
-    fields = dict(zip(layout.header, map(F.col, positions)))
-    fits = F.col("_surplus").isNull()
-    return records.select(
-        *(F.when(fits, fields.get(name)).cast(TEXT).alias(name) for name in table.columns)
-    )
+def read_written_export(spark: SparkSession, folder: str) -> Shop:
+    """The four tables exactly as `write_csv_export` left them, which need no check."""
+
+    def read(table: Table) -> DataFrame:
+        path = f"{folder}/{table.name}.csv"
+        rows = spark.read.schema(table.text_schema).options(**DIALECT, multiLine=True).csv(path)
+        return spread_if_large(rows, sum(file.size for file in files_in(spark, path)))
+
+    return Shop(*map_in_parallel(spark, read, TABLES))
+
+
+def export_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the paths, sizes and modification times of the export's files."""
+    files = [files_in(spark, f"{folder}/{table.name}.csv") for table in TABLES]
+    return hashlib.sha256(repr(files).encode()).hexdigest()[:32]
+
+
+def spread_if_large(rows: DataFrame, size: int) -> DataFrame:
+    """Share the parsing of `size` bytes of text among all cores, where that pays."""
+    return on_all_cores(rows) if size > _WORTH_SPREADING_BYTES else rows

@@ -1,26 +1,24 @@
 """Many small CSV files, each with a header of its own, as branches send them in.
 
 Spark's CSV source binds columns by position and cannot read text from a column, so records and
-fields are cut out with two patterns instead. Both use possessive quantifiers, which keeps them
-linear and off the stack however long a field is.
+fields are cut out with patterns instead.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions import csv_syntax
+from tillworks.functions.csv_syntax import fields_of, unquoted
 from tillworks.functions.text import null_if_missing_word
-from tillworks.model import TABLES
+from tillworks.model import COUNT, TABLES
 from tillworks.runtime import on_all_cores
-from tillworks.sources.csv_files import QUOTED_FIELD
 
 FIELD_COUNT = max(len(table.columns) for table in TABLES)
 
-_FIELD = rf"(?:{QUOTED_FIELD})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD_PATTERN = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_FIELD_PATTERN = rf",((?:{QUOTED_FIELD})?+[^,]*+)"
-
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 files below `folder` that are named `<table>*.csv`, ready for `parse_uploads`.
@@ -31,11 +29,17 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.options(
         recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}*.csv"
     ).text(folder, wholetext=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.regexp_extract("_metadata.file_name", "|".join(names), 0).alias("table_name"),
-        F.col("value").alias("content"),
+    path = F.regexp_replace("_metadata.file_path", ":/+", "://").alias("path")
+    contents = files.select(path, F.col("value").alias("content"))
+    # Spark reads no row from a file of no bytes, so those are added from the listing.
+    listing = F.lit("\n".join(re.sub(":/+", "://", uri) for uri in files.inputFiles()))
+    paths = F.explode(F.regexp_extract_all(listing, F.lit("[^\n]+"), 0)).alias("path")
+    empty = spark.range(1, numPartitions=1).select(paths).join(contents, "path", "left_anti")
+    return contents.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.regexp_extract("path", rf"/({'|'.join(names)})[^/]*\z", 1).alias("table_name"),
+        "content",
     )
 
 
@@ -46,21 +50,15 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     NA. A record with more fields than its header is `malformed`, and all its fields are null.
     """
     numbers = range(1, FIELD_COUNT + 1)
-    text = F.regexp_replace("content", r"\A\ufeff", "")
-    files = (
-        on_all_cores(uploads)
-        .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD_PATTERN), 0))
-        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
-        .withColumns({f"position_{n}": _header_position(n) for n in numbers})
+    files = _with_records(uploads).withColumns(
+        {f"position_{n}": _header_position(n) for n in numbers}
     )
-    body = F.slice("records", 2, F.array_size("records"))
     records = (
-        files.withColumn("width", F.array_size("header"))
-        .withColumn("record", F.explode(body))
-        .withColumn("fields", _fields(F.col("record")))
+        files.withColumn("record", F.explode("body"))
+        .withColumn("fields", fields_of(F.col("record")))
         .withColumn("malformed", F.array_size("fields") > F.col("width"))
         .withColumns(
-            {f"cell_{n}": _unquoted(F.get("fields", F.col(f"position_{n}"))) for n in numbers}
+            {f"cell_{n}": unquoted(F.get("fields", F.col(f"position_{n}"))) for n in numbers}
         )
     )
     fields = (
@@ -70,25 +68,49 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     return records.select("file_id", "table_name", "malformed", *fields)
 
 
-def _header_position(number: int) -> Column:
-    """The index in `header` of the table's column `number`; -1 or null if there is none."""
-    entries = [
-        F.lit(text)
-        for table in TABLES
-        if number <= len(table.columns)
-        for text in (table.name, table.columns[number - 1])
-    ]
-    column = F.try_element_at(F.create_map(*entries), "table_name")
-    return (F.array_position("header", column) - 1).cast("int")
-
-
-def _fields(record: Column) -> Column:
-    return F.when(~record.contains('"'), F.split(record, ",")).otherwise(
-        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_PATTERN))
+def judge_uploads(uploads: DataFrame) -> DataFrame:
+    """Each file's `verdict`: ok, or the first fault for which the cleaning job would refuse it.
+
+    Its records, and those with too many fields, are counted unless it is empty or ends in quotes.
+    """
+    is_unclosed, width = F.col("is_unclosed"), F.col("width")
+    overlong = F.filter("body", lambda record: csv_syntax.has_more_fields(record, width))
+    files = _with_records(uploads).withColumns(
+        {
+            "is_unclosed": csv_syntax.ends_inside_quotes(F.col("content")),
+            "overlong": F.array_size(overlong),
+        }
+    )
+    verdict = csv_syntax.verdict(F.col("header"), _table_columns(), is_unclosed, F.col("overlong"))
+    is_readable = F.col("header").isNotNull() & ~is_unclosed
+    return files.select(
+        "file_id",
+        "file_name",
+        "table_name",
+        verdict.alias("verdict"),
+        F.when(is_readable, F.array_size("body")).cast(COUNT).alias("record_count"),
+        F.when(is_readable, F.col("overlong")).cast(COUNT).alias("overlong_records"),
+    )
+
+
+def _with_records(uploads: DataFrame) -> DataFrame:
+    """Add each file's `header` names, their number as `width`, and the records of its `body`."""
+    text = F.regexp_replace("content", r"\A\ufeff", "")
+    return (
+        on_all_cores(uploads)
+        .withColumn("content", text)
+        .withColumn("records", csv_syntax.records_of(F.col("content")))
+        .withColumn("header", csv_syntax.values_of(F.get("records", 0)))
+        .withColumn("width", F.array_size("header"))
+        .withColumn("body", F.slice("records", 2, F.array_size("records")))
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _table_columns() -> Column:
+    entries = (F.lit(cell) for table in TABLES for cell in (table.name, table.columns))
+    return F.try_element_at(F.create_map(*entries), "table_name")
+
+
+def _header_position(number: int) -> Column:
+    """The index in `header` of the table's column `number`; -1 or null if there is none."""
+    return (F.array_position("header", F.get(_table_columns(), number - 1)) - 1).cast("int")

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class FileFacts(NamedTuple):
+    path: str
+    size: int
+    modified_at: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +35,16 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
         yield entry.getPath().getName()
 
 
+def files_in(spark: SparkSession, path: str) -> list[FileFacts]:
+    """The file `path`, or the entries of that folder, in order; none if it does not exist."""
+    filesystem, location = resolve(spark, path)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return sorted(
+        FileFacts(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        for entry in entries
+    )
+
+
 def without_wildcards(path: str) -> str:
     """`path` as a pattern that matches only itself."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

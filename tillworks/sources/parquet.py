@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillworks.model import CSV_UPLOADS, ITEM_FEED, ORDER_FEED, REPORT_REQUESTS, Shop
+from tillworks.model import CSV_UPLOADS, ITEM_FEED, ORDER_FEED, REPORT_REQUESTS, TEXT, Shop, Table
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
@@ -18,6 +19,16 @@ def read_raw_export(spark: SparkSession, data_dir: str) -> Shop:
     return Shop.build(lambda table: _read(spark, data_dir, f"raw_{table.name}", table.text_schema))
 
 
+def read_next_export(spark: SparkSession, data_dir: str) -> Shop:
+    """The tables `next_*.parquet`: a later export of the shop, as text."""
+
+    def read(table: Table) -> DataFrame:
+        rows = spark.read.parquet(f"{data_dir}/next_{table.name}.parquet")
+        return rows.select(*(F.col(name).cast(TEXT) for name in table.columns))
+
+    return Shop.build(read)
+
+
 def read_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "order_feed", ORDER_FEED)
 

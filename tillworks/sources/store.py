@@ -11,18 +11,25 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillworks.model import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, TEXT, Shop, Table
+from pyspark.sql import functions as F
+
+from tillworks.model import (
+    DAY,
+    ORDER_ITEMS,
+    ORDERS,
+    STORED_DAY,
+    TABLES,
+    TEXT,
+    Shop,
+    Table,
+    schema_of,
+)
 from tillworks.runtime import map_in_parallel
 from tillworks.sources.filesystem import create_marker, names_descending
 
-# Sorted files let date filters skip row groups, and let an order's lines combine before a shuffle.
-_FILE_ORDER = {
-    CUSTOMERS: "customer_id",
-    PRODUCTS: "product_id",
-    ORDERS: "order_date",
-    ORDER_ITEMS: "order_id",
-}
+# Clustering lets a report skip the files of other dates and orders, and lets an order's lines
+# combine before a shuffle. The key comes last, so that a busy day or a huge order can be cut.
+_CLUSTERING = {ORDERS: ["order_date", "order_id"], ORDER_ITEMS: ["order_id", "item_id"]}
 
 
 @dataclass(frozen=True)
@@ -33,15 +40,20 @@ class Snapshot:
     folder: str
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        ordered = rows.select(table.columns).sortWithinPartitions(_FILE_ORDER[table])
-        ordered.write.parquet(f"{self.folder}/{table.name}")
+        rows, order = rows.select(table.columns), _CLUSTERING.get(table)
+        if order:
+            rows = rows.repartitionByRange(*order)
+        if table is ORDERS:
+            rows = rows.withColumn(STORED_DAY, F.col("order_date").cast(DAY))
+        rows.sortWithinPartitions(order or table.key).write.parquet(f"{self.folder}/{table.name}")
 
     def write_rejected(self, table: Table, rows: DataFrame) -> None:
         """Quarantine text rows, each with its `reason`."""
         rows.select(*table.columns, "reason").write.parquet(self._quarantine(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}")
+        schema = schema_of(table.schema, **({STORED_DAY: DAY} if table is ORDERS else {}))
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table.name}")
 
     def read_rejected(self, table: Table) -> DataFrame:
         schema = table.text_schema.add("reason", TEXT)
@@ -62,6 +74,14 @@ class Store:
         """The tables of the last completed load."""
         return Shop.build(self.current().read)
 
+    def sql(self, query: str) -> DataFrame:
+        """Answer a query on the tables of the last completed load, which it knows by their names.
+
+        The text is read in parentheses, where a statement that changes anything is a syntax error.
+        """
+        self.read().create_views()
+        return self.spark.sql(f"({query.strip().removesuffix(';')}\n)")
+
     def is_loaded(self) -> bool:
         return bool(self._published())
 
