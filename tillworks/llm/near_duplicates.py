@@ -33,7 +33,6 @@ from tillworks.llm.steps import (
     unused_name,
     utf8,
 )
-from tillworks.operators.skew import as_lookup
 from tillworks.runtime import shuffle_partitions
 
 # A set's sketch has a bit for each of 1,024 classes of shingles: whether it holds an odd number.
@@ -54,14 +53,14 @@ class HammingIndex:
 
     With the defaults, two sets with a similarity of exactly 0.8 lie beyond the radius once in
     10,000 times, and at 0.85 less than once in 10 million. `tile_side` bounds one task's share of a
-    large bucket.
+    large group.
     """
 
     chunks: int = 24
     chunk_size: int = 6
     chunk_errors: int = 1
     bits: int = 8
-    tile_side: int = 4096
+    tile_side: int = 1024
 
     def __post_init__(self) -> None:
         if not (0 <= self.chunk_errors < self.chunk_size <= 7 and 1 <= self.bits <= 8):
@@ -130,7 +129,8 @@ def near_duplicate_groups(
     texts = one_row_per_id(texts, "doc_id", "text")
     signed = stored(_signatures(texts, shingle_words, index))
 
-    signed = signed.withColumn("set_key", F.struct("set_digest", F.xxhash64("signature")))
+    set_key = F.struct("set_digest", F.xxhash64("signature").alias("signature_digest"))
+    signed = signed.withColumn("set_key", set_key)
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     distinct_sets = stored(
         signed.where(comparable)
@@ -184,7 +184,7 @@ def similar_components(
         F.count("*").alias("size"),
     )
     shared = stored(buckets.where(F.col("size") > 1))
-    larger = lookup(shared.where(F.col("size") > 2).select("bucket", "lowest"))
+    larger = lookup(shared.where(F.col("size") > 2).drop("highest"))
     members = stored(filed.join(larger, "bucket").where(F.col("doc_id") != F.col("lowest")))
 
     spokes = members.select("doc_id", "lowest").union(shared.select("highest", "lowest"))
@@ -193,63 +193,67 @@ def similar_components(
     near = spokes.join(signatures, "doc_id").join(others, "other_id").where(is_candidate)
     components = connected_components(confirm(near.select("doc_id", "other_id")))
 
-    seats = stored(_seats(members.drop("lowest"), components))
+    seats = stored(_seats(members, components))
     across = _pairs_across(seats, signatures, index, is_candidate)
     bridges, n_bridges = stored_counting(confirm(across))
     return connected_components(components.union(bridges)) if n_bridges else components
 
 
 def _seats(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Who still `asks` for partners in which group, and who `answers`.
+    """The groups in which bucket members of different components must still meet.
 
-    Only a bucket's strangers ask: its members outside its largest component. Where a bucket holds
-    most of that component, it is a crowd of near copies, which fills many other buckets too. Its
-    strangers then meet it once, in a group of its own, and not again in each bucket.
+    A crowd of near copies, and the strangers that resemble it, fill many buckets with much the same
+    members. So the buckets whose lowest ids are in one component are pooled into one group, unless
+    that would have their strangers meet over twice as many members as bucket by bucket.
     """
-    members = stored(with_component(members, components, "doc_id", "component"))
-    parts = members.groupBy("bucket", "component").count()
-    mixed = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("root"),
-        F.max("count").alias("present"),
-        F.count("*").alias("parts"),
+    spokes = members.groupBy("doc_id", "lowest").agg(F.sum("size").alias("met"))
+    spokes = with_component(spokes, components, "doc_id", "component")
+    spokes = stored(with_component(spokes, components, "lowest", "pool"))
+
+    is_stranger = F.col("component") != F.col("pool")
+    pooled = spokes.groupBy("pool", "doc_id", "component").agg(F.sum("met").alias("met"))
+    costs = pooled.groupBy("pool").agg(
+        (F.count_if(is_stranger).cast("double") * F.count("*")).alias("together"),
+        F.sum(F.when(is_stranger, F.col("met").cast("double"))).alias("apart"),
     )
-    sizes = as_lookup(components.groupBy("root").count())
-    is_crowd = F.coalesce(2 * F.col("present") > F.col("count"), F.lit(False)).alias("is_crowd")
-    mixed = mixed.where(F.col("parts") > 1).join(sizes, "root", "left")
-    mixed = lookup(mixed.select("bucket", "root", is_crowd))
-    members = members.join(mixed, "bucket")
-
-    def seated(rows: DataFrame, group: str, asks: Column | bool, answers: bool) -> DataFrame:
-        roles = {"is_bucket": group == "bucket", "asks": asks, "answers": answers}
-        columns = (F.lit(role).alias(name) for name, role in roles.items())
-        return rows.select(F.col(group).alias("group"), "doc_id", "component", *columns)
-
-    is_stranger, is_crowd = F.col("component") != F.col("root"), F.col("is_crowd")
-    crowds = components.join(mixed.where(is_crowd), "root", "left_semi").select(
-        "root", F.col("root").alias("component"), F.explode(F.array("node", "root")).alias("doc_id")
+    pays = (F.col("together") <= 2 * F.col("apart")).alias("pays")
+    pools = lookup(costs.where(F.col("together") > 0).select("pool", pays))
+
+    together = pooled.join(pools.where("pays"), "pool", "left_semi")
+    unpooled = spokes.join(pools.where("not pays"), "pool", "left_semi")
+    apart = members.join(unpooled, ["doc_id", "lowest"])
+    seat = ["doc_id", "component"]
+    return (
+        together.select(F.lit(False), "pool", *seat)
+        .union(apart.select(F.lit(True), "bucket", *seat))
+        .toDF("is_bucket", "group", *seat)
     )
-    visitors = seated(members.where(is_stranger & is_crowd), "root", asks=True, answers=False)
-    at_crowds = visitors.union(seated(crowds, "root", asks=False, answers=True)).distinct()
-    in_buckets = members.where(is_stranger | ~is_crowd)
-    return at_crowds.union(seated(in_buckets, "bucket", asks=is_stranger, answers=True))
 
 
 def _pairs_across(
     seats: DataFrame, signatures: DataFrame, index: HammingIndex, is_candidate: Column
 ) -> DataFrame:
-    """The candidate pairs that share a group but not yet a component."""
+    """The candidate pairs that share a group but not yet a component.
+
+    Only members outside a group's largest component ask for partners, so a crowd with a few
+    strangers costs in proportion to its size.
+    """
     group = ["is_bucket", "group"]
-    sizes = seats.groupBy(group).agg(
-        F.count_if("asks").alias("n_queries"), F.count_if("answers").alias("n_members")
+    parts = seats.groupBy(*group, "component").count()
+    sizes = parts.groupBy(group).agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("n_queries"),
+        F.sum("count").alias("n_members"),
     )
-    seats = seats.join(signatures, "doc_id")
-    queries, partners = tiled(
-        seats.where("asks").drop("asks", "answers"),
-        seats.where("answers"),
-        lookup(sizes),
-        "doc_id",
-        index.tile_side,
+    sizes = lookup(sizes.where(F.col("n_queries") > 0))
+    seats = (
+        seats.join(sizes.select(*group, "largest"), group)
+        .join(signatures, "doc_id")
+        .withColumn("asks", F.col("component") != F.col("largest"))
+        .drop("largest")
     )
+    asking = seats.where("asks").drop("asks")
+    queries, partners = tiled(asking, seats, sizes.drop("largest"), "doc_id", index.tile_side)
     tile, tasks = [*group, "query_block", "member_block"], shuffle_partitions(seats)
     first_bucket = index.first_shared_bucket(F.col("signature"), F.col("other_signature"))
     return (
