@@ -18,12 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import text
 from tillworks.llm.steps import stored, utf8
-from tillworks.operators.ordering import top_rows
 
 # A word has a stem of each of these lengths that leaves it an ending.
 STEM_BYTES = (4, 6)
@@ -202,18 +201,26 @@ def _features(block: text.Block, words: text.Words) -> np.ndarray:
 def _sample(labelled: DataFrame, training: Training) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The sample, a weight for each label that restores its true share, and each label's size."""
     rows = labelled.select(F.col("toxic").try_cast("int"), utf8("text").alias("text"))
-    rows = rows.where(F.col("toxic").isin(0, 1)).withColumn("draw", F.xxhash64("text"))
-    sizes = stored(rows.select("toxic", "draw", F.length("text").alias("size")).distinct())
-    fitting = sizes.where(F.col("size") <= training.max_bytes)
-    bytes_so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
-    drawn = top_rows(fitting, training.max_documents, by=["toxic"], order=["draw"])
-    drawn = drawn.withColumn("size", bytes_so_far)
-    drawn = stored(drawn.where(F.col("size") <= training.max_bytes))
-    per_label = [F.count_if(F.col("toxic") == label) for label in (0, 1)]
-    totals, taken = (np.array(table.agg(*per_label).first()) for table in (sizes, drawn))
+    rows = rows.withColumns({"draw": _draw(), "size": F.length("text")})
+    rows = rows.where(F.col("toxic").isin(0, 1) & (F.col("size") <= training.max_bytes))
+    sizes = stored(rows.drop("text").distinct())
+    totals = np.array(sizes.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
+
+    is_drawn, taken = F.lit(False), np.zeros(2, int)
+    for label, total in enumerate(totals.tolist()):
+        has_label = F.col("toxic") == label
+        early = sizes.where(has_label & (F.col("draw") * total <= 2 * training.max_documents))
+        first = early.orderBy("draw").limit(training.max_documents).toArrow()
+        taken[label] = np.sum(np.cumsum(first["size"].to_numpy()) <= training.max_bytes)
+        if taken[label]:
+            is_drawn |= has_label & (F.col("draw") <= first["draw"][taken[label] - 1].as_py())
     weights = np.maximum(totals, 1) / np.maximum(taken, 1)
-    sample = rows.join(F.broadcast(drawn), ["toxic", "draw"], "left_semi").drop("draw")
-    return stored(sample.distinct()), weights / weights[1], taken
+    return stored(rows.where(is_drawn).drop("size").distinct()), weights / weights[1], taken
+
+
+def _draw() -> Column:
+    """A pseudo-random number below 1 that depends on the text alone."""
+    return F.pmod(F.xxhash64("text"), 1 << 53) / (1 << 53)
 
 
 def _telling_features(sample: DataFrame, class_sizes: np.ndarray, limit: int) -> np.ndarray:
@@ -269,10 +276,8 @@ def _bags(sample: DataFrame, features: np.ndarray) -> pa.Table:
                     }
                 )
 
-    schema = (
-        "toxic int, draw long, n_sentences long, features array<int>, opens_sentence array<boolean>"
-    )
-    bags = sample.withColumn("draw", F.xxhash64("text")).mapInArrow(of_batches, schema)
+    occurrences = "features array<int>, opens_sentence array<boolean>"
+    bags = sample.mapInArrow(of_batches, f"toxic int, draw double, n_sentences long, {occurrences}")
     in_fixed_order = [("draw", "ascending"), ("toxic", "ascending")]
     return bags.where(F.col("n_sentences") > 0).toArrow().sort_by(in_fixed_order)
 
