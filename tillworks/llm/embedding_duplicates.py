@@ -27,17 +27,20 @@ from tillworks.runtime import empty_table, shuffle_partitions
 _FINDINGS = schema_of(vec_id=ID, n_links=COUNT, lowest=ID)
 # Allowance for single-precision rounding in squared distances.
 _ROUNDING = 1e-4
+_POINTS_PER_LIST = 64
+# Vectors on which the number of probes is tried out.
+_TRIAL_POINTS = 2048
 
 
 @dataclass(frozen=True)
 class IndexShape:
     """How the index is built.
 
-    It is fitted on at most `sample_values` numbers' worth of distinct vectors. It has the square
-    root of the distinct vectors as lists, up to `max_lists`, and `codewords` (at most 256) for each
-    `subspace_width` dimensions. Enough lists are probed, `min_probes` at least, to find the share
-    `recall` of pairs that lie exactly on the threshold; closer pairs are found more surely. A task
-    compares about `tile_side` by `tile_side` vectors at a time.
+    It is fitted on at most `sample_values` numbers' worth of distinct vectors. The lists number the
+    square root of the largest label's vectors, up to `max_lists`, and there are `codewords` (at
+    most 256) for each `subspace_width` dimensions. Enough lists are probed, `min_probes` at least,
+    to find the share `recall` of pairs that lie exactly on the threshold; closer pairs are found
+    more surely. A task compares about `tile_side` by `tile_side` vectors at a time.
     """
 
     sample_values: int = 1 << 23
@@ -97,13 +100,16 @@ def embedding_duplicate_groups(
 
 def _search(distinct: DataFrame, threshold: float, shape: IndexShape) -> DataFrame:
     """For each tile and vector linked in it: its links there, and the lowest id they lead to."""
-    count, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    groups = distinct.groupBy("label", F.size("embedding").alias("length")).count()
+    count, largest, longest = groups.agg(F.sum("count"), F.max("count"), F.max("length")).first()
     if not count:
         return empty_table(distinct.sparkSession, _FINDINGS)
-    sample = _sample(distinct, count, longest, shape)
-    lists = max(1, min(math.isqrt(count), shape.max_lists, len(sample) // 8))
-    quantiser = Quantiser.fit(sample[: 64 * lists], lists, shape.subspace_width, shape.codewords)
-    probes = quantiser.sufficient_probes(sample[-2048:], threshold, shape.recall)
+    lists = min(math.isqrt(largest), shape.max_lists)
+    sample = _sample(distinct, _POINTS_PER_LIST * lists + _TRIAL_POINTS, count, longest, shape)
+    fitted_on, tried_on = sample[: _POINTS_PER_LIST * lists], sample[-_TRIAL_POINTS:]
+    lists = max(1, min(lists, len(fitted_on) // 8))
+    quantiser = Quantiser.fit(fitted_on, lists, shape.subspace_width, shape.codewords)
+    probes = quantiser.sufficient_probes(tried_on, threshold, shape.recall)
     indexed = stored(_indexed(distinct, quantiser, min(lists, max(probes, shape.min_probes))))
 
     indexed = indexed.withColumn("length", F.size("embedding"))
@@ -125,10 +131,12 @@ def _search(distinct: DataFrame, threshold: float, shape: IndexShape) -> DataFra
     )
 
 
-def _sample(distinct: DataFrame, count: int, longest: int, shape: IndexShape) -> np.ndarray:
+def _sample(
+    distinct: DataFrame, wanted: int, count: int, longest: int, shape: IndexShape
+) -> np.ndarray:
     """Unit vectors in a fixed random order, filled up with zeros to whole subspaces."""
     width = -(-longest // shape.subspace_width) * shape.subspace_width
-    size = max(1, shape.sample_values // width)
+    size = max(1, min(wanted, shape.sample_values // width))
     draw = F.pmod(F.xxhash64("vec_id"), 1 << 53) / (1 << 53)
     drawn = distinct.where(draw < (size + 32) / count).orderBy(draw).limit(size)
     embeddings = drawn.select("embedding").toArrow()["embedding"]
@@ -201,10 +209,9 @@ def _links(
     ours = ~asks_back | (queries["vec_id"].to_numpy()[asker] < members["vec_id"].to_numpy()[member])
     member, asker = member[ours], asker[ours]
 
-    filed, linked = _units(_matrix(members["embedding"])), np.zeros(len(asker), bool)
-    for first in range(0, len(asker), 4096):
-        part = slice(first, first + 4096)
-        linked[part] = np.einsum("ij,ij->i", asking[asker[part]], filed[member[part]]) >= threshold
+    (rows, row), (columns, column) = (np.unique(at, return_inverse=True) for at in (asker, member))
+    cosines = asking[rows] @ _units(_matrix(members["embedding"]))[columns].T
+    linked = cosines[row, column] >= threshold
     return asker[linked], member[linked]
 
 
