@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import let, running_sums
-from tillworks.llm.steps import stored
-from tillworks.operators.ordering import over_group, running_total, with_ordered
+from tillworks.llm.steps import lookup, stored
+from tillworks.operators.ordering import in_steps, over_group, running_total
+from tillworks.operators.skew import join_before_grouping
 
 # The order of speakers within one turn number. Other roles come first.
 ROLE_ORDER = ("system", "user", "assistant", "tool")
 
+_TURN = ["conv_id", "slot", "content"]
 _PREFIX = ["position", "hash_a", "hash_b"]
 
 
@@ -68,23 +70,26 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     content = F.unhex(F.md5(F.concat_ws(" ", F.length("role"), "role", "text")))
-    turns = turns.withColumn("content", content)
+    speaker = F.array_position(F.lit(list(ROLE_ORDER)), F.col("role"))
+    slot = F.struct("turn", speaker.alias("speaker"))
+    turns = turns.withColumns({"content": content, "slot": slot})
     prefixes = _prefix_hashes(turns)
-    kept = prefixes.join(stored(_maximal(prefixes)), "conv_id", "left_semi")
+    absorbed = lookup(_absorbed(prefixes))
 
-    same_turn = ["conv_id", "content", "numbered"]
-    numbered = F.struct("turn").alias("numbered")
-    placed = turns.select("*", numbered).join(
-        kept.select("conv_id", "content", numbered, "position"), same_turn
-    )
+    # Only the turns beyond a conversation's first part need to be told where they belong.
     part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
+    later_parts = lookup(prefixes.select(*_TURN, part).where(F.col("part") > 0))
+    kept = join_before_grouping(turns, absorbed, "conv_id", "left_anti")
+    placed = kept.join(later_parts, _TURN, "left").fillna(0, "part")
     written = F.struct(
-        "position",
+        "slot",
+        "content",
         template.head(F.col("role")).alias("head"),
         template.body(F.col("text")).alias("body"),
         (F.col("role") == template.trained_role).alias("trained"),
     )
-    parts = placed.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(written)).alias("turns"))
+    in_order = F.sort_array(F.collect_set(written))
+    parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
     texts = F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(template.between)))
     return parts.select(
         "conv_id",
@@ -97,26 +102,22 @@ def format_conversations(
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Each distinct turn with its position from 1 and two hashes of all turns up to it."""
-    speaker = F.array_position(F.array(*map(F.lit, ROLE_ORDER)), F.col("role")).alias("speaker")
-    numbered = with_ordered(
-        stored(turns.select("conv_id", "turn", speaker, "content").distinct()),
-        by=["conv_id"],
-        order=["turn", "speaker", "content"],
-        position=running_total(F.lit(1)),
-        n_turns=over_group(F.sum, F.lit(1)),
-    )
+    counts = {"position": running_total(F.lit(1)), "n_turns": over_group(F.sum, F.lit(1))}
     rolling = {
         name: running_total(F.xxhash64(F.lit(name), "position", "content").cast("decimal(20, 0)"))
         for name in _PREFIX[1:]
     }
-    return stored(with_ordered(stored(numbered), by=["conv_id"], order=["position"], **rolling))
+    distinct = stored(turns.select(_TURN).distinct())
+    return stored(in_steps(distinct, counts, rolling, by=["conv_id"], order=["slot", "content"]))
 
 
-def _maximal(prefixes: DataFrame) -> DataFrame:
+def _absorbed(prefixes: DataFrame) -> DataFrame:
+    """The conversations that begin a longer one, or equal one with a lower id."""
     is_whole = F.col("position") == F.col("n_turns")
     wholes = prefixes.where(is_whole).groupBy(_PREFIX).agg(F.min("conv_id").alias("conv_id"))
     continued = prefixes.where(~is_whole).select(_PREFIX).distinct()
-    return wholes.join(continued, _PREFIX, "left_anti").select("conv_id")
+    maximal = wholes.join(continued, _PREFIX, "left_anti")
+    return prefixes.where(is_whole).join(maximal, "conv_id", "left_anti").select("conv_id")
 
 
 def _trained_spans(turns: Column, gap: int) -> Column:
