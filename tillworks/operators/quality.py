@@ -33,14 +33,19 @@ _DEFECTS = {
 
 def flagged_table(raw: Shop, table: Table) -> DataFrame:
     """All rows of an export's `table`, repaired where possible and with a flag for each defect."""
+    if table is ORDER_ITEMS:
+        return flagged_lines(raw.order_items, raw.orders)
     rows = null_missing_words(raw.rows(table))
     if table is CUSTOMERS:
         return rows.withColumn("email_invalid", ~is_valid_email(F.col("email")))
     if table is PRODUCTS:
         return normalize_product_names(rows)
-    if table is ORDERS:
-        return clean_orders(rows)
-    return flag_orphan_items(rows, raw.orders)
+    return clean_orders(rows)
+
+
+def flagged_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The `flagged_table` of the lines, for which only the orders are needed."""
+    return flag_orphan_items(null_missing_words(items), orders)
 
 
 def survives_cleaning(table: Table) -> Column:

@@ -7,16 +7,29 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.model import COUNT, ORDER_ITEMS, TABLES, TEXT, Shop, Table, schema_of
+from tillworks.model import (
+    COUNT,
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    TABLES,
+    TEXT,
+    Shop,
+    Table,
+    schema_of,
+)
 from tillworks.operators.quality import (
+    flagged_lines,
     flagged_table,
     offending_ids,
     quality_metrics,
     quality_report,
     survives_cleaning,
 )
-from tillworks.runtime import in_parallel, materialize, observed, summary_table
+from tillworks.runtime import in_parallel, map_in_parallel, materialize, observed, summary_table
 from tillworks.sources.csv_files import as_text, write_csv_table
+from tillworks.sources.csv_reader import read_csv_table
 from tillworks.sources.parquet import save_table
 
 _COUNTS = schema_of(table_name=TEXT, metric=TEXT, row_count=COUNT)
@@ -37,6 +50,31 @@ class QualityReport(NamedTuple):
         )
 
 
+class CheckedExport(NamedTuple):
+    """A raw export whose `lines` have been read and checked against its orders, once."""
+
+    raw: Shop
+    lines: DataFrame
+
+    @classmethod
+    def of(cls, raw: Shop) -> CheckedExport:
+        return cls(raw, materialize(flagged_lines(raw.order_items, raw.orders)))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> CheckedExport:
+        """From CSV files. The lines do not wait for the files of customers and products."""
+        read = partial(read_csv_table, spark, folder)
+
+        def orders_and_lines() -> tuple[DataFrame, ...]:
+            orders, items = map_in_parallel(spark, read, (ORDERS, ORDER_ITEMS))
+            return orders, items, materialize(flagged_lines(items, orders))
+
+        customers, products, (orders, items, lines) = in_parallel(
+            spark, partial(read, CUSTOMERS), partial(read, PRODUCTS), orders_and_lines
+        )
+        return cls(Shop(customers, products, orders, items), lines)
+
+
 def cleaned_export(raw: Shop) -> Shop:
     """The text rows that `clean_to_files` writes, for callers that need no files."""
     return Shop.build(lambda t: as_text(flagged_table(raw, t).where(survives_cleaning(t)), t))
@@ -53,12 +91,12 @@ def write_quality_report(raw: Shop, report_dir: str) -> QualityReport:
     )
 
 
-def clean_to_files(raw: Shop, cleaned_dir: str, report_dir: str) -> QualityReport:
+def clean_to_files(export: CheckedExport, cleaned_dir: str, report_dir: str) -> QualityReport:
     """Write the cleaned CSV files and the quality report, replacing earlier ones.
 
-    Defects are counted while the files are written. The lines are read and checked against the
-    orders once, and both the cleaned lines and the list of orphans come from that.
+    Defects are counted while the files are written.
     """
+    raw, lines = export
     spark = raw.orders.sparkSession
 
     def write(table: Table, rows: DataFrame) -> list[tuple]:
@@ -67,21 +105,14 @@ def clean_to_files(raw: Shop, cleaned_dir: str, report_dir: str) -> QualityRepor
         return [(table.name, metric, count) for metric, count in observation.get.items()]
 
     def repair_and_write(table: Table) -> list[tuple]:
-        return write(table, flagged_table(raw, table))
-
-    def list_offenders_and_write_lines() -> list:
-        lines = materialize(flagged_table(raw, ORDER_ITEMS))
-        offenders = offending_ids(raw, orphans=lines.where(~survives_cleaning(ORDER_ITEMS)))
-        return in_parallel(
-            spark,
-            lambda: save_table(offenders, report_dir, "offending_ids"),
-            lambda: write(ORDER_ITEMS, lines),
-        )
+        return write(table, lines if table is ORDER_ITEMS else flagged_table(raw, table))
+
+    def list_offenders() -> DataFrame:
+        orphans = lines.where(~survives_cleaning(ORDER_ITEMS))
+        return save_table(offending_ids(raw, orphans), report_dir, "offending_ids")
 
-    (offenders, line_counts), *other_counts = in_parallel(
-        spark,
-        list_offenders_and_write_lines,
-        *(partial(repair_and_write, table) for table in TABLES if table is not ORDER_ITEMS),
+    offenders, *per_table = in_parallel(
+        spark, list_offenders, *(partial(repair_and_write, table) for table in TABLES)
     )
-    counts = summary_table(spark, sum(other_counts, line_counts), _COUNTS)
+    counts = summary_table(spark, sum(per_table, []), _COUNTS)
     return QualityReport(save_table(counts, report_dir, "counts"), offenders)

@@ -33,13 +33,22 @@ _STRICT_LOAD_SUMMARY = schema_of(
 _CONFLICTING, _REPEATED = "primary_key:conflicting_rows", "primary_key:repeated_row"
 
 
-class _Reconciled(NamedTuple):
+class RowCounts(NamedTuple):
     """A table's rows as sent, and as found in each of the places that they may have gone to."""
 
     table_name: str
     sent: int
     found: tuple[int, ...]
 
+    @classmethod
+    def of(cls, table: Table, *sent_and_found: DataFrame) -> RowCounts:
+        """Count them all in one Spark job."""
+        places = range(len(sent_and_found))
+        labelled = (sent_and_found[at].select(F.lit(at).alias("place")) for at in places)
+        counts = (F.count_if(F.col("place") == at) for at in places)
+        sent, *found = reduce(DataFrame.union, labelled).agg(*counts).first()
+        return cls(table.name, sent, tuple(found))
+
     @property
     def matches(self) -> bool:
         return self.sent == sum(self.found)
@@ -59,8 +68,7 @@ def load_curated(cleaned: Shop, store: Store) -> DataFrame:
     available to `spark.sql` under their names. Returns the counts per table.
     """
     snapshot = store.new_snapshot()
-    sent = Shop(*stage_tables(cleaned, snapshot, TABLES))
-    counts = _reconcile(sent, Shop.build(snapshot.read), Shop.build(snapshot.read_rejected))
+    counts = stage_tables(cleaned, snapshot, TABLES)
     if not all(table.matches for table in counts):
         raise RowCountMismatch(f"{snapshot.folder} was not published: {counts}")
     store.publish(snapshot)
@@ -68,10 +76,10 @@ def load_curated(cleaned: Shop, store: Store) -> DataFrame:
     return summary_table(store.spark, [table.as_row() for table in counts], _LOAD_SUMMARY)
 
 
-def stage_tables(cleaned: Shop, snapshot: Snapshot, tables: Iterable[Table]) -> list[DataFrame]:
-    """Write `tables` and their quarantine into an unpublished snapshot; returns the rows sent."""
+def stage_tables(cleaned: Shop, snapshot: Snapshot, tables: Iterable[Table]) -> list[RowCounts]:
+    """Write `tables` and their quarantine into an unpublished snapshot, and count both."""
 
-    def stage(table: Table) -> DataFrame:
+    def stage(table: Table) -> RowCounts:
         checked = _check(cleaned, table)
         judged = _with_reason(checked, table)
         rejected = judged.where(F.col("reason").isNotNull()).select(
@@ -82,7 +90,7 @@ def stage_tables(cleaned: Shop, snapshot: Snapshot, tables: Iterable[Table]) ->
             lambda: snapshot.write(table, judged.where(F.col("reason").isNull())),
             lambda: snapshot.write_rejected(table, rejected),
         )
-        return checked
+        return RowCounts.of(table, checked, snapshot.read(table), snapshot.read_rejected(table))
 
     return map_in_parallel(snapshot.spark, stage, tables)
 
@@ -142,17 +150,17 @@ def load_all_or_nothing(cleaned: Shop, store: Store, report_dir: str) -> DataFra
     replaced = not any(error_rows)
     if replaced:
         store.replace(checked)
-    counts = _reconcile(checked, *([store.read()] if store.is_loaded() else []))
+    places = [store.read()] if store.is_loaded() else []
     summary = [
         (table.table_name, table.sent, bad_rows, replaced, sum(table.found))
-        for table, bad_rows in zip(counts, error_rows)
+        for table, bad_rows in zip(_count_tables(checked, *places), error_rows)
     ]
     return summary_table(spark, summary, _STRICT_LOAD_SUMMARY)
 
 
 def reconcile_row_counts(source: Shop, loaded: Shop) -> DataFrame:
     """Per table, the rows in `source` and in its `loaded` copy, and whether they are as many."""
-    summary = [table.as_row() for table in _reconcile(source, loaded)]
+    summary = [table.as_row() for table in _count_tables(source, loaded)]
     return summary_table(source.orders.sparkSession, summary, _ROW_COUNTS)
 
 
@@ -200,18 +208,8 @@ def _count_error_rows(checked: DataFrame, table: Table) -> int:
     return per_key.agg(F.sum("error_rows")).first()[0] or 0
 
 
-def _reconcile(source: Shop, *places: Shop) -> list[_Reconciled]:
-    """Count all tables of `source` and of the `places` in one Spark job."""
-    shops = (source, *places)
-    labelled = (
-        shop.rows(table).select(F.lit(f"{index}:{table.name}").alias("label"))
-        for index, shop in enumerate(shops)
-        for table in TABLES
-    )
-    counts = dict(reduce(DataFrame.union, labelled).groupBy("label").count().collect())
-
-    def of_table(name: str) -> _Reconciled:
-        sent, *found = (counts.get(f"{index}:{name}", 0) for index in range(len(shops)))
-        return _Reconciled(name, sent, tuple(found))
+def _count_tables(*shops: Shop) -> list[RowCounts]:
+    def count(table: Table) -> RowCounts:
+        return RowCounts.of(table, *(shop.rows(table) for shop in shops))
 
-    return [of_table(table.name) for table in TABLES]
+    return map_in_parallel(shops[0].orders.sparkSession, count, TABLES)

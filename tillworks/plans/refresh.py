@@ -12,7 +12,7 @@ from tillworks.model import TEXT, Shop, schema_of
 from tillworks.operators.periods import ReportRequest, date_range_report
 from tillworks.plans.analyses import run_analyses, standard_analyses
 from tillworks.plans.audit import audit_edge_cases
-from tillworks.plans.clean import QualityReport, clean_to_files
+from tillworks.plans.clean import CheckedExport, QualityReport, clean_to_files
 from tillworks.plans.load import load_all_or_nothing, load_curated
 from tillworks.runtime import empty_table, in_parallel
 from tillworks.sources.csv_files import export_fingerprint, read_written_export
@@ -60,13 +60,14 @@ class Workspace:
     def clean(self, raw: Shop | str) -> QualityReport:
         """Write the cleaned CSV files and the quality report of a raw export or its folder.
 
-        A broken file raises `BrokenExport` before anything is written.
+        A broken file raises `BrokenExport` before anything in the workspace changes.
         """
-        read = ""
         if isinstance(raw, str):
-            read, raw = export_fingerprint(self.spark, raw), read_csv_export(self.spark, raw)
+            read, export = export_fingerprint(self.spark, raw), CheckedExport.read(self.spark, raw)
+        else:
+            read, export = "", CheckedExport.of(raw)
         self._record(_CLEANING)
-        report = clean_to_files(raw, self.cleaned_dir, self.quality_dir)
+        report = clean_to_files(export, self.cleaned_dir, self.quality_dir)
         self._record(_CLEANED, read, export_fingerprint(self.spark, self.cleaned_dir))
         return report
 
