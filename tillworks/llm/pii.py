@@ -88,7 +88,7 @@ def fit_span_classifier(
 ) -> SpanClassifier:
     """Fit on the column `candidates`. `prior` is the chance of a span on which nobody votes.
 
-    The driver receives one count per kind and pattern of evidence: at most 1,296 for each kind.
+    One count per kind and pattern of evidence is collected: at most 1,296 for each kind.
     """
     counted = proposed.select(F.inline("candidates")).groupBy("kind", "evidence").count()
     patterns = sorted(counted.collect())

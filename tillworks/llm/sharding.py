@@ -108,7 +108,7 @@ def text_size(text: Column | str, overhead: int = 16) -> Column:
 def measure_slots(
     records: DataFrame, key: Sequence[str], size: Column, slots: int = DEFAULT_SLOTS
 ) -> SlotLoads:
-    """Sum `size` (null: 0) per virtual slot. The driver receives one row for each slot."""
+    """Sum `size` (null: 0) per virtual slot. Only one row for each slot is collected."""
     totals = records.groupBy(_slot(key, slots)).agg(F.sum(size), F.count("*"))
     loads = SlotLoads(np.zeros(slots, np.int64), np.zeros(slots, np.int64))
     for slot, total, count in totals.collect():
