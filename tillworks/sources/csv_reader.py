@@ -59,7 +59,7 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     fields than its header.
     """
     path = f"{folder}/{table.name}.csv"
-    files = _survey(spark, path, table)
+    files = _inspect(spark, path, table)
     _refuse_broken({file.path: file.verdict for file in files if file.is_plain})
     alike = defaultdict(list)
     for file in files:
@@ -88,7 +88,7 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _survey(spark: SparkSession, path: str, table: Table) -> list[_File]:
+def _inspect(spark: SparkSession, path: str, table: Table) -> list[_File]:
     """All files in `path`. Unless a file is plain, its verdict rests on its header alone."""
     lines, line = _lines(spark, [path]), F.col("line")
     names_a_column = reduce(operator.or_, map(line.contains, table.columns))
@@ -96,7 +96,7 @@ def _survey(spark: SparkSession, path: str, table: Table) -> list[_File]:
     first_line = F.regexp_replace(F.min_by("text", F.struct("split", "number")), r"\r\z", "")
     header, is_plain = csv_syntax.values_of(first_line), F.bool_and("is_plain")
     overlong = F.when(is_plain, F.sum("overlong"))
-    surveyed = (
+    inspected = (
         lines.where(~_is_empty(line))
         .groupBy("file_path", "file_size", "split", possible_header.alias("text"))
         .agg(
@@ -113,7 +113,7 @@ def _survey(spark: SparkSession, path: str, table: Table) -> list[_File]:
             csv_syntax.verdict(header, F.lit(table.columns), F.lit(False), overlong),
         )
     )
-    facts = {urlparse(uri).path: rest for uri, *rest in surveyed.collect()}
+    facts = {urlparse(uri).path: rest for uri, *rest in inspected.collect()}
     files = [_File(unquote(uri), *facts.get(urlparse(uri).path, ())) for uri in lines.inputFiles()]
     return files or [_File(path)]
 
