@@ -81,11 +81,11 @@ def test_a_version_is_stored_for_each_change_and_a_half_written_one_is_skipped(s
 
 def test_odd_rows_all_get_a_place_and_survive_writing(spark, tmp_path):
     rows = [(1, None), (2, ""), (None, "a"), (None, "b"), (3, "é"), (3, "é"), (4, "x" * 2_000_000)]
-    docs = with_clashing(documents(spark, rows), "shard", "Position", "rows_before")
+    docs = with_clashing(documents(spark, rows), "shard", "Position", "place")
     write_shards(assigned(spark, docs, tmp_path / "maps"), str(tmp_path / "shards"))
     found = spark.read.parquet(str(tmp_path / "shards"))
     expected = [(*row, "mine") for row in rows]
-    assert_same_rows(found.select("doc_id", "text", "rows_before"), expected)
+    assert_same_rows(found.select("doc_id", "text", "place"), expected)
     assert_gapless(found.select("shard", "position").collect())
 
 

@@ -141,15 +141,15 @@ def assign_shards(
     for shard in range(shards):
         counts = loads.rows[owners == shard]
         rows_before[owners == shard] = np.cumsum(counts) - counts
-    before = unused_name(records, "rows_before")
-    places = _slot_table(records.sparkSession, shard=owners, **{before: rows_before})
+    place = unused_name(records, "place")
+    places = _slot_table(records.sparkSession, shard=owners, rows_before=rows_before)
+    places = F.broadcast(places.select(F.struct("*").alias(place)))
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*key)) - 1
     return (
-        records.drop("virtual_slot", "shard", "position")
-        .withColumn("virtual_slot", _slot(key, slots))
-        .join(F.broadcast(places), "virtual_slot")
-        .withColumn("position", F.col(before) + in_slot)
-        .drop(before)
+        records.join(places, _slot(key, slots) == F.col(place)["virtual_slot"])
+        .withColumns({name: F.col(place)[name] for name in ("virtual_slot", "shard")})
+        .withColumn("position", F.col(place)["rows_before"] + in_slot)
+        .drop(place)
     )
 
 
