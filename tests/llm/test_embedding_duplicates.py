@@ -9,7 +9,7 @@ from tests.llm.corpus import lowest_reachable, sample_rows, with_clashing
 from tests.support import assert_same_rows, frame, tuples
 from tillworks.llm import queries
 from tillworks.llm.embedding_duplicates import IndexShape, embedding_duplicate_groups
-from tillworks.llm.quantiser import Quantiser
+from tillworks.llm.quantiser import Quantiser, from_bytes, to_bytes
 
 
 def vectors(spark, rows):
@@ -52,7 +52,7 @@ def test_a_crowd_with_exact_copies_is_counted_exactly_over_many_tiles(spark):
     matrix = np.vstack((strangers, crowd, crowd[:20], crowd[:5]))
     ids = chance.permutation(len(matrix)).tolist()
     rows = [(i, vector, int(i % 7 == 0)) for i, vector in zip(ids, matrix.tolist())]
-    shape = IndexShape(max_lists=6, min_probes=4, tile_side=40)
+    shape = IndexShape(max_lists=6, min_probes=4, code_tile_side=70, tile_side=40)
     found = embedding_duplicate_groups(vectors(spark, rows), shape=shape)
     assert_same_rows(found, groups_by_brute_force(rows))
 
@@ -67,6 +67,32 @@ def test_table_distances_are_off_by_at_most_the_stored_error():
     assert (np.abs(estimates - exact) <= errors[:, None] + 1e-4).all() and errors.mean() < 0.5
 
 
+def test_rounding_to_bytes_moves_a_vector_by_the_stated_small_error():
+    matrix = units(np.random.default_rng(16).standard_normal((500, 64))).astype(np.float32)
+    rounded, errors = to_bytes(matrix)
+    assert rounded.nbytes == 500 * 64 and errors.max() < 0.02
+    assert np.allclose(np.linalg.norm(from_bytes(rounded) - matrix, axis=1), errors)
+
+
+def test_the_shortlist_loses_no_link_that_is_a_hair_above_the_threshold(spark):
+    # Codes of two dimensions are nearly exact, so the rounding of the queries decides here.
+    chance = np.random.default_rng(17)
+    originals = units(chance.standard_normal((30, 2)))
+    matrix = np.vstack((originals, turned(chance, originals, np.full(30, 0.930001))))
+    rows = [(i, vector, i % 30) for i, vector in enumerate(matrix.tolist())]
+    found = embedding_duplicate_groups(vectors(spark, rows))
+    assert_same_rows(found, [(i, 1, i % 30, i < 30) for i in range(60)])
+
+
+def test_one_long_list_is_searched_to_its_end(spark):
+    chance = np.random.default_rng(18)
+    originals = units(chance.standard_normal((2000, 24)))
+    matrix = np.vstack((originals, turned(chance, originals[:400], chance.uniform(0.9, 1, 400))))
+    rows = [(i, vector, 0) for i, vector in enumerate(matrix.tolist())]
+    found = embedding_duplicate_groups(vectors(spark, rows), shape=IndexShape(max_lists=1))
+    assert_same_rows(found, groups_by_brute_force(rows))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     alone = [(i, vector, 1) for i, vector in enumerate(unusable)]

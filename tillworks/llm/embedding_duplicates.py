@@ -1,35 +1,42 @@
 """Near-duplicate vectors through product quantisation.
 
 Every vector is filed in the list of its nearest centroid, with short codes for its residual, and
-searches its few nearest lists. Table lookups estimate its distance to their members, and those that
-could be close enough are reranked by exact cosine. Lists are cut into tiles, which report link
-counts and a spanning forest, so a crowd of near copies is never written out as pairs.
+searches its few nearest lists. The lists hold only those codes, and a search travels to them with
+one byte for each dimension. Table lookups estimate its distance to their members, and only vectors
+that could be close enough to another are fetched in full and reranked by exact cosine. Lists are
+cut into tiles, which report vectors and never pairs, so a crowd's links are not written out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillworks.llm.components import connected_components, with_component
-from tillworks.llm.quantiser import Quantiser
-from tillworks.llm.steps import one_row_per_id, stored, tiled
-from tillworks.model import COUNT, ID, schema_of
+from tillworks.llm.quantiser import Quantiser, from_bytes, to_bytes
+from tillworks.llm.steps import lookup, one_row_per_id, stored, tiled
+from tillworks.model import COUNT, FLAG, ID, schema_of
 from tillworks.runtime import empty_table, shuffle_partitions
 
+_LIST = ["label", "length", "list"]
+_SHORTLIST = schema_of(vec_id=ID, list=T.IntegerType(), asks=FLAG)
 _FINDINGS = schema_of(vec_id=ID, n_links=COUNT, lowest=ID)
 # Allowance for single-precision rounding in squared distances.
 _ROUNDING = 1e-4
 _POINTS_PER_LIST = 64
 # Vectors on which the number of probes is tried out.
 _TRIAL_POINTS = 2048
+# A task estimates the distances of this many queries to this many codes at a time.
+_QUERIES_AT_ONCE, _CODES_AT_ONCE = 256, 1024
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,8 @@ class IndexShape:
     square root of the largest label's vectors, up to `max_lists`, and there are `codewords` (at
     most 256) for each `subspace_width` dimensions. Enough lists are probed, `min_probes` at least,
     to find the share `recall` of pairs that lie exactly on the threshold; closer pairs are found
-    more surely. A task compares about `tile_side` by `tile_side` vectors at a time.
+    more surely. A task searches about `code_tile_side` codes for as many queries, and reranks about
+    `tile_side` by `tile_side` full vectors.
     """
 
     sample_values: int = 1 << 23
@@ -49,6 +57,7 @@ class IndexShape:
     codewords: int = 64
     min_probes: int = 8
     recall: float = 0.999
+    code_tile_side: int = 16384
     tile_side: int = 1024
 
 
@@ -59,7 +68,7 @@ def embedding_duplicate_groups(
 
     Returns vec_id, n_links (the vectors linked to it directly), component_id (the lowest id that
     links lead to) and kept. Cosines are in double precision and no link is below the threshold.
-    Only probing can miss a link: estimates are widened by each vector's own quantisation error.
+    Only probing can miss a link: estimates are widened by both vectors' own quantisation errors.
 
     A vector links with nothing if it has no label or id, or is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths do not link. Rows that share an id are one
@@ -111,24 +120,51 @@ def _search(distinct: DataFrame, threshold: float, shape: IndexShape) -> DataFra
     quantiser = Quantiser.fit(fitted_on, lists, shape.subspace_width, shape.codewords)
     probes = quantiser.sufficient_probes(tried_on, threshold, shape.recall)
     indexed = stored(_indexed(distinct, quantiser, min(lists, max(probes, shape.min_probes))))
+    shortlist = _shortlist(indexed, quantiser, threshold, shape.code_tile_side)
+
+    seats = indexed.join(lookup(shortlist), "vec_id")
+    in_full = [*_LIST, "vec_id", "copies", "embedding"]
+    return _per_tile(
+        seats.where("asks").select(*in_full, F.col("probes")[0].alias("home")),
+        seats.where("not asks").select(*in_full, "probes"),
+        shape.tile_side,
+        lambda queries, members: _rerank_tile(queries, members, lists, threshold),
+        _FINDINGS,
+    )
+
 
-    indexed = indexed.withColumn("length", F.size("embedding"))
-    members = indexed.withColumn("list", F.col("probes")[0])
-    queries = indexed.select("*", F.posexplode("probes").alias("rank", "list"))
-    sizes = queries.groupBy("label", "length", "list").agg(
-        F.count("*").alias("n_queries"), F.count_if(F.col("rank") == 0).alias("n_members")
+def _shortlist(indexed: DataFrame, quantiser: Quantiser, threshold: float, side: int) -> DataFrame:
+    """The vectors that may have a link in a list, as one that `asks` there or as its member."""
+    named = ["label", "length", "vec_id"]
+    return _per_tile(
+        indexed.select(*named, F.explode("probes").alias("list"), "rounded", "rounding_error"),
+        indexed.select(*named, F.col("probes")[0].alias("list"), "codes", "error"),
+        side,
+        lambda queries, members: _shortlist_tile(queries, members, quantiser, threshold),
+        _SHORTLIST,
+    ).distinct()
+
+
+def _per_tile(
+    queries: DataFrame,
+    members: DataFrame,
+    side: int,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: T.StructType,
+) -> DataFrame:
+    """Let each list's `queries` meet its `members` once, about `side` of each at a time."""
+    asking, filed = queries.select(*_LIST, F.lit(True)), members.select(*_LIST, F.lit(False))
+    seats = asking.union(filed).toDF(*_LIST, "asks")
+    sizes = seats.groupBy(_LIST).agg(
+        F.count_if("asks").alias("n_queries"), F.count_if(~F.col("asks")).alias("n_members")
     )
-    queries = queries.withColumn("home", F.col("probes")[0])
-    queries = queries.drop("probes", "rank", "codes", "error")
-    sizes = stored(sizes.where(F.col("n_members") > 0))
-    tile = ["label", "length", "list", "query_block", "member_block"]
+    sizes = stored(sizes.where(F.least("n_queries", "n_members") > 0))
+    tile = [*_LIST, "query_block", "member_block"]
     queries, members = (
-        side.toDF(*side.columns).repartition(shuffle_partitions(side), *tile).groupBy(*tile)
-        for side in tiled(queries, members, sizes, "vec_id", shape.tile_side)
-    )
-    return queries.cogroup(members).applyInArrow(
-        lambda asking, filed: _search_tile(asking, filed, quantiser, threshold), _FINDINGS
+        rows.toDF(*rows.columns).repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
+        for rows in tiled(queries, members, sizes, "vec_id", side)
     )
+    return queries.cogroup(members).applyInArrow(compare, schema)
 
 
 def _sample(
@@ -147,7 +183,7 @@ def _sample(
 
 
 def _indexed(distinct: DataFrame, quantiser: Quantiser, n_probes: int) -> DataFrame:
-    """Add the lists to search, the first being the vector's own, its codes and their error."""
+    """Add the lists to search, the first being the vector's own, and its two short forms."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,27 +191,62 @@ def _indexed(distinct: DataFrame, quantiser: Quantiser, n_probes: int) -> DataFr
                 units = quantiser.padded(_units(matrix))
                 probes = quantiser.nearest_lists(units, n_probes).astype(np.int32)
                 codes, errors = quantiser.encode(units, probes[:, 0])
+                rounded, rounding_errors = to_bytes(units)
                 offsets = np.arange(len(rows) + 1) * n_probes
                 yield (
                     batch.take(rows)
+                    .append_column("length", batch["embedding"].value_lengths().take(rows))
                     .append_column("probes", pa.ListArray.from_arrays(offsets, probes.ravel()))
-                    .append_column("codes", pa.array([code.tobytes() for code in codes]))
+                    .append_column("codes", _packed(codes))
                     .append_column("error", pa.array(errors, pa.float32()))
+                    .append_column("rounded", _packed(rounded[:, : matrix.shape[1]]))
+                    .append_column("rounding_error", pa.array(rounding_errors, pa.float32()))
                 )
 
-    added = {"probes": "array<int>", "codes": "binary", "error": "float"}
+    added = {"length": "int", "probes": "array<int>", "codes": "binary", "error": "float"}
+    added |= {"rounded": "binary", "rounding_error": "float"}
     schema = distinct.withColumns({n: F.lit(None).cast(kind) for n, kind in added.items()}).schema
     return distinct.mapInArrow(of_batches, schema)
 
 
-def _search_tile(
+def _shortlist_tile(
     queries: pa.Table, members: pa.Table, quantiser: Quantiser, threshold: float
 ) -> pa.Table:
+    query_is_near, member_is_near = _near_another(queries, members, quantiser, threshold)
+    sides = (queries.filter(query_is_near), True), (members.filter(member_is_near), False)
+    return pa.concat_tables(
+        pa.table({"vec_id": near["vec_id"], "list": near["list"], "asks": np.full(len(near), asks)})
+        for near, asks in sides
+    )
+
+
+def _near_another(
+    queries: pa.Table, members: pa.Table, quantiser: Quantiser, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, and each member, whether the estimates leave room for a link in this tile."""
+    query_is_near, member_is_near = np.zeros(len(queries), bool), np.zeros(len(members), bool)
+    if not len(queries) or not len(members):
+        return query_is_near, member_is_near
+    asking = quantiser.padded(from_bytes(_unpacked(queries["rounded"], np.int8)))
+    codes, home = _unpacked(members["codes"], np.uint8), members["list"][0].as_py()
+    query_ids, member_ids = queries["vec_id"].to_numpy(), members["vec_id"].to_numpy()
+    errors = members["error"].to_numpy() + queries["rounding_error"].to_numpy().max()
+    reach = (math.sqrt(2 - 2 * threshold) + errors) ** 2 + _ROUNDING
+    blocks = _slices(len(members), _CODES_AT_ONCE), _slices(len(queries), _QUERIES_AT_ONCE)
+    for rows, columns in product(*blocks):
+        near = quantiser.squared_distances(codes[rows], home, asking[columns]) <= reach[rows, None]
+        near &= member_ids[rows, None] != query_ids[columns]
+        member_is_near[rows] |= near.any(axis=1)
+        query_is_near[columns] |= near.any(axis=0)
+    return query_is_near, member_is_near
+
+
+def _rerank_tile(queries: pa.Table, members: pa.Table, lists: int, threshold: float) -> pa.Table:
     ids, copies = (
         np.concatenate((queries[name].to_numpy(), members[name].to_numpy()))
         for name in ("vec_id", "copies")
     )
-    asker, member = _links(queries, members, quantiser, threshold)
+    asker, member = _links(queries, members, lists, threshold)
     ends = np.stack((asker, member + len(queries)))
     nodes, links = np.unique(ids[ends], return_inverse=True)
     links = links.reshape(2, -1)
@@ -190,29 +261,32 @@ def _search_tile(
 
 
 def _links(
-    queries: pa.Table, members: pa.Table, quantiser: Quantiser, threshold: float
+    queries: pa.Table, members: pa.Table, lists: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The query and member rows of the links that this tile, and no other, answers for."""
     if not len(queries) or not len(members):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    asking, probes = _units(_matrix(queries["embedding"])), _matrix(members["probes"])
-    packed = b"".join(members["codes"].to_pylist())
-    codes = np.frombuffer(packed, np.uint8).reshape(len(members), -1)
-    estimates = quantiser.squared_distances(codes, probes[0, 0], quantiser.padded(asking))
-    reach = math.sqrt(2 - 2 * threshold) + members["error"].to_numpy()
-    member, asker = np.nonzero(estimates <= reach[:, None] ** 2 + _ROUNDING)
+    asking, filed = (_units(_matrix(side["embedding"])) for side in (queries, members))
+    asker, member = np.nonzero(asking @ filed.T >= threshold)
 
     # Two vectors that search each other's lists meet twice. Then the lower id does the asking.
-    searches = np.zeros((len(members), len(quantiser.centroids)), bool)
-    np.put_along_axis(searches, probes, True, axis=1)
+    searches = np.zeros((len(members), lists), bool)
+    np.put_along_axis(searches, _matrix(members["probes"]), True, axis=1)
     asks_back = searches[member, queries["home"].to_numpy()[asker]]
     ours = ~asks_back | (queries["vec_id"].to_numpy()[asker] < members["vec_id"].to_numpy()[member])
-    member, asker = member[ours], asker[ours]
+    return asker[ours], member[ours]
+
+
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, count, size)]
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix])
+
 
-    (rows, row), (columns, column) = (np.unique(at, return_inverse=True) for at in (asker, member))
-    cosines = asking[rows] @ _units(_matrix(members["embedding"]))[columns].T
-    linked = cosines[row, column] >= threshold
-    return asker[linked], member[linked]
+def _unpacked(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind).reshape(len(packed), -1)
 
 
 def _by_length(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -47,7 +47,7 @@ class Quantiser:
         return codes.T.astype(np.uint8), np.sqrt((lost**2).sum(axis=(0, 2)))
 
     def squared_distances(self, codes: np.ndarray, home: int, queries: np.ndarray) -> np.ndarray:
-        """From one list's coded members (rows) to exact `queries` (columns), by table lookups."""
+        """From one list's coded members (rows) to uncoded `queries` (columns), by table lookup."""
         residuals = queries - self.centroids[home]
         distances = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
         parts = _by_subspace(residuals, self.codebooks.shape[2])
@@ -70,6 +70,18 @@ class Quantiser:
         return int(np.quantile(needed, recall, method="higher"))
 
 
+def to_bytes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors rounded to a byte for each dimension, and how far that moves each of them."""
+    rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+    return rounded, np.linalg.norm(units - from_bytes(rounded), axis=1)
+
+
+def from_bytes(rounded: np.ndarray) -> np.ndarray:
+    """The unit vectors that the result of `to_bytes` stands for."""
+    vectors = rounded.astype(np.float32)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _by_subspace(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.ascontiguousarray(vectors.reshape(len(vectors), -1, width).swapaxes(0, 1))
 
