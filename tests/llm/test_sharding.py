@@ -89,6 +89,23 @@ def test_odd_rows_all_get_a_place_and_survive_writing(spark, tmp_path):
     assert_gapless(found.select("shard", "position").collect())
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_key_with_a_third_of_the_rows_is_scattered_and_moves_no_other(spark, tmp_path, hot_id):
+    ordinary = [(i, "word " * (i % 9)) for i in range(100, 4100)] + [(100, "again")]
+    rows = ordinary + [(hot_id, "the same text")] * 2000
+    docs = with_clashing(documents(spark, rows), "salt")
+    found = assigned(spark, docs, tmp_path / "all", shards=40).collect()
+    assert_same_rows([(r.doc_id, r.text, r.salt) for r in found], [(*r, "mine") for r in rows])
+    assert_gapless((row.shard, row.position) for row in found)
+    sizes = np.bincount([row.shard for row in found], [len(row.text) + 16 for row in found])
+    assert sizes.max() < 1.01 * sizes.min()
+    assert max(Counter(row.virtual_slot for row in found).values()) < 12
+
+    alone = assigned(spark, documents(spark, ordinary), tmp_path / "ordinary")
+    others = [(row.doc_id, row.virtual_slot) for row in found if row.doc_id != hot_id]
+    assert_same_rows(others, alone.select("doc_id", "virtual_slot"))
+
+
 def test_empty_table(spark, tmp_path):
     assert assigned(spark, documents(spark, []), tmp_path, shards=4).count() == 0
     assert set(Counter(SlotMapHistory(spark, str(tmp_path)).read().owners).values()) == {2048}

@@ -2,7 +2,7 @@
 
 A record's key hashes to one of thousands of slots, and that never changes. A small versioned map
 says which shard holds each slot. Rebalancing edits the map, so only the records of moved slots
-change their shard.
+change their shard. A key with so many records that they would swamp a slot is salted.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.steps import unused_name
+from tillworks.llm.steps import stored, unused_name
 from tillworks.sources.filesystem import exists, names_descending
 
 DEFAULT_SLOTS = 8192
+# By chance alone, a slot of a small table can hold this many rows more than the mean.
+_CHANCE_ROWS = 8
 
 
 class SlotLoads(NamedTuple):
@@ -133,9 +135,14 @@ def assign_shards(
     the largest size that the data will reach; their number cannot change later.
 
     Null is a key like any other and a null size is 0. Rows with equal keys share a slot and take
-    consecutive positions. An empty table gives no rows, and a map that spreads the slots evenly.
+    consecutive positions. Only a key that has more rows than a usual slot, and fills its own to
+    over twice that, is scattered over all slots, by the order in which its rows are read. An empty
+    table gives no rows, and a map that spreads the slots evenly.
     """
-    loads = measure_slots(records, key, size, slots)
+    loads, salt = measure_slots(records, key, size, slots), unused_name(records, "salt")
+    if hot_hashes := _hot_key_hashes(records, key, loads):
+        records, key = _salted(records, F.xxhash64(*key).isin(hot_hashes), salt), [*key, salt]
+        loads = measure_slots(records, key, size, slots)
     owners = np.array(history.rebalance(loads, shards).owners)
     rows_before = np.zeros(slots, np.int64)
     for shard in range(shards):
@@ -149,7 +156,7 @@ def assign_shards(
         records.join(places, _slot(key, slots) == F.col(place)["virtual_slot"])
         .withColumns({name: F.col(place)[name] for name in ("virtual_slot", "shard")})
         .withColumn("position", F.col(place)["rows_before"] + in_slot)
-        .drop(place)
+        .drop(place, salt)
     )
 
 
@@ -162,6 +169,26 @@ def _slot(key: Sequence[str], slots: int) -> Column:
     return F.pmod(F.xxhash64(*key), slots).cast("int")
 
 
+def _hot_key_hashes(records: DataFrame, key: Sequence[str], loads: SlotLoads) -> list[int]:
+    """The keys that swamp their slots. Each exceeds a mean slot, so the slots outnumber them."""
+    usual = float(loads.rows.mean()) + _CHANCE_ROWS
+    crowded = np.flatnonzero(loads.rows > 2 * usual).tolist()
+    if not crowded:
+        return []
+    suspects = records.where(_slot(key, len(loads.rows)).isin(crowded))
+    counts = suspects.groupBy(F.xxhash64(*key)).count()
+    return [key_hash for key_hash, _ in counts.where(F.col("count") > usual).collect()]
+
+
+def _salted(records: DataFrame, is_hot: Column, salt: str) -> DataFrame:
+    """Add `salt`: a number of its own for each hot row, and null, which hashes skip, for the rest.
+
+    The numbers are fixed in a table, so a task that is run again finds its rows in the same slots.
+    """
+    numbered = stored(records.where(is_hot).withColumn(salt, F.monotonically_increasing_id()))
+    return records.where(~is_hot).unionByName(numbered, allowMissingColumns=True)
+
+
 def _slot_table(spark: SparkSession, shard: Sequence[int], **more: np.ndarray) -> DataFrame:
     slots = np.arange(len(shard), dtype=np.int32)
     return spark.createDataFrame(
