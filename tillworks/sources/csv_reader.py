@@ -52,25 +52,29 @@ def read_csv_export(spark: SparkSession, folder: str) -> Shop:
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """One table as text, with empty fields, and those that a short record lacks, as null.
+    """One table of the export in `folder`, as `read_csv_files` reads it."""
+    return read_csv_files(spark, [f"{folder}/{table.name}.csv"], table)
+
+
+def read_csv_files(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
+    """The files at `paths` as text. Empty fields, and those that a short record lacks, are null.
 
     Columns bind by the names in each file's own header, in any order. Raises `BrokenExport` if a
     file is empty, ends inside quotes, has other columns than the table, or has a record with more
     fields than its header.
     """
-    path = f"{folder}/{table.name}.csv"
-    files = _inspect(spark, path, table)
+    files = _inspect(spark, paths, table)
     _refuse_broken({file.path: file.verdict for file in files if file.is_plain})
     alike = defaultdict(list)
     for file in files:
         alike[tuple(file.header), file.is_plain].append(file)
 
     def read(group: list[_File]) -> DataFrame:
-        paths = [path] if len(alike) == 1 else [without_wildcards(file.path) for file in group]
+        chosen = paths if len(alike) == 1 else [without_wildcards(file.path) for file in group]
         if not group[0].is_plain:
-            return _read_by_assembling(_lines(spark, paths), group, table)
+            return _read_by_assembling(_lines(spark, chosen), group, table)
         reader = spark.read.schema(schema_of(**dict.fromkeys(group[0].header, TEXT)))
-        return reader.options(**DIALECT).csv(paths).select(table.columns)
+        return reader.options(**DIALECT).csv(chosen).select(table.columns)
 
     rows = reduce(DataFrame.union, map(read, alike.values()))
     return spread_if_large(rows, sum(file.size for file in files))
@@ -88,9 +92,9 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _inspect(spark: SparkSession, path: str, table: Table) -> list[_File]:
-    """All files in `path`. Unless a file is plain, its verdict rests on its header alone."""
-    lines, line = _lines(spark, [path]), F.col("line")
+def _inspect(spark: SparkSession, paths: list[str], table: Table) -> list[_File]:
+    """All files at `paths`. Unless a file is plain, its verdict rests on its header alone."""
+    lines, line = _lines(spark, paths), F.col("line")
     names_a_column = reduce(operator.or_, map(line.contains, table.columns))
     possible_header = F.when((F.col("split") == 0) & names_a_column, line).otherwise("")
     first_line = F.regexp_replace(F.min_by("text", F.struct("split", "number")), r"\r\z", "")
@@ -115,7 +119,7 @@ def _inspect(spark: SparkSession, path: str, table: Table) -> list[_File]:
     )
     facts = {urlparse(uri).path: rest for uri, *rest in inspected.collect()}
     files = [_File(unquote(uri), *facts.get(urlparse(uri).path, ())) for uri in lines.inputFiles()]
-    return files or [_File(path)]
+    return files or list(map(_File, paths))
 
 
 def _read_by_assembling(lines: DataFrame, files: list[_File], table: Table) -> DataFrame:

@@ -52,6 +52,15 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def refuse_to_skip_batches(spark: SparkSession, checkpoint: str, table: str, reached: int) -> None:
+    """A `table` that is ahead of the `checkpoint` would take the next batches for repeats."""
+    offsets = names_descending(spark, f"{checkpoint}/offsets")
+    if reached > max((int(name) + 1 for name in offsets if name.isdigit()), default=INITIAL_BATCH):
+        raise RuntimeError(
+            f"{table} holds batch {reached} but there is no checkpoint of it; use a new folder"
+        )
+
+
 class FeedJob(ABC):
     """A job that folds `feeds` into tables. It keeps these and its checkpoint in `folder`."""
 
@@ -86,7 +95,9 @@ class FeedJob(ABC):
 
     def follow(self, streams: Sequence[DataFrame], every: str | None = None) -> StreamingQuery:
         """Follow one streaming DataFrame per feed, from any source that can be replayed."""
-        self._refuse_to_skip_batches()
+        for name in names_descending(self.spark, self.folder):
+            table = self.table(name, T.StructType())
+            refuse_to_skip_batches(self.spark, self._checkpoint, table.folder, table.last_batch())
 
         def apply_batch(rows: DataFrame, batch_id: int) -> None:
             parts = (rows.where(F.col("feed") == f.name).select(f.schema.names) for f in self.feeds)
@@ -118,14 +129,3 @@ class FeedJob(ABC):
         log = self.table(f"seen_{feed.name}", feed.schema, *keys)
         seen = log.lookup(messages.select(keys), before=batch)
         return log.commit(batch, messages.distinct().join(seen, keys, "left_anti"))
-
-    def _refuse_to_skip_batches(self) -> None:
-        """A table that is ahead of the checkpoint would take the next batches for repeats."""
-        offsets = names_descending(self.spark, f"{self._checkpoint}/offsets")
-        planned = max((int(name) + 1 for name in offsets if name.isdigit()), default=INITIAL_BATCH)
-        for name in names_descending(self.spark, self.folder):
-            if (reached := self.table(name, T.StructType()).last_batch()) > planned:
-                raise RuntimeError(
-                    f"{self.folder}/{name} holds batch {reached} but there is no checkpoint of it;"
-                    " use a new folder"
-                )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.model import FLAG, ORDERS, TEXT, TIME, schema_of
 from tillworks.operators.cleaning import clean_orders, null_missing_words
-from tillworks.sources.csv_files import DIALECT
-from tillworks.streaming.feeds import MAX_FILES_PER_BATCH, triggered
+from tillworks.runtime import empty_table, scratch_scope
+from tillworks.sources.csv_reader import read_csv_files
+from tillworks.sources.filesystem import create_marker, names_descending, without_wildcards
+from tillworks.streaming.feeds import MAX_FILES_PER_BATCH, refuse_to_skip_batches, triggered
 
 _CLEAN_ORDERS = schema_of(
     order_id=TEXT,
@@ -25,27 +29,50 @@ _CLEAN_ORDERS = schema_of(
 class CleanOrders:
     """Appends every arriving order row, cleaned and flagged, to a table in `folder` exactly once.
 
-    Spark's file sink logs the files of each completed batch, and readers see only those.
+    The stream only tracks which files are new. They are read like those of an export, so each is
+    checked first and a large one is shared by many tasks. A batch is written into a folder of its
+    own, and readers see it once its marker exists.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._table, self._markers = f"{folder}/orders", f"{folder}/committed"
 
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Follow the folder `orders.csv` in `landing_dir`, resuming where an earlier run stopped.
 
-        A file whose header is not the standard one stops the stream instead of being misread.
+        A file that cannot be read without losing data stops the stream before any row of its batch
+        is written. Mend the file where it lies and start again. Files of no bytes are passed over.
         """
-        files = (
-            self.spark.readStream.schema(ORDERS.text_schema)
-            .options(**DIALECT, multiLine=True, enforceSchema=False)
+        checkpoint = f"{self.folder}/checkpoint"
+        refuse_to_skip_batches(self.spark, checkpoint, self._table, self._last_batch())
+        arrivals = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
             .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-            .csv(f"{landing_dir}/{ORDERS.name}.csv")
+            .load(f"{landing_dir}/{ORDERS.name}.csv")
+            .select("path")
         )
-        writer = clean_orders(null_missing_words(files)).writeStream.format("parquet")
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return triggered(writer, every).start(f"{self.folder}/orders")
+        writer = arrivals.writeStream.option("checkpointLocation", checkpoint)
+        return triggered(writer.foreachBatch(self._append), every).start()
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_CLEAN_ORDERS).parquet(f"{self.folder}/orders")
+        parts = [f"{self._table}/{name}" for name in names_descending(self.spark, self._markers)]
+        if not parts:
+            return empty_table(self.spark, _CLEAN_ORDERS)
+        return self.spark.read.schema(_CLEAN_ORDERS).parquet(*parts)
+
+    def _append(self, arrivals: DataFrame, batch_id: int) -> None:
+        batch = batch_id + 1
+        paths = [without_wildcards(file.path) for file in arrivals.collect()]
+        if not paths or batch <= self._last_batch():
+            return
+        name = f"{batch:010d}-{uuid.uuid4().hex}"
+        with scratch_scope(self.spark):
+            rows = read_csv_files(self.spark, paths, ORDERS)
+            clean_orders(null_missing_words(rows)).write.parquet(f"{self._table}/{name}")
+        create_marker(self.spark, f"{self._markers}/{name}")
+
+    def _last_batch(self) -> int:
+        return int(next(names_descending(self.spark, self._markers), "0").partition("-")[0])
