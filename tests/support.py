@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -94,10 +96,12 @@ def physical_plan(rows: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """What some Spark jobs did: the rows that they read from and wrote to files, and the plans."""
+    """What some Spark jobs did: the rows that they read, wrote and shuffled, and the plans."""
 
     rows_read: int = 0
     rows_written: int = 0
+    rows_shuffled: int = 0
+    failed_fetches: int = 0
     plans: dict[int, dict] = field(default_factory=dict)
 
     def nodes(self) -> list[dict]:
@@ -137,6 +141,30 @@ def logged_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         if task := event.get("Task Metrics"):
             work.rows_read += task["Input Metrics"]["Records Read"]
             work.rows_written += task["Output Metrics"]["Records Written"]
+            work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.failed_fetches += event.get("Task End Reason", {}).get("Reason") == "FetchFailed"
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Whenever a job starts, make Spark forget all shuffle output, as when executors are lost."""
+    context, done = spark._jsc.sc(), Event()
+
+    def keep_losing() -> None:
+        scheduler, outputs = context.dagScheduler(), context.env().mapOutputTracker()
+        seen = scheduler.numTotalJobs()
+        while not done.wait(0.002):
+            if (started := scheduler.numTotalJobs()) > seen:
+                outputs.removeOutputsOnExecutor(context.env().executorId())
+                seen = started
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            done.set()
+            losing.result()
 
 
 def _sorted(rows: DataFrame | Iterable) -> list[tuple]:
