@@ -8,7 +8,7 @@ from os.path import commonprefix
 import pytest
 
 from tests.llm.corpus import documents, edited, prose, sample_rows, with_clashing
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, logged_work
 from tillworks.llm import bwt, queries
 from tillworks.llm.repeats import MergeLayout, remove_repeats
 from tillworks.operators import skew
@@ -81,6 +81,17 @@ def test_hot_and_crowded_anchors_give_the_same_result(spark, monkeypatch):
     assert_same_rows(found, removal_by_brute_force(rows, 100))
 
 
+def test_a_phrase_in_many_settings_is_not_written_out_window_by_window(spark, tmp_path):
+    chance = random.Random(24)
+    phrase, endings = chance.randbytes(45).hex(), [chance.randbytes(20).hex() for _ in range(300)]
+    texts = [f"{chance.randbytes(20).hex()}{phrase}{chance.choice(endings)}" for _ in range(600)]
+    rows = list(enumerate(texts))
+    with logged_work(spark, tmp_path / "log") as work:
+        found = remove_repeats(documents(spark, rows), 100, MergeLayout(max_variants=100))
+        assert_same_rows(found, removal_by_brute_force(rows, 100))
+    assert work.rows_shuffled < sum(len(text) - 99 for text in texts) / 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     chance = random.Random(22)
     exact, long_text = chance.randbytes(50).hex(), prose(chance, 60_000)

@@ -5,12 +5,13 @@ first cut into overlapping fragments such that equal windows always share an anc
 string inside them with the least hash. That splits the work, without loss, into independent parts:
 
 - A fragment with an anchor of its own holds no repeat.
-- Identical fragments, known by 128 bits of hashes, are folded into their first occurrence. The
-  others repeat it whole.
+- Identical fragments, known by 64-bit hashes of both anchor and content, are folded into their
+  first occurrence. The others repeat it whole.
 - Different fragments with one anchor are dealt to different shards, where they sort quickly. The
   shards' transforms are then merged by interleave refinement, and the runs of suffixes with a
   common prefix of a whole window are the repeated intervals.
-- An anchor with more variants than a task should hold is split further, down to single windows.
+- Where an anchor has more variants than a merge should hold, they are cut again around longer
+  anchors, until each part is small enough.
 """
 
 from __future__ import annotations
@@ -74,24 +75,33 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, window: int, layout: MergeLayout) -> DataFrame:
     """Overlapping byte ranges that together cover exactly the windows seen before."""
-    ordinary, hot = split_hot_groups(stored(_fragments(texts, window, layout)), ["anchor"])
-    roles = _roles(ordinary, layout.max_variants)
-    roles, n_crowded = stored_counting(
-        roles if hot is None else roles.unionByName(_hot_roles(hot)), F.col("role") == _CROWDED
-    )
-    variants = stored(_with_bytes(roles.where(F.col("role") != _COPY), texts))
-    spans = roles.where(F.col("role") == _COPY).select("doc_id", "start", "end")
-    spans = spans.union(_merged_spans(variants.where(F.col("role") == _VARIANT), window, layout))
-    if n_crowded:
-        spans = spans.union(_crowded_spans(variants.where(F.col("role") == _CROWDED), window))
-    return spans
-
-
-def _fragments(texts: DataFrame, window: int, layout: MergeLayout) -> DataFrame:
-    """Each run of windows with one anchor: its byte range, and hashes of anchor and content."""
+    role, place = F.col("role"), ["doc_id", "start", "end"]
     anchor_bytes = min(layout.anchor_bytes, window)
+    fragments = _fragments(texts.withColumn("origin", F.lit(0)), window, anchor_bytes)
+    roles, n_crowded = _roles(fragments, layout.max_variants)
+    parts = stored(_with_bytes(roles.where(role != _COPY), texts))
+    copies, variants = roles.where(role == _COPY).select(place), parts.where(role == _VARIANT)
+    # An anchor as long as the window has one variant, which is left with nothing to match.
+    while n_crowded and anchor_bytes < window:
+        anchor_bytes = (anchor_bytes + window + 1) // 2
+        crowded = parts.where(role == _CROWDED).select("doc_id", "bytes", "start")
+        pieces = crowded.toDF("doc_id", "text", "origin")
+        fragments = _fragments(pieces, window, anchor_bytes, with_bytes=True)
+        parts, n_crowded = _roles(fragments, layout.max_variants)
+        copies = copies.union(parts.where(role == _COPY).select(place))
+        variants = variants.unionByName(parts.where(role == _VARIANT))
+    return copies.union(_merged_spans(variants, window, layout))
+
+
+def _fragments(
+    pieces: DataFrame, window: int, anchor_bytes: int, with_bytes: bool = False
+) -> DataFrame:
+    """Each run of windows with one anchor: its byte range, and hashes of anchor and content.
 
-    def of_block(ids: np.ndarray, block: text.Block) -> pa.RecordBatch:
+    `pieces` has doc_id, text, and the `origin` at which that text starts in its document.
+    """
+
+    def of_block(ids: np.ndarray, origins: np.ndarray, block: text.Block) -> pa.RecordBatch:
         anchors = _anchor_positions(block, anchor_bytes, window)
         window_ends = block.starts + np.maximum(block.lengths - window + 1, 0)
         is_cut = np.zeros(len(block.data), bool)
@@ -102,24 +112,25 @@ def _fragments(texts: DataFrame, window: int, layout: MergeLayout) -> DataFrame:
         inside = np.flatnonzero(cuts < window_ends[owners])
         starts, ends, owners = cuts[inside], cuts[inside + 1] + window - 1, owners[inside]
         anchor_lengths = np.full(len(starts), anchor_bytes)
-        return pa.record_batch(
-            {
-                "doc_id": ids[owners],
-                "start": (starts - block.starts[owners]).astype(np.int32),
-                "length": (ends - starts).astype(np.int32),
-                "anchor": block.hashes(anchors[starts], anchor_lengths).view(np.int64),
-                "content": block.hashes(starts, ends - starts).view(np.int64),
-            }
-        )
+        columns = {
+            "doc_id": ids[owners],
+            "start": (starts + (origins - block.starts)[owners]).astype(np.int32),
+            "length": (ends - starts).astype(np.int32),
+            "anchor": block.hashes(anchors[starts], anchor_lengths).view(np.int64),
+            "content": block.hashes(starts, ends - starts).view(np.int64),
+        }
+        if with_bytes:
+            columns["bytes"] = _bytes_in(block, starts, ends)
+        return pa.record_batch(columns)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            ids, origins = batch["doc_id"].to_numpy(), batch["origin"].to_numpy()
             for block in text.blocks(text.values(batch["text"])):
-                yield of_block(ids[block.rows], block)
+                yield of_block(ids[block.rows], origins[block.rows], block)
 
     schema = "doc_id long, start int, length int, anchor long, content long"
-    return texts.mapInArrow(of_batches, schema)
+    return pieces.mapInArrow(of_batches, f"{schema}, bytes binary" if with_bytes else schema)
 
 
 def _anchor_positions(block: text.Block, anchor_bytes: int, window: int) -> np.ndarray:
@@ -133,8 +144,16 @@ def _anchor_positions(block: text.Block, anchor_bytes: int, window: int) -> np.n
     return least & 0xFFFFFFFF
 
 
-def _roles(fragments: DataFrame, max_variants: int) -> DataFrame:
-    """Mark later copies, and first occurrences that share their anchor with other content."""
+def _roles(fragments: DataFrame, max_variants: int) -> tuple[DataFrame, int]:
+    """Later copies, and first occurrences that share their anchor; and how many are crowded."""
+    ordinary, hot = split_hot_groups(stored(fragments), ["anchor"])
+    roles = _ordinary_roles(ordinary, max_variants)
+    return stored_counting(
+        roles if hot is None else roles.unionByName(_hot_roles(hot)), F.col("role") == _CROWDED
+    )
+
+
+def _ordinary_roles(fragments: DataFrame, max_variants: int) -> DataFrame:
     in_order = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     neighbours = {"before": F.lag("content"), "after": F.lead("content")}
@@ -150,32 +169,17 @@ def _roles(fragments: DataFrame, max_variants: int) -> DataFrame:
 
 
 def _hot_roles(fragments: DataFrame) -> DataFrame:
-    """`_roles` for anchors that are too frequent to meet in one task."""
-    marked = _marking_repeats(fragments, "anchor", "content")
-    return _with_role(marked, F.when(F.col("is_repeat"), _COPY).otherwise(_CROWDED))
-
-
-def _with_role(fragments: DataFrame, role: Column) -> DataFrame:
-    end = F.col("start") + F.col("length")
-    return fragments.select("doc_id", "start", end.alias("end"), "anchor", role.alias("role"))
-
-
-def _marking_repeats(rows: DataFrame, *content: str) -> DataFrame:
+    """The roles under anchors that are too frequent to meet in one task."""
     place = F.struct("doc_id", "start")
-    firsts = as_lookup(rows.groupBy(*content).agg(F.min(place).alias("first")))
-    return rows.join(firsts, list(content)).withColumn("is_repeat", place > F.col("first"))
+    firsts = as_lookup(fragments.groupBy("anchor", "content").agg(F.min(place).alias("first")))
+    role = F.when(place > F.col("first"), _COPY).otherwise(_CROWDED)
+    return _with_role(fragments.join(firsts, ["anchor", "content"]), role)
 
 
-def _crowded_spans(variants: DataFrame, window: int) -> DataFrame:
-    offset = F.col("offset")
-    last_offset = F.col("end") - F.col("start") - window
-    windows = variants.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset))).select(
-        "doc_id",
-        (F.col("start") + offset).alias("start"),
-        F.unhex(F.md5(F.substring("bytes", offset + 1, window))).alias("content"),
-    )
-    repeats = _marking_repeats(windows, "content").where("is_repeat")
-    return repeats.select("doc_id", "start", (F.col("start") + window).alias("end"))
+def _with_role(fragments: DataFrame, role: Column) -> DataFrame:
+    end = (F.col("start") + F.col("length")).alias("end")
+    carried = ["bytes"] if "bytes" in fragments.columns else []
+    return fragments.select("doc_id", "start", end, "anchor", role.alias("role"), *carried)
 
 
 def _beside_texts(per_text: DataFrame, texts: DataFrame, how: str) -> DataFrame:
@@ -189,11 +193,10 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
             for block in text.blocks(text.values(batch["text"])):
                 rows = batch[block.rows]
                 owners, starts, ends = _ranges_in(block, rows["fragments"])
-                content = [block.raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
                 yield (
                     pa.RecordBatch.from_struct_array(rows["fragments"].flatten())
                     .append_column("doc_id", rows["doc_id"].take(owners))
-                    .append_column("bytes", pa.array(content, pa.binary()))
+                    .append_column("bytes", _bytes_in(block, starts, ends))
                 )
 
     per_text = fragments.groupBy("doc_id").agg(
@@ -286,6 +289,10 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _bytes_in(block: text.Block, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.array([block.raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+
+
 def _ranges_in(block: text.Block, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For per-text lists of (start, end): each one's text, and its range within the block."""
     owners = np.repeat(np.arange(len(block)), lists.value_lengths().fill_null(0).to_numpy())
