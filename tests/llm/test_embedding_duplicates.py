@@ -45,14 +45,17 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     assert (n_found <= n_true).all() and n_found.sum() >= 0.99 * n_true.sum() > 2000
 
 
-def test_a_crowd_with_exact_copies_is_counted_exactly_over_many_tiles(spark):
+@pytest.mark.parametrize("probes_at_once", [8, 1])
+def test_a_crowd_with_exact_copies_is_counted_exactly_over_many_tiles(spark, probes_at_once):
     chance = np.random.default_rng(14)
     strangers = units(chance.standard_normal((300, 30)))
     crowd = turned(chance, np.tile(strangers[0], (200, 1)), chance.uniform(0.93, 1, 200))
     matrix = np.vstack((strangers, crowd, crowd[:20], crowd[:5]))
     ids = chance.permutation(len(matrix)).tolist()
     rows = [(i, vector, int(i % 7 == 0)) for i, vector in zip(ids, matrix.tolist())]
-    shape = IndexShape(max_lists=6, min_probes=4, code_tile_side=70, tile_side=40)
+    shape = IndexShape(
+        max_lists=6, min_probes=4, probes_at_once=probes_at_once, code_tile_side=70, tile_side=40
+    )
     found = embedding_duplicate_groups(vectors(spark, rows), shape=shape)
     assert_same_rows(found, groups_by_brute_force(rows))
 

@@ -4,7 +4,8 @@ Every vector is filed in the list of its nearest centroid, with short codes for
 searches its few nearest lists. The lists hold only those codes, and a search travels to them with
 one byte for each dimension. Table lookups estimate its distance to their members, and only vectors
 that could be close enough to another are fetched in full and reranked by exact cosine. Lists are
-cut into tiles, which report vectors and never pairs, so a crowd's links are not written out.
+cut into tiles, which report vectors and never pairs, so a crowd's links are not written out. They
+are searched in several passes, so that more probes cost time but no more room for the shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -48,7 +50,8 @@ class IndexShape:
     most 256) for each `subspace_width` dimensions. Enough lists are probed, `min_probes` at least,
     to find the share `recall` of pairs that lie exactly on the threshold; closer pairs are found
     more surely. A task searches about `code_tile_side` codes for as many queries, and reranks about
-    `tile_side` by `tile_side` full vectors.
+    `tile_side` by `tile_side` full vectors. One pass shuffles about `probes_at_once` of a vector's
+    probes; there are as many passes as all of them need.
     """
 
     sample_values: int = 1 << 23
@@ -56,6 +59,7 @@ class IndexShape:
     subspace_width: int = 4
     codewords: int = 64
     min_probes: int = 8
+    probes_at_once: int = 8
     recall: float = 0.999
     code_tile_side: int = 16384
     tile_side: int = 1024
@@ -119,10 +123,16 @@ def _search(distinct: DataFrame, threshold: float, shape: IndexShape) -> DataFra
     lists = max(1, min(lists, len(fitted_on) // 8))
     quantiser = Quantiser.fit(fitted_on, lists, shape.subspace_width, shape.codewords)
     probes = quantiser.sufficient_probes(tried_on, threshold, shape.recall)
-    indexed = stored(_indexed(distinct, quantiser, min(lists, max(probes, shape.min_probes))))
-    shortlist = _shortlist(indexed, quantiser, threshold, shape.code_tile_side)
-
-    seats = indexed.join(lookup(shortlist), "vec_id")
+    probes = min(lists, max(probes, shape.min_probes))
+    indexed = stored(_indexed(distinct, quantiser, probes))
+    passes = math.ceil(probes / shape.probes_at_once)
+    shortlist = lookup(_shortlist(indexed, quantiser, threshold, shape.code_tile_side, passes))
+
+    full, probed = (
+        rows.join(shortlist, "vec_id", "left_semi")
+        for rows in (distinct, indexed.select("vec_id", "length", "probes"))
+    )
+    seats = stored(full.join(probed, "vec_id")).join(shortlist, "vec_id")
     in_full = [*_LIST, "vec_id", "copies", "embedding"]
     return _per_tile(
         seats.where("asks").select(*in_full, F.col("probes")[0].alias("home")),
@@ -133,16 +143,25 @@ def _search(distinct: DataFrame, threshold: float, shape: IndexShape) -> DataFra
     )
 
 
-def _shortlist(indexed: DataFrame, quantiser: Quantiser, threshold: float, side: int) -> DataFrame:
+def _shortlist(
+    indexed: DataFrame, quantiser: Quantiser, threshold: float, side: int, passes: int
+) -> DataFrame:
     """The vectors that may have a link in a list, as one that `asks` there or as its member."""
     named = ["label", "length", "vec_id"]
-    return _per_tile(
-        indexed.select(*named, F.explode("probes").alias("list"), "rounded", "rounding_error"),
-        indexed.select(*named, F.col("probes")[0].alias("list"), "codes", "error"),
-        side,
-        lambda queries, members: _shortlist_tile(queries, members, quantiser, threshold),
-        _SHORTLIST,
-    ).distinct()
+    asking = indexed.select(*named, F.explode("probes").alias("list"), "rounded", "rounding_error")
+    filed = indexed.select(*named, F.col("probes")[0].alias("list"), "codes", "error")
+
+    def search(turn: int) -> DataFrame:
+        is_due = F.col("list") % passes == turn
+        return _per_tile(
+            asking.where(is_due),
+            filed.where(is_due),
+            side,
+            lambda queries, members: _shortlist_tile(queries, members, quantiser, threshold),
+            _SHORTLIST,
+        )
+
+    return reduce(DataFrame.union, (stored(search(turn).distinct()) for turn in range(passes)))
 
 
 def _per_tile(
@@ -183,7 +202,8 @@ def _sample(
 
 
 def _indexed(distinct: DataFrame, quantiser: Quantiser, n_probes: int) -> DataFrame:
-    """Add the lists to search, the first being the vector's own, and its two short forms."""
+    """Each vector's lists to search, the first being its own, and its two short forms."""
+    named = ["vec_id", "label"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +214,8 @@ def _indexed(distinct: DataFrame, quantiser: Quantiser, n_probes: int) -> DataFr
                 rounded, rounding_errors = to_bytes(units)
                 offsets = np.arange(len(rows) + 1) * n_probes
                 yield (
-                    batch.take(rows)
+                    batch.select(named)
+                    .take(rows)
                     .append_column("length", batch["embedding"].value_lengths().take(rows))
                     .append_column("probes", pa.ListArray.from_arrays(offsets, probes.ravel()))
                     .append_column("codes", _packed(codes))
@@ -205,8 +226,9 @@ def _indexed(distinct: DataFrame, quantiser: Quantiser, n_probes: int) -> DataFr
 
     added = {"length": "int", "probes": "array<int>", "codes": "binary", "error": "float"}
     added |= {"rounded": "binary", "rounding_error": "float"}
-    schema = distinct.withColumns({n: F.lit(None).cast(kind) for n, kind in added.items()}).schema
-    return distinct.mapInArrow(of_batches, schema)
+    blanks = (F.lit(None).cast(kind).alias(name) for name, kind in added.items())
+    schema = distinct.select(*named, *blanks).schema
+    return distinct.select(*named, "embedding").mapInArrow(of_batches, schema)
 
 
 def _shortlist_tile(
