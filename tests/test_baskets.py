@@ -19,6 +19,7 @@ from tests.support import (
     write_tables,
 )
 from tillworks.operators import co_purchases, product_network, top_pairs
+from tillworks.operators.baskets import Baskets
 from tillworks.queries.definitions import definition_sql
 from tillworks.runtime import map_in_parallel
 from tillworks.sources.parquet import read_shop
@@ -77,6 +78,16 @@ def test_exact_operators_equal_full_pairing(spark, data_dir):
         assert_same_rows(rows, run_sql(data_dir, definition_sql(operator.__name__))[1])
 
 
+def test_baskets_of_both_forms_take_two_passes_over_the_lines(spark, tmp_path):
+    wide_order = [0, *range(40)]
+    shop = read_shop(spark, shop_dir(tmp_path, [[1, 2, 2] * 10] * 100 + [wide_order]))
+    with logged_work(spark, tmp_path / "log") as work:
+        baskets = Baskets.of(shop, count_repeats=True)
+    assert work.rows_read < 2.5 * shop.order_items.count()
+    assert [Counter(row.products) for row in baskets.narrow.collect()] == [{1: 10, 2: 20}] * 100
+    assert_same_rows(baskets.wide.select("product_id", "weight"), Counter(wide_order).items())
+
+
 @pytest.mark.parametrize("shortlist_size", [3, 30])
 def test_top_pairs_are_found_beyond_the_shortlist(spark, data_dir, shortlist_size, monkeypatch):
     monkeypatch.setattr(top_pairs, "SHORTLIST_SIZE", shortlist_size)

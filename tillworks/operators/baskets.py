@@ -23,13 +23,7 @@ from tillworks.model import Shop
 from tillworks.operators.ordering import running_total, with_ordered
 from tillworks.operators.revenue import listed_only
 from tillworks.operators.skew import as_lookup, join_before_grouping
-from tillworks.runtime import (
-    cores,
-    in_parallel,
-    materialize,
-    materialize_measuring,
-    shuffle_partitions,
-)
+from tillworks.runtime import cores, materialize, materialize_measuring, shuffle_partitions
 
 MAX_NARROW_LINES = 32
 TILE_PRODUCTS = 512
@@ -83,28 +77,27 @@ class Baskets:
         wide_orders = materialize(line_counts.where(F.col("count") > MAX_NARROW_LINES))
         lines = listed_only(shop.order_items, shop.products)
 
+        # One pass gives a row for each narrow basket and for each product of a wide one.
+        is_wide, product = F.col("count").isNotNull(), F.col("product_id")
         collect = F.collect_list if count_repeats else F.collect_set
-        narrow = (
-            join_before_grouping(lines, wide_orders, "order_id", "left_anti")
-            .groupBy("order_id")
-            .agg(collect("product_id").alias("products"))
-        )
-        members = (
-            join_before_grouping(lines, wide_orders, "order_id", "left_semi")
-            .groupBy("order_id", "product_id")
-            .agg((F.count("*") if count_repeats else F.lit(1)).alias("weight"))
+        grouped = materialize(
+            join_before_grouping(lines, wide_orders, "order_id", "left")
+            .withColumn("packed_id", F.when(~is_wide, product))
+            .groupBy("order_id", F.when(is_wide, product).alias("product_id"))
+            .agg(
+                collect("packed_id").alias("products"),
+                (F.count("*") if count_repeats else F.lit(1)).alias("weight"),
+            )
         )
+        narrow = grouped.where(product.isNull()).select("order_id", "products")
+        members = grouped.where(product.isNotNull()).drop("products")
         shapes = members.groupBy("order_id").agg(
             F.count("*").alias("size"), F.max("weight").alias("top_weight")
         )
         wide = members.join(as_lookup(shapes), "order_id").select(
             *members.columns, "size", (F.col("weight") * F.col("top_weight")).alias("reach")
         )
-        narrow, (wide, measured) = in_parallel(
-            lines.sparkSession,
-            lambda: materialize(narrow),
-            lambda: materialize_measuring(wide, members=F.count("*")),
-        )
+        wide, measured = materialize_measuring(wide, members=F.count("*"))
         return cls(narrow, wide, tiles=measured["members"] // TILE_PRODUCTS)
 
     def memberships(self) -> DataFrame:
