@@ -67,6 +67,16 @@ def test_bad_rows_are_quarantined_with_their_reason(spark, store):
     )
 
 
+def test_the_quarantine_keeps_every_spelling_of_a_cell(spark, store):
+    prices = ["12.50", "12.5", " 12.50", "+12.50", "12.499", "12,50", "-0.00", "NA", "", None]
+    days = ["2024-03-10 02:30:00", "0001-01-01 00:00:00", "2024-3-5 0:0:0", "05-03-2024", None]
+    products = [(None, price, "Toys", " ", price) for price in prices]
+    orders = [order(key, day=day, status="lost") for key in ("7", "007") for day in days]
+    load_curated(text_shop(spark, products=products, orders=orders), store)
+    assert_same_rows(store.current().read_rejected(PRODUCTS).drop("reason"), products)
+    assert_same_rows(store.current().read_rejected(ORDERS).drop("reason"), orders)
+
+
 def test_a_stopped_load_is_never_seen_and_needs_no_clean_up(spark, store):
     first = text_shop(spark, orders=[order("1")])
     second = text_shop(spark, orders=[order("2")], products=[("9", "Pen", "Desk", "Pens", "1")])

@@ -165,9 +165,15 @@ def reconcile_row_counts(source: Shop, loaded: Shop) -> DataFrame:
 
 
 def _check(cleaned: Shop, table: Table) -> DataFrame:
-    """Parse a table once, giving each row its `errors` and a `row_id`."""
+    """Parse a table once, giving each row its `errors` and a `row_id`.
+
+    A cell's text is stored only where it differs from how its typed value is usually written.
+    """
     added = {"errors": row_errors(table), "row_id": F.monotonically_increasing_id()}
-    return materialize(typed_rows(cleaned.rows(table), table).withColumns(added))
+    usual = {raw_name(name): F.col(name).cast(TEXT) for name in table.columns}
+    rows = typed_rows(cleaned.rows(table), table).withColumns(added)
+    rows = materialize(rows.withColumns({raw: F.nullif(raw, text) for raw, text in usual.items()}))
+    return rows.withColumns({raw: F.coalesce(raw, text) for raw, text in usual.items()})
 
 
 def _with_reason(checked: DataFrame, table: Table) -> DataFrame:
