@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import lowest_reachable, sample_rows, with_clashing
-from tests.support import assert_same_rows, frame, tuples
-from tillworks.llm import queries
+from tests.support import assert_same_rows, frame, session_settings, tuples
+from tillworks.llm import queries, steps
 from tillworks.llm.embedding_duplicates import IndexShape, embedding_duplicate_groups
 from tillworks.llm.quantiser import Quantiser, from_bytes, to_bytes
 
@@ -60,6 +60,18 @@ def test_a_crowd_with_exact_copies_is_counted_exactly_over_many_tiles(spark, pro
     assert_same_rows(found, groups_by_brute_force(rows))
 
 
+def test_a_shortlist_too_long_to_broadcast_gives_the_same_groups(spark, monkeypatch):
+    chance = np.random.default_rng(19)
+    originals = units(chance.standard_normal((200, 16)))
+    matrix = np.vstack((originals, turned(chance, originals[:80], chance.uniform(0.9, 1, 80))))
+    rows = [(i, vector, i % 2) for i, vector in enumerate(matrix.tolist())]
+    shape = IndexShape(max_lists=4, probes_at_once=2)
+    monkeypatch.setattr(steps, "MAX_BROADCAST_ROWS", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = tuples(embedding_duplicate_groups(vectors(spark, rows), shape=shape))
+    assert_same_rows(found, groups_by_brute_force(rows))
+
+
 def test_table_distances_are_off_by_at_most_the_stored_error():
     matrix = units(np.random.default_rng(15).standard_normal((2000, 32))).astype(np.float32)
     quantiser = Quantiser.fit(matrix, lists=8, subspace_width=4, codewords=64)
