@@ -60,6 +60,20 @@ def test_a_crowd_with_exact_copies_is_counted_exactly_over_many_tiles(spark, pro
     assert_same_rows(found, groups_by_brute_force(rows))
 
 
+def test_a_crowd_that_is_split_over_many_lists_keeps_all_its_links(spark):
+    chance = np.random.default_rng(20)
+    strangers = units(chance.standard_normal((10_000, 64)))
+    axes = np.linalg.qr(chance.standard_normal((64, 9)))[0].T
+    crowd = axes[0] + 0.25 * units(chance.standard_normal((5000, 8))) @ axes[1:]
+    matrix = np.vstack((crowd, strangers)).astype(np.float32)
+    exact = units(matrix.astype(float))
+    n_true = np.concatenate([(part @ exact.T >= 0.93).sum(1) - 1 for part in np.split(exact, 15)])
+    rows = [(i, vector, 0) for i, vector in enumerate(matrix.tolist())]
+    found = sorted(tuples(embedding_duplicate_groups(vectors(spark, rows))))
+    assert sum(row[1] for row in found) == int(n_true.sum())
+    assert found == [(i, n, 0 if n else i, i == 0 or not n) for i, n in enumerate(n_true.tolist())]
+
+
 def test_a_shortlist_too_long_to_broadcast_gives_the_same_groups(spark, monkeypatch):
     chance = np.random.default_rng(19)
     originals = units(chance.standard_normal((200, 16)))

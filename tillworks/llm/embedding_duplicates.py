@@ -1,11 +1,13 @@
 """Near-duplicate vectors through product quantisation.
 
 Every vector is filed in the list of its nearest centroid, with short codes for its residual, and
-searches its few nearest lists. The lists hold only those codes, and a search travels to them with
-one byte for each dimension. Table lookups estimate its distance to their members, and only vectors
-that could be close enough to another are fetched in full and reranked by exact cosine. Lists are
-cut into tiles, which report vectors and never pairs, so a crowd's links are not written out. They
-are searched in several passes, so that more probes cost time but no more room for the shuffle.
+searches every list that a distance bound cannot rule out. Of two vectors in different lists, the
+one in the earlier list does the asking. The lists hold only codes and are bundled into sections, to
+which a search travels with one byte for each dimension. Table lookups estimate its distance to
+their members, and only vectors that could be close enough to another are fetched in full and
+reranked by exact cosine. The work is cut into tiles, which report vectors and never pairs, so a
+crowd's links are not written out. Sections are searched in several passes, so that more of them
+cost time but no more room for the shuffle.
 """
 
 from __future__ import annotations
@@ -24,19 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillworks.llm.components import connected_components, with_component
-from tillworks.llm.quantiser import Quantiser, from_bytes, to_bytes
+from tillworks.llm.quantiser import ROUNDING, Quantiser, from_bytes, to_bytes
 from tillworks.llm.steps import lookup, one_row_per_id, stored, tiled
 from tillworks.model import COUNT, FLAG, ID, schema_of
 from tillworks.runtime import empty_table, shuffle_partitions
 
 _LIST = ["label", "length", "list"]
+_SECTION = ["label", "length", "section"]
 _SHORTLIST = schema_of(vec_id=ID, list=T.IntegerType(), asks=FLAG)
 _FINDINGS = schema_of(vec_id=ID, n_links=COUNT, lowest=ID)
-# Allowance for single-precision rounding in squared distances.
-_ROUNDING = 1e-4
 _POINTS_PER_LIST = 64
-# Vectors on which the number of probes is tried out.
-_TRIAL_POINTS = 2048
+# A task finds the lists to search for this many vectors at a time.
+_VECTORS_AT_ONCE = 1024
 # A task estimates the distances of this many queries to this many codes at a time.
 _QUERIES_AT_ONCE, _CODES_AT_ONCE = 256, 1024
 
@@ -47,11 +48,11 @@ class IndexShape:
 
     It is fitted on at most `sample_values` numbers' worth of distinct vectors. The lists number the
     square root of the largest label's vectors, up to `max_lists`, and there are `codewords` (at
-    most 256) for each `subspace_width` dimensions. Enough lists are probed, `min_probes` at least,
-    to find the share `recall` of pairs that lie exactly on the threshold; closer pairs are found
-    more surely. A task searches about `code_tile_side` codes for as many queries, and reranks about
-    `tile_side` by `tile_side` full vectors. One pass shuffles about `probes_at_once` of a vector's
-    probes; there are as many passes as all of them need.
+    most 256) for each `subspace_width` dimensions. A vector's `min_probes` nearest lists are never
+    ruled out. A section has about `code_tile_side` codes of the largest label. A task searches that
+    many for as many queries, and reranks about `tile_side` by `tile_side` full vectors. One pass
+    sends a vector to at most `probes_at_once` sections; there are as many passes as all of them
+    need. These settings change the cost, never the result.
     """
 
     sample_values: int = 1 << 23
@@ -60,7 +61,6 @@ class IndexShape:
     codewords: int = 64
     min_probes: int = 8
     probes_at_once: int = 8
-    recall: float = 0.999
     code_tile_side: int = 16384
     tile_side: int = 1024
 
@@ -72,7 +72,8 @@ def embedding_duplicate_groups(
 
     Returns vec_id, n_links (the vectors linked to it directly), component_id (the lowest id that
     links lead to) and kept. Cosines are in double precision and no link is below the threshold.
-    Only probing can miss a link: estimates are widened by both vectors' own quantisation errors.
+    None is missed: a list is skipped only if it is provably too far away, and estimates are widened
+    by both vectors' own quantisation errors.
 
     A vector links with nothing if it has no label or id, or is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths do not link. Rows that share an id are one
@@ -118,48 +119,46 @@ def _search(distinct: DataFrame, threshold: float, shape: IndexShape) -> DataFra
     if not count:
         return empty_table(distinct.sparkSession, _FINDINGS)
     lists = min(math.isqrt(largest), shape.max_lists)
-    sample = _sample(distinct, _POINTS_PER_LIST * lists + _TRIAL_POINTS, count, longest, shape)
-    fitted_on, tried_on = sample[: _POINTS_PER_LIST * lists], sample[-_TRIAL_POINTS:]
-    lists = max(1, min(lists, len(fitted_on) // 8))
-    quantiser = Quantiser.fit(fitted_on, lists, shape.subspace_width, shape.codewords)
-    probes = quantiser.sufficient_probes(tried_on, threshold, shape.recall)
-    probes = min(lists, max(probes, shape.min_probes))
-    indexed = stored(_indexed(distinct, quantiser, probes))
-    passes = math.ceil(probes / shape.probes_at_once)
-    shortlist = lookup(_shortlist(indexed, quantiser, threshold, shape.code_tile_side, passes))
-
-    full, probed = (
+    sample = _sample(distinct, _POINTS_PER_LIST * lists, count, longest, shape)
+    lists = max(1, min(lists, len(sample) // 8))
+    quantiser = Quantiser.fit(sample, lists, shape.subspace_width, shape.codewords)
+    per_section = min(lists, max(1, lists * shape.code_tile_side // largest))
+    indexed = stored(_indexed(distinct, quantiser, threshold, shape.min_probes, per_section))
+    shortlist = lookup(_shortlist(indexed, quantiser, threshold, shape, per_section))
+
+    full, homes = (
         rows.join(shortlist, "vec_id", "left_semi")
-        for rows in (distinct, indexed.select("vec_id", "length", "probes"))
+        for rows in (distinct, indexed.select("vec_id", "length", "home"))
     )
-    seats = stored(full.join(probed, "vec_id")).join(shortlist, "vec_id")
+    seats = stored(full.join(homes, "vec_id")).join(shortlist, "vec_id")
     in_full = [*_LIST, "vec_id", "copies", "embedding"]
     return _per_tile(
-        seats.where("asks").select(*in_full, F.col("probes")[0].alias("home")),
-        seats.where("not asks").select(*in_full, "probes"),
+        seats.where("asks").select(*in_full, "home"),
+        seats.where("not asks").select(*in_full),
+        _LIST,
         shape.tile_side,
-        lambda queries, members: _rerank_tile(queries, members, lists, threshold),
+        lambda queries, members: _rerank_tile(queries, members, threshold),
         _FINDINGS,
     )
 
 
 def _shortlist(
-    indexed: DataFrame, quantiser: Quantiser, threshold: float, side: int, passes: int
+    indexed: DataFrame, quantiser: Quantiser, threshold: float, shape: IndexShape, per_section: int
 ) -> DataFrame:
     """The vectors that may have a link in a list, as one that `asks` there or as its member."""
     named = ["label", "length", "vec_id"]
-    asking = indexed.select(*named, F.explode("probes").alias("list"), "rounded", "rounding_error")
-    filed = indexed.select(*named, F.col("probes")[0].alias("list"), "codes", "error")
+    probes = F.posexplode("probes").alias("section", "probes")
+    asking = indexed.select(*named, probes, "rounded", "rounding_error").where("probes is not null")
+    section = F.floor(F.col("home") / per_section).cast("int").alias("section")
+    filed = indexed.select(*named, section, "home", "codes", "error")
+    passes = math.ceil(len(quantiser.centroids) / (per_section * shape.probes_at_once))
+
+    def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
+        return _shortlist_tile(queries, members, quantiser, threshold, per_section)
 
     def search(turn: int) -> DataFrame:
-        is_due = F.col("list") % passes == turn
-        return _per_tile(
-            asking.where(is_due),
-            filed.where(is_due),
-            side,
-            lambda queries, members: _shortlist_tile(queries, members, quantiser, threshold),
-            _SHORTLIST,
-        )
+        due = (rows.where(F.col("section") % passes == turn) for rows in (asking, filed))
+        return _per_tile(*due, _SECTION, shape.code_tile_side, compare, _SHORTLIST)
 
     return reduce(DataFrame.union, (stored(search(turn).distinct()) for turn in range(passes)))
 
@@ -167,18 +166,19 @@ def _shortlist(
 def _per_tile(
     queries: DataFrame,
     members: DataFrame,
+    key: list[str],
     side: int,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: T.StructType,
 ) -> DataFrame:
-    """Let each list's `queries` meet its `members` once, about `side` of each at a time."""
-    asking, filed = queries.select(*_LIST, F.lit(True)), members.select(*_LIST, F.lit(False))
-    seats = asking.union(filed).toDF(*_LIST, "asks")
-    sizes = seats.groupBy(_LIST).agg(
+    """Let `queries` meet the `members` of the same `key` once, about `side` of each at a time."""
+    asking, filed = queries.select(*key, F.lit(True)), members.select(*key, F.lit(False))
+    seats = asking.union(filed).toDF(*key, "asks")
+    sizes = seats.groupBy(key).agg(
         F.count_if("asks").alias("n_queries"), F.count_if(~F.col("asks")).alias("n_members")
     )
     sizes = stored(sizes.where(F.least("n_queries", "n_members") > 0))
-    tile = [*_LIST, "query_block", "member_block"]
+    tile = [*key, "query_block", "member_block"]
     queries, members = (
         rows.toDF(*rows.columns).repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
         for rows in tiled(queries, members, sizes, "vec_id", side)
@@ -201,74 +201,98 @@ def _sample(
     return units
 
 
-def _indexed(distinct: DataFrame, quantiser: Quantiser, n_probes: int) -> DataFrame:
-    """Each vector's lists to search, the first being its own, and its two short forms."""
+def _indexed(
+    distinct: DataFrame, quantiser: Quantiser, threshold: float, min_probes: int, per_section: int
+) -> DataFrame:
+    """Each vector's own list, its lists to search in each section, and its two short forms."""
     named = ["vec_id", "label"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, matrix in _by_length(batch["embedding"]):
-                units = quantiser.padded(_units(matrix))
-                probes = quantiser.nearest_lists(units, n_probes).astype(np.int32)
-                codes, errors = quantiser.encode(units, probes[:, 0])
-                rounded, rounding_errors = to_bytes(units)
-                offsets = np.arange(len(rows) + 1) * n_probes
-                yield (
-                    batch.select(named)
-                    .take(rows)
-                    .append_column("length", batch["embedding"].value_lengths().take(rows))
-                    .append_column("probes", pa.ListArray.from_arrays(offsets, probes.ravel()))
-                    .append_column("codes", _packed(codes))
-                    .append_column("error", pa.array(errors, pa.float32()))
-                    .append_column("rounded", _packed(rounded[:, : matrix.shape[1]]))
-                    .append_column("rounding_error", pa.array(rounding_errors, pa.float32()))
-                )
-
-    added = {"length": "int", "probes": "array<int>", "codes": "binary", "error": "float"}
-    added |= {"rounded": "binary", "rounding_error": "float"}
+            for part in _slices(len(batch), _VECTORS_AT_ONCE):
+                yield from of_part(batch[part])
+
+    def of_part(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows, matrix in _by_length(batch["embedding"]):
+            units = quantiser.padded(_units(matrix))
+            nearest = quantiser.nearest_lists(units, max(1, min_probes))
+            homes = nearest[:, 0]
+            probed = quantiser.lists_within(units, homes, math.sqrt(2 - 2 * threshold))
+            np.put_along_axis(probed, nearest, True, axis=1)
+            probed &= np.arange(probed.shape[1]) >= homes[:, None]
+            codes, errors = quantiser.encode(units, homes)
+            rounded, rounding_errors = to_bytes(units)
+            yield (
+                batch.select(named)
+                .take(rows)
+                .append_column("length", batch["embedding"].value_lengths().take(rows))
+                .append_column("home", pa.array(homes, pa.int32()))
+                .append_column("probes", _by_section(probed, per_section))
+                .append_column("codes", _packed(codes))
+                .append_column("error", pa.array(errors, pa.float32()))
+                .append_column("rounded", _packed(rounded[:, : matrix.shape[1]]))
+                .append_column("rounding_error", pa.array(rounding_errors, pa.float32()))
+            )
+
+    added = {"length": "int", "home": "int", "probes": "array<binary>"}
+    added |= {"codes": "binary", "error": "float", "rounded": "binary", "rounding_error": "float"}
     blanks = (F.lit(None).cast(kind).alias(name) for name, kind in added.items())
     schema = distinct.select(*named, *blanks).schema
     return distinct.select(*named, "embedding").mapInArrow(of_batches, schema)
 
 
+def _by_section(probed: np.ndarray, per_section: int) -> pa.ListArray:
+    """For each vector and section a bit for each list, or null if none of them is `probed`."""
+    flags = np.pad(probed, ((0, 0), (0, -probed.shape[1] % per_section))).reshape(-1, per_section)
+    bits = pc.if_else(flags.any(axis=1), _packed(np.packbits(flags, axis=1)), None)
+    offsets = np.arange(len(probed) + 1) * (len(flags) // len(probed))
+    return pa.ListArray.from_arrays(offsets, bits)
+
+
 def _shortlist_tile(
-    queries: pa.Table, members: pa.Table, quantiser: Quantiser, threshold: float
+    queries: pa.Table, members: pa.Table, quantiser: Quantiser, threshold: float, per_section: int
 ) -> pa.Table:
-    query_is_near, member_is_near = _near_another(queries, members, quantiser, threshold)
-    sides = (queries.filter(query_is_near), True), (members.filter(member_is_near), False)
-    return pa.concat_tables(
-        pa.table({"vec_id": near["vec_id"], "list": near["list"], "asks": np.full(len(near), asks)})
-        for near, asks in sides
-    )
+    def seats(ids: np.ndarray, home: int, asks: bool) -> pa.Table:
+        lists = np.full(len(ids), home, np.int32)
+        return pa.table({"vec_id": ids, "list": lists, "asks": np.full(len(ids), asks)})
+
+    if not len(queries) or not len(members):
+        return seats(np.zeros(0, np.int64), 0, False)
+    asking = quantiser.padded(from_bytes(_unpacked(queries["rounded"], np.int8)))
+    probed = np.unpackbits(_unpacked(queries["probes"], np.uint8), axis=1).view(bool)
+    query_ids, homes = queries["vec_id"].to_numpy(), members["home"].to_numpy()
+    distance = math.sqrt(2 - 2 * threshold) + queries["rounding_error"].to_numpy().max()
+    found = []
+    for home in np.unique(homes):
+        asks, filed = probed[:, home % per_section], members.filter(homes == home)
+        askers, asked = _near_another(query_ids[asks], asking[asks], filed, quantiser, distance)
+        found += [seats(askers, home, True), seats(asked, home, False)]
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _near_another(
-    queries: pa.Table, members: pa.Table, quantiser: Quantiser, threshold: float
+    ids: np.ndarray, asking: np.ndarray, members: pa.Table, quantiser: Quantiser, distance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, and each member, whether the estimates leave room for a link in this tile."""
-    query_is_near, member_is_near = np.zeros(len(queries), bool), np.zeros(len(members), bool)
-    if not len(queries) or not len(members):
-        return query_is_near, member_is_near
-    asking = quantiser.padded(from_bytes(_unpacked(queries["rounded"], np.int8)))
-    codes, home = _unpacked(members["codes"], np.uint8), members["list"][0].as_py()
-    query_ids, member_ids = queries["vec_id"].to_numpy(), members["vec_id"].to_numpy()
-    errors = members["error"].to_numpy() + queries["rounding_error"].to_numpy().max()
-    reach = (math.sqrt(2 - 2 * threshold) + errors) ** 2 + _ROUNDING
-    blocks = _slices(len(members), _CODES_AT_ONCE), _slices(len(queries), _QUERIES_AT_ONCE)
+    """The `ids` of queries, and those of one list's members, whose estimates allow for a link."""
+    query_is_near, member_is_near = np.zeros(len(ids), bool), np.zeros(len(members), bool)
+    codes, home = _unpacked(members["codes"], np.uint8), members["home"][0].as_py()
+    member_ids = members["vec_id"].to_numpy()
+    reach = (distance + members["error"].to_numpy()) ** 2 + ROUNDING
+    blocks = _slices(len(members), _CODES_AT_ONCE), _slices(len(ids), _QUERIES_AT_ONCE)
     for rows, columns in product(*blocks):
         near = quantiser.squared_distances(codes[rows], home, asking[columns]) <= reach[rows, None]
-        near &= member_ids[rows, None] != query_ids[columns]
+        near &= member_ids[rows, None] != ids[columns]
         member_is_near[rows] |= near.any(axis=1)
         query_is_near[columns] |= near.any(axis=0)
-    return query_is_near, member_is_near
+    return ids[query_is_near], member_ids[member_is_near]
 
 
-def _rerank_tile(queries: pa.Table, members: pa.Table, lists: int, threshold: float) -> pa.Table:
+def _rerank_tile(queries: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
     ids, copies = (
         np.concatenate((queries[name].to_numpy(), members[name].to_numpy()))
         for name in ("vec_id", "copies")
     )
-    asker, member = _links(queries, members, lists, threshold)
+    asker, member = _links(queries, members, threshold)
     ends = np.stack((asker, member + len(queries)))
     nodes, links = np.unique(ids[ends], return_inverse=True)
     links = links.reshape(2, -1)
@@ -282,20 +306,16 @@ def _rerank_tile(queries: pa.Table, members: pa.Table, lists: int, threshold: fl
     return pa.table({"vec_id": nodes, "n_links": n_links, "lowest": nodes[lowest]})
 
 
-def _links(
-    queries: pa.Table, members: pa.Table, lists: int, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _links(queries: pa.Table, members: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The query and member rows of the links that this tile, and no other, answers for."""
     if not len(queries) or not len(members):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     asking, filed = (_units(_matrix(side["embedding"])) for side in (queries, members))
     asker, member = np.nonzero(asking @ filed.T >= threshold)
 
-    # Two vectors that search each other's lists meet twice. Then the lower id does the asking.
-    searches = np.zeros((len(members), lists), bool)
-    np.put_along_axis(searches, _matrix(members["probes"]), True, axis=1)
-    asks_back = searches[member, queries["home"].to_numpy()[asker]]
-    ours = ~asks_back | (queries["vec_id"].to_numpy()[asker] < members["vec_id"].to_numpy()[member])
+    # Two vectors of the same list meet twice. Then the lower id does the asking.
+    is_guest = queries["home"].to_numpy()[asker] != members["list"][0].as_py()
+    ours = is_guest | (queries["vec_id"].to_numpy()[asker] < members["vec_id"].to_numpy()[member])
     return asker[ours], member[ours]
 
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Allowance for single-precision rounding in squared distances.
+ROUNDING = 1e-4
 _ROWS_AT_ONCE = 1024
 
 
@@ -56,18 +58,17 @@ class Quantiser:
             distances += table[chosen]
         return distances
 
-    def sufficient_probes(self, units: np.ndarray, cosine: float, recall: float) -> int:
-        """How many lists to search to find the share `recall` of pairs at exactly `cosine`.
+    def lists_within(self, units: np.ndarray, homes: np.ndarray, distance: float) -> np.ndarray:
+        """Whether each list (columns) could have a member within `distance` of a vector (rows).
 
-        Each of `units` is turned by that angle in a random direction, and must meet its twin.
+        A list's members all lie on its side of the plane halfway between its centroid and that of
+        the vector's home. So none of them is nearer to the vector than that plane is.
         """
-        aside = np.random.default_rng(0).standard_normal(units.shape)
-        aside -= (aside * units).sum(axis=1, keepdims=True) * units
-        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
-        twins = (cosine * units + np.sqrt(1 - cosine**2) * aside).astype(np.float32)
-        one, other = (self.nearest_lists(side, len(self.centroids)) for side in (units, twins))
-        needed = np.minimum((one == other[:, :1]).argmax(1), (other == one[:, :1]).argmax(1)) + 1
-        return int(np.quantile(needed, recall, method="higher"))
+        squares = (self.centroids**2).sum(axis=1)
+        far = squares / 2 - units @ self.centroids.T
+        farther = far - np.take_along_axis(far, homes[:, None], axis=1)
+        squared_gaps = squares[homes, None] + squares - 2 * self.centroids[homes] @ self.centroids.T
+        return farther <= distance * np.sqrt(np.maximum(squared_gaps, 0) + ROUNDING) + ROUNDING
 
 
 def to_bytes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
