@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -22,12 +23,12 @@ def overlaps_by_brute_force(text: str, items: list[tuple[int, str]]) -> tuple:
     own, found = text.split(), set()
     for item_id, item in items:
         theirs = item.split()
-        width, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), 0)
+        width, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), int(len(theirs) >= 8))
         found |= {
             (i, item_id)
             for i in range(len(own) - width + 1)
             for j in range(len(theirs) - width + 1)
-            if width >= 8 and sum(map(str.__ne__, own[i : i + width], theirs[j:])) <= allowed
+            if width and sum(map(str.__ne__, own[i : i + width], theirs[j:])) <= allowed
         }
     return bool(found), len({i for i, _ in found}), min((item for _, item in found), default=None)
 
@@ -47,9 +48,30 @@ def test_matches_comparing_all_windows_however_full_the_filter(spark, monkeypatc
     assert_same_rows(flag_contaminated(documents(spark, rows), benchmark(spark, items)), expected)
 
 
+def test_short_items_are_found_whole_and_from_eight_words_with_any_one_replaced(spark):
+    # Made up for the test: items of every length, quoted with up to two words replaced or cut off.
+    items = [(n, " ".join(f"item{n}word{i}" for i in range(n))) for n in range(1, 15)]
+    passages = []
+    for n, item in items:
+        words = item.split()
+        for changed in (at for count in range(3) for at in combinations(range(n), count)):
+            passages.append(" ".join("other" if i in changed else words[i] for i in range(n)))
+        passages += [" ".join(words[1:]), " ".join(words[:-1]), f"{item} {item}"]
+    rows = list(enumerate(passages + [f"some words {passage} and more" for passage in passages]))
+    expected = [(doc_id, *overlaps_by_brute_force(text, items)) for doc_id, text in rows]
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    found = tuples(flag_contaminated(docs, items))
+    assert sum(row[1] for row in found) == sum(row[1] for row in expected)
+    assert_same_rows(found, expected)
+    clean = [rows[doc_id] for doc_id, contaminated, *_ in expected if not contaminated]
+    assert_same_rows(drop_contaminated(docs, items), clean)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss overlaps"):
         OverlapRule(masks=("111111",))
+    with pytest.raises(ValueError, match="miss overlaps"):
+        OverlapRule(short_masks=("11111",))
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -7,7 +7,7 @@ compared. The masks are checked to be lossless: every overlap within the toleran
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -33,36 +33,57 @@ def _selected(mask: str) -> list[int]:
     return [offset for offset, flag in enumerate(mask) if flag == "1"]
 
 
+def _require_lossless(masks: Iterable[str], width: int, substitutions: int) -> None:
+    placements = [
+        {shift + offset for offset in _selected(mask)}
+        for mask in masks
+        for shift in range(width - len(mask) + 1)
+    ]
+    for changed in combinations(range(width), substitutions):
+        if not any(placement.isdisjoint(changed) for placement in placements):
+            raise ValueError(f"The masks miss overlaps with substitutions at {changed}.")
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is `window` aligned words of which at most `substitutions` differ.
 
-    A shorter item must occur whole and unchanged, and one below `min_words` is too common a phrase
-    to count. Words are compared without case and punctuation. In `masks`, 0 skips a word.
+    A shorter item must occur whole: with at most `short_substitutions` if it has `min_words` or
+    more, and else unchanged, be it a single word. Words are compared without case and punctuation.
+    In `masks`, and in the `short_masks` for items that are shorter than the window, 0 skips a word.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
     masks: tuple[str, ...] = ("1111101", "1011000111")
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("1111101", "1110111", "1011111")
 
     def __post_init__(self) -> None:
         spans = [len(mask) for mask in self.masks]
         if not min(spans) <= self.min_words <= self.window <= 32 or max(spans) > self.window:
             raise ValueError("Need a mask within min_words, and all within a window of up to 32.")
-        placements = [
-            {shift + offset for offset in _selected(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks miss overlaps with substitutions at {changed}.")
+        _require_lossless(self.masks, self.window, self.substitutions)
+        for width in range(self.min_words, self.window):
+            _require_lossless(self.masks_for(width), width, self.short_tolerance)
+
+    @property
+    def short_tolerance(self) -> int:
+        """An item that is shorter than the window never gets more substitutions than a long one."""
+        return min(self.short_substitutions, self.substitutions)
 
     @property
     def look_back(self) -> int:
         """How many words before a seed a window around it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(map(len, (*self.masks, *self.short_masks)))
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """The masks that find every overlap of `width` words."""
+        if width == self.window:
+            return self.masks
+        is_tolerant = width >= self.min_words and self.short_tolerance
+        return self.short_masks if is_tolerant else ("1" * width,)
 
 
 def find_overlaps(
@@ -74,7 +95,7 @@ def find_overlaps(
     from `first_word` up to `end_word`. Where items have the same words around a hit, as they do in
     a shared instruction, the lowest item_id stands for all of them.
     """
-    item_seeds = _seeds(benchmark, "item_id", rule).where(F.col("n_words") >= rule.min_words)
+    item_seeds = _seeds(benchmark, "item_id", rule, range(1, rule.window + 1))
     item_seeds, n_seeds = stored_counting(
         item_seeds.groupBy(
             "seed",
@@ -83,7 +104,8 @@ def find_overlaps(
         ).agg(F.min("id").alias("item_id"))
     )
     wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, n_seeds))
-    hits = _seeds(docs, "doc_id", rule, wanted).join(item_seeds, "seed")
+    widths = [row.width for row in item_seeds.select("width").distinct().collect()]
+    hits = _seeds(docs, "doc_id", rule, widths, wanted).join(item_seeds, "seed")
     verified = hits.withColumn("start", F.explode(_matching_windows(rule)))
     first_word = F.col("position") - rule.look_back + F.col("start")
     return verified.select(
@@ -147,7 +169,11 @@ def _matching_windows(rule: OverlapRule) -> Column:
         from_start = F.call_function("shiftright", flags, start)
         return F.bit_count(F.call_function("shiftleft", from_start, 64 - F.col("width")))
 
-    allowed = F.when(F.col("width") == rule.window, rule.substitutions).otherwise(0)
+    allowed = (
+        F.when(F.col("width") == rule.window, rule.substitutions)
+        .when(F.col("width") >= rule.min_words, rule.short_tolerance)
+        .otherwise(0)
+    )
     compared = F.struct(
         bits(lambda a, b: (a == 0) | (b == 0)).alias("absent"),
         bits(lambda a, b: a != b).alias("changed"),
@@ -163,9 +189,21 @@ def _matching_windows(rule: OverlapRule) -> Column:
 
 
 def _seeds(
-    rows: DataFrame, id_column: str, rule: OverlapRule, wanted: Broadcast | None = None
+    rows: DataFrame,
+    id_column: str,
+    rule: OverlapRule,
+    widths: Iterable[int],
+    wanted: Broadcast | None = None,
 ) -> DataFrame:
-    """The seeds that pass the filter `wanted`, each with 32-bit hashes of the words around it."""
+    """The seeds for overlaps of these `widths`, each with 32-bit hashes of the words around it.
+
+    Documents give the seeds that pass the filter `wanted`. Without a filter the rows are benchmark
+    items, which give only the seeds for their own width.
+    """
+    widths_by_mask: dict[str, list[int]] = {}
+    for width in widths:
+        for mask in rule.masks_for(width):
+            widths_by_mask.setdefault(mask, []).append(width)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,9 +215,13 @@ def _seeds(
         starts, lengths, owners = block.words()
         hashes = block.hashes(starts, lengths)
         n_words = np.bincount(owners, minlength=len(block))
-        for mask in rule.masks:
+        for mask, served in widths_by_mask.items():
             seeds = _spaced_hashes(hashes, mask)
-            at = np.arange(len(seeds)) if wanted is None else _passing(seeds, wanted.value)
+            if wanted is None:
+                uses_mask = np.isin(np.minimum(n_words, rule.window), served)
+                at = np.flatnonzero(uses_mask[owners[: len(seeds)]])
+            else:
+                at = _passing(seeds, wanted.value)
             at = at[owners[at] == owners[at + len(mask) - 1]]
             owner = owners[at]
             position = at - text.starts_of(n_words)[owner]
