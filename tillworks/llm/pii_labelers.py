@@ -34,6 +34,9 @@ STREET_WORDS = """
 # Words that introduce a person.
 TITLES = "Mr Mrs Ms Miss Dr Prof Dear Herr Frau Monsieur Madame Señor Señora Sr Sra".split()
 
+# How the keys of well-known services begin.
+KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-"
+
 # What usually stands before a number or a code that is about a thing, not a person.
 IMPERSONAL_CUES = (
     "version|build|release|isbn|sku|order|invoice|section|chapter|page|commit|checksum"
@@ -180,9 +183,9 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])[\w-]{20}(?<=\d[\w-]{0,19})[\w-]*+",
+        rf"(?<![\w-])(?=[\w-]{{20}})(?:{KEY_PREFIXES}|[A-Za-z_-]*+\d)[\w-]*+",
         well_formed=_true_if(r"^[A-Z]{2}\d\d[A-Z0-9]{16,30}$"),
         cues="key|token|secret|password|bearer|iban",
-        gazetteer="^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-)",
+        gazetteer=f"^(?:{KEY_PREFIXES})",
     ),
 )
