@@ -101,6 +101,7 @@ class Work:
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    most_rows_fetched: int = 0
     failed_fetches: int = 0
     plans: dict[int, dict] = field(default_factory=dict)
 
@@ -142,6 +143,8 @@ def logged_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
             work.rows_read += task["Input Metrics"]["Records Read"]
             work.rows_written += task["Output Metrics"]["Records Written"]
             work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            fetched = task["Shuffle Read Metrics"]["Total Records Read"]
+            work.most_rows_fetched = max(work.most_rows_fetched, fetched)
         work.failed_fetches += event.get("Task End Reason", {}).get("Reason") == "FetchFailed"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import day_literal, month_label, month_number
 from tillworks.functions.money import exact_ratio, gross_revenue, net_revenue, or_zero, rounded
 from tillworks.model import Shop
+from tillworks.operators.portions import Portions
 from tillworks.operators.sales import regional_days
 
 
@@ -33,13 +34,20 @@ def revenue_change_drivers(shop: Shop) -> DataFrame:
         sums = (or_zero(F.sum(F.when(lag == months_ago, F.col(m)))).alias(m) for m in measures)
         return F.struct(*sums, F.bool_or(lag == months_ago).alias("has_lines"))
 
-    products = (
-        shop.order_items.join(shop.orders.where(F.col("order_date").isNotNull()), "order_id")
-        .withColumns(measures)
-        .withColumn("lag", F.explode(F.lit([0, 12])))
-        .groupBy("product_id", (month_number("order_date") + lag).alias("month"))
-        .agg(totals(0).alias("now"), totals(12).alias("then"))
+    def product_months(lines: DataFrame) -> DataFrame:
+        return (
+            lines.withColumns(measures)
+            .withColumn("lag", F.explode(F.lit([0, 12])))
+            .groupBy("product_id", (F.col("month") + lag).alias("month"))
+            .agg(totals(0).alias("now"), totals(12).alias("then"))
+            .join(shop.products, "product_id")
+        )
+
+    order_months = shop.orders.where(F.col("order_date").isNotNull()).select(
+        "order_id", month_number("order_date").alias("month")
     )
+    lines = shop.order_items.join(order_months, "order_id").drop("item_id", "order_id")
+    by_product = Portions.of(shop.order_items, "product_id", 2 * shop.order_items.count())
     now, then = F.col("now"), F.col("then")
     change = {name: now[name] - then[name] for name in measures}
     in_both = (now["units"] > 0) & (then["units"] > 0)
@@ -53,7 +61,7 @@ def revenue_change_drivers(shop: Shop) -> DataFrame:
         "returns_effect": change["returned"],
     }
     return (
-        products.join(shop.products, "product_id")
+        by_product.summarise(lines, product_months)
         .groupBy("category", "month")
         .agg(
             *(rounded(or_zero(F.sum(effect))).alias(name) for name, effect in effects.items()),
