@@ -48,7 +48,7 @@ def small_portions(spark, monkeypatch):
         yield
 
 
-@pytest.mark.parametrize("name", ["revenue_change_drivers"])
+@pytest.mark.parametrize("name", ["revenue_change_drivers", "revenue_cube"])
 def test_revenue_is_grouped_in_portions(spark, busy_dir, small_portions, tmp_path, name):
     result = QUERIES[name](spark, busy_dir)
     with logged_work(spark, tmp_path / "log") as work:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import (
@@ -16,6 +16,7 @@ from tillworks.functions.dates import (
 )
 from tillworks.functions.money import net_revenue, or_zero, percent_change, rounded
 from tillworks.model import COUNT, DAY, Shop
+from tillworks.operators.portions import Portions
 from tillworks.operators.revenue import (
     line_revenue,
     orders_with_lines,
@@ -161,11 +162,18 @@ def revenue_cube(shop: Shop) -> DataFrame:
     month, so lines are copied for the category alone and orders are added up from there. Customers
     are counted as bits, 64 neighbouring ids to a row.
     """
-    order_parts = (
-        shop.order_items.join(shop.products, "product_id")
-        .withColumn("revenue", net_revenue())
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(F.grouping("category").alias("all_categories"), F.sum("revenue").alias("revenue"))
+    rolled_up, cell = F.col("rolled_up"), ["rolled_up", "region_code", "category", "month"]
+    revenue, order_count = F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders")
+
+    def unless_totalled(name: str, flag: int) -> Column:
+        return F.when(rolled_up.bitwiseAND(flag) == 0, F.col(name)).alias(name)
+
+    def order_parts(lines: DataFrame) -> DataFrame:
+        copies = lines.withColumn("rolled_up", F.explode(F.lit([0, 2])))
+        return copies.groupBy("order_id", rolled_up, unless_totalled("category", 2)).agg(revenue)
+
+    lines = shop.order_items.join(shop.products, "product_id").select(
+        "order_id", "category", net_revenue().alias("revenue")
     )
     orders = shop.orders.withColumns(
         {
@@ -174,21 +182,32 @@ def revenue_cube(shop: Shop) -> DataFrame:
             "id_bit": F.expr("shiftleft(1L, int(customer_id & 63))"),
         }
     )
-    always = ["id_block", "all_categories", "category"]
-    subsets = [["region_code", "month"], ["region_code"], ["month"], []]
-    rolled_up = 4 * F.grouping("region_code") + 2 * F.col("all_categories") + F.grouping("month")
-    blocks = (
-        order_parts.join(orders, "order_id")
-        .groupingSets([always + subset for subset in subsets], *always, "region_code", "month")
-        .agg(
-            rolled_up.cast(COUNT).alias("rolled_up"),
-            F.sum("revenue").alias("revenue"),
-            F.count("*").alias("orders"),
-            F.bit_count(F.bit_or("id_bit")).alias("customers"),
-        )
+    line_count = shop.order_items.count()
+    by_order = Portions.of(shop.order_items, "order_id", 2 * line_count)
+    by_block = Portions.of(orders, "id_block", 4 * line_count)
+    # A busy block is cut into shards, whose bits are united before they are counted.
+    shard = F.when(by_block.is_hot(), F.pmod(F.xxhash64("order_id"), 4 * by_block.tasks))
+    shards = (
+        by_order.summarise(lines, order_parts)
+        .join(orders, "order_id")
+        .select(*cell, "revenue", "id_block", "id_bit", shard.alias("shard"))
+        .repartition(by_block.tasks, "id_block", "shard")
+        .withColumn("further", F.explode(F.lit([0, 1, 4, 5])))
+        .withColumn("rolled_up", (rolled_up + F.col("further")).cast(COUNT))
+        .withColumn("region_code", unless_totalled("region_code", 4))
+        .withColumn("month", unless_totalled("month", 1))
+        .groupBy("id_block", "shard", *cell)
+        .agg(revenue, F.count("*").alias("orders"), F.bit_or("id_bit").alias("bits"))
+    )
+    busy_block = F.when(F.col("shard").isNotNull(), F.col("id_block"))
+    customers = F.when(F.col("busy_block").isNull(), F.sum(F.bit_count("bits"))).otherwise(
+        F.bit_count(F.bit_or("bits"))
     )
     return (
-        blocks.groupBy("rolled_up", "region_code", "category", "month")
+        shards.withColumn("busy_block", busy_block)
+        .groupBy(*cell, "busy_block")
+        .agg(revenue, order_count, customers.alias("customers"))
+        .groupBy(cell)
         .agg(
             month_label(F.col("month")).alias("order_month"),
             rounded(F.sum("revenue")).alias("total_revenue"),
