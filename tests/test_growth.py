@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from tests.support import (
@@ -14,13 +16,17 @@ from tests.support import (
     run_sql,
     session_settings,
     tuples,
+    typed_shop,
     write_tables,
 )
+from tillworks.operators import product_network
 from tillworks.queries.catalog import QUERIES
 from tillworks.queries.definitions import definition_sql
 
 LINES, ORDERS, PRODUCTS = 66_000, 44_000, 20_000
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="module")
 def busy_dir(tmp_path_factory) -> str:
@@ -55,3 +61,32 @@ def test_revenue_is_grouped_in_portions(spark, busy_dir, small_portions, tmp_pat
         rows = tuples(result)
     assert_same_rows(rows, run_sql(busy_dir, definition_sql(name))[1])
     assert 0 < work.most_rows_fetched < 8_000
+
+
+def test_centrality_does_not_shuffle_the_pairs_in_each_step(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(product_network, "_PAIRS_PER_STRAND", 100)
+    size, pairs = 260, [*combinations(range(250), 2), *pairwise(range(249, 260))]
+    lines = [(order, product) for order, pair in enumerate(pairs) for product in pair]
+    shop = typed_shop(
+        spark,
+        products=[(product, None, None, None, None) for product in range(size)],
+        order_items=[(item, *line, 1, None, None) for item, line in enumerate(lines)],
+    )
+    steps, store = [], product_network.materialize_measuring
+
+    def logged_step(rows, **measures):
+        with logged_work(spark, tmp_path / f"log-{len(steps)}") as work:
+            steps.append(work)
+            return store(rows, **measures)
+
+    monkeypatch.setattr(product_network, "materialize_measuring", logged_step)
+    monkeypatch.setattr(product_network, "in_parallel", lambda _, *jobs: [job() for job in jobs])
+    with session_settings(spark, NO_BROADCASTS):
+        rows = sorted(tuples(product_network.product_centrality(shop)))
+    weights = np.zeros((size, size))
+    for a, b in pairs:
+        weights[a, b] = weights[b, a] = 1
+    system = np.eye(size) - 0.85 * weights / weights.sum(axis=0)
+    exact = np.linalg.solve(system, np.full(size, 0.15 / size))
+    assert [row[2] for row in rows] == pytest.approx(exact, rel=0.01)
+    assert len(steps) > 3 and all(work.rows_shuffled < len(pairs) for work in steps)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.model import Shop
@@ -18,7 +20,11 @@ from tillworks.operators.baskets import (
 )
 from tillworks.operators.skew import as_lookup
 from tillworks.operators.vast_orders import VastOrders
-from tillworks.runtime import in_parallel, materialize, materialize_measuring
+from tillworks.runtime import cores, in_parallel, materialize, materialize_measuring
+
+# The pairs that one task passes scores along, and those of one product that stay together.
+_PAIRS_PER_TASK = 5_000_000
+_PAIRS_PER_STRAND = 250_000
 
 
 def product_affinity_groups(shop: Shop, min_shared: int = 2, one_in: int = 20) -> DataFrame:
@@ -136,16 +142,56 @@ def _page_rank(
         node_count=F.count("*"),
         total_degree=F.sum("degree"),
     )
-    degree, score, guess, earlier = map(F.col, ("degree", "score", "guess", "earlier"))
     if graph["node_count"] == 0:
-        return nodes.select("product_id", degree.alias("score"))
+        return nodes.select("product_id", F.col("degree").alias("score"))
+    with _kept_in_place(narrow_pairs, nodes, graph["total_degree"]) as strands:
+        return _converged_scores(nodes, baskets, strands, damping, tolerance, **graph)
+
+
+@contextmanager
+def _kept_in_place(pairs: DataFrame, nodes: DataFrame, total_degree: float) -> Iterator[DataFrame]:
+    """`pairs`, partitioned and sorted once by product and `strand`, so that no step moves them.
 
-    base = (1 - damping) / graph["node_count"]
-    first_guess = base + damping * degree / graph["total_degree"]
+    A product has one strand unless it is a hub, whose pairs are shared among several tasks.
+    """
+    hubs = nodes.select("product_id", _strand_count().alias("strands")).where(F.col("strands") > 1)
+    strand = F.pmod(F.xxhash64("partner_id"), F.coalesce("strands", F.lit(1)))
+    tasks = max(cores(pairs), math.ceil(total_degree / _PAIRS_PER_TASK))
+    strands = (
+        pairs.join(F.broadcast(hubs), "product_id", "left")
+        .select(*pairs.columns, strand.alias("strand"))
+        .repartition(tasks, "product_id", "strand")
+        .sortWithinPartitions("product_id", "strand")
+        .persist()
+    )
+    try:
+        # Spark relies on the partitioning of a cached table only once that is filled.
+        strands.count()
+        yield strands
+    finally:
+        strands.unpersist()
+
+
+def _strand_count() -> Column:
+    return F.ceil(F.col("degree") / _PAIRS_PER_STRAND)
+
+
+def _converged_scores(
+    nodes: DataFrame,
+    baskets: Baskets,
+    strands: DataFrame,
+    damping: float,
+    tolerance: float,
+    node_count: int,
+    total_degree: float,
+) -> DataFrame:
+    degree, score, guess, earlier = map(F.col, ("degree", "score", "guess", "earlier"))
+    base = (1 - damping) / node_count
+    first_guess = base + damping * degree / total_degree
     state = nodes.withColumns({"guess": first_guess, "earlier": first_guess})
     lowest_share = 0.0
     for momentum in _chebyshev_weights(damping):
-        stepped = _with_inflow(state, baskets, narrow_pairs).withColumn(
+        stepped = _with_inflow(state, baskets, strands).withColumn(
             "score", base + damping * F.col("inflow")
         )
         # A step of at most e * base everywhere leaves a relative error below e * damping, and so
@@ -177,17 +223,18 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _with_inflow(state: DataFrame, baskets: Baskets, narrow_pairs: DataFrame) -> DataFrame:
+def _with_inflow(state: DataFrame, baskets: Baskets, strands: DataFrame) -> DataFrame:
     """Add what each product receives when all pass their `guess` on to their neighbours.
 
     The members of a wide basket pay into one pool, and each receives the pool less its own share,
     so the cost grows with the basket's size and not with its pairs.
     """
-    shares = state.select("product_id", (F.col("guess") / F.col("degree")).alias("share"))
+    shares = state.select("product_id", "degree", (F.col("guess") / F.col("degree")).alias("share"))
+    per_strand = shares.withColumn("strand", F.explode(F.sequence(F.lit(0), _strand_count() - 1)))
     payments = baskets.wide.join(shares, "product_id")
     pools = payments.groupBy("order_id", "size").agg(F.sum("share").alias("pool"))
     flows = (
-        narrow_pairs.join(shares, "product_id")
+        strands.join(per_strand.hint("shuffle_merge"), ["product_id", "strand"])
         .select("partner_id", F.col("shared") * F.col("share"))
         .union(baskets.meet(pools).select("partner_id", "pool"))
         .union(payments.select("product_id", -F.col("share")))
