@@ -15,17 +15,23 @@ from tests.support import (
     logged_work,
     run_sql,
     session_settings,
+    text_shop,
     tuples,
     typed_shop,
     write_tables,
 )
+from tillworks.model import ORDER_ITEMS
 from tillworks.operators import product_network
+from tillworks.plans import load
 from tillworks.queries.catalog import QUERIES
 from tillworks.queries.definitions import definition_sql
+from tillworks.sources.csv_files import as_text
+from tillworks.sources.parquet import read_shop
 
 LINES, ORDERS, PRODUCTS = 66_000, 44_000, 20_000
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +96,19 @@ def test_centrality_does_not_shuffle_the_pairs_in_each_step(spark, tmp_path, mon
     exact = np.linalg.solve(system, np.full(size, 0.15 / size))
     assert [row[2] for row in rows] == pytest.approx(exact, rel=0.01)
     assert len(steps) > 3 and all(work.rows_shuffled < len(pairs) for work in steps)
+
+
+@pytest.fixture
+def text_lines(spark, busy_dir):
+    """An export of the busy shop's lines, whose keys are too many to broadcast."""
+    lines = as_text(read_shop(spark, busy_dir).order_items, ORDER_ITEMS)
+    with session_settings(spark, TINY_BROADCASTS):
+        yield text_shop(spark)._replace(order_items=lines)
+
+
+def test_a_load_shuffles_only_keys_to_find_repeated_rows(spark, text_lines, tmp_path):
+    lines = text_lines.order_items
+    export = text_lines._replace(order_items=lines.union(lines.where("item_id = '5'")))
+    with logged_work(spark, tmp_path / "log") as work:
+        assert load.loadable_rows(export).order_items.count() == LINES
+    assert work.rows_shuffled < 1.1 * LINES

@@ -18,6 +18,7 @@ from tillworks.functions.parsing import parse_decimal, parse_integer, parse_time
 from tillworks.functions.text import is_missing
 from tillworks.model import ORDERS, TABLES, TIME, UNKNOWN_CUSTOMER, Shop, Table
 from tillworks.operators.skew import as_lookup
+from tillworks.runtime import materialize
 
 ERROR_RULES = ("primary_key", "enum", "cast")
 
@@ -64,9 +65,12 @@ def violations_of_typed(typed: Shop) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """The non-null keys that more than one of the typed `rows` has."""
+    """The non-null keys that more than one of the typed `rows` has.
+
+    They are stored, so that a join sees how few they are before it starts to shuffle the rows.
+    """
     copies = rows.groupBy(table.key).agg(F.count(table.key).alias("copies"))
-    return copies.where(F.col("copies") > 1).select(table.key)
+    return materialize(copies.where(F.col("copies") > 1).select(table.key))
 
 
 def _findings(typed: Shop, table: Table) -> Iterator[DataFrame]:
@@ -81,7 +85,7 @@ def _findings(typed: Shop, table: Table) -> Iterator[DataFrame]:
         F.substring_index("check", ":", 1).alias("rule"),
         F.substring_index("check", ":", -1).alias("column_name"),
     )
-    repeated = as_lookup(repeated_keys(rows, table))
+    repeated = repeated_keys(rows, table)
     yield labelled(rows.join(repeated, table.key, "left_semi"), "primary_key", table.key)
     for parent in table.parents:
         parent_keys = as_lookup(typed.rows(parent).select(parent.key).distinct())

@@ -17,7 +17,7 @@ from tillworks.operators.constraints import (
     typed_rows,
     violations_of_typed,
 )
-from tillworks.operators.skew import as_lookup, join_before_grouping
+from tillworks.operators.skew import join_before_grouping
 from tillworks.runtime import in_parallel, map_in_parallel, materialize, summary_table
 from tillworks.sources.parquet import save_table
 from tillworks.sources.store import Snapshot, Store
@@ -172,7 +172,8 @@ def _check(cleaned: Shop, table: Table) -> DataFrame:
     added = {"errors": row_errors(table), "row_id": F.monotonically_increasing_id()}
     usual = {raw_name(name): F.col(name).cast(TEXT) for name in table.columns}
     rows = typed_rows(cleaned.rows(table), table).withColumns(added)
-    rows = materialize(rows.withColumns({raw: F.nullif(raw, text) for raw, text in usual.items()}))
+    rows = rows.withColumns({raw: F.nullif(raw, text) for raw, text in usual.items()})
+    rows = materialize(rows, compression="zstd")
     return rows.withColumns({raw: F.coalesce(raw, text) for raw, text in usual.items()})
 
 
@@ -197,7 +198,7 @@ def _repeated_key_verdicts(checked: DataFrame, table: Table) -> DataFrame:
     values = F.struct(*table.columns)
     spelling = F.struct(*map(raw_name, table.columns), "row_id")
     return materialize(
-        join_before_grouping(sound, as_lookup(repeated_keys(sound, table)), table.key, "left_semi")
+        join_before_grouping(sound, repeated_keys(sound, table), table.key, "left_semi")
         .groupBy(table.key)
         .agg(
             (F.min(values) != F.max(values)).alias("conflicting"),
