@@ -12,6 +12,7 @@ import pytest
 from tests.support import (
     SCHEMAS,
     assert_same_rows,
+    frame,
     logged_work,
     run_sql,
     session_settings,
@@ -112,3 +113,11 @@ def test_a_load_shuffles_only_keys_to_find_repeated_rows(spark, text_lines, tmp_
     with logged_work(spark, tmp_path / "log") as work:
         assert load.loadable_rows(export).order_items.count() == LINES
     assert work.rows_shuffled < 1.1 * LINES
+
+
+def test_connecting_groups_broadcasts_nothing(spark, tmp_path):
+    links = frame(spark, pairwise(range(8)), "product_id long, partner_id long")
+    with logged_work(spark, tmp_path / "log") as work:
+        groups = tuples(product_network.connected_groups(links))
+    assert_same_rows(groups, [(product, 0) for product in range(8)])
+    assert not [step for step in work.steps() if step.startswith("Broadcast")]

@@ -64,13 +64,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
     as a result, so the passes grow with the logarithm of a group's size (Zhang, Azad and Hu,
     "FastSV", 2020).
     """
+    # Both tables grow with the catalogue, but their files are so compact that Spark would gather
+    # and broadcast them anew in every pass.
     links = both_ways(materialize(links))
     lowest = F.least("product_id", F.min("partner_id"))
     pointers = materialize(links.groupBy("product_id").agg(lowest.alias("group_id")))
     while True:
+        pointers = pointers.hint("shuffle_merge")
         ahead = pointers.join(pointers.toDF("group_id", "offer"), "group_id")
+        offers = ahead.select(F.col("product_id").alias("partner_id"), "offer")
         across = (
-            links.join(ahead.select(F.col("product_id").alias("partner_id"), "offer"), "partner_id")
+            links.join(offers.hint("shuffle_merge"), "partner_id")
             .join(pointers, "product_id")
             .where(F.col("offer") < F.col("group_id"))
             .select(F.explode(F.array("product_id", "group_id")).alias("product_id"), "offer")
