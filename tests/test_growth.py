@@ -21,13 +21,15 @@ from tests.support import (
     typed_shop,
     write_tables,
 )
-from tillworks.model import ORDER_ITEMS
+from tillworks.model import CUSTOMERS, ORDER_ITEMS
 from tillworks.operators import product_network
 from tillworks.plans import load
 from tillworks.queries.catalog import QUERIES
 from tillworks.queries.definitions import definition_sql
-from tillworks.sources.csv_files import as_text
+from tillworks.sources.csv_files import as_text, write_csv_table
+from tillworks.sources.csv_reader import read_csv_table
 from tillworks.sources.parquet import read_shop
+from tillworks.sources.store import Store
 
 LINES, ORDERS, PRODUCTS = 66_000, 44_000, 20_000
 
@@ -121,3 +123,25 @@ def test_connecting_groups_broadcasts_nothing(spark, tmp_path):
         groups = tuples(product_network.connected_groups(links))
     assert_same_rows(groups, [(product, 0) for product in range(8)])
     assert not [step for step in work.steps() if step.startswith("Broadcast")]
+
+
+def test_a_strict_load_shuffles_its_keys_once(spark, text_lines, tmp_path):
+    lines, store = text_lines.order_items, Store(spark, str(tmp_path / "store"))
+    export = text_lines._replace(order_items=lines.union(lines.where("item_id = '5'")))
+    with logged_work(spark, tmp_path / "log") as work:
+        summary = tuples(load.load_all_or_nothing(export, store, str(tmp_path)))
+    assert summary[-1] == ("order_items", LINES + 1, 2, False, 0)
+    assert work.rows_shuffled < 1.1 * LINES
+
+
+def made_up_customers(count: int) -> list[tuple]:
+    """Names made up for the test, with line breaks and quotes in awkward places."""
+    names = ["Ann", "two\nlines", '"\n"', "a\n\n\n\n\n\n\n\n\n\nb", 'x,"y"', '\n""\n,"', "\n"]
+    return [(str(key), names[key % len(names)], None, None, "VIP") for key in range(count)]
+
+
+def test_a_compressed_export_reads_back_unchanged(spark, tmp_path):
+    rows = made_up_customers(50)
+    write_csv_table(frame(spark, rows, CUSTOMERS.text_schema), str(tmp_path), CUSTOMERS, gzip=True)
+    assert {file.suffix for file in tmp_path.glob("customers.csv/part-*")} == {".gz"}
+    assert_same_rows(read_csv_table(spark, str(tmp_path), CUSTOMERS), rows)

@@ -44,14 +44,14 @@ def revenue_restatement(before: Shop, after: Shop) -> DataFrame:
     one version. Of the others, `moved` carries the old revenue from the old month to the new one,
     and `corrected` is how the revenue itself changed.
     """
-    old_lines, new_lines = (
-        shop.order_items.join(shop.orders, "order_id").select(
-            "item_id",
-            month_number("order_date").alias(f"{side}_month"),
-            net_revenue().alias(side),
-        )
-        for side, shop in (("old", before), ("new", after))
-    )
+
+    def dated_lines(shop: Shop, side: str) -> DataFrame:
+        # Orders grow with the lines, however compact their files are, so they are never broadcast.
+        months = shop.orders.select("order_id", month_number("order_date").alias(f"{side}_month"))
+        lines = shop.order_items.join(months.hint("shuffle_merge"), "order_id")
+        return lines.select("item_id", f"{side}_month", net_revenue().alias(side))
+
+    old_lines, new_lines = dated_lines(before, "old"), dated_lines(after, "new")
     old, new, is_new_month = F.col("old"), F.col("new"), F.col("is_new_month")
     flows = (
         old_lines.join(new_lines, "item_id", "full")

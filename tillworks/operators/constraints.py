@@ -18,7 +18,7 @@ from tillworks.functions.parsing import parse_decimal, parse_integer, parse_time
 from tillworks.functions.text import is_missing
 from tillworks.model import ORDERS, TABLES, TIME, UNKNOWN_CUSTOMER, Shop, Table
 from tillworks.operators.skew import as_lookup
-from tillworks.runtime import materialize
+from tillworks.runtime import map_in_parallel, materialize
 
 ERROR_RULES = ("primary_key", "enum", "cast")
 
@@ -50,15 +50,16 @@ def row_errors(table: Table) -> Column:
 
 def constraint_violations(export: Shop) -> DataFrame:
     """One row for each text row, column and broken rule in the four tables."""
-    return violations_of_typed(Shop.build(lambda table: typed_rows(export.rows(table), table)))
+    typed = Shop.build(lambda table: typed_rows(export.rows(table), table))
+    return violations_of_typed(typed, all_repeated_keys(typed))
 
 
-def violations_of_typed(typed: Shop) -> DataFrame:
-    """`constraint_violations` for tables that have already been through `typed_rows`."""
+def violations_of_typed(typed: Shop, repeated: Shop) -> DataFrame:
+    """`constraint_violations` for tables of `typed_rows`, given `all_repeated_keys` in them."""
     findings = (
         part.select(F.lit(table.name).alias("table_name"), "rule", "column_name", "row_key")
         for table in TABLES
-        for part in _findings(typed, table)
+        for part in _findings(typed, table, repeated.rows(table))
     )
     severity = F.when(F.col("rule").isin(*ERROR_RULES), "error").otherwise("warning")
     return reduce(DataFrame.unionByName, findings).withColumn("severity", severity)
@@ -73,7 +74,13 @@ def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     return materialize(copies.where(F.col("copies") > 1).select(table.key))
 
 
-def _findings(typed: Shop, table: Table) -> Iterator[DataFrame]:
+def all_repeated_keys(typed: Shop) -> Shop:
+    """The `repeated_keys` of each of the four tables."""
+    spark = typed.orders.sparkSession
+    return Shop(*map_in_parallel(spark, lambda t: repeated_keys(typed.rows(t), t), TABLES))
+
+
+def _findings(typed: Shop, table: Table, repeated: DataFrame) -> Iterator[DataFrame]:
     rows = typed.rows(table).withColumn("row_key", F.col(raw_name(table.key)))
 
     def labelled(broken: DataFrame, rule: str, column: str) -> DataFrame:
@@ -85,7 +92,6 @@ def _findings(typed: Shop, table: Table) -> Iterator[DataFrame]:
         F.substring_index("check", ":", 1).alias("rule"),
         F.substring_index("check", ":", -1).alias("column_name"),
     )
-    repeated = repeated_keys(rows, table)
     yield labelled(rows.join(repeated, table.key, "left_semi"), "primary_key", table.key)
     for parent in table.parents:
         parent_keys = as_lookup(typed.rows(parent).select(parent.key).distinct())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.model import COUNT, FLAG, TABLES, TEXT, Shop, Table, schema_of
 from tillworks.operators.constraints import (
+    all_repeated_keys,
     raw_name,
     repeated_keys,
     row_errors,
@@ -141,11 +142,12 @@ def load_all_or_nothing(cleaned: Shop, store: Store, report_dir: str) -> DataFra
     """
     spark = store.spark
     checked = Shop(*map_in_parallel(spark, partial(_check, cleaned), TABLES))
-    errors = violations_of_typed(checked).where(F.col("severity") == "error")
+    repeated = all_repeated_keys(checked)
+    errors = violations_of_typed(checked, repeated).where(F.col("severity") == "error")
     _, *error_rows = in_parallel(
         spark,
         lambda: save_table(errors, report_dir, "load_errors"),
-        *(partial(_count_error_rows, checked.rows(table), table) for table in TABLES),
+        *(partial(_count_error_rows, checked, repeated, table) for table in TABLES),
     )
     replaced = not any(error_rows)
     if replaced:
@@ -207,12 +209,10 @@ def _repeated_key_verdicts(checked: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _count_error_rows(checked: DataFrame, table: Table) -> int:
-    is_repeated = F.count(table.key) > 1
-    per_key = checked.groupBy(table.key).agg(
-        F.when(is_repeated, F.count("*")).otherwise(F.count("errors")).alias("error_rows")
-    )
-    return per_key.agg(F.sum("error_rows")).first()[0] or 0
+def _count_error_rows(checked: Shop, repeated: Shop, table: Table) -> int:
+    marks = repeated.rows(table).withColumn("is_repeated", F.lit(True))
+    rows = checked.rows(table).join(marks, table.key, "left")
+    return rows.where(F.col("is_repeated") | F.col("errors").isNotNull()).count()
 
 
 def _count_tables(*shops: Shop) -> list[RowCounts]:

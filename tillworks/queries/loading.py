@@ -79,7 +79,7 @@ def publish_with_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How and why each month's revenue changes when the next export replaces a copy of the shop."""
     workspace = _workspace(spark)
     workspace.store.replace(read_shop(spark, data_dir))
-    raw = read_csv_export(spark, _as_csv_files(read_next_export(spark, data_dir)))
+    raw = read_csv_export(spark, _as_csv_files(read_next_export(spark, data_dir), gzip=True))
     return changes.publish_with_restatement(raw, workspace.store, workspace.quality_dir)
 
 
@@ -134,9 +134,9 @@ def _restore_csv_files(spark: SparkSession, data_dir: str) -> str:
     return _as_csv_files(read_raw_export(spark, data_dir))
 
 
-def _as_csv_files(tables: Shop) -> str:
+def _as_csv_files(tables: Shop, gzip: bool = False) -> str:
     folder = scratch_folder(tables.orders.sparkSession, "export")
-    write_csv_export(tables, folder)
+    write_csv_export(tables, folder, gzip)
     return folder
 
 

@@ -24,6 +24,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Keeps written files small enough for one task each, should they hold quoted line breaks.
 MAX_FILE_RECORDS = 2_000_000
 
@@ -31,15 +33,16 @@ MAX_FILE_RECORDS = 2_000_000
 _WORTH_SPREADING_BYTES = 2 * 1024 * 1024
 
 
-def write_csv_export(shop: Shop, folder: str) -> None:
+def write_csv_export(shop: Shop, folder: str, gzip: bool = False) -> None:
     """Write all four tables to `folder`, replacing earlier ones."""
     spark = shop.orders.sparkSession
-    map_in_parallel(spark, lambda table: write_csv_table(shop.rows(table), folder, table), TABLES)
+    map_in_parallel(spark, lambda t: write_csv_table(shop.rows(t), folder, t, gzip), TABLES)
 
 
-def write_csv_table(rows: DataFrame, folder: str, table: Table) -> None:
+def write_csv_table(rows: DataFrame, folder: str, table: Table, gzip: bool = False) -> None:
     """Write typed or text rows in the table's column order, replacing earlier ones."""
-    writer = as_text(rows, table).write.mode("overwrite").options(**DIALECT)
+    options = DIALECT | _GZIP if gzip else DIALECT
+    writer = as_text(rows, table).write.mode("overwrite").options(**options)
     writer.option("maxRecordsPerFile", MAX_FILE_RECORDS).csv(f"{folder}/{table.name}.csv")
 
 
