@@ -145,3 +145,14 @@ def test_a_compressed_export_reads_back_unchanged(spark, tmp_path):
     write_csv_table(frame(spark, rows, CUSTOMERS.text_schema), str(tmp_path), CUSTOMERS, gzip=True)
     assert {file.suffix for file in tmp_path.glob("customers.csv/part-*")} == {".gz"}
     assert_same_rows(read_csv_table(spark, str(tmp_path), CUSTOMERS), rows)
+
+
+def test_suggestions_are_ranked_in_portions(spark, busy_dir, small_portions, tmp_path):
+    with logged_work(spark, tmp_path / "log") as work:
+        suggestions = QUERIES["product_recommendations"](spark, busy_dir)
+    shop = read_shop(spark, busy_dir)
+    bought = shop.order_items.where("quantity > 0").join(shop.orders, "order_id")
+    buyers = bought.select("customer_id").dropna().distinct()
+    assert suggestions.count() == 10 * buyers.count() > 2 * LINES
+    assert suggestions.join(bought, ["customer_id", "product_id"]).isEmpty()
+    assert work.most_rows_fetched < LINES

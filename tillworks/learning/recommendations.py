@@ -18,6 +18,7 @@ from tillworks.functions.dates import time_literal
 from tillworks.functions.money import or_zero
 from tillworks.model import Shop
 from tillworks.operators.ordering import over_group, running_total, top_rows, with_ordered
+from tillworks.operators.portions import Portions
 from tillworks.operators.revenue import known_orders, listed_only
 from tillworks.runtime import materialize, materialize_measuring
 from tillworks.sources.parquet import save_table
@@ -46,26 +47,40 @@ def recommend_products(shop: Shop, cutoff: datetime, output_dir: str, n: int = 1
         total=F.count("*"),
     )
     charts, chart_count = _popularity_charts(shop.products, purchases)
-    searches = (
-        materialize(_charts_to_search(purchases, charts, max(measured["total"], 1)))
-        .withColumn("depth", F.col("owned") + n)
-        .withColumn("section", F.explode(F.sequence(F.lit(0), _section(F.col("depth")))))
+    searches = _charts_to_search(purchases, charts, max(measured["total"], 1))
+    searches, searched = materialize_measuring(
+        searches.withColumn("depth", F.col("owned") + n), places=or_zero(F.sum("depth"))
     )
+    searches = searches.withColumn(
+        "section", F.explode(F.sequence(F.lit(0), _section(F.col("depth"))))
+    )
+    by_customer = Portions.of(purchases, "customer_id", measured["total"] + searched["places"])
     sections, key = charts.withColumn("section", _section(F.col("place"))), ["chart", "section"]
     is_head = F.col("section") < _HEAD_SECTIONS
     if chart_count > _MAX_BROADCAST_CHARTS:
         is_head &= F.col("chart") == _WHOLE_SHOP
     candidates = (
         searches.where(is_head)
+        .repartition(by_customer.tasks, "customer_id")
         .join(F.broadcast(sections.where(is_head)), key)
         .union(searches.where(~is_head).join(sections, key))
         .where(F.col("place") <= F.col("depth"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .select("customer_id", "product_id", (F.col("weight") * F.col("buyers")).alias("score"))
+        .unionByName(purchases.withColumn("bought", F.lit(True)), allowMissingColumns=True)
+    )
+    best = by_customer.summarise(candidates, lambda rows: _best_not_bought(rows, n))
+    return save_table(best, output_dir, "suggestions")
+
+
+def _best_not_bought(candidates: DataFrame, n: int) -> DataFrame:
+    """Each customer's `n` products of the highest `score`, without any that is marked `bought`."""
+    new = (
+        candidates.groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
+        .where(F.col("bought").isNull())
     )
-    best = top_rows(candidates, n, by=["customer_id"], order=[F.desc("score"), "product_id"])
-    return save_table(best.select("customer_id", "rank", "product_id"), output_dir, "suggestions")
+    best = top_rows(new, n, by=["customer_id"], order=[F.desc("score"), "product_id"])
+    return best.select("customer_id", "rank", "product_id")
 
 
 def _popularity_charts(products: DataFrame, purchases: DataFrame) -> tuple[DataFrame, int]:
