@@ -156,3 +156,10 @@ def test_suggestions_are_ranked_in_portions(spark, busy_dir, small_portions, tmp
     assert suggestions.count() == 10 * buyers.count() > 2 * LINES
     assert suggestions.join(bought, ["customer_id", "product_id"]).isEmpty()
     assert work.most_rows_fetched < LINES
+
+
+def test_a_profile_sorts_no_values(spark, awkward_dir, tmp_path):
+    with logged_work(spark, tmp_path / "log") as work:
+        rows = tuples(QUERIES["profile_raw_export"](spark, awkward_dir))
+    assert_same_rows(rows, run_sql(awkward_dir, definition_sql("profile_raw_export"))[1])
+    assert not [step for step in work.steps() if step.startswith("Sort")]

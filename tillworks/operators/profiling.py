@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
 from tillworks.functions.text import is_missing
-from tillworks.model import COUNT, TABLES, TEXT, Shop, Table, schema_of
-from tillworks.runtime import summary_table
-
-_COLUMN = schema_of(table_name=TEXT, column_name=TEXT)
+from tillworks.model import COUNT, TABLES, Shop, Table
+from tillworks.runtime import map_in_parallel, materialize
 
 
 def profile_export(raw: Shop) -> DataFrame:
@@ -22,30 +20,38 @@ def profile_export(raw: Shop) -> DataFrame:
     from one count per value, so each table is read once and a dominant value costs one row.
     """
 
-    def cells(table: Table) -> DataFrame:
-        rows = raw.rows(table).withColumn("table_name", F.lit(table.name))
-        return rows.unpivot("table_name", table.columns, "column_name", "cell")
+    def of_table(table: Table) -> DataFrame:
+        return materialize(_profile(raw.rows(table), table))
+
+    return reduce(DataFrame.union, map_in_parallel(raw.orders.sparkSession, of_table, TABLES))
+
 
-    cell, value, count = F.col("cell"), F.col("value"), F.col("count")
+def _profile(rows: DataFrame, table: Table) -> DataFrame:
+    position, cell, value, count = map(F.col, ("position", "cell", "value", "count"))
     counts = (
-        reduce(DataFrame.union, map(cells, TABLES))
-        .groupBy(*_COLUMN.names, cell)
+        rows.select(F.posexplode(F.array(*table.columns)).alias("position", "cell"))
+        .groupBy(position, cell)
         .count()
         .withColumn("value", F.when(~is_missing(cell), cell))
     )
-    names = [(table.name, column) for table in TABLES for column in table.columns]
-    every_column = summary_table(raw.orders.sparkSession, names, _COLUMN)
+    every_column = rows.sparkSession.range(len(table.columns), numPartitions=1).toDF("position")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
+    # For `top` Spark would sort all values, unless it also has a set to collect. Then it keeps just
+    # one running result for each column.
+    lengths = F.collect_set(F.length(value))
     return (
         counts.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(*_COLUMN.names)
+        .groupBy(position)
         .agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(table.columns)[position].alias("column_name"),
             or_zero(F.sum(count)).alias("row_count"),
             or_zero(F.sum(F.when(value.isNull(), count))).alias("missing_rows"),
             F.count(value).alias("distinct_values"),
-            F.min(F.length(value)).cast(COUNT).alias("min_length"),
-            F.max(F.length(value)).cast(COUNT).alias("max_length"),
+            F.array_min(lengths).cast(COUNT).alias("min_length"),
+            F.array_max(lengths).cast(COUNT).alias("max_length"),
             top["value"].alias("top_value"),
             or_zero(-top["rarity"]).alias("top_value_rows"),
         )
+        .drop("position")
     )
