@@ -163,3 +163,21 @@ def test_a_profile_sorts_no_values(spark, awkward_dir, tmp_path):
         rows = tuples(QUERIES["profile_raw_export"](spark, awkward_dir))
     assert_same_rows(rows, run_sql(awkward_dir, definition_sql("profile_raw_export"))[1])
     assert not [step for step in work.steps() if step.startswith("Sort")]
+
+
+def test_a_large_file_with_quoted_line_breaks_is_shuffled_twice(spark, tmp_path):
+    rows = made_up_customers(10_000)
+    write_csv_table(frame(spark, rows, CUSTOMERS.text_schema).coalesce(1), str(tmp_path), CUSTOMERS)
+    lines = sum(1 + row[1].count("\n") for row in rows)
+    with logged_work(spark, tmp_path / "log") as work:
+        assert_same_rows(read_csv_table(spark, str(tmp_path), CUSTOMERS), rows)
+    assert work.rows_shuffled < 2.1 * lines
+
+
+@pytest.mark.parametrize("bits", [0, 2])
+def test_records_may_span_any_number_of_slices(spark, tmp_path, monkeypatch, bits):
+    monkeypatch.setattr("tillworks.sources.csv_reader._SLICE_BITS", bits)
+    rows = made_up_customers(200)
+    write_csv_table(frame(spark, rows, CUSTOMERS.text_schema).coalesce(1), str(tmp_path), CUSTOMERS)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_same_rows(read_csv_table(spark, str(tmp_path), CUSTOMERS), rows)

@@ -14,19 +14,24 @@ from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions import csv_syntax
-from tillworks.functions.money import or_zero
 from tillworks.model import TABLES, TEXT, Shop, Table, schema_of
-from tillworks.operators.ordering import in_steps, last_before, over_group, running_total
-from tillworks.runtime import map_in_parallel, materialize_measuring
+from tillworks.runtime import map_in_parallel, materialize, materialize_measuring
 from tillworks.sources.csv_files import DIALECT, spread_if_large
 from tillworks.sources.filesystem import without_wildcards
 
 _FAULTS_IN_MESSAGE = 10
 
+# Lines are followed in slices: those whose numbers differ only in this many last bits.
+_SLICE_BITS = 16
+_SLICE = ["file_key", "split", "slice"]
+
+# Whether some text ends inside quotes, if it began outside of them and if it began inside.
+_STATES = ("from_outside", "from_inside")
+
 
 class BrokenExport(ValueError):
     """Some files cannot be read without losing or shifting data. `faults` says why, for each."""
@@ -139,36 +144,12 @@ def _read_by_assembling(lines: DataFrame, files: list[_File], table: Table) -> D
 
 
 def _assembled(lines: DataFrame) -> DataFrame:
-    """The `values` of each `record`, numbered from the header on.
-
-    A line ends inside or outside quotes whatever came before it, or keeps that state, or flips it.
-    So the state after any line follows from the last line of the first kind and the flips since.
-    """
-    line, flips = F.col("line"), F.col("flips")
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    is_settled = from_outside == from_inside
-    is_open = F.when(is_settled, from_outside).otherwise((or_zero("settled") + flips) % 2 == 1)
-    ends_record = (~is_open & ~_is_empty(line)).cast("int")
-    numbered = in_steps(
-        lines.drop("file_path", "file_size").withColumns(
-            {
-                "from_outside": csv_syntax.ends_inside_quotes(line),
-                "from_inside": csv_syntax.ends_inside_quotes(F.concat(F.lit('"'), line)),
-            }
-        ),
-        {"flips": running_total((from_outside & ~from_inside).cast("int"))},
-        {"settled": last_before(F.when(is_settled, from_outside.cast("int") - flips))},
-        {"ended": running_total(ends_record), "records": over_group(F.sum, ends_record)},
-        by=["file_key"],
-        order=["split", "number"],
-    )
-    record = F.col("ended") - ends_record
+    """The `values` of each `record`, numbered from the header on."""
     # The lines after a quote that is never closed are not gathered; they can be most of the file.
-    pieces = F.collect_list(F.when(~F.col("is_unclosed"), F.struct("split", "number", line)))
+    pieces = F.collect_list(F.when(~F.col("is_unclosed"), F.struct("split", "number", "line")))
     text = F.regexp_replace(F.array_join(F.sort_array(pieces)["line"], "\n"), r"\r\z", "")
     return (
-        numbered.where(is_open | ~_is_empty(line))
-        .withColumns({"record": record, "is_unclosed": record == F.col("records")})
+        _with_records(_in_slices(lines))
         .groupBy("file_key", "record", "is_unclosed")
         .agg(text.alias("text"))
         .withColumn("values", csv_syntax.values_of(F.col("text")))
@@ -176,6 +157,79 @@ def _assembled(lines: DataFrame) -> DataFrame:
     )
 
 
+def _in_slices(lines: DataFrame) -> DataFrame:
+    """Each line with the state of its slice so far, and the records `ended`, for either start."""
+    line = F.col("line")
+    so_far = Window.partitionBy(_SLICE).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    sliced = lines.drop("file_path", "file_size").withColumns(
+        {
+            "slice": F.shiftright("number", _SLICE_BITS),
+            "from_outside": csv_syntax.ends_inside_quotes(line),
+            "from_inside": csv_syntax.ends_inside_quotes(F.concat(F.lit('"'), line)),
+        }
+    )
+    ended = {
+        f"ended_{state}": F.sum((~F.col(state) & ~_is_empty(line)).cast("int")).over(so_far)
+        for state in _STATES
+    }
+    return materialize(_chained(sliced, so_far).withColumns(ended))
+
+
+def _with_records(sliced: DataFrame) -> DataFrame:
+    """The lines that are part of a `record`, with its number and whether it `is_unclosed`.
+
+    The last lines of the slices tell how each slice really starts, so no other line has to move.
+    """
+
+    def actual(prefix: str = "") -> Column:
+        outside, inside = (F.col(prefix + state) for state in _STATES)
+        return F.when(F.col("starts_inside"), inside).otherwise(outside)
+
+    is_open, ended = actual(), actual("ended_")
+    whole_file = Window.partitionBy("file_key")
+    in_order = whole_file.orderBy("split", "slice")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    names = [prefix + state for prefix in ("", "ended_") for state in _STATES]
+    ends = sliced.groupBy(_SLICE).agg(*(F.max_by(name, "number").alias(name) for name in names))
+    starts = (
+        _chained(ends, so_far)
+        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_order))
+        .withColumn("ended", ended)
+        .select(
+            *_SLICE,
+            "starts_inside",
+            (F.sum("ended").over(so_far) - F.col("ended")).alias("earlier"),
+            F.sum("ended").over(whole_file).alias("records"),
+        )
+    )
+    record = F.col("earlier") + ended - (~is_open).cast("int")
+    return (
+        sliced.join(F.broadcast(starts), _SLICE)
+        .where(is_open | ~_is_empty(F.col("line")))
+        .withColumns({"record": record, "is_unclosed": record == F.col("records")})
+    )
+
+
+def _chained(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Turn the states of single pieces of text into those of all pieces `so_far`.
+
+    A piece ends inside or outside quotes whatever came before it, or keeps that state, or flips it.
+    So the state after any piece follows from the last piece of the first kind and the flips since.
+    """
+    outside, inside, flips = map(F.col, (*_STATES, "flips"))
+    settled = F.last(F.when(outside == inside, outside.cast("int") - flips), ignorenulls=True)
+    states = {
+        state: (F.coalesce("settled", F.lit(start)) + flips) % 2 == 1
+        for start, state in enumerate(_STATES)
+    }
+    return (
+        pieces.withColumn("flips", F.sum((outside & ~inside).cast("int")).over(so_far))
+        .withColumn("settled", settled.over(so_far))
+        .withColumns(states)
+        .drop("flips", "settled")
+    )
+
+
 def _is_empty(line: Column) -> Column:
     return line.isin("", "\r")
 
