@@ -23,6 +23,7 @@ from tests.support import (
 )
 from tillworks.model import CUSTOMERS, ORDER_ITEMS
 from tillworks.operators import product_network
+from tillworks.operators.cleaning import flag_orphan_items
 from tillworks.plans import load
 from tillworks.queries.catalog import QUERIES
 from tillworks.queries.definitions import definition_sql
@@ -181,3 +182,13 @@ def test_records_may_span_any_number_of_slices(spark, tmp_path, monkeypatch, bit
     write_csv_table(frame(spark, rows, CUSTOMERS.text_schema).coalesce(1), str(tmp_path), CUSTOMERS)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert_same_rows(read_csv_table(spark, str(tmp_path), CUSTOMERS), rows)
+
+
+def test_orphans_are_flagged_without_shuffling_the_lines(spark, tmp_path):
+    lines = spark.range(LINES).selectExpr("if(id = 99, 'x', string(id div 10)) AS order_id")
+    orders = spark.range(1, LINES // 10).selectExpr("concat('0', id) AS order_id")
+    with session_settings(spark, TINY_BROADCASTS), logged_work(spark, tmp_path / "log") as work:
+        flagged = tuples(flag_orphan_items(lines, orders))
+    assert len(flagged) == LINES
+    assert sorted(key for key, is_orphan in flagged if is_orphan) == ["0"] * 10 + ["x"]
+    assert work.rows_shuffled < LINES / 4

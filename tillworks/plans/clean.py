@@ -58,7 +58,7 @@ class CheckedExport(NamedTuple):
 
     @classmethod
     def of(cls, raw: Shop) -> CheckedExport:
-        return cls(raw, materialize(flagged_lines(raw.order_items, raw.orders)))
+        return cls(raw, flagged_lines(materialize(raw.order_items, "zstd"), raw.orders))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> CheckedExport:
@@ -67,7 +67,7 @@ class CheckedExport(NamedTuple):
 
         def orders_and_lines() -> tuple[DataFrame, ...]:
             orders, items = map_in_parallel(spark, read, (ORDERS, ORDER_ITEMS))
-            return orders, items, materialize(flagged_lines(items, orders))
+            return orders, items, flagged_lines(materialize(items, "zstd"), orders)
 
         customers, products, (orders, items, lines) = in_parallel(
             spark, partial(read, CUSTOMERS), partial(read, PRODUCTS), orders_and_lines
